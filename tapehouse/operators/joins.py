@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tapehouse.sources.scratch import materialize
 
+# Shares land in partitions by hash. With several to a partition, their collisions even out.
+_SHARES_PER_PARTITION = 16
+
 
 def fits_in_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -62,14 +65,14 @@ def join_lookup(
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The hashes of keys with more rows than an even partition, and how many they would fill.
+    """The hashes of keys that overfill an even partition, and into how many shares to cut each.
 
     There are fewer such keys than shuffle partitions, whatever the data.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    even_share = max(rows.count() / partitions, 1)
+    filled = F.count("*") / max(rows.count() / partitions, 1)
     return materialize(
         rows.groupBy(F.xxhash64(*on).alias("_key"))
-        .agg(F.ceil(F.count("*") / even_share).alias("_shares"))
-        .filter(F.col("_shares") > 1)
+        .agg(F.ceil(filled * _SHARES_PER_PARTITION).alias("_shares"))
+        .filter(F.col("_shares") > _SHARES_PER_PARTITION)
     )

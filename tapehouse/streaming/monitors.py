@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapehouse.functions.dates import hour_start
+from tapehouse.functions.dates import hour_start, utc_now
 from tapehouse.functions.numeric import finite_or_null, is_real_price
 from tapehouse.operators.dedupe import top_per_key
 from tapehouse.operators.feed import feed_bars, lacks_key, latest_closes
@@ -94,15 +94,18 @@ FETCH_ATTEMPTS = Table(
 
 
 def stream_feed_quality(
-    warehouse: Warehouse, feed: DataFrame, as_of: date, every: str | None = None
+    warehouse: Warehouse, feed: DataFrame, every: str | None = None, as_of: date | None = None
 ) -> StreamingQuery:
-    """Keep each ticker's quality scores over the whole feed. A late bar closes an earlier gap."""
+    """Keep each ticker's quality scores over the whole feed. A late bar closes an earlier gap.
+
+    Freshness is judged by ``as_of``, or else by the day on which the ticker last had new rows.
+    """
     return _stream_rollup(
         warehouse,
         totals=summarize_blocks(feed_bars(feed)),
         totals_table=FEED_BLOCKS,
         group=F.col("ticker"),
-        roll_up=lambda blocks: score_blocks(blocks, as_of),
+        roll_up=lambda blocks: score_blocks(blocks, as_of or utc_now().date()),
         table=FEED_QUALITY,
         every=every,
     )

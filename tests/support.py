@@ -1,15 +1,18 @@
 """Helpers for building small tables and for comparing results with DuckDB's."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import date, datetime
+from contextlib import redirect_stdout
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapehouse import tables
 from tapehouse.tables import Table
@@ -44,6 +47,8 @@ _SPARK_TYPES = {
 }
 _PARSERS = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat}
 
+STOPPED = "stopped on purpose"
+
 Rows = Iterable[Sequence | Mapping]
 
 
@@ -92,6 +97,34 @@ def file_lines(path: str, text: str) -> list[tuple]:
     return [(path, number, line) for number, line in enumerate(text.split("\n"), start=1)]
 
 
+def bars(spark: SparkSession, closes: Mapping[str, Iterable], start: str = "2024-01-01") -> DataFrame:
+    """A price table with the given closes of each ticker on consecutive days."""
+    first = date.fromisoformat(start)
+    rows = [
+        dict(ticker=ticker, date=first + timedelta(days=offset), close=close)
+        for ticker, series in closes.items()
+        for offset, close in enumerate(series)
+    ]
+    return frame(spark, tables.PRICES, rows)
+
+
+def feed_row(ticker: str | None, day: str | None, close: float | None, fetched_at: str) -> dict:
+    """A row of the price feed with only a close."""
+    return dict(ticker=ticker, bar_time=day, close=close, fetched_at=fetched_at, download_id=1)
+
+
+def failing_at(rows: DataFrame, condition: Column) -> DataFrame:
+    """``rows``, except that the task which reaches a row that meets ``condition`` fails."""
+    return rows.filter(F.assert_true(~condition, STOPPED).isNull())
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text. After an action on ``result``, it is the plan that ran."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or the given columns of them, as sorted tuples with dates and times as text."""
     selected = result.select(*columns) if columns else result
