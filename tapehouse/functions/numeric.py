@@ -30,12 +30,3 @@ def finite_or_null(name: str) -> Column:
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     """``value`` limited to the range from ``low`` to ``high``. Null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
-
-
-def rounded_ratio(count: Column, total: Column, places: int) -> Column:
-    """``count / total`` to ``places`` decimals, exact halves going up.
-
-    The halfway point is found from whole numbers, as a double may fall on either side of it.
-    """
-    scale = 10**places
-    return F.floor((count.cast("bigint") * (2 * scale) + total) / (total * 2)) / scale

@@ -1,9 +1,10 @@
 """The vendor's price feed, in which one ticker and day is delivered many times over."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.operators.dedupe import first_per_key
+from tapehouse.operators.skew import treat_hot_keys_apart
 from tapehouse.tables import PRICE_FEED, PRICES
 
 PRICE_COLUMNS = ("open", "high", "low", "close")
@@ -53,12 +54,34 @@ def latest_closes(bars: DataFrame) -> DataFrame:
 
 def key_conflicts(bars: DataFrame) -> DataFrame:
     """Each ticker and day that was delivered more than once. One version is a harmless repeat."""
+    return treat_hot_keys_apart(bars, PRICES.key, _conflicts_by_ranking, _conflicts_by_counting)
+
+
+def _conflicts_by_ranking(bars: DataFrame) -> DataFrame:
+    """The highest dense rank is the number of distinct values, and takes only one shuffle."""
+    day = Window.partitionBy(*PRICES.key)
+    ranked = bars.withColumns(
+        {
+            "download_no": F.dense_rank().over(day.orderBy("download_id")),
+            "version_no": F.dense_rank().over(day.orderBy(*VALUE_COLUMNS)),
+        }
+    )
+    return _conflicts(ranked, F.max("download_no"), F.max("version_no"))
+
+
+def _conflicts_by_counting(bars: DataFrame) -> DataFrame:
+    """Distinct counts shuffle every row three times over, but by value, which spreads a key."""
+    versions = F.count_distinct(F.struct(*VALUE_COLUMNS))
+    return _conflicts(bars, F.count_distinct("download_id"), versions)
+
+
+def _conflicts(bars: DataFrame, downloads: Column, versions: Column) -> DataFrame:
     return (
         bars.groupBy(*PRICES.key)
         .agg(
             F.count("*").alias("num_rows"),
-            F.count_distinct("download_id").alias("num_downloads"),
-            F.count_distinct(F.struct(*VALUE_COLUMNS)).alias("num_versions"),
+            downloads.cast("bigint").alias("num_downloads"),
+            versions.cast("bigint").alias("num_versions"),
             F.min("close").alias("min_close"),
             F.max("close").alias("max_close"),
         )

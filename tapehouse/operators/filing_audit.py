@@ -49,8 +49,8 @@ def repeated_accessions(filings: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("copies"),
             F.sort_array(F.collect_list("ticker")).alias("tickers"),
-            F.size(F.collect_set("cik")).cast("bigint").alias("num_ciks"),
-            F.size(F.collect_set("digest")).cast("bigint").alias("num_texts"),
+            F.count_distinct("cik").alias("num_ciks"),
+            F.count_distinct("digest").alias("num_texts"),
         )
         .filter(F.col("copies") > 1)
     )

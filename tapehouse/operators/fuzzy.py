@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.operators.joins import join_lookup
+from tapehouse.operators.skew import spread
 from tapehouse.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -84,7 +85,7 @@ def _signatures(strings: DataFrame, growths: list[tuple[int, int]]) -> DataFrame
         F.substring(text, start + 1, stop - start) for start, stop in zip(cuts, cuts[1:])
     )
     return (
-        strings.toDF("text")
+        spread(strings.toDF("text"), "text")
         .select("text", F.inline(F.expr(f"array({cases})")))
         .filter((cuts[1] <= cuts[2]) & (cuts[3] <= cuts[4]))
         .select(

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.functions.evaluation import computed_once
 from tapehouse.functions.identifiers import accession_of
 from tapehouse.operators.companies import ticker_links
 from tapehouse.operators.components import linked_groups
@@ -57,9 +58,10 @@ def unmapped_filer_matches(index: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def _name_keys(names: DataFrame) -> DataFrame:
+    key = computed_once(F.lower(F.regexp_replace("name", "[^A-Za-z0-9]+", "")))
     return (
         names.toDF("cik", "name")
-        .select("cik", F.lower(F.regexp_replace("name", "[^A-Za-z0-9]+", "")).alias("key"))
+        .select("cik", key.alias("key"))
         .filter(F.length("key") >= MIN_NAME_LENGTH)
         .distinct()
     )

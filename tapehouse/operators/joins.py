@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.operators.skew import key_shares
 from tapehouse.sources.scratch import materialize
 
-# Shares land in partitions by hash. With several to a partition, their collisions even out.
-_SHARES_PER_PARTITION = 16
-
 
 def fits_in_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -44,35 +42,14 @@ def join_lookup(
 
     A small lookup is broadcast. Otherwise the rows of each hot key are dealt out over as many
     tasks as they fill, by a hash of their values, and only that key's lookup rows are copied.
-    ``how`` is an inner or left join of any kind.
+    ``how`` is an inner or left join of any kind, and the keys have the same types on both sides.
     """
     if fits_in_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
 
-    hot_keys = F.broadcast(_hot_keys(rows, on))
-    shares = F.coalesce("_shares", F.lit(1))
-
-    def with_shares(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", F.xxhash64(*on)).join(hot_keys, "_key", "left")
-
-    dealt = with_shares(rows).select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), shares).alias("_salt")
-    )
-    copied = with_shares(lookup).select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), shares - 1)).alias("_salt")
-    )
+    shares = key_shares(rows, on)
+    if shares is None:
+        return rows.join(lookup, list(on), how)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), shares))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The hashes of keys that overfill an even partition, and into how many shares to cut each.
-
-    There are fewer such keys than shuffle partitions, whatever the data.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    filled = F.count("*") / max(rows.count() / partitions, 1)
-    return materialize(
-        rows.groupBy(F.xxhash64(*on).alias("_key"))
-        .agg(F.ceil(filled * _SHARES_PER_PARTITION).alias("_shares"))
-        .filter(F.col("_shares") > _SHARES_PER_PARTITION)
-    )

@@ -6,13 +6,13 @@ A ticker that was downloaded a million times therefore costs no more than any ot
 stream can keep the same summaries as its state.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions.dates import count_weekdays, is_weekday, previous_weekday
-from tapehouse.functions.numeric import ZERO_PRICE, is_finite, rounded_ratio
+from tapehouse.functions.numeric import ZERO_PRICE, is_finite
 from tapehouse.functions.windows import ticker_history
 
 # As many days as a positive 64-bit integer has bits.
@@ -20,10 +20,58 @@ BLOCK_DAYS = 63
 
 # A weekend leaves 2 days without a bar, and a long weekend 3.
 LONG_GAP_DAYS = 3
-VERY_LONG_GAP_DAYS = 5
 
-RATIO_DECIMALS = 3
-DEVIATION_DECIMALS = 5
+_SCORES = """
+WITH dated AS (
+    -- In binary, a mask runs from the block's last bar back to the block's start. Once its
+    -- trailing zeros are gone, every run of zeros is a gap.
+    SELECT *,
+           trim(TRAILING '0' FROM bin(day_mask)) AS days,
+           date_add(block_start, length(bin(day_mask)) - 1) AS block_last,
+           date_sub(block_last, length(days) - 1) AS block_first
+    FROM {blocks}
+),
+linked AS (
+    SELECT *,
+           datediff(block_first, lag(block_last) OVER in_order) - 1 AS gap_before,
+           array_max(transform(split(days, '1+'), run -> length(run))) AS widest_inside,
+           mean_close - sum(num_rows * mean_close) OVER whole / sum(num_rows) OVER whole AS drift
+    FROM dated
+    WINDOW whole AS (PARTITION BY ticker), in_order AS (PARTITION BY ticker ORDER BY block_start)
+),
+totals AS (
+    SELECT ticker,
+           min(block_first) AS first_date,
+           max(block_last) AS last_date,
+           datediff(max(block_last), min(block_first)) + 1 AS span,
+           sum(num_rows) AS points,
+           sum(bit_count(day_mask)) AS dates,
+           sum(num_zero_close) AS zeros,
+           max(greatest(widest_inside, gap_before)) AS largest_gap,
+           sum(regexp_count(days, '10000')) + count_if(gap_before > 3) AS gaps_above_3,
+           sum(regexp_count(days, '1000000')) + count_if(gap_before > 5) AS gaps_above_5,
+           sum(num_rows * (var_close + drift * drift)) AS squared_error,
+           sum(bit_count(day_mask)) > 1 OR min(min_close) < max(max_close) AS has_neighbours
+    FROM linked
+    GROUP BY ticker
+)
+-- The ratios are divided as decimals, since a double may fall on either side of an exact half.
+SELECT ticker,
+       first_date,
+       last_date,
+       span AS data_duration_days,
+       points AS num_data_points,
+       double(round(CAST(points AS DECIMAL(19)) / span, 3)) AS completeness_ratio,
+       CASE WHEN dates > 1 THEN largest_gap WHEN has_neighbours THEN -1 END AS largest_gap_days,
+       CASE WHEN has_neighbours THEN gaps_above_3 END AS num_gaps_gt_3_days,
+       CASE WHEN has_neighbours THEN gaps_above_5 END AS num_gaps_gt_5_days,
+       round(sqrt(try_divide(squared_error, points - 1)), 5) AS std_close,
+       zeros AS num_zero_close,
+       double(round(CAST(dates AS DECIMAL(19)) / span, 3)) AS weekday_coverage,
+       last_date >= date_sub(:as_of, 1) AS has_recent_data,
+       points - dates AS num_duplicate_dates
+FROM totals
+"""
 
 
 def price_quality(prices: DataFrame, as_of: date) -> DataFrame:
@@ -39,84 +87,26 @@ def price_quality(prices: DataFrame, as_of: date) -> DataFrame:
 
 def summarize_blocks(prices: DataFrame) -> DataFrame:
     """Which days of each block have a finite close, and the moments of those closes."""
-    day = F.unix_date("date")
+    summaries = (
+        "bit_or(shiftleft(1L, day_in_block)) AS day_mask",
+        "count(*) AS num_rows",
+        f"count_if(close <= {ZERO_PRICE}) AS num_zero_close",
+        "avg(close) AS mean_close",
+        "var_pop(close) AS var_close",
+        "min(close) AS min_close",
+        "max(close) AS max_close",
+    )
     return (
         prices.filter(is_finite("close"))
-        .withColumn("day_in_block", F.pmod(day, F.lit(BLOCK_DAYS)))
+        .withColumn("day_in_block", F.pmod(F.unix_date("date"), F.lit(BLOCK_DAYS)))
         .groupBy("ticker", F.date_sub("date", "day_in_block").alias("block_start"))
-        .agg(
-            F.bit_or(F.expr("shiftleft(1L, day_in_block)")).alias("day_mask"),
-            F.count("*").alias("num_rows"),
-            F.count_if(F.col("close") <= ZERO_PRICE).alias("num_zero_close"),
-            F.avg("close").alias("mean_close"),
-            F.var_pop("close").alias("var_close"),
-            F.min("close").alias("min_close"),
-            F.max("close").alias("max_close"),
-        )
+        .agg(*map(F.expr, summaries))
     )
 
 
 def score_blocks(blocks: DataFrame, as_of: date) -> DataFrame:
     """Combine the summaries of ``summarize_blocks`` into the scores of ``price_quality``."""
-    totals = _ticker_totals(blocks)
-    rows, days = F.col("num_rows"), F.col("num_days")
-    duration = F.datediff("last_date", "first_date") + 1
-    has_neighbours = (days > 1) | F.col("closes_differ")
-    deviation = F.sqrt(F.try_divide("squared_error", rows - 1))
-    return totals.select(
-        "ticker",
-        "first_date",
-        "last_date",
-        duration.alias("data_duration_days"),
-        rows.alias("num_data_points"),
-        rounded_ratio(rows, duration, RATIO_DECIMALS).alias("completeness_ratio"),
-        F.when(days > 1, F.col("largest_gap")).when(has_neighbours, -1).alias("largest_gap_days"),
-        F.when(has_neighbours, F.col("long_gaps")).alias("num_gaps_gt_3_days"),
-        F.when(has_neighbours, F.col("very_long_gaps")).alias("num_gaps_gt_5_days"),
-        F.round(deviation, DEVIATION_DECIMALS).alias("std_close"),
-        "num_zero_close",
-        rounded_ratio(days, duration, RATIO_DECIMALS).alias("weekday_coverage"),
-        (F.col("last_date") >= as_of - timedelta(days=1)).alias("has_recent_data"),
-        (rows - days).alias("num_duplicate_dates"),
-    )
-
-
-def _ticker_totals(blocks: DataFrame) -> DataFrame:
-    # In binary, a mask runs from the block's last bar back to the block's start. Once the
-    # trailing zeros are gone, every run of zeros in it is a gap.
-    dated = (
-        blocks.withColumn("bits", F.bin("day_mask"))
-        .withColumn("days", F.rtrim("bits", F.lit("0")))
-        .withColumn("last_date", F.date_add("block_start", F.length("bits") - 1))
-        .withColumn("first_date", F.date_sub("last_date", F.length("days") - 1))
-    )
-    in_order = Window.partitionBy("ticker").orderBy("block_start")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows, mean = F.col("num_rows"), F.col("mean_close")
-    linked = dated.withColumns(
-        {
-            "gap_before": F.datediff("first_date", F.lag("last_date").over(in_order)) - 1,
-            "off_centre": mean - F.sum(rows * mean).over(whole) / F.sum(rows).over(whole),
-        }
-    )
-    widest_inside = F.array_max(F.transform(F.split("days", "1+"), lambda run: F.length(run)))
-
-    def gaps_above(days: int) -> Column:
-        inside = F.regexp_count("days", F.lit("1" + "0" * (days + 1)))
-        return F.sum(inside) + F.count_if(F.col("gap_before") > days)
-
-    return linked.groupBy("ticker").agg(
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-        F.sum(rows).alias("num_rows"),
-        F.sum(F.bit_count("day_mask")).alias("num_days"),
-        F.sum("num_zero_close").alias("num_zero_close"),
-        F.max(F.greatest(widest_inside, "gap_before")).alias("largest_gap"),
-        gaps_above(LONG_GAP_DAYS).alias("long_gaps"),
-        gaps_above(VERY_LONG_GAP_DAYS).alias("very_long_gaps"),
-        F.sum(rows * (F.col("var_close") + F.col("off_centre") ** 2)).alias("squared_error"),
-        (F.min("min_close") < F.max("max_close")).alias("closes_differ"),
-    )
+    return blocks.sparkSession.sql(_SCORES, args={"as_of": as_of}, blocks=blocks)
 
 
 def long_gaps(prices: DataFrame, longer_than: int = LONG_GAP_DAYS) -> DataFrame:

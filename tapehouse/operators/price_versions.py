@@ -8,28 +8,26 @@ from pyspark.sql import functions as F
 from tapehouse.functions.dates import minute_start
 from tapehouse.functions.numeric import is_finite
 from tapehouse.functions.windows import so_far
+from tapehouse.operators.skew import treat_hot_keys_apart
 from tapehouse.sources.scratch import materialize
 from tapehouse.tables import PRICES
 
-BUSY_TICKER_ROWS = 1_000_000
 
-
-def close_versions(bars: DataFrame, busy_ticker_rows: int = BUSY_TICKER_ROWS) -> DataFrame:
+def close_versions(bars: DataFrame) -> DataFrame:
     """One row for each period in which the vendor quoted one close for a ticker and day.
 
     A version starts whenever the close differs from the one fetched before, and the current one
     has no ``valid_to``. Of closes fetched at the same moment, the smallest counts.
 
-    A ticker that is polled all day has no limit to its quotes of one date. Above
-    ``busy_ticker_rows``, its quotes are worked through a minute at a time, with the same result.
+    A ticker that is polled all day has no limit to its quotes of one date. Where they are too
+    many for a task, they are worked through a minute at a time, with the same result.
     """
     quotes = bars.filter(is_finite("close")).select(*PRICES.key, "fetched_at", "close")
-    busy = materialize(bars.groupBy("ticker").count().filter(F.col("count") > busy_ticker_rows))
-    quiet = quotes.join(busy, "ticker", "left_anti").repartition(*PRICES.key)
-    versions = _versions(quiet, PRICES.key)
-    if busy.isEmpty():
-        return versions
-    return versions.unionByName(_versions_by_minute(quotes.join(busy, "ticker", "left_semi")))
+    return treat_hot_keys_apart(quotes, PRICES.key, _versions_by_day, _versions_by_minute)
+
+
+def _versions_by_day(quotes: DataFrame) -> DataFrame:
+    return _versions(quotes.repartition(*PRICES.key), PRICES.key)
 
 
 def _versions(quotes: DataFrame, series: Sequence[str]) -> DataFrame:

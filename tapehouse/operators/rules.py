@@ -1,11 +1,10 @@
 """Declarative data tests. Parquet enforces neither keys nor NOT NULL, so these take that job."""
 
-import operator
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.tables import Table
@@ -66,29 +65,24 @@ def evaluate_rules(rules: Iterable[Rule], rows_of: Callable[[Table], DataFrame])
 
 
 def _count_nulls(rules: Sequence[Rule], rows: DataFrame) -> DataFrame:
-    outcomes = [_outcome(rule, F.count_if(_has_null(rule))) for rule in rules]
-    return rows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    return _tally(rows, [(rule, _has_null(rule)) for rule in rules])
 
 
 def _count_repeats(rule: Rule, rows: DataFrame) -> DataFrame:
-    repeated = F.col("_rows") > 1
-    fails = repeated | _has_null(rule) if rule.kind == PRIMARY_KEY else repeated & ~_has_null(rule)
-    return (
-        rows.groupBy(*rule.columns)
-        .agg(F.count("*").alias("_rows"))
-        .agg(_outcome(rule, F.count_if(fails)).alias("outcome"))
-        .select("outcome.*")
-    )
+    with_nulls = "OR" if rule.kind == PRIMARY_KEY else "AND NOT"
+    values = rows.groupBy(*rule.columns).agg(F.expr("count(*) AS _rows"))
+    return _tally(values, [(rule, f"_rows > 1 {with_nulls} ({_has_null(rule)})")])
 
 
-def _has_null(rule: Rule) -> Column:
-    return reduce(operator.or_, map(F.isnull, rule.columns))
+def _has_null(rule: Rule) -> str:
+    return " OR ".join(f"`{column}` IS NULL" for column in rule.columns)
 
 
-def _outcome(rule: Rule, failures: Column) -> Column:
-    return F.struct(
-        F.lit(rule.table.name).alias("table_name"),
-        F.lit(",".join(rule.columns)).alias("column_names"),
-        F.lit(rule.kind).alias("rule"),
-        failures.alias("failures"),
+def _tally(rows: DataFrame, conditions: Sequence[tuple[Rule, str]]) -> DataFrame:
+    """One row for each rule, counting the ``rows`` that meet the condition under which it fails."""
+    outcomes = ", ".join(
+        f"struct('{rule.table.name}' AS table_name, '{','.join(rule.columns)}' AS column_names, "
+        f"'{rule.kind}' AS rule, count_if({fails}) AS failures)"
+        for rule, fails in conditions
     )
+    return rows.selectExpr(f"array({outcomes}) AS outcomes").selectExpr("inline(outcomes)")

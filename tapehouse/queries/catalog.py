@@ -2,14 +2,19 @@
 
 import inspect
 from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from types import ModuleType
 
 from tapehouse.queries import builds, filings, index, prices, quality, research, symbols
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (symbols, prices, quality, index, filings, builds, research)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The functions that these modules define and do not mark as private, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = public_functions(symbols, prices, quality, index, filings, builds, research)

@@ -3,12 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapehouse import Landing, Warehouse
 from tapehouse.operators import feed, price_audit, price_load
 from tapehouse.operators.joins import measured
 from tapehouse.plans import prices, runs
 from tapehouse.queries import AS_OF
+from tapehouse.sources.warehouse import UPDATED
 from tapehouse.tables import PRICE_QUALITY, PRICES, SYMBOLS
 
 
@@ -76,12 +78,10 @@ def price_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
 def price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole price table after merging the feed into it, with what happened to each row."""
     warehouse = Warehouse(spark, data_dir).sandbox(PRICES)
+    before = warehouse.read(PRICES)
     changes = prices.merge_prices(warehouse, Landing(spark, data_dir).price_feed())
-    return (
-        warehouse.read(PRICES)
-        .join(changes.select(*PRICES.key, "action"), list(PRICES.key), "left")
-        .fillna({"action": "unchanged"})
-    )
+    untouched = before.join(changes.filter(F.col("action") == UPDATED), list(PRICES.key), "left_anti")
+    return changes.unionByName(untouched.withColumn("action", F.lit("unchanged")))
 
 
 def price_late_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tapehouse.functions.windows import so_far, ticker_history
 from tapehouse.operators.price_audit import broken_rules
 from tapehouse.operators.ranking import with_rank
 from tapehouse.research.series import RETURN_LIMIT, with_returns
+from tapehouse.sources.scratch import materialize
 
 # A bar with impossible values is certainly wrong, and outranks all that are merely unlikely.
 IMPOSSIBLE_SURPRISE = 1000.0
@@ -47,7 +48,7 @@ def bar_anomaly_scores(prices: DataFrame) -> DataFrame:
             F.greatest(*labelled)["name"].alias("reason"),
         )
     )
-    ranked = with_rank(scored, [], [F.desc("anomaly_score"), "ticker", "date"])
+    ranked = with_rank(materialize(scored), [], [F.desc("anomaly_score"), "ticker", "date"])
     return ranked.select("ticker", "date", "anomaly_score", F.col("rank").alias("anomaly_rank"), "reason")
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions.evaluation import ship_with_tasks
 from tapehouse.operators.dedupe import top_per_key
 from tapehouse.operators.ranking import with_rank
+from tapehouse.operators.skew import spread
 from tapehouse.research.vectors import return_vectors, returns_of_year, to_matrix
 from tapehouse.sources.scratch import materialize
 
@@ -124,10 +125,8 @@ class _Search:
 
     def _compare(self, members: DataFrame) -> DataFrame:
         count = self.count
-        # A cell is few bytes but much arithmetic, so the partitions must not be merged by size.
-        partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return (
-            members.repartition(partitions, "sweep", "cell")
+            spread(members, "sweep", "cell")
             .groupBy("sweep", "cell")
             .applyInArrow(
                 lambda cell: _best_in_cell(cell, count),

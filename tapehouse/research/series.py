@@ -73,37 +73,41 @@ def monthly_bars(prices: DataFrame) -> DataFrame:
 def rolling_indicators(prices: DataFrame) -> DataFrame:
     """Moving averages of 20 and 50 bars, annualized 20-bar volatility and the 252-bar high.
 
-    The averages and the volatility are null until their span is full.
+    The averages and the volatility are null until their span is full. Spark goes through a
+    sliding frame anew for every row, so all spans are pieced together from frames of ten bars.
     """
     history = ticker_history()
+    ten_bars = trailing(history, 10)
 
-    def over_last(bars: int, aggregate: Column, needs: int) -> Column:
-        return F.when(F.col("bar_no") >= needs, aggregate.over(trailing(history, bars)))
+    def pieces(name: str, length: int, span: int) -> list[Column]:
+        """Earlier values of a column over ``length`` bars that together cover the last ``span``."""
+        offsets = [*range(0, span - length, length), span - length]
+        return [F.lag(name, offset).over(history) for offset in offsets]
 
-    # Spark goes through a sliding frame anew for every row. The highest of 14 staggered highs of
-    # 18 bars each is the same as the high of 252 bars, in an eighth of the steps.
-    stride = 18
-    staggered_highs = (
-        F.lag("stride_high", back).over(history) for back in range(0, TRADING_DAYS_PER_YEAR, stride)
-    )
-    deviation = over_last(20, F.stddev_samp("log_return"), needs=21)
+    newer_mean, older_mean = pieces("mean_10", 10, 20)
+    squared_error = 10 * sum(pieces("variance_10", 10, 20)) + 5 * (newer_mean - older_mean) ** 2
+    volatility = F.sqrt(squared_error / 19 * TRADING_DAYS_PER_YEAR)
     return (
         real_bars(prices)
+        .withColumn("log_return", F.log(F.col("close") / F.lag("close").over(history)))
         .withColumns(
             {
-                "bar_no": F.row_number().over(history),
-                "log_return": F.log(F.col("close") / F.lag("close").over(history)),
-                "stride_high": F.max("close").over(trailing(history, stride)),
+                "sum_10": F.sum("close").over(ten_bars),
+                "high_10": F.max("close").over(ten_bars),
+                "mean_10": F.avg("log_return").over(ten_bars),
+                "variance_10": F.var_pop("log_return").over(ten_bars),
             }
         )
         .select(
             "ticker",
             "date",
-            over_last(20, F.avg("close"), needs=20).alias("sma_20"),
-            over_last(50, F.avg("close"), needs=50).alias("sma_50"),
-            (deviation * math.sqrt(TRADING_DAYS_PER_YEAR)).alias("volatility_20"),
-            F.greatest(*staggered_highs).alias("high_252"),
+            (sum(pieces("sum_10", 10, 20)) / 20).alias("sma_20"),
+            (sum(pieces("sum_10", 10, 50)) / 50).alias("sma_50"),
+            F.when(F.row_number().over(history) > 20, volatility).alias("volatility_20"),
+            F.greatest(*pieces("high_10", 10, 50)).alias("high_50"),
         )
+        .withColumn("high_252", F.greatest(*pieces("high_50", 50, TRADING_DAYS_PER_YEAR)))
+        .drop("high_50")
     )
 
 

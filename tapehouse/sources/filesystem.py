@@ -40,10 +40,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(located, False).close()
 
 
-def create_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a fresh name under ``parent``, which lasts until Spark exits."""
-    path = f"{parent.rstrip('/')}/tapehouse-{uuid.uuid4().hex}"
-    filesystem, located = _locate(spark, path)
-    filesystem.mkdirs(located)
-    filesystem.deleteOnExit(located)
-    return path
+class TemporaryFolder:
+    """A new folder with a fresh name under ``parent``, which lasts until Spark exits at most."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/tapehouse-{uuid.uuid4().hex}"
+        self._filesystem, self._located = _locate(spark, self.path)
+        self._filesystem.mkdirs(self._located)
+        self._filesystem.deleteOnExit(self._located)
+
+    def remove(self) -> None:
+        """Delete the folder now."""
+        self._filesystem.delete(self._located, True)
+        self._filesystem.cancelDeleteOnExit(self._located)

@@ -1,6 +1,9 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from tapehouse.sources import filesystem
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -25,7 +30,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_scratch_folder(spark: SparkSession) -> str:
     """An empty folder of this run's own, which is removed when the application ends."""
-    return filesystem.create_temporary_folder(spark, shared_folder(spark))
+    folder = filesystem.TemporaryFolder(spark, shared_folder(spark))
+    if cleanup := _scope.get():
+        cleanup.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the scratch space that a block takes as soon as the block ends.
+
+    This is for applications that run for long. DataFrames made in the block are void after it.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -8,16 +8,17 @@ Streamed rows are therefore stored with their ``fetched_at``, which readers of t
 columns do not see, and give way to an earlier delivery. Rows without it never change.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapehouse.functions.dates import timestamp_literal
+from tapehouse.functions.identifiers import accession_of
 from tapehouse.operators import filing_index
 from tapehouse.operators.dedupe import first_per_key
 from tapehouse.operators.feed import VALUE_COLUMNS, feed_bars, lacks_key
 from tapehouse.operators.filing_queue import attach_texts, download_succeeded, queued_filings
 from tapehouse.operators.joins import prefilter
+from tapehouse.sources.scratch import materialize
 from tapehouse.sources.text import numbered_lines
 from tapehouse.sources.warehouse import INSERTED, UPDATED, Warehouse
 from tapehouse.streaming.runner import keep_current, start_stream
@@ -35,9 +36,11 @@ def stream_prices(warehouse: Warehouse, feed: DataFrame, every: str | None = Non
     """Store the first delivery of every bar that the price table lacks, however old it is."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        summary = _summarize(batch, lacks_key(), F.col("bar_time").cast("date"))
         stored = warehouse.read(STREAMED_PRICES, missing_ok=True)
-        warehouse.merge(STREAMED_PRICES, first_bar_changes(feed_bars(batch), stored))
-        keep_current(warehouse, PRICE_BATCHES, _batch_counts(batch, batch_id, lacks_key()))
+        recent = stored.filter(F.col("date") >= F.lit(summary.oldest))
+        warehouse.merge(STREAMED_PRICES, first_bar_changes(feed_bars(batch), recent))
+        _log_batch(warehouse, PRICE_BATCHES, batch_id, summary)
 
     return start_stream(warehouse, PRICES.name, feed, load, every)
 
@@ -64,10 +67,11 @@ def stream_index(warehouse: Warehouse, lines: DataFrame, every: str | None = Non
     def load(batch: DataFrame, batch_id: int) -> None:
         numbered = batch if "line_no" in batch.columns else numbered_lines(batch)
         classified = filing_index.classify_lines(numbered)
+        summary = _summarize(classified, filing_index.is_rejected(), F.col("date_filed"))
         stored = warehouse.read(FILING_INDEX, missing_ok=True)
-        warehouse.append(FILING_INDEX, filing_index.new_entries(classified, stored))
-        counts = _batch_counts(classified, batch_id, filing_index.is_rejected())
-        keep_current(warehouse, INDEX_BATCHES, counts)
+        recent = stored.filter(F.col("date_filed") >= F.lit(summary.oldest))
+        warehouse.append(FILING_INDEX, filing_index.new_entries(classified, recent))
+        _log_batch(warehouse, INDEX_BATCHES, batch_id, summary)
 
     return start_stream(warehouse, FILING_INDEX.name, lines, load, every)
 
@@ -90,15 +94,17 @@ def first_document_changes(queued: DataFrame, downloads: DataFrame, stored: Data
     key = list(FILINGS.key)
     order = ["fetched_at", "cik", "form_type", "filing_date", "content"]
     texts = first_per_key(downloads, ["filename"], ["fetched_at", "content"])
-    reports = prefilter(queued, downloads.select("filename"))
+    arrivals = materialize(downloads.select("filename", "fetched_at"))
+    reports = prefilter(queued, arrivals.select("filename"))
+    holders = prefilter(stored, arrivals.select(accession_of("filename").alias("accession")))
 
     # Only rows fetched since the batch's earliest can lose to it. Parquet statistics keep the
     # texts of all the others from being read.
-    earliest = timestamp_literal(downloads.agg(F.min("fetched_at")).first()[0])
-    rivals = stored.filter(F.isnotnull("fetched_at") & (F.col("downloaded_at") >= earliest))
+    earliest = arrivals.agg(F.min("fetched_at")).scalar()
+    rivals = holders.filter(F.isnotnull("fetched_at") & (F.col("downloaded_at") >= earliest))
     return (
         first_per_key(attach_texts(reports, texts), key, order)
-        .join(stored.select(*key, F.lit(True).alias("is_stored")), key, "left")
+        .join(holders.select(*key, F.lit(True).alias("is_stored")), key, "left")
         .join(rivals.select(*key, F.struct(*order).alias("held")).hint("merge"), key, "left")
         .withColumns({"action": _action(F.struct(*order)), "downloaded_at": F.col("fetched_at")})
         .dropna(subset="action")
@@ -109,9 +115,16 @@ def _action(precedence: Column) -> Column:
     return F.when(F.isnull("is_stored"), INSERTED).when(precedence < F.col("held"), UPDATED)
 
 
-def _batch_counts(batch: DataFrame, batch_id: int, is_rejected: Column) -> DataFrame:
+def _summarize(batch: DataFrame, is_rejected: Column, day: Column) -> Row:
+    """A batch's counts and its oldest day, before which no stored row needs to be read."""
     return batch.agg(
-        F.lit(batch_id).alias("batch_id"),
         F.count("*").alias("rows_read"),
         F.count_if(is_rejected).alias("rows_rejected"),
-    )
+        F.min(day).alias("oldest"),
+    ).first()
+
+
+def _log_batch(warehouse: Warehouse, table: Table, batch_id: int, summary: Row) -> None:
+    counts = map(F.lit, (batch_id, summary.rows_read, summary.rows_rejected))
+    entry = warehouse.spark.range(1, numPartitions=1).select(*counts).toDF(*table.columns)
+    keep_current(warehouse, table, entry)

@@ -183,8 +183,7 @@ def _stream_rollup(
     (key,) = table.key
 
     def update(changed: DataFrame, _batch_id: int) -> None:
-        keep_current(warehouse, totals_table, changed)
-        touched = changed.select(group.alias(key)).distinct()
+        touched = keep_current(warehouse, totals_table, changed).select(group.alias(key)).distinct()
         affected = warehouse.read(totals_table).withColumn(key, group).join(touched, key, "left_semi")
         keep_current(warehouse, table, roll_up(affected))
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tapehouse.sources.scratch import scratch_scope
 from tapehouse.sources.warehouse import Warehouse
 from tapehouse.tables import Table
 
@@ -24,27 +25,23 @@ def start_stream(
     polling. A batch that was stopped midway comes again, so handling it must be repeatable.
     """
 
-    def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # Counting fills the cache, which also tells the join planner the batch's true size.
-            if batch.count():
-                handle_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle_batch(batch, batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
         .trigger(**trigger)
-        .foreachBatch(handle_cached)
+        .foreachBatch(handle_and_tidy)
         .start()
     )
 
 
-def keep_current(warehouse: Warehouse, table: Table, changed_rows: DataFrame) -> None:
-    """Upsert a batch's rows, and compact the table before its merges slow its readers down."""
-    warehouse.upsert(table, changed_rows)
+def keep_current(warehouse: Warehouse, table: Table, changed_rows: DataFrame) -> DataFrame:
+    """Upsert a batch's rows and return them as stored. Compact before the merges pile up."""
+    written = warehouse.upsert(table, changed_rows)
     if warehouse.pending_updates(table) >= COMPACT_AFTER_MERGES:
         warehouse.compact(table)
+    return written

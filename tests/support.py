@@ -118,10 +118,10 @@ def failing_at(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.filter(F.assert_true(~condition, STOPPED).isNull())
 
 
-def plan_of(result: DataFrame) -> str:
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text. After an action on ``result``, it is the plan that ran."""
     with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
+        result.explain(mode)
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 

@@ -1,12 +1,11 @@
 """Column expressions against the same rules in plain Python."""
 
 from datetime import date, datetime, timedelta, timezone
-from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from tapehouse.functions import dates, identifiers, numeric
+from tapehouse.functions import dates, identifiers
 from tapehouse.tables import Table
 from tests.support import frame
 
@@ -56,12 +55,3 @@ def test_accession_is_the_last_segment_without_any_txt(spark):
     names = ["a/b/c-1.txt", "c-2.txt.txt", "a.txt/", "x.txty"]
     found = evaluate(spark, identifiers.accession_of("name"), zip(names), name="string")
     assert found == ["c-1", "c-2", "", "xy"]
-
-
-def test_rounded_ratio_takes_exact_halves_up(spark):
-    pairs = [(count, total) for total in (3, 16, 2000) for count in range(2100)]
-    ratio = numeric.rounded_ratio(F.col("count"), F.col("total"), 3)
-    assert evaluate(spark, ratio, pairs, count="bigint", total="int") == [
-        float((Decimal(count) / total).quantize(Decimal("0.001"), ROUND_HALF_UP))
-        for count, total in pairs
-    ]

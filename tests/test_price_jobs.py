@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +12,12 @@ from tapehouse.errors import MissingColumnError
 from tapehouse.operators.feed import feed_bars
 from tapehouse.operators.price_quality import price_quality
 from tapehouse.operators.price_versions import close_versions
+from tapehouse.operators.skew import key_shares
 from tapehouse.plans import prices
 from tapehouse.queries import AS_OF, prices_sql
+from tapehouse.queries.catalog import QUERIES
 from tapehouse.tables import PRICE_FEED, PRICE_QUALITY, PRICES, SYMBOLS
+from tests.awkward import awkward_tables
 from tests.support import (
     STOPPED,
     assert_matches_sql,
@@ -22,6 +26,7 @@ from tests.support import (
     feed_row,
     frame,
     rows_of,
+    write_tables,
 )
 
 MONDAY = date(2024, 1, 22)
@@ -148,16 +153,23 @@ def test_every_bar_is_either_clean_or_quarantined(spark, awkward):
     assert_same_rows(clean + quarantined, warehouse.read(PRICES).collect())
 
 
-def test_a_busy_ticker_has_the_same_versions_minute_by_minute(spark, sample):
-    versions = close_versions(feed_bars(Landing(spark, sample).price_feed()), busy_ticker_rows=500)
-    assert_matches_sql(versions, prices_sql.PRICE_VERSIONS, sample)
+@pytest.mark.parametrize("name", ["price_versions", "feed_key_conflicts"])
+def test_a_day_that_fills_half_the_feed_gets_the_same_result(spark, tmp_path, name):
+    random = Random(1)
+    polls = [
+        feed_row("HOT", "2024-08-14", random.choices([1, 2, None], [20, 3, 1])[0], f"2024-08-14 10:{at}")
+        for at in (f"{random.randrange(60):02}:{random.randrange(9):02}" for _ in range(1000))
+    ]
+    folder = write_tables(tmp_path, price_feed=awkward_tables(seed=2)["price_feed"] + polls)
+    assert key_shares(feed_bars(Landing(spark, folder).price_feed()), PRICES.key) is not None
+    assert_matches_sql(QUERIES[name](spark, folder), getattr(prices_sql, name.upper()), folder)
 
 
-@pytest.mark.parametrize("busy_ticker_rows", [0, 100])
-def test_a_version_runs_on_through_quiet_minutes(spark, busy_ticker_rows):
+@pytest.mark.parametrize("copies", [1, 100])
+def test_a_version_runs_on_through_quiet_minutes(spark, copies):
     polls = {"00:10": 1, "00:20": 2, "01:00": 2, "01:30": 2, "02:00": 2, "02:30": 1, "03:00": 3}
     rows = [feed_row("A", "2024-01-19", close, f"2024-01-19 10:{at}") for at, close in polls.items()]
-    versions = close_versions(feed_bars(frame(spark, PRICE_FEED, rows * 2)), busy_ticker_rows)
+    versions = close_versions(feed_bars(frame(spark, PRICE_FEED, rows * copies)))
     assert rows_of(versions, "version", "close", "valid_from", "valid_to") == [
         (1, 1.0, "2024-01-19 10:00:10", "2024-01-19 10:00:20"),
         (2, 2.0, "2024-01-19 10:00:20", "2024-01-19 10:02:30"),

@@ -3,13 +3,14 @@
 import math
 import statistics
 from datetime import date, timedelta
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tapehouse.operators.price_quality import price_quality
-from tapehouse.tables import PRICE_QUALITY, PRICES
+from tapehouse.tables import PRICE_QUALITY, PRICES, Table
 from tests.support import bars, frame, rows_of
 
 MONDAY = date(2024, 1, 22)
@@ -77,6 +78,22 @@ def test_gaps_and_deviation_hold_across_blocks_and_partitions(spark, histories,
     assert {row[0]: row[1:] for row in scores.collect()} == expected
 
 
+def test_ratios_take_exact_halves_up(spark):
+    cases = [(count, span) for span in (3, 16, 2000) for count in range(2, 1100, 3)]
+    counts = frame(spark, Table("case", dict(count="int", span="int")), cases)
+    prices = counts.selectExpr("*", "explode(sequence(1, count)) AS number").selectExpr(
+        "concat(count, '/', span) AS ticker",
+        "date_add(DATE '2010-01-01', if(number = count, span - 1, (number - 1) % span)) AS date",
+        "1d AS close",
+    )
+    scores = rows_of(
+        price_quality(prices, MONDAY),
+        *("num_data_points", "data_duration_days", "completeness_ratio", "weekday_coverage"),
+    )
+    ratios = [float((Decimal(n) / span).quantize(Decimal("0.001"), ROUND_HALF_UP)) for n, span in cases]
+    assert scores == sorted((*case, ratio, min(ratio, 1)) for case, ratio in zip(cases, ratios))
+
+
 def test_a_small_spread_is_not_lost_in_a_high_level(spark):
     closes = [1e9 + step % 3 for step in range(400)]
     score = price_quality(bars(spark, {"HIGH": closes}), MONDAY).first()
