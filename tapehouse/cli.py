@@ -158,6 +158,13 @@ _COMMANDS = {
             args.warehouse, args.landing.filing_bodies(), args.run_time
         ),
     ),
+    "recover-filings": _Command(
+        "store downloaded reports that another of the same day hid from the queue",
+        ["--run-time"],
+        lambda args: filings.recover_hidden_filings(
+            args.warehouse, args.landing.filing_bodies(), args.run_time
+        ),
+    ),
     "models": _Command(
         "test their inputs, then rebuild the crosswalk, the quality table and the queue",
         ["--as-of", "--select", "--strict"],

@@ -18,7 +18,7 @@ def lacks_key() -> Column:
 
 def rejected_rows(feed: DataFrame) -> DataFrame:
     """The feed rows that ``feed_bars`` leaves out."""
-    return _declared_columns(feed).filter(lacks_key())
+    return PRICE_FEED.conform(feed).filter(lacks_key())
 
 
 def feed_bars(feed: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def feed_bars(feed: DataFrame) -> DataFrame:
     The time is cut to its day and NaN becomes null. Repeats stay, and no value is judged.
     """
     return (
-        _declared_columns(feed)
+        PRICE_FEED.conform(feed)
         .filter(~lacks_key())
         .select(
             "ticker",
@@ -87,8 +87,3 @@ def _conflicts(bars: DataFrame, downloads: Column, versions: Column) -> DataFram
         )
         .filter(F.col("num_rows") > 1)
     )
-
-
-def _declared_columns(feed: DataFrame) -> DataFrame:
-    spellings = PRICE_FEED.spellings(feed.columns)
-    return PRICE_FEED.conform(feed.select(*spellings.values()).toDF(*spellings))

@@ -138,19 +138,24 @@ def price_jumps(prices: DataFrame, ratio: float = JUMP_RATIO) -> DataFrame:
     A jump next to an opposite one is a ``spike``, as a bad tick causes. Any other is a ``step``,
     as a split leaves in a history that was never restated.
     """
+    jumps = with_jumps(prices, ratio).dropna(subset="kind")
+    return jumps.select("ticker", "date", "prev_close", "close", "ratio", "kind")
+
+
+def with_jumps(prices: DataFrame, ratio: float = JUMP_RATIO) -> DataFrame:
+    """Every bar with a real close, its ``ratio`` to the one before and the ``kind`` of any jump."""
     history, direction = ticker_history(), F.col("direction")
-    undone = (F.lag(direction).over(history) == -direction) | (
-        F.lead(direction).over(history) == -direction
-    )
+    neighbours = (F.lag(direction).over(history), F.lead(direction).over(history))
     return (
         prices.filter(is_real_price("close"))
-        .select("ticker", "date", F.lag("close").over(history).alias("prev_close"), "close")
+        .withColumn("prev_close", F.lag("close").over(history))
         .withColumn("ratio", F.col("close") / F.col("prev_close"))
         .withColumn(
             "direction", F.when(F.col("ratio") >= ratio, 1).when(F.col("ratio") <= 1 / ratio, -1)
         )
-        .withColumn("kind", F.when(undone, "spike").otherwise("step"))
-        .dropna(subset="direction")
+        .withColumn(
+            "kind", F.when((-direction).isin(*neighbours), "spike").when(direction.isNotNull(), "step")
+        )
         .drop("direction")
     )
 

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.operators import filers, filing_index
+from tapehouse.operators.filing_audit import hidden_filings
 from tapehouse.operators.filing_index import FIRST_YEAR
 from tapehouse.operators.filing_queue import new_filings
 from tapehouse.sources.landing import Landing
+from tapehouse.sources.scratch import materialize
 from tapehouse.sources.warehouse import Warehouse
-from tapehouse.tables import FILING_INDEX, FILING_QUEUE, FILINGS, INDEX_LINES, Table
+from tapehouse.tables import COMPANIES, FILING_INDEX, FILING_QUEUE, FILINGS, INDEX_LINES, Table
 
 log = logging.getLogger(__name__)
 
@@ -114,7 +116,18 @@ def ingest_filings(warehouse: Warehouse, attempts: DataFrame, run_time: datetime
 
     If a run stops midway, the next keeps the documents already written and adds only the rest.
     """
-    queue = warehouse.read(FILING_QUEUE)
+    return _store_documents(warehouse, warehouse.read(FILING_QUEUE), attempts, run_time)
+
+
+def recover_hidden_filings(warehouse: Warehouse, attempts: DataFrame, run_time: datetime) -> FilingLoad:
+    """Store the downloaded reports that left the queue when another of their day was stored."""
+    hidden = hidden_filings(*map(warehouse.read, (FILING_INDEX, COMPANIES, FILINGS)))
+    return _store_documents(warehouse, materialize(hidden), attempts, run_time)
+
+
+def _store_documents(
+    warehouse: Warehouse, queue: DataFrame, attempts: DataFrame, run_time: datetime
+) -> FilingLoad:
     stored = warehouse.read(FILINGS, missing_ok=True)
     added = warehouse.append_resumably(
         FILINGS, lambda kept: new_filings(queue, attempts, stored.unionByName(kept), run_time)

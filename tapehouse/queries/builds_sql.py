@@ -15,7 +15,8 @@ def _rule(table: str, columns: str, kind: str) -> str:
         "unique": f"WHERE NOT ({has_null}) GROUP BY {columns} HAVING count(*) > 1",
         "primary_key": f"GROUP BY {columns} HAVING count(*) > 1 OR {has_null}",
     }
-    return f"('{table}', '{columns}', '{kind}', (SELECT count(*) FROM (SELECT 1 FROM {table} {failing[kind]})))"
+    failures = f"SELECT count(*) FROM (SELECT 1 FROM {table} {failing[kind]})"
+    return f"('{table}', '{columns}', '{kind}', ({failures}))"
 
 
 DATA_TEST_REPORT = f"""

@@ -54,6 +54,15 @@ def hidden_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return filing_audit.hidden_filings(*map(Warehouse(spark, data_dir).read, _QUEUE_INPUTS))
 
 
+def hidden_filing_recovery(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """The filings gained by storing those hidden reports that have been downloaded."""
+    warehouse = Warehouse(spark, data_dir).sandbox(*_QUEUE_INPUTS)
+    attempts = Landing(spark, data_dir).filing_bodies()
+    return filings.recover_hidden_filings(warehouse, attempts, run_time).added
+
+
 def filing_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the downloads have got, per form and period."""
     return filing_audit.download_backlog(*map(Warehouse(spark, data_dir).read, _QUEUE_INPUTS))

@@ -17,22 +17,31 @@ ANTI JOIN (SELECT ticker, form_type, filing_date AS date_filed FROM raw_filing)
 USING (ticker, form_type, date_filed)
 """
 
-_NEW_FILINGS = f"""
-WITH texts AS (
-    SELECT filename, first(content ORDER BY fetched_at DESC, content) AS content
-    FROM filing_bodies
-    WHERE {SUCCEEDED}
-    GROUP BY filename
-)
-SELECT ticker, cik, accession, form_type, date_filed AS filing_date, content,
-       TIMESTAMP '2024-08-15 23:00:00' AS downloaded_at
-FROM (SELECT *, {ACCESSION} AS accession FROM ({FILING_QUEUE}) WHERE ticker IS NOT NULL)
-JOIN texts USING (filename)
-ANTI JOIN raw_filing USING (ticker, accession)
-QUALIFY row_number() OVER (
-    PARTITION BY ticker, accession ORDER BY cik, form_type, date_filed, filename
-) = 1
-"""
+
+def _stored_from(queue: str) -> str:
+    return f"""
+    WITH texts AS (
+        SELECT filename, first(content ORDER BY fetched_at DESC, content) AS content
+        FROM filing_bodies
+        WHERE {SUCCEEDED}
+        GROUP BY filename
+    )
+    SELECT ticker, cik, accession, form_type, date_filed AS filing_date, content,
+           TIMESTAMP '2024-08-15 23:00:00' AS downloaded_at
+    FROM (
+        SELECT ticker, cik, form_type, date_filed, filename, {ACCESSION} AS accession
+        FROM ({queue})
+        WHERE ticker IS NOT NULL
+    )
+    JOIN texts USING (filename)
+    ANTI JOIN raw_filing USING (ticker, accession)
+    QUALIFY row_number() OVER (
+        PARTITION BY ticker, accession ORDER BY cik, form_type, date_filed, filename
+    ) = 1
+    """
+
+
+_NEW_FILINGS = _stored_from(FILING_QUEUE)
 
 FILING_INGEST = f"SELECT * FROM raw_filing UNION ALL ({_NEW_FILINGS})"
 
@@ -70,6 +79,8 @@ ANTI JOIN raw_filing USING (ticker, accession)
 GROUP BY ALL
 """
 
+HIDDEN_FILING_RECOVERY = _stored_from(HIDDEN_FILINGS)
+
 FILING_BACKLOG = f"""
 WITH documents AS (
     SELECT form_type,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse import Landing, Warehouse
-from tapehouse.operators import feed, price_audit, price_load
+from tapehouse.operators import feed, price_load
 from tapehouse.operators.joins import measured
 from tapehouse.plans import prices, runs
 from tapehouse.queries import AS_OF
@@ -90,12 +90,6 @@ def price_late_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.backfill_prices(warehouse, Landing(spark, data_dir).price_feed())
 
 
-def price_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tickers whose stored closes no longer match the vendor's."""
-    stored = Warehouse(spark, data_dir).read(PRICES)
-    return price_audit.restatements(_feed_bars(spark, data_dir), stored)
-
-
 def price_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of every version that each close has had in the feed."""
     warehouse = Warehouse(spark, data_dir).sandbox()

@@ -1,7 +1,7 @@
 """The results of ``queries.prices`` in DuckDB's SQL."""
 
 from tapehouse.queries.quality_sql import PRICE_QUALITY
-from tapehouse.queries.shared_sql import FEED_BARS, IS_LATEST_DELIVERY, REAL_BARS, over
+from tapehouse.queries.shared_sql import FEED_BARS, IS_LATEST_DELIVERY, over
 
 
 def loaded_bars(cutoff: str) -> str:
@@ -85,22 +85,6 @@ WHERE date < (SELECT max(date) FROM raw_price WHERE ticker = bars.ticker)
 QUALIFY {IS_LATEST_DELIVERY}
 """
 
-PRICE_RESTATEMENTS = f"""
-WITH vendor AS (
-    SELECT ticker, date, first(close ORDER BY fetched_at DESC, close) AS latest
-    FROM ({FEED_BARS})
-    WHERE isfinite(close) AND close > 0.00001
-    GROUP BY ticker, date
-)
-SELECT ticker, count(*) AS compared_days, count(*) FILTER (close <> latest) AS changed_days,
-       min(date) FILTER (close <> latest) AS first_changed,
-       max(date) FILTER (close <> latest) AS last_changed,
-       median(close / latest) FILTER (close <> latest) AS median_ratio
-FROM ({REAL_BARS}) JOIN vendor USING (ticker, date)
-GROUP BY ticker
-HAVING changed_days > 0
-"""
-
 PRICE_VERSIONS = f"""
 WITH quotes AS (
     SELECT ticker, date, fetched_at, min(close) AS close

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse import Landing, Warehouse
-from tapehouse.operators import price_audit
+from tapehouse.operators import price_audit, price_repair
 from tapehouse.operators import price_quality as scoring
 from tapehouse.operators.feed import feed_bars
 from tapehouse.plans import models, prices
@@ -81,3 +81,20 @@ def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abrupt changes of level, told apart into bad ticks and lasting steps."""
     return price_audit.price_jumps(Warehouse(spark, data_dir).read(PRICES))
+
+
+def price_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickers whose stored closes no longer match the vendor's."""
+    bars = feed_bars(Landing(spark, data_dir).price_feed())
+    return price_audit.restatements(bars, Warehouse(spark, data_dir).read(PRICES))
+
+
+def price_refetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date ranges to request again in order to mend missing, invalid and restated bars."""
+    bars = feed_bars(Landing(spark, data_dir).price_feed())
+    return price_repair.refetch_ranges(Warehouse(spark, data_dir).read(PRICES), bars)
+
+
+def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored closes with the steps taken out that later splits have left."""
+    return price_repair.split_adjusted_closes(Warehouse(spark, data_dir).read(PRICES))

@@ -1,6 +1,6 @@
 """The results of ``queries.quality`` in DuckDB's SQL."""
 
-from tapehouse.queries.shared_sql import FEED_BARS, FINITE_BARS, RETURNS, over, weekdays
+from tapehouse.queries.shared_sql import FEED_BARS, FINITE_BARS, REAL_BARS, RETURNS, over, weekdays
 
 PRICE_QUALITY = f"""
 WITH histories AS (
@@ -150,3 +150,52 @@ FROM ratios
 WINDOW w AS (PARTITION BY ticker ORDER BY date)
 QUALIFY ratio >= 1.6 OR ratio <= 0.625
 """
+
+PRICE_RESTATEMENTS = f"""
+WITH vendor AS (
+    SELECT ticker, date, first(close ORDER BY fetched_at DESC, close) AS latest
+    FROM ({FEED_BARS})
+    WHERE isfinite(close) AND close > 0.00001
+    GROUP BY ticker, date
+)
+SELECT ticker, count(*) AS compared_days, count(*) FILTER (close <> latest) AS changed_days,
+       min(date) FILTER (close <> latest) AS first_changed,
+       max(date) FILTER (close <> latest) AS last_changed,
+       median(close / latest) FILTER (close <> latest) AS median_ratio
+FROM ({REAL_BARS}) JOIN vendor USING (ticker, date)
+GROUP BY ticker
+HAVING changed_days > 0
+"""
+
+PRICE_REFETCH_RANGES = f"""
+WITH needs(ticker, since, until, reason) AS (
+    SELECT ticker, first_missing, last_missing, 'missing' FROM ({MISSING_MARKET_DAYS})
+    UNION ALL SELECT ticker, date, date, 'invalid' FROM ({BAR_VALIDATION})
+    UNION ALL SELECT ticker, first_changed, last_changed, 'restated' FROM ({PRICE_RESTATEMENTS})
+),
+days AS (
+    SELECT ticker, reason, unnest(generate_series(since, until, INTERVAL 1 DAY))::DATE AS day
+    FROM needs
+),
+steps AS (SELECT *, day - lag(day) OVER (PARTITION BY ticker ORDER BY day) AS step FROM days)
+SELECT ticker, min(day) AS start_date, max(day) + 1 AS end_date,
+       list_sort(list(DISTINCT reason)) AS reasons
+FROM (
+    SELECT *, count(*) FILTER (step > 8) OVER (PARTITION BY ticker ORDER BY day) AS request
+    FROM steps
+)
+GROUP BY ticker, request
+"""
+
+SPLIT_ADJUSTED_PRICES = f"""
+WITH splits AS (
+    SELECT ticker AS name, date AS day, factor
+    FROM ({PRICE_JUMPS}),
+         unnest([2, 3, 4, 5, 10, 20, 1 / 2, 1 / 3, 1 / 4, 1 / 5, 1 / 10, 1 / 20]) factors(factor)
+    WHERE kind = 'step' AND abs(ratio / factor - 1) < 0.1
+)
+SELECT ticker, date, close, coalesce(product(factor), 1) AS split_factor,
+       close * split_factor AS adj_close
+FROM ({REAL_BARS}) LEFT JOIN splits ON name = ticker AND day > date
+GROUP BY ticker, date, close
+"""

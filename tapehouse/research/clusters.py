@@ -1,26 +1,16 @@
 """Groups of tickers whose price histories have the same kind of trouble."""
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.concurrency import side_by_side
 from tapehouse.functions.numeric import ZERO_PRICE, is_finite
 from tapehouse.functions.windows import ticker_history
+from tapehouse.operators.kmeans import with_clusters
 from tapehouse.sources.scratch import materialize
 
 FEATURES = ("completeness", "log_gap", "zero_share", "flat_share")
 NUM_CLUSTERS = 5
 
-_STARTS = 3
-_SEEDING_STEPS = 4
-_MAX_ITERATIONS = 100
-# In standard deviations. Once no centre moves further, hardly any ticker changes sides.
-_TOLERANCE = 0.002
-
 
 def trouble_features(prices: DataFrame) -> DataFrame:
     """How sparse, gappy, worthless and frozen each history of two or more finite closes is."""
@@ -45,39 +35,15 @@ def trouble_features(prices: DataFrame) -> DataFrame:
 
 
 def quality_clusters(prices: DataFrame, count: int = NUM_CLUSTERS) -> DataFrame:
-    """``trouble_features`` with a ``cluster_id`` from k-means over the standardized features.
-
-    K-means can settle on a poor grouping, so the best of several starts is kept.
-    """
+    """``trouble_features`` with a ``cluster_id`` from k-means over the standardized features."""
     features = materialize(trouble_features(prices))
-    if features.isEmpty():
-        return features.withColumn("cluster_id", F.lit(0))
-    points = _with_standardized_point(features)
-    starts = (partial(_fit, points, count, seed) for seed in range(_STARTS))
-    best = min(
-        side_by_side(prices.sparkSession, *starts), key=lambda model: model.summary.trainingCost
-    )
-    return best.transform(points).drop("point")
-
-
-def _with_standardized_point(features: DataFrame) -> DataFrame:
     moments = features.agg(
         *(F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in FEATURES)
     ).first()
-    scaled = (
-        (F.col(name) - mean) / deviation if varies else F.lit(0.0)
+    standardized = {
+        f"scaled_{name}": (F.col(name) - mean) / deviation if varies else F.lit(0.0)
         for name, (mean, deviation, varies) in zip(FEATURES, moments)
+    }
+    return with_clusters(features.withColumns(standardized), list(standardized), count).drop(
+        *standardized
     )
-    return features.withColumn("point", array_to_vector(F.array(*scaled)))
-
-
-def _fit(points: DataFrame, count: int, seed: int) -> KMeansModel:
-    return KMeans(
-        featuresCol="point",
-        predictionCol="cluster_id",
-        k=count,
-        seed=seed,
-        initSteps=_SEEDING_STEPS,
-        maxIter=_MAX_ITERATIONS,
-        tol=_TOLERANCE,
-    ).fit(points)

@@ -35,6 +35,7 @@ from tapehouse.tables import (
 FILES_PER_BATCH = 1000
 
 _HTTP_OK = 200
+_FEED_CSV = dict(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
 _Reader = DataFrameReader | DataStreamReader
 
 
@@ -104,17 +105,15 @@ class Landing:
         return self._filing_bodies(self._stream(files_per_batch))
 
     def _price_feed(self, reader: _Reader) -> DataFrame:
-        if path := self._packed(PRICE_FEED):
-            options = dict(format="parquet")
-        else:
-            path = self._files("prices", PRICE_FEED)
-            options = dict(format="csv", header=True, enforceSchema=False, mode="FAILFAST")
-        # A declared schema alone would turn a missing column into nulls, so look at the names.
-        found = self._batch().load(path, **options).dtypes
-        spellings = PRICE_FEED.spellings(name for name, _ in found)
-        types = {name: PRICE_FEED.types.get(name.lower(), kind) for name, kind in found}
-        feed = reader.schema(Table(PRICE_FEED.name, types).schema).load(path, **options)
-        return feed.select(*spellings.values()).toDF(*spellings)
+        # A declared schema alone would turn a missing column into nulls, so the names come first.
+        if packed := self._packed(PRICE_FEED):
+            spellings = PRICE_FEED.spellings(self._batch().parquet(packed).columns)
+            fields = (f"`{spellings[name]}` {kind}" for name, kind in PRICE_FEED.types.items())
+            return reader.schema(", ".join(fields)).parquet(packed).toDF(*spellings)
+        folder = self._files("prices", PRICE_FEED)
+        # Fields are read as text, since a cast knows more spellings of NaN than the CSV parser.
+        header = self._batch().csv(folder, **_FEED_CSV).schema
+        return PRICE_FEED.conform(reader.csv(folder, schema=header, **_FEED_CSV))
 
     def _filing_bodies(self, reader: _Reader) -> DataFrame:
         if packed := self._packed(FILING_BODIES):

@@ -40,9 +40,10 @@ class Table:
         return replace(self, types={**self.types, **types})
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` cut down to the declared columns, in order and with the declared types."""
+        """``rows`` cut down to the declared columns, with the declared order, names and types."""
+        found = self.spellings(rows.columns)
         return rows.selectExpr(
-            *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.types.items())
+            *(f"CAST(`{found[name]}` AS {kind}) AS `{name}`" for name, kind in self.types.items())
         )
 
     def empty(self, spark: SparkSession) -> DataFrame:

@@ -138,7 +138,7 @@ def _raw_price(random: Random) -> list[tuple]:
             stored = random.choice(PRICES) if random.random() < 0.15 else close
             rows.append((ticker, day, *random.choices(PRICES, k=3), stored, random.choice(VOLUMES)))
             day -= timedelta(days=random.choices([1, 3, 5, 7, 70], [300, 10, 5, 4, 1])[0])
-            close = random.choices([close, 9.0, 10.0, 11.0, 16.0], [10, 2, 2, 2, 1])[0]
+            close = random.choices([close, 9.0, 10.0, 11.0, 16.0, 20.5], [10, 2, 2, 2, 1, 1])[0]
     return rows
 
 

@@ -9,9 +9,11 @@ from tapehouse.operators.rules import Rule, not_null, primary_key, unique
 from tapehouse.plans import data_tests, models, runs
 from tapehouse.plans.models import ModelBuild
 from tapehouse.queries import AS_OF, RUN_TIME
+from tapehouse.queries.builds_sql import WAREHOUSE_BOOTSTRAP
+from tapehouse.queries.shared_sql import SUCCEEDED
 from tapehouse.tables import CROSSWALK, FILING_INDEX, FILING_QUEUE, PRICE_QUALITY, PRICES, Table
 from tests.landed_files import FEED_FILE, LANDED_FILES
-from tests.support import frame, rows_of, write_files, write_tables
+from tests.support import assert_matches_sql, duck, frame, rows_of, write_files, write_tables
 
 BUILT = [
     ("dim_cik", 3, 3),
@@ -99,6 +101,22 @@ def test_a_bootstrap_that_stops_is_finished_by_the_next(warehouse, tmp_path):
     assert str(report) == "failures of unique(raw_filing.accession): 1"
 
 
+def test_plain_files_build_the_same_warehouse_as_packed_ones(warehouse, sample, tmp_path):
+    packed, landing = duck(sample), tmp_path / "landing"
+    joined = "string_agg(line, chr(10) ORDER BY line_no)"
+    files = packed.sql(f"""
+        SELECT 'listings/' || file_path, {joined} FROM listing_lines GROUP BY 1
+        UNION ALL SELECT 'index/' || file_path, {joined} FROM index_lines GROUP BY 1
+        UNION ALL SELECT 'companies/' || file_path, body FROM company_json
+        UNION ALL SELECT 'documents/' || filename, arg_max(content, fetched_at)
+        FROM filing_bodies WHERE {SUCCEEDED} GROUP BY 1
+    """)
+    write_files(landing, {**dict(files.fetchall()), "prices/feed.csv": ""})
+    packed.table("price_feed").write_csv(f"{landing}/prices/feed.csv")
+    runs.bootstrap(warehouse, Landing(warehouse.spark, landing), AS_OF, RUN_TIME)
+    assert_matches_sql(runs.inventory(warehouse), WAREHOUSE_BOOTSTRAP, sample)
+
+
 def test_the_commands_one_by_one_build_the_same_warehouse(warehouse, tmp_path, capsys):
     landing = write_files(tmp_path / "landing", LANDED_FILES)
 
