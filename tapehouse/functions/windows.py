@@ -22,6 +22,16 @@ def so_far(history: WindowSpec) -> WindowSpec:
     return history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def before(history: WindowSpec) -> WindowSpec:
+    """The rows of ``history`` that precede the current one."""
+    return history.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def whole(history: WindowSpec) -> WindowSpec:
+    """All rows of ``history``. Keeping its order lets Spark share one sort with the other frames."""
+    return history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def trailing(history: WindowSpec, rows: int) -> WindowSpec:
     """The last ``rows`` rows of ``history``, ending with the current one."""
     return history.rowsBetween(1 - rows, Window.currentRow)

@@ -17,6 +17,7 @@ from tapehouse.operators.filing_index import (
     REPORT_FORMS,
     periodic_reports,
 )
+from tapehouse.operators.joins import join_lookup
 
 # A quarter and a half: a filer that is silent for longer has skipped a report.
 LONG_INTERVAL_DAYS = 135
@@ -81,8 +82,7 @@ def amendment_links(index: DataFrame) -> DataFrame:
         .filter("amended")
     )
     return (
-        related.filter(is_amendment)
-        .join(originals, day)
+        join_lookup(related.filter(is_amendment), originals, day)
         .select("cik", "form_type", "date_filed", "filename", "original_filename", "original_date")
         .withColumn("lag_days", F.datediff("date_filed", "original_date"))
     )

@@ -85,7 +85,7 @@ def _signatures(strings: DataFrame, growths: list[tuple[int, int]]) -> DataFrame
         F.substring(text, start + 1, stop - start) for start, stop in zip(cuts, cuts[1:])
     )
     return (
-        spread(strings.toDF("text"), "text")
+        spread(strings.toDF("text"), F.xxhash64("text"))
         .select("text", F.inline(F.expr(f"array({cases})")))
         .filter((cuts[1] <= cuts[2]) & (cuts[3] <= cuts[4]))
         .select(

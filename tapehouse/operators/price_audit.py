@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.dates import is_weekday
 from tapehouse.functions.numeric import ZERO_PRICE, finite_or_null, is_finite, is_real_price
-from tapehouse.functions.windows import so_far, ticker_history
+from tapehouse.functions.windows import before, so_far, ticker_history
 from tapehouse.operators.feed import PRICE_COLUMNS, latest_closes
 from tapehouse.sources.scratch import materialize
 
@@ -15,20 +15,28 @@ STALE_BARS = 5
 JUMP_RATIO = 1.6
 
 
+def is_invalid() -> Column:
+    """Whether a bar's values break any rule. This is much cheaper than listing the rules."""
+    return F.greatest(*_value_rules().values())
+
+
 def broken_rules() -> Column:
     """The names of the rules that a bar's values break. The array is empty for a sound bar."""
-    prices = [finite_or_null(name) for name in PRICE_COLUMNS]
-    opening, high, low, close = prices
+    names = (F.when(broken, name).otherwise("") for name, broken in _value_rules().items())
+    return F.array_remove(F.array(*names), "")
+
+
+def _value_rules() -> dict[str, Column]:
+    """For each rule, whether it is broken, or null where the values that it needs are missing."""
+    opening, high, low, close = map(finite_or_null, PRICE_COLUMNS)
     outside = (F.least(opening, close) < low) | (F.greatest(opening, close) > high)
-    rules = {
+    return {
         "missing_price": opening.isNull() | high.isNull() | low.isNull() | close.isNull(),
-        "zero_price": F.least(*prices) <= ZERO_PRICE,
+        "zero_price": F.least(opening, high, low, close) <= ZERO_PRICE,
         "high_below_low": high < low,
         "outside_range": (high >= low) & outside,
         "bad_volume": F.isnull("volume") | (F.col("volume") < 0),
     }
-    names = (F.when(broken, name).otherwise("") for name, broken in rules.items())
-    return F.array_remove(F.array(*names), "")
 
 
 def daily_coverage(prices: DataFrame) -> DataFrame:
@@ -100,8 +108,7 @@ def _market_calendar(prices: DataFrame) -> DataFrame:
     reporting = F.col("reporting_tickers")
     is_market_day = (reporting > 0) & (reporting * MARKET_DAY_QUORUM >= F.col("active_tickers"))
     market_day = F.when(is_market_day, F.col("date"))
-    earlier = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    earlier, later = before(Window.orderBy("date")), before(Window.orderBy(F.desc("date")))
     return _attendance(prices).select(
         "date",
         is_market_day.alias("is_market_day"),

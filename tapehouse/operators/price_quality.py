@@ -34,7 +34,7 @@ WITH dated AS (
 linked AS (
     SELECT *,
            datediff(block_first, lag(block_last) OVER in_order) - 1 AS gap_before,
-           array_max(transform(split(days, '1+'), run -> length(run))) AS widest_inside,
+           length(array_max(split(days, '1'))) AS widest_inside,
            mean_close - sum(num_rows * mean_close) OVER whole / sum(num_rows) OVER whole AS drift
     FROM dated
     WINDOW whole AS (PARTITION BY ticker), in_order AS (PARTITION BY ticker ORDER BY block_start)

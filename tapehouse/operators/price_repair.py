@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapehouse.functions.windows import so_far
+from tapehouse.functions.windows import before, so_far
 from tapehouse.operators import price_audit
 
 # Fetching a few sound days again is cheaper than making a second request.
@@ -22,7 +22,7 @@ def refetch_ranges(prices: DataFrame, bars: DataFrame, bridged_days: int = BRIDG
     show to be ``restated``. Needs that overlap or are at most ``bridged_days`` apart become one
     request. As in a fetch window, ``end_date`` is the day after the last one wanted.
     """
-    invalid = prices.filter(F.size(price_audit.broken_rules()) > 0)
+    invalid = prices.filter(price_audit.is_invalid())
     needs = (
         price_audit.missing_market_days(prices)
         .select("ticker", "first_missing", "last_missing", F.lit("missing"))
@@ -35,7 +35,7 @@ def refetch_ranges(prices: DataFrame, bars: DataFrame, bridged_days: int = BRIDG
         .toDF("ticker", "first", "last", "reason")
     )
     in_order = Window.partitionBy("ticker").orderBy("first", "last", "reason")
-    covered_until = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    covered_until = F.max("last").over(before(in_order))
     return (
         needs.withColumn("stands_apart", F.datediff("first", covered_until) - 1 > bridged_days)
         .withColumn("request", F.count_if("stands_apart").over(so_far(in_order)))
@@ -60,8 +60,8 @@ def split_adjusted_closes(prices: DataFrame) -> DataFrame:
         *(F.when(F.abs(F.col("ratio") / factor - 1) < SPLIT_TOLERANCE, factor) for factor in factors)
     )
     split = F.when(F.col("kind") == "step", nearest)
-    later = Window.partitionBy("ticker").orderBy(F.desc("date"))
-    later_splits = F.product(split).over(later.rowsBetween(Window.unboundedPreceding, -1))
+    newest_first = Window.partitionBy("ticker").orderBy(F.desc("date"))
+    later_splits = F.product(split).over(before(newest_first))
     return (
         price_audit.with_jumps(prices)
         .select("ticker", "date", "close", F.coalesce(later_splits, F.lit(1.0)).alias("split_factor"))

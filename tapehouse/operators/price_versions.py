@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.dates import minute_start
 from tapehouse.functions.numeric import is_finite
-from tapehouse.functions.windows import so_far
+from tapehouse.functions.windows import before, so_far
 from tapehouse.operators.skew import treat_hot_keys_apart
 from tapehouse.sources.scratch import materialize
 from tapehouse.tables import PRICES
@@ -54,7 +54,7 @@ def _versions_by_minute(quotes: DataFrame) -> DataFrame:
 
     day = Window.partitionBy(*PRICES.key)
     forward = day.orderBy("minute")
-    later = day.orderBy(F.desc("minute")).rowsBetween(Window.unboundedPreceding, -1)
+    later = before(day.orderBy(F.desc("minute")))
     continues = F.col("continues")
     first_change = F.when(continues, F.col("second_from")).otherwise(F.col("first_from"))
     versions_so_far = F.sum(F.col("size") - continues.cast("int")).over(so_far(forward))

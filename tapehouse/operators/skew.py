@@ -52,7 +52,7 @@ def treat_hot_keys_apart(
     return ordinary(rows.filter(shares == 1)).unionByName(hot(rows.filter(shares > 1)))
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
+def spread(rows: DataFrame, *key: Column | str) -> DataFrame:
     """Partition rows that are few bytes but much work, which Spark would merge by their size."""
     return rows.repartition(shuffle_partitions(rows), *key)
 

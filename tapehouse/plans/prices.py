@@ -19,7 +19,7 @@ from tapehouse.functions.numeric import is_finite
 from tapehouse.operators import price_load
 from tapehouse.operators.dedupe import first_per_key
 from tapehouse.operators.feed import VALUE_COLUMNS, feed_bars, latest_bars, rejected_rows
-from tapehouse.operators.price_audit import broken_rules
+from tapehouse.operators.price_audit import broken_rules, is_invalid
 from tapehouse.operators.price_quality import price_quality
 from tapehouse.operators.price_versions import close_versions
 from tapehouse.plans.models import build_quality
@@ -160,11 +160,11 @@ def build_close_versions(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 
 def quarantine_bad_bars(warehouse: Warehouse) -> DataFrame:
     """Split the stored bars into a clean table and a quarantine, and return the quarantine."""
-    judged = warehouse.read(PRICES).withColumn("broken_rules", broken_rules())
-    is_sound = F.size("broken_rules") == 0
+    stored = warehouse.read(PRICES)
+    invalid = stored.filter(is_invalid()).withColumn("broken_rules", broken_rules())
     _, quarantine = side_by_side(
         warehouse.spark,
-        lambda: warehouse.replace(CLEAN_PRICES, judged.filter(is_sound)),
-        lambda: warehouse.replace(PRICE_QUARANTINE, judged.filter(~is_sound)),
+        lambda: warehouse.replace(CLEAN_PRICES, stored.filter(~is_invalid())),
+        lambda: warehouse.replace(PRICE_QUARANTINE, invalid),
     )
     return quarantine

@@ -6,12 +6,12 @@ the errors themselves hardly disturb. Each kind of evidence is then put as a sur
 logarithm of its likelihood, so that different kinds can be added.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions.numeric import clamp, is_real_price
-from tapehouse.functions.windows import so_far, ticker_history
-from tapehouse.operators.price_audit import broken_rules
+from tapehouse.functions.windows import before, so_far, ticker_history, whole
+from tapehouse.operators.price_audit import is_invalid
 from tapehouse.operators.ranking import with_rank
 from tapehouse.research.series import RETURN_LIMIT, with_returns
 from tapehouse.sources.scratch import materialize
@@ -52,52 +52,51 @@ def bar_anomaly_scores(prices: DataFrame) -> DataFrame:
     return ranked.select("ticker", "date", "anomaly_score", F.col("rank").alias("anomaly_rank"), "reason")
 
 
+def _market_moves(prices: DataFrame) -> DataFrame:
+    limited = clamp(F.col("log_return"), -RETURN_LIMIT, RETURN_LIMIT)
+    move = F.sum(limited) / (F.count("*") + _MARKET_PRIOR)
+    return with_returns(prices).groupBy("date").agg(move.alias("market_move"))
+
+
 def _deviations(prices: DataFrame) -> DataFrame:
     """Each bar's move, range and volume in units of what is usual for its ticker."""
-    limited = clamp(F.col("log_return"), -RETURN_LIMIT, RETURN_LIMIT)
-    market = (
-        with_returns(prices)
-        .groupBy("date")
-        .agg((F.sum(limited) / (F.count("*") + _MARKET_PRIOR)).alias("market_move"))
-    )
+    history = ticker_history()
 
     def log_price(name: str) -> Column:
         return F.when(is_real_price(name), F.log(name))
 
-    history = ticker_history()
-    before = history.rowsBetween(Window.unboundedPreceding, -1)
-    whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    def median(value: Column) -> Column:
+        return F.percentile(value, 0.5).over(whole(history))
 
-    def usual(value: Column, least: float) -> Column:
-        return F.greatest(F.percentile(value, 0.5).over(whole), F.lit(least))
+    def in_deviations(value: Column, least: float) -> Column:
+        return value / (F.greatest(median(F.abs(value)), F.lit(least)) * _MEDIAN_TO_DEVIATION)
 
-    move = log_price("close") - F.last(log_price("close"), ignorenulls=True).over(before)
-    own_move = F.when(F.col("move") != 0, F.col("move") - F.col("market_move"))
-    volume_gap = F.log("volume") - F.percentile(F.log("volume"), 0.5).over(whole)
+    level, spread, volume, move = map(F.col, ("level", "spread", "volume", "move"))
+    logarithms = prices.select(
+        "ticker",
+        "date",
+        is_invalid().alias("is_impossible"),
+        log_price("close").alias("level"),
+        (log_price("high") - log_price("low")).alias("spread"),
+        F.log("volume").alias("volume"),
+    )
     # One row per date: the calendar bounds this broadcast.
     return (
-        prices.join(F.broadcast(market), "date", "left")
-        .select(
-            "ticker",
-            "date",
-            "market_move",
-            (F.size(broken_rules()) > 0).alias("is_impossible"),
-            (log_price("high") - log_price("low")).alias("spread"),
-            move.alias("move"),
-            volume_gap.alias("volume_gap"),
-            F.row_number().over(history).alias("bar_no"),
+        logarithms.join(F.broadcast(_market_moves(prices)), "date", "left")
+        .withColumns(
+            {
+                "bar_no": F.row_number().over(history),
+                "move": level - F.last(level, ignorenulls=True).over(before(history)),
+                "volume": volume - median(volume),
+            }
         )
         .withColumns(
             {
-                "move_z": own_move / usual(F.abs(own_move), _LEAST_MOVE) / _MEDIAN_TO_DEVIATION,
-                "range_z": F.col("spread") / usual(F.col("spread"), _LEAST_MOVE) - 1,
-                "volume_z": F.col("volume_gap")
-                / usual(F.abs("volume_gap"), _LEAST_VOLUME_SPREAD)
-                / _MEDIAN_TO_DEVIATION,
-                "flat_share": F.avg((F.col("move") == 0).cast("int")).over(whole),
-                "last_moved": F.max(F.when(~F.col("move").eqNullSafe(0), F.col("bar_no"))).over(
-                    so_far(history)
-                ),
+                "move_z": in_deviations(F.when(move != 0, move - F.col("market_move")), _LEAST_MOVE),
+                "range_z": spread / F.greatest(median(spread), F.lit(_LEAST_MOVE)) - 1,
+                "volume_z": in_deviations(volume, _LEAST_VOLUME_SPREAD),
+                "flat_share": F.avg((move == 0).cast("int")).over(whole(history)),
+                "last_moved": F.max(F.when(~move.eqNullSafe(0), F.col("bar_no"))).over(so_far(history)),
             }
         )
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.dates import is_weekday
 from tapehouse.functions.numeric import finite_or_null, is_real_price
-from tapehouse.functions.windows import so_far, ticker_history, trailing
+from tapehouse.functions.windows import before, so_far, ticker_history, trailing
 
 TRADING_DAYS_PER_YEAR = 252
 EWMA_DECAY = 0.94
@@ -77,7 +77,7 @@ def rolling_indicators(prices: DataFrame) -> DataFrame:
     sliding frame anew for every row, so all spans are pieced together from frames of ten bars.
     """
     history = ticker_history()
-    ten_bars = trailing(history, 10)
+    ten_bars, bar_no = trailing(history, 10), F.row_number().over(history)
 
     def pieces(name: str, length: int, span: int) -> list[Column]:
         """Earlier values of a column over ``length`` bars that together cover the last ``span``."""
@@ -101,9 +101,9 @@ def rolling_indicators(prices: DataFrame) -> DataFrame:
         .select(
             "ticker",
             "date",
-            (sum(pieces("sum_10", 10, 20)) / 20).alias("sma_20"),
-            (sum(pieces("sum_10", 10, 50)) / 50).alias("sma_50"),
-            F.when(F.row_number().over(history) > 20, volatility).alias("volatility_20"),
+            F.when(bar_no >= 20, sum(pieces("sum_10", 10, 20)) / 20).alias("sma_20"),
+            F.when(bar_no >= 50, sum(pieces("sum_10", 10, 50)) / 50).alias("sma_50"),
+            F.when(bar_no > 20, volatility).alias("volatility_20"),
             F.greatest(*pieces("high_10", 10, 50)).alias("high_50"),
         )
         .withColumn("high_252", F.greatest(*pieces("high_50", 50, TRADING_DAYS_PER_YEAR)))
@@ -159,17 +159,13 @@ def ewma_volatility(prices: DataFrame, decay: float = EWMA_DECAY) -> DataFrame:
         raise ValueError("decay must lie between 0 and 1")
     block_size = math.ceil(math.log(1e-200, decay))
     in_block = so_far(Window.partitionBy("ticker", "block").orderBy("date"))
-    before = (
-        Window.partitionBy("ticker")
-        .orderBy("block", "date")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = before(Window.partitionBy("ticker").orderBy("block", "date"))
     index, faded = F.col("index"), F.col("faded")
     term = F.when(index == 0, 1.0).otherwise(1 - decay) * F.col("log_return") ** 2
 
     def carried_on(variance: str) -> Column:
         at_block_end = F.when(index % block_size == block_size - 1, F.col(variance))
-        carry = F.coalesce(F.last(at_block_end, ignorenulls=True).over(before), F.lit(0.0))
+        carry = F.coalesce(F.last(at_block_end, ignorenulls=True).over(earlier), F.lit(0.0))
         return F.col("own") + carry * decay * faded
 
     # Carrying twice reaches two blocks back. Anything older has faded below the smallest double.

@@ -17,6 +17,7 @@ from tapehouse.functions.numeric import finite_or_null, is_real_price
 from tapehouse.operators.dedupe import top_per_key
 from tapehouse.operators.feed import feed_bars, lacks_key, latest_closes
 from tapehouse.operators.filing_queue import attempt_outcomes
+from tapehouse.operators.joins import join_lookup, measured
 from tapehouse.operators.price_quality import score_blocks, summarize_blocks
 from tapehouse.sources.warehouse import Warehouse
 from tapehouse.streaming.runner import keep_current, start_stream
@@ -184,7 +185,8 @@ def _stream_rollup(
 
     def update(changed: DataFrame, _batch_id: int) -> None:
         touched = keep_current(warehouse, totals_table, changed).select(group.alias(key)).distinct()
-        affected = warehouse.read(totals_table).withColumn(key, group).join(touched, key, "left_semi")
+        stored = warehouse.read(totals_table, missing_ok=True).withColumn(key, group)
+        affected = join_lookup(stored, measured(touched), [key], "left_semi")
         keep_current(warehouse, table, roll_up(affected))
 
     return start_stream(warehouse, table.name, totals, update, every)

@@ -112,16 +112,14 @@ def test_index_lines_are_parsed_where_they_are_read_and_only_once(spark, sample)
     assert plan.count("split(line") == 1
 
 
-def test_spark_can_split_the_join_of_a_day_with_a_flood_of_amendments(spark, no_broadcasts, configure):
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+def test_a_flood_of_amendments_on_one_day_is_spread_over_tasks(spark, no_broadcasts, configure):
+    configure("spark.sql.adaptive.enabled", False)
     index = spark.range(60_000, numPartitions=8).select(
         F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")).cast("string").alias("cik"),
         F.when(F.col("id") % 100 == 0, "10-K").otherwise("10-K/A").alias("form_type"),
         F.date_add(F.lit(AS_OF), (F.col("id") == 1).cast("int")).alias("date_filed"),
         F.md5(F.col("id").cast("string")).alias("filename"),
     )
-    links = filers.amendment_links(index)
-    assert len(links.collect()) == 59_400
-    assert "skew=true" in plan_of(links)
+    tasks = filers.amendment_links(index).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 59_400 and max(sizes) < 59_400 / 4

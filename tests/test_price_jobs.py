@@ -94,6 +94,15 @@ def test_a_load_adds_the_latest_deliveries_and_accounts_for_every_symbol(loaded,
     assert loaded.read(PRICES).count() == 8
 
 
+def test_two_incremental_loads_equal_one_full_load(spark, awkward):
+    feed = Landing(spark, awkward).price_feed()
+    stepwise, at_once = (Warehouse(spark, awkward).sandbox(SYMBOLS) for _ in range(2))
+    for warehouse, days in ((stepwise, [date(2024, 8, 9), AS_OF]), (at_once, [AS_OF])):
+        for day in days:
+            assert prices.ingest_prices(warehouse, feed, day).rows_inserted > 0
+    assert rows_of(stepwise.read(PRICES)) == rows_of(at_once.read(PRICES))
+
+
 def test_a_first_load_that_stops_is_made_whole_by_the_next(listed, feed, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Exception, match=STOPPED):
         append, middle = listed.append, F.col("date") == "2024-01-18"
@@ -119,6 +128,13 @@ def test_replayed_loads_see_only_what_was_fetched_and_correct_nothing(listed, fe
     assert rows_of(listed.read(PRICES)) == rows_of(added.drop("run_date"))
 
 
+def test_the_table_reads_back_as_merged(spark, awkward):
+    warehouse = Warehouse(spark, awkward).sandbox(PRICES)
+    prices.merge_prices(warehouse, Landing(spark, awkward).price_feed())
+    merged = f"SELECT * EXCLUDE (action) FROM ({prices_sql.PRICE_UPSERT})"
+    assert_matches_sql(warehouse.read(PRICES), merged, awkward)
+
+
 @pytest.mark.parametrize("job", [prices.merge_prices, prices.backfill_prices])
 def test_a_second_merge_or_backfill_changes_nothing(spark, awkward, job):
     warehouse, feed = Warehouse(spark, awkward).sandbox(PRICES), Landing(spark, awkward).price_feed()

@@ -1,6 +1,7 @@
 """Every query that has one exact answer gives the same rows as its plain SQL."""
 
 import importlib
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -41,14 +42,20 @@ def check(spark, name: str, folder: str) -> None:
     assert_matches_sql(query(spark, folder), sql, folder)
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_the_sample_tables(spark, sample, name):
-    check(spark, name, sample)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, sample, awkward) -> dict[tuple[str, str], Future]:
+    """The selected comparisons, run several at a time, since small jobs leave most cores idle."""
+    folders = dict(sample=sample, awkward=awkward)
+    tests = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests]
+    with ThreadPoolExecutor(5) as pool:
+        return {(name, tables): pool.submit(check, spark, name, folders[tables]) for name, tables in cases}
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_tables(spark, awkward, name):
-    check(spark, name, awkward)
+def test_same_columns_and_rows(outcomes, name, tables):
+    outcomes[name, tables].result()
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)

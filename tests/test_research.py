@@ -1,6 +1,7 @@
 """Estimates and learned models, held to brute force, to planted truths and to later data."""
 
 import math
+from collections import defaultdict
 from datetime import date, timedelta
 from itertools import product
 
@@ -75,11 +76,9 @@ def test_new_quarters_can_be_added_to_stored_sketches(spark, sample, warehouse):
 
 
 def test_return_quantiles_lie_close_to_their_ranks(spark, folder):
-    months = duck(folder).sql(f"""
-        SELECT date_trunc('month', date)::DATE, list(log_return ORDER BY log_return)
-        FROM ({RETURNS}) GROUP BY 1
-    """)
-    returns = dict(months.fetchall())
+    returns = defaultdict(list)
+    for bar in QUERIES["daily_returns"](spark, folder).orderBy("log_return").collect():
+        returns[bar.date.replace(day=1)].append(bar.log_return)
     found = QUERIES["approx_return_quantiles"](spark, folder).collect()
     assert sorted(row[:2] for row in found) == sorted(product(returns, (1, 5, 50, 95, 99)))
     for month, pct, size, quantile in found:

@@ -123,6 +123,15 @@ def test_scratch_space_is_in_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_scope_gives_back_only_the_scratch_space_taken_inside_it(spark):
+    outside = scratch.new_scratch_folder(spark)
+    with scratch.scratch_scope():
+        inside = scratch.new_scratch_folder(spark)
+        assert Path(inside).exists()
+    assert not Path(inside).exists()
+    assert Path(outside).exists() and Path(scratch.new_scratch_folder(spark)).exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_checkpoint_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
