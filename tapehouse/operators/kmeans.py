@@ -45,8 +45,9 @@ def with_clusters(rows: DataFrame, columns: Sequence[str], count: int) -> DataFr
         unsettled = sum(group.moved - _SETTLED_SHARE * group.size for group in groups) > 0
         if not fresh and not unsettled:
             break
-        previous, centres = centres, [group.mean for group in groups] + fresh
-    return rows.withColumn("cluster_id", _nearest(columns, centres)["id"])
+        previous, centres = None if fresh else centres, [group.mean for group in groups] + fresh
+    # It is the previous grouping that was just checked against its own means.
+    return rows.withColumn("cluster_id", _nearest(columns, previous or centres)["id"])
 
 
 def _nearest(columns: Sequence[str], centres: _Centres) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tapehouse.research import factors, forecasts
 from tapehouse.research.forecasts import ForecastScore
+from tapehouse.sources.scratch import materialize
 from tapehouse.sources.warehouse import Warehouse
 from tapehouse.tables import FILING_INDEX, PRICES, Table
 
@@ -37,9 +38,9 @@ REPORT_FORECASTS = Table(
 
 def fit_return_factors(warehouse: Warehouse, year: int) -> DataFrame:
     """Learn the year's common factors, store each ticker's loadings, and return the factors."""
-    prices = warehouse.read(PRICES)
-    learned = factors.return_factors(prices, year)
-    warehouse.replace(FACTOR_LOADINGS, factors.factor_loadings(prices, year, learned))
+    returns = materialize(factors.limited_returns(warehouse.read(PRICES), year))
+    learned = factors.return_factors(returns, year)
+    warehouse.replace(FACTOR_LOADINGS, factors.factor_loadings(returns, learned))
     return learned
 
 

@@ -28,14 +28,20 @@ _FACTOR_SCHEMA = pa.schema(
 )
 
 
-def return_factors(prices: DataFrame, year: int, count: int = NUM_FACTORS) -> DataFrame:
+def limited_returns(prices: DataFrame, year: int) -> DataFrame:
+    """The entries of the matrix: the year's log returns, limited in size."""
+    limited = clamp(F.col("log_return"), -RETURN_LIMIT, RETURN_LIMIT)
+    return returns_of_year(prices, year).withColumn("log_return", limited)
+
+
+def return_factors(returns: DataFrame, year: int, count: int = NUM_FACTORS) -> DataFrame:
     """The weight of each date in the ``count`` leading factors, fewer if the matrix has no more.
 
-    Returns are limited in size but not centred, and a missing one counts as 0. The sign of a
-    factor is chosen to make its largest weight positive.
+    The year's ``returns`` are not centred, and a missing one counts as 0. The sign of a factor is
+    chosen to make its largest weight positive.
     """
     sums = (
-        return_vectors(_limited_returns(prices, year))
+        return_vectors(returns)
         .mapInArrow(_cross_products, "day int, other_day int, product double")
         .groupBy("day", "other_day")
         .agg(F.sum("product").alias("product"))
@@ -57,25 +63,19 @@ def return_factors(prices: DataFrame, year: int, count: int = NUM_FACTORS) -> Da
             dict(factor=factor, date=when, weight=weight, variance_share=share)
             for when, weight in zip(dates, weights)
         ]
-    return prices.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _FACTOR_SCHEMA))
+    return returns.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _FACTOR_SCHEMA))
 
 
-def factor_loadings(prices: DataFrame, year: int, factors: DataFrame) -> DataFrame:
+def factor_loadings(returns: DataFrame, factors: DataFrame) -> DataFrame:
     """How strongly each ticker's returns follow each of the ``factors``."""
     # At most 366 rows for each factor.
     return (
-        _limited_returns(prices, year)
-        .join(F.broadcast(factors), "date")
+        returns.join(F.broadcast(factors), "date")
         .groupBy("ticker", "factor")
         .agg(F.sum(F.col("log_return") * F.col("weight")).alias("loading"))
     )
 
 
-def _limited_returns(prices: DataFrame, year: int) -> DataFrame:
-    limited = clamp(F.col("log_return"), -RETURN_LIMIT, RETURN_LIMIT)
-    return returns_of_year(prices, year).withColumn("log_return", limited)
-
-
 def _cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One task's share of the cross products, for every two days that it has seen."""
     gram, seen = np.zeros((367, 367)), np.empty(0, dtype=np.int32)

@@ -8,18 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions.evaluation import ship_with_tasks
-from tapehouse.research.series import with_returns
+from tapehouse.research.series import real_bars, with_returns
 
 ship_with_tasks(__name__)
 
 
 def returns_of_year(prices: DataFrame, year: int) -> DataFrame:
-    """Ticker, date and log return for one year. A first return may reach into earlier years."""
-    return (
-        with_returns(prices.filter(F.col("date") <= date(year, 12, 31)))
-        .filter(F.col("date") >= date(year, 1, 1))
-        .select("ticker", "date", "log_return")
+    """Ticker, date and log return for one year.
+
+    Of all earlier years, only each ticker's last bar matters, and only that one is shuffled.
+    """
+    first, last = date(year, 1, 1), date(year, 12, 31)
+    bars = real_bars(prices).select("ticker", "date", "close")
+    opening = (
+        bars.filter(F.col("date") < first)
+        .groupBy("ticker")
+        .agg(F.max("date").alias("date"), F.max_by("close", "date").alias("close"))
     )
+    in_year = bars.filter(F.col("date").between(first, last))
+    return with_returns(in_year.unionByName(opening)).select("ticker", "date", "log_return")
 
 
 def return_vectors(returns: DataFrame) -> DataFrame:

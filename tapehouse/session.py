@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Recording the call site of every column expression takes longer than building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run or a stream's batch has more stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Split a skewed join even where that costs a later step its ready-made partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streaming state has no watermark to bound it, so it belongs on disk and not on the heap.

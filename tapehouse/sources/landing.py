@@ -16,6 +16,7 @@ Filing documents    ``documents/<index filename>``        ``filing_bodies.parque
 
 from collections.abc import Collection
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -35,7 +36,7 @@ from tapehouse.tables import (
 FILES_PER_BATCH = 1000
 
 _HTTP_OK = 200
-_FEED_CSV = dict(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+_FEED_CSV = dict(format="csv", header=True, escape='"', enforceSchema=False, mode="FAILFAST")
 _Reader = DataFrameReader | DataStreamReader
 
 
@@ -107,13 +108,22 @@ class Landing:
     def _price_feed(self, reader: _Reader) -> DataFrame:
         # A declared schema alone would turn a missing column into nulls, so the names come first.
         if packed := self._packed(PRICE_FEED):
-            spellings = PRICE_FEED.spellings(self._batch().parquet(packed).columns)
+            spellings = PRICE_FEED.spellings(self._feed_columns(packed, format="parquet"))
             fields = (f"`{spellings[name]}` {kind}" for name, kind in PRICE_FEED.types.items())
             return reader.schema(", ".join(fields)).parquet(packed).toDF(*spellings)
         folder = self._files("prices", PRICE_FEED)
         # Fields are read as text, since a cast knows more spellings of NaN than the CSV parser.
-        header = self._batch().csv(folder, **_FEED_CSV).schema
-        return PRICE_FEED.conform(reader.csv(folder, schema=header, **_FEED_CSV))
+        fields = (f"`{name}` string" for name in self._feed_columns(folder, **_FEED_CSV))
+        return PRICE_FEED.conform(reader.schema(", ".join(fields)).load(folder, **_FEED_CSV))
+
+    def _feed_columns(self, path: str, **options: object) -> list[str]:
+        """The column names in the feed's first file, or the declared ones while it has no file."""
+        try:
+            return self._batch().load(path, **options).columns or PRICE_FEED.columns
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return PRICE_FEED.columns
 
     def _filing_bodies(self, reader: _Reader) -> DataFrame:
         if packed := self._packed(FILING_BODIES):

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,24 +12,29 @@ from pyspark.sql import functions as F
 from tapehouse.errors import MissingInputError
 from tapehouse.sources import filesystem
 from tapehouse.sources.scratch import new_scratch_folder
-from tapehouse.sources.versions import Version, VersionedFolder
+from tapehouse.sources.versions import VersionedFolder
 from tapehouse.tables import CORE_TABLES, Table
 
 INSERTED = "inserted"
 UPDATED = "updated"
 
+# Once this many merges have left updated rows, those are folded into a single folder.
+FOLD_AFTER_MERGES = 16
+
 _REPLACE = "replace"
 _APPEND = "append"
 _RESUMABLE = "resumable"
 _MERGE = "merge"
+_FOLD = "fold"
+
+Audit = Callable[[DataFrame], None]
 
 
-@dataclass
-class _Contents:
+class _Contents(NamedTuple):
     """The folders that hold a table's rows, and those whose rows override them, oldest first."""
 
-    rows: list[str] = field(default_factory=list)
-    updates: list[str] = field(default_factory=list)
+    rows: tuple[str, ...] = ()
+    updates: tuple[str, ...] = ()
 
 
 class Warehouse:
@@ -40,30 +45,28 @@ class Warehouse:
     at all, and a DataFrame keeps showing the table as it was when it was read.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, inherited: Mapping[str, Warehouse] | None = None
-    ):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._inherited = dict(inherited or {})
+        self._inherited: dict[str, _Contents] = {}
 
     def sandbox(self, *tables: Table) -> Warehouse:
-        """A scratch warehouse that starts with this one's ``tables``, without copying them.
+        """A scratch warehouse that starts with ``tables`` as they are now, without copying them.
 
         Jobs run against it as usual and leave this warehouse untouched.
         """
-        inherited = {table.name: self for table in tables}
-        return Warehouse(self.spark, new_scratch_folder(self.spark), inherited)
+        sandbox = Warehouse(self.spark, new_scratch_folder(self.spark))
+        sandbox._inherited = {table.name: self._contents(table) for table in tables}
+        return sandbox
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been created."""
-        contents = self._contents(table)
-        return bool(contents.rows or contents.updates)
+        return any(self._contents(table))
 
     def read(self, table: Table, *, missing_ok: bool = False) -> DataFrame:
         """The table's current rows. With ``missing_ok``, an absent table counts as empty."""
         contents = self._contents(table)
-        if not (contents.rows or contents.updates or missing_ok):
+        if not (any(contents) or missing_ok):
             raise MissingInputError(f"table {table.name} does not exist in {self.root}")
         rows = self._scan(table, contents.rows)
         if not contents.updates:
@@ -76,9 +79,7 @@ class Warehouse:
         for table in tables:
             self.read(table, missing_ok=True).createOrReplaceTempView(table.name)
 
-    def replace(
-        self, table: Table, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None
-    ) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored.
 
         ``audit`` sees the written rows before any reader does, and raises to keep the old ones.
@@ -118,58 +119,55 @@ class Warehouse:
         """
         folder, with_action = self._folder(table), table.with_columns(action="string")
         version = folder.next_version(_MERGE)
-        arranged = _arranged(with_action, changes, first="action")
-        arranged.write.partitionBy("action").parquet(version.path)
+        _arranged(with_action, changes, "action").write.partitionBy("action").parquet(version.path)
         folder.publish(version)
+
+        updates = self._contents(table).updates
+        if len(updates) >= FOLD_AFTER_MERGES:
+            self._write(table, self._latest_updates(table, updates), _FOLD)
         return self._scan(with_action, [version.path])
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Store one row per key in place of whatever that key held, and return them as stored."""
         return self.merge(table, rows.withColumn("action", F.lit(UPDATED))).drop("action")
 
-    def pending_updates(self, table: Table) -> int:
-        """How many merges each reader has to apply."""
-        return len(self._contents(table).updates)
-
     def compact(self, table: Table) -> None:
         """Rewrite the table as a single folder with all its merges applied."""
         self.replace(table, self.read(table))
 
     def superseded_folders(self, table: Table) -> list[str]:
         """Folders that new readers no longer need. Removing them is left to their owner."""
-        folder = self._folder(table)
-        replaced = [version.number for version in folder.published() if version.kind == _REPLACE]
-        return [old.path for old in folder.started() if old.number < max(replaced, default=0)]
+        contents = self._contents(table)
+        needed = {path.partition("/action=")[0] for path in contents.rows + contents.updates}
+        # The last write may still be running, or be resumed.
+        return [old.path for old in self._folder(table).started()[:-1] if old.path not in needed]
 
     def _folder(self, table: Table) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.root}/{table.name}")
 
     def _contents(self, table: Table) -> _Contents:
-        contents = self._starting_contents(table)
-        for version in self._folder(table).published():
+        folder = self._folder(table)
+        plain = tuple(filesystem.glob(self.spark, f"{folder.path}.parquet"))
+        rows, updates = self._inherited.get(table.name, _Contents(plain))
+        changes = set(filesystem.glob(self.spark, f"{folder.path}/*-{_MERGE}/action=*"))
+        for version in folder.published():
             if version.kind == _REPLACE:
-                contents = _Contents([version.path])
+                rows, updates = (version.path,), ()
+            elif version.kind == _FOLD:
+                updates = (version.path,)
             elif version.kind == _MERGE:
-                contents.rows += self._action_folder(version, INSERTED)
-                contents.updates += self._action_folder(version, UPDATED)
+                rows += tuple(changes & {f"{version.path}/action={INSERTED}"})
+                updates += tuple(changes & {f"{version.path}/action={UPDATED}"})
             else:
-                contents.rows.append(version.path)
-        return contents
+                rows += (version.path,)
+        return _Contents(rows, updates)
 
-    def _starting_contents(self, table: Table) -> _Contents:
-        if table.name in self._inherited:
-            return self._inherited[table.name]._contents(table)
-        return _Contents(filesystem.glob(self.spark, f"{self.root}/{table.name}.parquet"))
-
-    def _action_folder(self, version: Version, action: str) -> list[str]:
-        return filesystem.glob(self.spark, f"{version.path}/action={action}")
-
-    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
+    def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return table.empty(self.spark)
         return self.spark.read.schema(table.schema).parquet(*paths)
 
-    def _latest_updates(self, table: Table, paths: list[str]) -> DataFrame:
+    def _latest_updates(self, table: Table, paths: Sequence[str]) -> DataFrame:
         if len(paths) == 1:
             return self._scan(table, paths)
         numbered = (
@@ -184,13 +182,7 @@ class Warehouse:
             .select(table.columns)
         )
 
-    def _write(
-        self,
-        table: Table,
-        rows: DataFrame,
-        kind: str,
-        audit: Callable[[DataFrame], None] | None = None,
-    ) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame, kind: str, audit: Audit | None = None) -> DataFrame:
         folder = self._folder(table)
         version = folder.next_version(kind)
         _arranged(table, rows).write.parquet(version.path)
@@ -201,10 +193,10 @@ class Warehouse:
         return written
 
 
-def _arranged(table: Table, rows: DataFrame, first: str | None = None) -> DataFrame:
+def _arranged(table: Table, rows: DataFrame, *partition_by: str) -> DataFrame:
     """``rows`` in the table's shape and file order. Rebalancing splits an oversized cluster."""
     rows = table.conform(rows)
     if not table.cluster_by:
         return rows
-    order = dict.fromkeys(filter(None, (first, *table.cluster_by, *table.key)))
+    order = dict.fromkeys((*partition_by, *table.cluster_by, *table.key))
     return rows.hint("rebalance", *table.cluster_by).sortWithinPartitions(*order)

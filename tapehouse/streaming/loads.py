@@ -8,7 +8,9 @@ Streamed rows are therefore stored with their ``fetched_at``, which readers of t
 columns do not see, and give way to an earlier delivery. Rows without it never change.
 """
 
-from pyspark.sql import Column, DataFrame, Row
+import logging
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,26 +23,42 @@ from tapehouse.operators.joins import prefilter
 from tapehouse.sources.scratch import materialize
 from tapehouse.sources.text import numbered_lines
 from tapehouse.sources.warehouse import INSERTED, UPDATED, Warehouse
-from tapehouse.streaming.runner import keep_current, start_stream
-from tapehouse.tables import FILING_INDEX, FILING_QUEUE, FILINGS, PRICES, Table
+from tapehouse.streaming.runner import start_stream
+from tapehouse.tables import FILING_INDEX, FILING_QUEUE, FILINGS, INDEX_LINES, PRICES, Table
+
+log = logging.getLogger(__name__)
 
 STREAMED_PRICES = PRICES.with_columns(fetched_at="timestamp_ntz")
 STREAMED_FILINGS = FILINGS.with_columns(fetched_at="timestamp_ntz")
 
-_BATCH_COUNTS = dict(batch_id="bigint", rows_read="bigint", rows_rejected="bigint")
-PRICE_BATCHES = Table("log_price_stream", _BATCH_COUNTS, key=("batch_id",))
-INDEX_BATCHES = Table("log_index_stream", _BATCH_COUNTS, key=("batch_id",))
+PRICE_BATCHES = Table(
+    "log_price_stream",
+    dict(batch_id="bigint", rows_read="bigint", rows_rejected="bigint", oldest_bar="date"),
+    key=("batch_id",),
+)
+UNLOADED_LINES = Table(
+    "log_index_stream", dict(**INDEX_LINES.types, verdict="string"), key=INDEX_LINES.key
+)
 
 
 def stream_prices(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Store the first delivery of every bar that the price table lacks, however old it is."""
+    """Store the first delivery of every bar that the price table lacks, however old it is.
+
+    Each batch's rows, and those rejected for lack of a key, are counted in ``PRICE_BATCHES``.
+    """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        summary = _summarize(batch, lacks_key(), F.col("bar_time").cast("date"))
+        counts = batch.agg(
+            F.lit(batch_id).alias("batch_id"),
+            F.count("*").alias("rows_read"),
+            F.count_if(lacks_key()).alias("rows_rejected"),
+            F.min("bar_time").alias("oldest_bar"),
+        )
+        summary = warehouse.upsert(PRICE_BATCHES, counts).first()
+        log.info("%s", summary)
         stored = warehouse.read(STREAMED_PRICES, missing_ok=True)
-        recent = stored.filter(F.col("date") >= F.lit(summary.oldest))
+        recent = stored.filter(F.col("date") >= F.lit(summary.oldest_bar))
         warehouse.merge(STREAMED_PRICES, first_bar_changes(feed_bars(batch), recent))
-        _log_batch(warehouse, PRICE_BATCHES, batch_id, summary)
 
     return start_stream(warehouse, PRICES.name, feed, load, every)
 
@@ -62,16 +80,32 @@ def first_bar_changes(bars: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def stream_index(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Add the entries of every index file that lands, also of a newer copy of an old quarter."""
+    """Add the entries of every index file that lands, also of a newer copy of an old quarter.
+
+    Lines that give no entry are kept in ``UNLOADED_LINES`` with their verdict. A packed file may
+    be spread over several batches, so its preamble, which holds its header or else all lines that
+    still wait for one, is read again together with each further part.
+    """
 
     def load(batch: DataFrame, batch_id: int) -> None:
         numbered = batch if "line_no" in batch.columns else numbered_lines(batch)
+        preambles = (
+            warehouse.read(UNLOADED_LINES, missing_ok=True)
+            .filter(F.col("verdict") == filing_index.PREAMBLE)
+            .join(batch.select("file_path").distinct(), "file_path", "left_semi")
+        )
+        # Usually every file arrives whole, and the plans below are spared this second input.
+        if not preambles.isEmpty():
+            numbered = numbered.unionByName(materialize(preambles.drop("verdict")))
         classified = filing_index.classify_lines(numbered)
-        summary = _summarize(classified, filing_index.is_rejected(), F.col("date_filed"))
+        rejected, oldest = classified.agg(F.count_if(filing_index.is_rejected()), F.min("date_filed")).first()
+        log.info("batch %d has %d rejected index lines", batch_id, rejected)
+
         stored = warehouse.read(FILING_INDEX, missing_ok=True)
-        recent = stored.filter(F.col("date_filed") >= F.lit(summary.oldest))
+        recent = stored.filter(F.col("date_filed") >= F.lit(oldest))
         warehouse.append(FILING_INDEX, filing_index.new_entries(classified, recent))
-        _log_batch(warehouse, INDEX_BATCHES, batch_id, summary)
+        unloaded = classified.filter(F.col("verdict") != filing_index.ACCEPTED)
+        warehouse.upsert(UNLOADED_LINES, unloaded.select(UNLOADED_LINES.columns).distinct())
 
     return start_stream(warehouse, FILING_INDEX.name, lines, load, every)
 
@@ -113,18 +147,3 @@ def first_document_changes(queued: DataFrame, downloads: DataFrame, stored: Data
 
 def _action(precedence: Column) -> Column:
     return F.when(F.isnull("is_stored"), INSERTED).when(precedence < F.col("held"), UPDATED)
-
-
-def _summarize(batch: DataFrame, is_rejected: Column, day: Column) -> Row:
-    """A batch's counts and its oldest day, before which no stored row needs to be read."""
-    return batch.agg(
-        F.count("*").alias("rows_read"),
-        F.count_if(is_rejected).alias("rows_rejected"),
-        F.min(day).alias("oldest"),
-    ).first()
-
-
-def _log_batch(warehouse: Warehouse, table: Table, batch_id: int, summary: Row) -> None:
-    counts = map(F.lit, (batch_id, summary.rows_read, summary.rows_rejected))
-    entry = warehouse.spark.range(1, numPartitions=1).select(*counts).toDF(*table.columns)
-    keep_current(warehouse, table, entry)

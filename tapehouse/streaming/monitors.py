@@ -20,7 +20,7 @@ from tapehouse.operators.filing_queue import attempt_outcomes
 from tapehouse.operators.joins import join_lookup, measured
 from tapehouse.operators.price_quality import score_blocks, summarize_blocks
 from tapehouse.sources.warehouse import Warehouse
-from tapehouse.streaming.runner import keep_current, start_stream
+from tapehouse.streaming.runner import start_stream
 from tapehouse.tables import PRICE_QUALITY, Table
 
 OLD_BAR_DAYS = 7
@@ -184,10 +184,10 @@ def _stream_rollup(
     (key,) = table.key
 
     def update(changed: DataFrame, _batch_id: int) -> None:
-        touched = keep_current(warehouse, totals_table, changed).select(group.alias(key)).distinct()
+        touched = warehouse.upsert(totals_table, changed).select(group.alias(key)).distinct()
         stored = warehouse.read(totals_table, missing_ok=True).withColumn(key, group)
         affected = join_lookup(stored, measured(touched), [key], "left_semi")
-        keep_current(warehouse, table, roll_up(affected))
+        warehouse.upsert(table, roll_up(affected))
 
     return start_stream(warehouse, table.name, totals, update, every)
 
@@ -206,7 +206,7 @@ def stream_latest_bars(
         held = stored.join(closes.select("ticker").distinct(), "ticker", "left_semi").select(
             "ticker", F.stack(F.lit(2), *columns, *(f"prev_{name}" for name in columns)).alias(*columns)
         )
-        keep_current(warehouse, LATEST_BARS, _two_latest(closes.unionByName(held.dropna()), columns))
+        warehouse.upsert(LATEST_BARS, _two_latest(closes.unionByName(held.dropna()), columns))
 
     closes = feed_bars(feed).filter(is_real_price("close")).select("ticker", *columns)
     return start_stream(warehouse, LATEST_BARS.name, closes, update, every)

@@ -1,4 +1,4 @@
-"""What all streams share: their checkpoint, their trigger and the upkeep of their tables."""
+"""What all streams share: their checkpoint, their trigger and their scratch space."""
 
 from collections.abc import Callable
 
@@ -7,9 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapehouse.sources.scratch import scratch_scope
 from tapehouse.sources.warehouse import Warehouse
-from tapehouse.tables import Table
-
-COMPACT_AFTER_MERGES = 16
 
 
 def start_stream(
@@ -37,11 +34,3 @@ def start_stream(
         .foreachBatch(handle_and_tidy)
         .start()
     )
-
-
-def keep_current(warehouse: Warehouse, table: Table, changed_rows: DataFrame) -> DataFrame:
-    """Upsert a batch's rows and return them as stored. Compact before the merges pile up."""
-    written = warehouse.upsert(table, changed_rows)
-    if warehouse.pending_updates(table) >= COMPACT_AFTER_MERGES:
-        warehouse.compact(table)
-    return written

@@ -78,6 +78,14 @@ def test_a_parquet_feed_may_have_other_letter_cases_and_extra_columns(spark, tmp
     assert rows_of(feed, "ticker", "close") == [("AAA", 5.0)]
 
 
+@pytest.mark.parametrize("folder", ["prices", "price_feed.parquet"])
+def test_a_feed_folder_that_nothing_has_landed_in_yet_is_an_empty_feed(spark, tmp_path, folder):
+    (tmp_path / folder).mkdir()
+    landing = Landing(spark, tmp_path)
+    assert landing.price_feed().isEmpty()
+    assert landing.stream_price_feed().dtypes == list(PRICE_FEED.types.items())
+
+
 def test_a_feed_without_a_required_column_is_refused(spark, tmp_path):
     pq.write_table(arrow_table(PRICE_FEED, []).drop_columns("volume"), tmp_path / "price_feed.parquet")
     with pytest.raises(MissingColumnError, match="volume"):

@@ -139,7 +139,8 @@ def test_factors_and_loadings_are_the_singular_vectors(spark, folder):
     "closes, rank", [({"A": [8, 8.5, 8], "B": [16, 17, 16]}, 1), ({"A": [5, 5, 5]}, 0), ({}, 0)]
 )
 def test_there_are_no_more_factors_than_the_returns_hold(spark, closes, rank):
-    assert factors.return_factors(bars(spark, closes), 2024).select("factor").distinct().count() == rank
+    returns = factors.limited_returns(bars(spark, closes), 2024)
+    assert factors.return_factors(returns, 2024).select("factor").distinct().count() == rank
 
 
 def test_clusters_are_settled_and_compact(spark, folder):

@@ -10,15 +10,17 @@ from pyspark.errors import StreamingQueryException
 
 from tapehouse import Landing, Warehouse
 from tapehouse.operators.feed import feed_bars
+from tapehouse.operators.filing_index import is_rejected
 from tapehouse.operators.price_quality import price_quality
 from tapehouse.queries import AS_OF
 from tapehouse.sources.versions import VersionedFolder
-from tapehouse.streaming import loads, monitors, runner
+from tapehouse.streaming import loads, monitors
 from tapehouse.tables import (
     FILING_BODIES,
     FILING_INDEX,
     FILING_QUEUE,
     FILINGS,
+    INDEX_LINES,
     PRICE_FEED,
     PRICES,
     Table,
@@ -29,6 +31,7 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     feed_row,
+    file_lines,
     frame,
     rows_of,
     write_files,
@@ -98,7 +101,7 @@ def test_the_first_delivery_of_a_bar_wins_even_if_it_lands_last(warehouse, deliv
         ("A", "2024-08-04", 40.0),
         ("B", "1999-01-04", 5.0),
     ]
-    assert rows_of(warehouse.read(loads.PRICE_BATCHES)) == [(0, 5, 1), (1, 4, 0)]
+    assert rows_of(warehouse.read(loads.PRICE_BATCHES).drop("oldest_bar")) == [(0, 5, 1), (1, 4, 0)]
 
 
 def test_a_newer_copy_of_an_index_file_adds_only_its_new_entries(warehouse, deliveries):
@@ -106,7 +109,16 @@ def test_a_newer_copy_of_an_index_file_adds_only_its_new_entries(warehouse, deli
     write_files(deliveries.folder / "index/2024/QTR1", {"first.idx": INDEX_FILE, "second.idx": newer})
     deliveries.run_with_a_crash(loads.stream_index, Landing.stream_index_lines)
     assert warehouse.read(FILING_INDEX).count() == 8
-    assert rows_of(warehouse.read(loads.INDEX_BATCHES), "batch_id", "rows_rejected") == [(0, 4), (1, 4)]
+    assert warehouse.read(loads.UNLOADED_LINES).filter(is_rejected()).count() == 8
+
+
+def test_a_packed_index_file_may_arrive_in_parts_and_its_header_late(warehouse, deliveries):
+    lines = file_lines("2024/QTR1/master.idx", INDEX_FILE.rstrip())
+    for part in (lines[:2] + lines[3:6], lines[2:3], lines[6:]):
+        deliveries.land(INDEX_LINES, *part)
+        deliveries.run(loads.stream_index, Landing.stream_index_lines)
+    assert warehouse.read(FILING_INDEX).count() == 7
+    assert warehouse.read(loads.UNLOADED_LINES).filter(is_rejected()).count() == 4
 
 
 def test_the_first_successful_download_is_stored_even_if_it_lands_last(warehouse, deliveries):
@@ -155,8 +167,7 @@ def test_a_late_bar_closes_a_gap_in_the_streamed_scores(warehouse, deliveries):
     assert_same_rows(scores.collect(), at_once.collect())
 
 
-def test_the_latest_bar_takes_corrections_but_no_stale_news(warehouse, deliveries, monkeypatch):
-    monkeypatch.setattr(runner, "COMPACT_AFTER_MERGES", 2)
+def test_the_latest_bar_takes_corrections_but_no_stale_news(warehouse, deliveries):
     stream = (monitors.stream_latest_bars, Landing.stream_price_feed)
     deliveries.land(
         PRICE_FEED,
@@ -178,7 +189,6 @@ def test_the_latest_bar_takes_corrections_but_no_stale_news(warehouse, deliverie
         ("A", "2024-08-14", 15.0, 10.0, 0.5),
         ("B", "2024-08-14", 5.0, None, None),
     ]
-    assert warehouse.pending_updates(monitors.LATEST_BARS) == 0
 
 
 def test_an_hour_counts_late_rows_once_and_each_download_once(warehouse, deliveries):

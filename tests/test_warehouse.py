@@ -10,7 +10,7 @@ from tapehouse import Warehouse
 from tapehouse.errors import ConfigurationError, DataTestError, MissingInputError
 from tapehouse.sources import scratch
 from tapehouse.tables import PRICES, Table
-from tests.support import STOPPED, failing_at, frame, rows_of, write_tables
+from tests.support import STOPPED, failing_at, frame, plan_of, rows_of, write_tables
 
 NOTES = Table("note", dict(id="bigint", text="string"), key=("id",))
 
@@ -91,13 +91,24 @@ def test_a_resumable_append_keeps_what_finished_tasks_wrote(warehouse):
     assert set(texts) == {"first run", "second run"}
 
 
+def test_many_merges_are_folded_without_rewriting_the_table(warehouse, monkeypatch):
+    monkeypatch.setattr("tapehouse.sources.warehouse.FOLD_AFTER_MERGES", 3)
+    original = warehouse.append(NOTES, notes(warehouse, (0, "a"), (9, "b"))).inputFiles()
+    for step in range(6):
+        warehouse.upsert(NOTES, notes(warehouse, (step % 2, f"step {step}")))
+    table = warehouse.read(NOTES)
+    assert rows_of(table) == [(0, "step 4"), (1, "step 5"), (9, "b")]
+    assert set(original) < set(table.inputFiles())
+    assert len({Path(path).parent for path in table.inputFiles()}) == 3
+
+
 def test_compacting_keeps_the_rows_and_deletes_nothing(warehouse):
     warehouse.append(NOTES, notes(warehouse, (1, "a"), (2, "b")))
     warehouse.upsert(NOTES, notes(warehouse, (1, "changed")))
-    assert warehouse.pending_updates(NOTES) == 1 and not warehouse.superseded_folders(NOTES)
+    assert not warehouse.superseded_folders(NOTES)
     warehouse.compact(NOTES)
     assert rows_of(warehouse.read(NOTES)) == [(1, "changed"), (2, "b")]
-    assert warehouse.pending_updates(NOTES) == 0
+    assert "Join" not in plan_of(warehouse.read(NOTES))
     superseded = [Path(path.removeprefix("file:")) for path in warehouse.superseded_folders(NOTES)]
     assert len(superseded) == 2 and all(path.exists() for path in superseded)
 
@@ -110,6 +121,8 @@ def test_a_sandbox_sees_its_origin_and_leaves_it_alone(spark, tmp_path):
     assert rows_of(sandbox.read(PRICES), "ticker") == [("AAA",), ("BBB",)]
     assert sorted(tmp_path.rglob("*")) == files
     assert not origin.sandbox().exists(PRICES)
+    origin.replace(PRICES, PRICES.empty(spark))
+    assert sandbox.read(PRICES).count() == 2
 
 
 def test_tables_can_be_queried_in_sql(warehouse):
