@@ -139,6 +139,21 @@ _COMMANDS = {
         [],
         lambda args: prices.merge_prices(args.warehouse, args.landing.price_feed()),
     ),
+    "validate-bars": _Command(
+        "split the stored bars into a clean table and a quarantine",
+        [],
+        lambda args: prices.quarantine_bad_bars(args.warehouse),
+    ),
+    "price-versions": _Command(
+        "rebuild the point-in-time history of closes",
+        [],
+        lambda args: prices.build_close_versions(args.warehouse, args.landing.price_feed()),
+    ),
+    "rescore": _Command(
+        "add late bars, and update the quality of only their tickers",
+        ["--as-of"],
+        lambda args: prices.backfill_and_rescore(args.warehouse, args.landing.price_feed(), args.as_of),
+    ),
     "quality": _Command(
         "rebuild and test the quality table",
         ["--as-of"],
@@ -151,6 +166,11 @@ _COMMANDS = {
             args.warehouse, args.landing, args.as_of, args.from_year, args.repair
         ),
     ),
+    "audit-index": _Command(
+        "quarantine the lines of the landed index files that cannot be loaded",
+        [],
+        lambda args: filings.audit_index_files(args.warehouse, args.landing).show(truncate=False),
+    ),
     "filings": _Command(
         "store the queued documents that have been downloaded",
         ["--run-time"],

@@ -41,7 +41,8 @@ def audit_filings(filings: DataFrame, index: DataFrame, companies: DataFrame) ->
 def repeated_accessions(filings: DataFrame) -> DataFrame:
     """The filings stored under several tickers. More than one text means that the copies differ.
 
-    Texts are compared by their SHA-256 digests.
+    Texts are compared by their SHA-256 digests. Only the tickers of a filing are brought together,
+    since its row lists them.
     """
     return (
         filings.select("accession", "ticker", "cik", F.sha2("content", 256).alias("digest"))

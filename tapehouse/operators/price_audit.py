@@ -171,6 +171,7 @@ def restatements(bars: DataFrame, prices: DataFrame) -> DataFrame:
     """The tickers whose stored closes differ from the vendor's latest, and by what typical ratio.
 
     The vendor adjusts whole histories after a split or payout; the load never rewrites old bars.
+    The median is taken over one ratio per day, so the calendar bounds it.
     """
     vendor = latest_closes(bars.filter(is_real_price("close"))).withColumnRenamed("close", "latest")
     changed = F.col("close") != F.col("latest")

@@ -1,6 +1,7 @@
 """Jobs that load the filing index and store the filings' documents."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.operators import filers, filing_index
 from tapehouse.operators.filing_audit import hidden_filings
-from tapehouse.operators.filing_index import FIRST_YEAR
+from tapehouse.operators.filing_index import DATE_FORMATS, FIRST_YEAR
 from tapehouse.operators.filing_queue import new_filings
 from tapehouse.sources.landing import Landing
 from tapehouse.sources.scratch import materialize
@@ -55,6 +56,7 @@ def ingest_index(
     as_of: date,
     from_year: int = FIRST_YEAR,
     repair: bool = False,
+    date_formats: Sequence[str] = DATE_FORMATS,
 ) -> IndexLoad:
     """Add the entries of the quarters that follow the latest stored one.
 
@@ -63,8 +65,10 @@ def ingest_index(
     """
     index = warehouse.read(FILING_INDEX, missing_ok=True)
     choose = filing_index.quarters_to_repair if repair else filing_index.pending_quarters
-    wanted = {row.index_path.rpartition("/")[0] for row in choose(index, as_of, from_year).collect()}
-    lines = filing_index.classify_lines(landing.index_lines(wanted))
+    # Four rows a year at most, which name the folders to read.
+    quarters = choose(index, as_of, from_year).collect()
+    wanted = {quarter.index_path.rpartition("/")[0] for quarter in quarters}
+    lines = filing_index.classify_lines(landing.index_lines(wanted), date_formats)
 
     files = (
         filing_index.file_report(lines)

@@ -55,7 +55,7 @@ def bootstrap(warehouse: Warehouse, landing: Landing, as_of: date, run_time: dat
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
-    """For each core table, its rows and the distinct symbols, tickers or filers that they cover."""
+    """For each core table, its rows and the distinct symbols, tickers or CIKs in its first column."""
     counts = (
         warehouse.read(table, missing_ok=True).agg(
             F.lit(table.name).alias("table_name"),

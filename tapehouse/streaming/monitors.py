@@ -214,13 +214,13 @@ def stream_latest_bars(
 
 def _two_latest(closes: DataFrame, columns: list[str]) -> DataFrame:
     recent = top_per_key(latest_closes(closes), ["ticker"], [F.desc("date")], 2, "recency")
-    side_by_side = (
+    pivoted = (
         F.max(F.when(F.col("recency") == recency, F.col(name))).alias(prefix + name)
         for recency, prefix in ((1, ""), (2, "prev_"))
         for name in columns
     )
     return (
         recent.groupBy("ticker")
-        .agg(*side_by_side)
+        .agg(*pivoted)
         .withColumn("day_return", F.col("close") / F.col("prev_close") - 1)
     )

@@ -7,7 +7,7 @@ drop its leading zeros. Timestamps carry no zone and are understood as UTC.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +23,7 @@ class Table:
     """
 
     name: str
-    types: Mapping[str, str]
+    types: Mapping[str, str] = field(hash=False)
     key: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
 

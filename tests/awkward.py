@@ -21,7 +21,8 @@ NAMES = [
     "Größe Holdings AG",
     "GRÖSSE HOLDINGS AG",
     'Beta "Nord", Ltd \\NEW\\',
-    "商事",
+    "商事 😀",
+    "商事 \uff21",
     "",
     " ",
 ]

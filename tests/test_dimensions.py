@@ -1,11 +1,10 @@
 """The symbol seed, the symbol table and the company map. Listings and companies are made up."""
 
 import json
+from itertools import product
 from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from tapehouse import Landing
 from tapehouse.errors import ConfigurationError, MissingColumnError, MissingInputError
@@ -86,9 +85,9 @@ def test_a_missing_or_misheaded_seed_is_refused(warehouse, tmp_path):
         dimensions.load_symbols(warehouse, f"{tmp_path}/seed.csv")
 
 
-@settings(max_examples=10, deadline=None, derandomize=True)
-@given(st.lists(st.text(' \t\r\n",\\#0Né😀', min_size=1), min_size=60))
-def test_any_text_survives_a_seed(spark, texts):
+def test_every_short_mix_of_troublesome_characters_survives_a_seed(spark):
+    characters = ' \t\r\n",\\#0Né😀\0\x1a\u2028\ufeff'
+    texts = ["".join(mix) for length in (1, 2, 3, 4) for mix in product(characters, repeat=length)]
     seed = new_scratch_folder(spark)
     write_seed(frame(spark, SYMBOLS, zip(texts)), seed)
     assert rows_of(read_seed(spark, seed, SYMBOLS)) == sorted(zip(texts))

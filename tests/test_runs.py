@@ -132,10 +132,15 @@ def test_the_commands_one_by_one_build_the_same_warehouse(warehouse, tmp_path, c
         "quality --as-of 2024-08-14",
         "refresh-prices --as-of 2024-08-15",
         "backfill-prices",
+        "rescore --as-of 2024-08-15",
+        "validate-bars",
+        "price-versions",
+        "audit-index",
         "compact raw_price",
         "index --as-of 2024-08-15 --from-year 2024",
         "models --as-of 2024-08-15",
         "filings --run-time 2024-08-15T23:00",
+        "recover-filings",
         f"query price_quality --as-of 2024-08-20 --output {tmp_path}/scores",
     ):
         assert run(line) == 0, line

@@ -145,7 +145,7 @@ def test_a_scope_gives_back_only_the_scratch_space_taken_inside_it(spark):
     assert Path(outside).exists() and Path(scratch.new_scratch_folder(spark)).exists()
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://localhost:7077"])
 def test_a_cluster_must_name_its_checkpoint_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
