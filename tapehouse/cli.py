@@ -50,7 +50,7 @@ _OPTIONS = {
     "--files-per-batch": dict(type=int, default=FILES_PER_BATCH, help="the size of a batch"),
     "--output": dict(help="a new folder for the result as Parquet (default: show the first rows)"),
     "stream": dict(choices=_STREAMS),
-    "query": dict(choices=QUERIES, metavar="query", help=", ".join(QUERIES)),
+    "query": dict(choices=QUERIES, metavar="query", help="one of those listed below"),
     "table": dict(choices=_GROWING_TABLES),
 }
 
@@ -60,6 +60,7 @@ class _Command:
     summary: str
     options: Sequence[str]
     run: Callable[[argparse.Namespace], object]
+    details: str | None = None
 
 
 def _load_symbols(args: argparse.Namespace) -> DataFrame:
@@ -204,6 +205,7 @@ _COMMANDS = {
         "run a ready-made query over the warehouse folder, changing nothing in it",
         ["query", "--as-of", "--run-time", "--output"],
         _run_query,
+        "\n".join(f"  {name:27}{inspect.getdoc(query)}" for name, query in QUERIES.items()),
     ),
     "compact": _Command(
         "rewrite a table as one folder, and list the folders that are no longer needed",
@@ -219,7 +221,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tapehouse", description=__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, command in _COMMANDS.items():
-        subparser = subparsers.add_parser(name, help=command.summary, description=command.summary)
+        subparser = subparsers.add_parser(
+            name,
+            help=command.summary,
+            description=command.summary,
+            epilog=command.details,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         subparser.add_argument("--warehouse", required=True, help="the folder of the stored tables")
         subparser.add_argument("--landing", help="the folder of landed files (default: the same)")
         for option in command.options:

@@ -8,7 +8,7 @@ the graph's size and not with the length of its chains.
 """
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,9 @@ from tapehouse.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
+# With Arrow's default batch size, a task holds a million edges at a time.
+_BATCHES_PER_CHUNK = 100
+
 
 def linked_groups(pairs: DataFrame, member: str, link: str) -> DataFrame:
     """Each distinct ``member`` with its group's smallest member (``group_id``) and ``group_size``.
@@ -75,7 +78,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
-    """For each batch of edges, every node in it and the root that it has within that batch."""
+    """For each chunk of edges, every node in it and the root that it has within that chunk."""
     both_ways = F.array(
         F.struct("node", "neighbour"),
         F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour")),
@@ -95,20 +98,26 @@ def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over each batch by itself. The node with the lowest lot becomes the root."""
-    for batch in batches:
-        ends = pa.concat_arrays([batch["node"], batch["neighbour"]]).dictionary_encode()
-        codes = ends.indices.to_numpy()
-        lots = np.empty(len(ends.dictionary), dtype=np.int64)
-        lots[codes] = np.concatenate([batch["node_lot"], batch["neighbour_lot"]])
-        by_lot = np.argsort(lots)
-        pairs = np.argsort(by_lot)[codes].reshape(2, -1)
+    """Union-find over each chunk of edges by itself. The node with the lowest lot becomes the root."""
+    while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+        ends = pa.concat_arrays([batch[end] for end in ("node", "neighbour") for batch in chunk])
+        drawn = np.concatenate([batch[end] for end in ("node_lot", "neighbour_lot") for batch in chunk])
+        encoded = ends.dictionary_encode()
+        codes = encoded.indices.to_numpy()
+        lots = np.empty(len(encoded.dictionary), dtype=np.int64)
+        lots[codes] = drawn
 
-        root = np.arange(len(lots))
-        while (root[pairs[0]] != root[pairs[1]]).any():
-            np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-
-        nodes = ends.dictionary.take(by_lot)
-        yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
+        by_lot = np.argsort(lots)
+        nodes = encoded.dictionary.take(by_lot)
+        roots = _lowest_connected(np.argsort(by_lot)[codes].reshape(2, -1), len(nodes))
+        yield pa.record_batch({"node": nodes, "root": nodes.take(roots)})
+
+
+def _lowest_connected(pairs: np.ndarray, size: int) -> np.ndarray:
+    """For each number below ``size``, the lowest that the two rows of ``pairs`` connect it to."""
+    root = np.arange(size)
+    while (root[pairs[0]] != root[pairs[1]]).any():
+        np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return root

@@ -19,7 +19,7 @@ def with_rank(rows: DataFrame, group: Sequence[str], order: Sequence[Column | st
 
     The rows are sorted across the cluster in ranges of even size. Each task numbers its own
     range, and only one count per range is brought together to learn where that range starts.
-    ``rows`` is read twice, since Spark samples it to choose the ranges.
+    ``rows`` is read twice, since Spark samples it to choose the ranges. No group may be null.
     """
     share = [*group, "_range"]
     ordered = materialize(

@@ -11,7 +11,7 @@ FROM generate_series(DATE '1994-01-01', DATE '2024-08-15', INTERVAL 3 MONTH) day
 _PENDING = f"""
 FROM ({_QUARTERS}) wanted
 WHERE NOT EXISTS (
-    FROM raw_filing_index stored
+    FROM (SELECT DISTINCT year, quarter FROM raw_filing_index) stored
     WHERE stored.quarter IS NOT NULL
       AND (stored.year > wanted.year OR stored.year = wanted.year AND stored.quarter >= wanted.quarter)
 )

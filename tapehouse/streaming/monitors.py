@@ -75,11 +75,13 @@ FEED_DELIVERIES = Table(
     "stg_feed_delivery",
     dict(
         hour_start="timestamp_ntz",
-        delivery="struct<download_id: bigint, ticker: string>",
+        download_id="bigint",
+        has_ticker="boolean",
+        ticker="string",
         num_rows="bigint",
         **_FLAW_COUNTS,
     ),
-    key=("hour_start", "delivery"),
+    key=("hour_start", "download_id", "has_ticker", "ticker"),
 )
 
 FETCH_OUTAGES = Table(
@@ -117,10 +119,12 @@ def stream_feed_hours(
 ) -> StreamingQuery:
     """Keep hourly counts of the feed's rows, downloads and tickers, and of its flawed rows."""
     age = F.datediff(F.col("fetched_at").cast("date"), F.col("bar_time").cast("date"))
-    # Inside a struct, a null ticker equals itself and so can be part of a key.
+    # A key cannot hold a null, so a flag tells a missing ticker from an empty one.
     deliveries = feed.groupBy(
         hour_start("fetched_at").alias("hour_start"),
-        F.struct("download_id", "ticker").alias("delivery"),
+        "download_id",
+        F.isnotnull("ticker").alias("has_ticker"),
+        F.coalesce("ticker", F.lit("")).alias("ticker"),
     ).agg(
         F.count("*").alias("num_rows"),
         F.count_if(lacks_key()).alias("null_key_rows"),
@@ -130,8 +134,8 @@ def stream_feed_hours(
 
     def per_hour(rows: DataFrame) -> DataFrame:
         return rows.groupBy("hour_start").agg(
-            F.count_distinct("delivery.download_id").alias("num_downloads"),
-            F.count_distinct("delivery.ticker").alias("num_tickers"),
+            F.count_distinct("download_id").alias("num_downloads"),
+            F.count_distinct(F.when(F.col("has_ticker"), F.col("ticker"))).alias("num_tickers"),
             *(F.sum(name).alias(name) for name in ("num_rows", *_FLAW_COUNTS)),
         )
 

@@ -66,7 +66,7 @@ def test_medians_are_exact_for_tiny_tied_and_large_groups(spark):
 
 
 def test_groups_follow_long_chains_hubs_and_tangles(spark, configure):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 200)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
     random = Random(3)
     edges = [(f"chain{n:04}", f"chain{n + 1:04}") for n in range(600)]
     edges += [("star-hub", f"star{n}") for n in range(600)]

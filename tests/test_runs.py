@@ -6,12 +6,22 @@ from pyspark.sql import functions as F
 from tapehouse import Landing, Warehouse, cli
 from tapehouse.errors import DataTestError, MissingColumnError, MissingInputError
 from tapehouse.operators.rules import Rule, not_null, primary_key, unique
-from tapehouse.plans import data_tests, models, runs
+from tapehouse.plans import data_tests, filings, models, runs
 from tapehouse.plans.models import ModelBuild
-from tapehouse.queries import AS_OF, RUN_TIME
+from tapehouse.queries import AS_OF, RUN_TIME, filings_sql, index_sql, prices_sql, quality_sql, symbols_sql
 from tapehouse.queries.builds_sql import WAREHOUSE_BOOTSTRAP
-from tapehouse.queries.shared_sql import SUCCEEDED
-from tapehouse.tables import CROSSWALK, FILING_INDEX, FILING_QUEUE, PRICE_QUALITY, PRICES, Table
+from tapehouse.queries.shared_sql import SUCCEEDED, over
+from tapehouse.tables import (
+    COMPANIES,
+    CROSSWALK,
+    FILING_INDEX,
+    FILING_QUEUE,
+    FILINGS,
+    PRICE_QUALITY,
+    PRICES,
+    SYMBOLS,
+    Table,
+)
 from tests.landed_files import FEED_FILE, LANDED_FILES
 from tests.support import assert_matches_sql, duck, frame, rows_of, write_files, write_tables
 
@@ -85,6 +95,34 @@ def test_quality_is_not_rebuilt_after_a_failed_load(with_null_cik, tmp_path):
     assert not with_null_cik.exists(PRICE_QUALITY)
 
 
+def stop(*_, **__):
+    raise InterruptedError
+
+
+def test_a_price_run_that_stops_between_its_steps_is_finished_by_the_next(spark, awkward, monkeypatch):
+    warehouse, landing = Warehouse(spark, awkward).sandbox(SYMBOLS, PRICES), Landing(spark, awkward)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(models, "build_quality", stop)
+        runs.refresh_prices(warehouse, landing, AS_OF)
+    assert runs.refresh_prices(warehouse, landing, AS_OF).rows_inserted == 0
+    scores = over(quality_sql.PRICE_QUALITY, raw_price=prices_sql.PRICE_INGEST)
+    assert_matches_sql(warehouse.read(PRICE_QUALITY), scores, awkward)
+
+
+def test_a_filing_run_may_stop_after_every_step(spark, awkward, monkeypatch):
+    warehouse, landing = Warehouse(spark, awkward).sandbox(FILING_INDEX, FILINGS), Landing(spark, awkward)
+    for module, step in ((filings, "ingest_index"), (models, "build_queue"), (filings, "ingest_filings")):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(module, step, stop)
+            runs.refresh_filings(warehouse, landing, AS_OF, RUN_TIME)
+    assert runs.refresh_filings(warehouse, landing, AS_OF, RUN_TIME).rows_written > 0
+
+    loaded = dict(dim_cik=symbols_sql.COMPANY_MAP_LOAD, raw_filing_index=index_sql.FILING_INDEX_INGEST)
+    expected = dict(loaded, raw_filing=over(filings_sql.FILING_INGEST, **loaded))
+    for table in (COMPANIES, FILING_INDEX, FILINGS):
+        assert_matches_sql(warehouse.read(table), expected[table.name], awkward)
+
+
 def test_a_bootstrap_that_stops_is_finished_by_the_next(warehouse, tmp_path):
     early = {path: text for path, text in LANDED_FILES.items() if not path.startswith("index/")}
     landing = Landing(warehouse.spark, write_files(tmp_path / "landing", early))
