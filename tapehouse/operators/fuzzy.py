@@ -5,8 +5,9 @@ contains the other three unchanged and hardly moved (after Li, Deng, Wang and Fe
 2011). Strings meet only if they agree in three such segments.
 
 Where many strings agree like that, as names with a long common ending do, they must also share
-one of the results of deleting up to two characters from the remaining segments. That holds for
-every true match and for few other pairs, so no match is lost and no group is paired off in full.
+one of the results of deleting up to two characters from the stretch in which that crowd differs.
+This holds for every true match, because cutting equally many characters off the ends of two
+strings never moves them further apart. So no match is lost, and no crowd is paired off in full.
 """
 
 from itertools import combinations, product
@@ -36,14 +37,16 @@ def near_equal_pairs(
     growths = [pair for pair in product(changes, repeat=2) if sum(map(abs, pair)) <= MAX_EDITS]
     indexed, probes = _signatures(left, [(0, 0)]), _signatures(right, growths)
 
-    crowded = materialize(
-        indexed.groupBy("signature").count().filter(F.col("count") > crowded_above)
-    )
+    crowds = _crowds(indexed, crowded_above)
 
     def refined(side: DataFrame, name: str) -> DataFrame:
-        variants = F.when(F.isnull("count"), F.array(F.lit(""))).otherwise(_deletions(F.col("rest")))
+        if crowds is None:
+            return side.select("text", "signature").toDF(name, "bucket")
+        head, tail = F.col("head"), F.col("tail")
+        core = F.substring("rest", head + 1, F.length("rest") - head - tail)
+        variants = F.when(head.isNull(), F.array(F.lit(""))).otherwise(_deletions(core))
         return (
-            join_lookup(side, crowded, ["signature"], "left")
+            join_lookup(side, crowds, ["signature"], "left")
             .select("text", "signature", F.explode(variants).alias("variant"))
             .select(F.col("text").alias(name), F.xxhash64("signature", "variant").alias("bucket"))
         )
@@ -96,6 +99,26 @@ def _signatures(strings: DataFrame, growths: list[tuple[int, int]]) -> DataFrame
     )
 
 
+def _crowds(signatures: DataFrame, crowded_above: int) -> DataFrame | None:
+    """The signatures of too many strings, if any, and the ``head`` and ``tail`` their rests share."""
+    sizes = signatures.groupBy("signature").count()
+    crowded = materialize(sizes.filter(F.col("count") > crowded_above))
+    if crowded.isEmpty():
+        return None
+
+    def common_start(text: Column) -> Column:
+        """What the first and the last string in order have in common, all between have too."""
+        lengths = F.sequence(F.lit(1), F.length(F.min(text)))
+        return F.size(F.filter(lengths, lambda n: F.left(F.min(text), n) == F.left(F.max(text), n)))
+
+    rest = F.col("rest")
+    return materialize(
+        join_lookup(signatures, crowded, ["signature"], "left_semi")
+        .groupBy("signature")
+        .agg(common_start(rest).alias("head"), common_start(F.reverse(rest)).alias("tail"))
+    )
+
+
 def _deletions(text: Column) -> Column:
     """Everything that is left of ``text`` after deleting up to ``MAX_EDITS`` characters."""
 
