@@ -17,5 +17,9 @@ class DataTestError(TapehouseError):
     """A freshly built table broke one of its rules and was not published."""
 
 
+class ConcurrentWriteError(TapehouseError):
+    """Another job began writing to the same table, so this write was not published."""
+
+
 class ConfigurationError(TapehouseError):
     """The session or a path is set up in a way that the job cannot work with."""

@@ -121,11 +121,17 @@ def _market_calendar(prices: DataFrame) -> DataFrame:
 def stale_runs(prices: DataFrame, min_bars: int = STALE_BARS) -> DataFrame:
     """Each stretch of at least ``min_bars`` equal closes, and how many of its bars had volume."""
     history = ticker_history()
-    moved = F.col("close") != F.lag("close").over(history)
+    steps = prices.filter(is_finite("close")).withColumns(
+        {
+            "moved": F.col("close") != F.lag("close").over(history),
+            "stays": F.col("close") == F.lead("close").over(history),
+        }
+    )
+    if min_bars > 1:
+        # Nearly every bar differs from both its neighbours, and need not be grouped at all.
+        steps = steps.filter(~F.col("moved") | F.col("stays"))
     return (
-        prices.filter(is_finite("close"))
-        .withColumn("moved", moved)
-        .withColumn("run", F.count_if("moved").over(so_far(history)))
+        steps.withColumn("run", F.count_if("moved").over(so_far(history)))
         .groupBy("ticker", "run")
         .agg(
             F.min("date").alias("start_date"),

@@ -42,8 +42,8 @@ def with_rank(rows: DataFrame, group: Sequence[str], order: Sequence[Column | st
     )
 
 
-def median_by_date(rows: DataFrame, value: str, *other_aggregates: Column) -> DataFrame:
-    """The exact ``median`` of ``value`` on each date, beside any other aggregates.
+def median_by_date(rows: DataFrame, value: str) -> DataFrame:
+    """The exact ``median`` of ``value`` on each date.
 
     Spark's median holds all distinct values of a group in one task's memory. A first pass
     therefore finds two values that are certain to enclose the median closely. Moving everything
@@ -58,6 +58,8 @@ def median_by_date(rows: DataFrame, value: str, *other_aggregates: Column) -> Da
     # One row per date: the calendar bounds this broadcast.
     return (
         rows.join(F.broadcast(brackets), "date")
+        .groupBy("date", narrowed.alias("narrowed"))
+        .count()
         .groupBy("date")
-        .agg(F.median(narrowed).alias("median"), *other_aggregates)
+        .agg(F.percentile("narrowed", 0.5, F.col("count")).alias("median"))
     )

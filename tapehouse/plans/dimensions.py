@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.concurrency import side_by_side
 from tapehouse.errors import MissingColumnError, MissingInputError
 from tapehouse.operators.companies import (
     INCOMPLETE_ENTRY,
@@ -68,17 +69,20 @@ def load_companies(warehouse: Warehouse, landing: Landing) -> CompanyLoad:
     An existing table is kept if the files yield no company at all, as a broken download would.
     """
     files = landing.company_json()
-    rejects = warehouse.replace(
-        COMPANY_QUARANTINE, parse_company_files(files).dropna(subset="problem")
-    )
-    problems = Counter(dict(rejects.groupBy("problem").count().collect()))
 
     def refuse_to_wipe(written: DataFrame) -> None:
         if written.isEmpty() and not warehouse.read(COMPANIES, missing_ok=True).isEmpty():
             raise MissingInputError(f"the company files in {landing.root} hold no usable entry")
 
-    companies = warehouse.replace(COMPANIES, company_map(files), audit=refuse_to_wipe)
-    load = CompanyLoad(companies.count(), problems[INCOMPLETE_ENTRY], problems[UNREADABLE_FILE])
+    def store() -> int:
+        return warehouse.replace(COMPANIES, company_map(files), audit=refuse_to_wipe).count()
+
+    def quarantine() -> Counter:
+        rejects = warehouse.replace(COMPANY_QUARANTINE, parse_company_files(files).dropna(subset="problem"))
+        return Counter(dict(rejects.groupBy("problem").count().collect()))
+
+    rows_written, problems = side_by_side(warehouse.spark, store, quarantine)
+    load = CompanyLoad(rows_written, problems[INCOMPLETE_ENTRY], problems[UNREADABLE_FILE])
     log.info("%s", load)
     return load
 

@@ -7,15 +7,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse import Landing, Warehouse
+from tapehouse.operators.price_quality import price_quality
 from tapehouse.plans import data_tests, models, runs
 from tapehouse.queries import AS_OF, RUN_TIME
-from tapehouse.tables import CORE_TABLES
+from tapehouse.tables import CORE_TABLES, PRICE_QUALITY, PRICES
 
 
 def data_test_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The failures of every declared rule, those on a freshly built quality table included."""
     warehouse = Warehouse(spark, data_dir).sandbox(*CORE_TABLES)
-    models.build_quality(warehouse, as_of)
+    # Written without its usual audit, so that a broken rule is reported instead of raised.
+    warehouse.replace(PRICE_QUALITY, price_quality(warehouse.read(PRICES), as_of))
     data_tests.run_data_tests(warehouse)
     return warehouse.read(data_tests.RULE_RESULTS)
 

@@ -27,16 +27,14 @@ def market_breadth(prices: DataFrame) -> DataFrame:
     returns = materialize(
         with_returns(prices).select("date", "simple_return", move.alias("move"), traded.alias("traded"))
     )
-    days = median_by_date(
-        returns,
-        "simple_return",
+    days = returns.groupBy("date").agg(
         F.count_if(F.col("move") > 0).alias("advancers"),
         F.count_if(F.col("move") < 0).alias("decliners"),
         F.count_if(F.col("move") == 0).alias("unchanged"),
         F.stddev_samp("simple_return").alias("return_dispersion"),
         F.sum("traded").alias("traded_value"),
     )
-    return days.select(
+    return days.join(median_by_date(returns, "simple_return"), "date").select(
         "date",
         "advancers",
         "decliners",

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from tapehouse.errors import ConcurrentWriteError
 from tapehouse.sources import filesystem
 
 _MARKER = "_PUBLISHED"
@@ -23,13 +24,17 @@ class Version:
 
     path: str
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @property
     def number(self) -> int:
-        return int(self.path.rpartition("/")[2][:_DIGITS])
+        return int(self.name[:_DIGITS])
 
     @property
     def kind(self) -> str:
-        return self.path.rpartition("-")[2]
+        return self.name[_DIGITS + 1 :]
 
 
 @dataclass(frozen=True)
@@ -60,5 +65,7 @@ class VersionedFolder:
         return Version(f"{self.path}/{number:0{_DIGITS}d}-{kind}")
 
     def publish(self, version: Version) -> None:
-        """Make a finished write visible to readers."""
+        """Make a finished write visible to readers, unless another has begun in the meantime."""
+        if any(other.number >= version.number and other.name != version.name for other in self.started()):
+            raise ConcurrentWriteError(f"another job is writing to {self.path}")
         filesystem.create_marker(self.spark, f"{version.path}/{_MARKER}")

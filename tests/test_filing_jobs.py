@@ -62,6 +62,13 @@ def test_only_a_repair_returns_to_a_quarter_that_landed_late(indexed, landing, t
     assert filings.ingest_index(indexed, landing, AS_OF, repair=True).rows_written == 0
 
 
+def test_other_date_formats_can_be_allowed(warehouse, tmp_path):
+    files = {"index/2024/QTR1/master.idx": f"{INDEX_HEADER}\n5|Name|10-K|03/01/2024|a.txt"}
+    landing = Landing(warehouse.spark, write_files(tmp_path / "landing", files))
+    load = filings.ingest_index(warehouse, landing, AS_OF, date_formats=["MM/dd/yyyy"])
+    assert rows_of(load.added, "date_filed") == [("2024-03-01",)]
+
+
 def test_rejected_index_lines_are_quarantined_with_their_place(warehouse, landing):
     filings.audit_index_files(warehouse, landing)
     assert rows_of(warehouse.read(filings.INDEX_QUARANTINE), "file_path", "line_no", "reason") == [
@@ -111,5 +118,6 @@ def test_terms_are_taken_literally(spark):
     stored = frame(spark, FILINGS, [dict(content="Chapter\n11 (U.S.), not chapter 110 or UxSx")])
     mentions = term_mentions(stored, ["chapter 11", "u.s.", "chapter 11", "absent"])
     assert rows_of(mentions, "term", "mentions") == [("chapter 11", 1), ("u.s.", 1)]
+    assert term_mentions(stored, []).isEmpty()
     with pytest.raises(ValueError, match="blank"):
         term_mentions(stored, [" "])

@@ -152,6 +152,22 @@ def test_the_first_successful_download_is_stored_even_if_it_lands_last(warehouse
     ]
 
 
+def test_a_polling_stream_picks_up_plain_document_files_as_they_land(warehouse, deliveries):
+    queue = [dict(ticker="A", cik="1", filename=f"x/{name}.txt") for name in "ab"]
+    warehouse.replace(FILING_QUEUE, frame(warehouse.spark, FILING_QUEUE, queue))
+    write_files(deliveries.folder, {"documents/x/a.txt": "one\nline more", "incoming/b.txt": "two"})
+    query = loads.stream_filings(warehouse, deliveries.landing.stream_filing_bodies(), every="1 second")
+    try:
+        query.processAllAvailable()
+        (deliveries.folder / "incoming/b.txt").rename(deliveries.folder / "documents/x/b.txt")
+        # The first wait may be ended by a poll that listed the folder before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(warehouse.read(FILINGS), "accession", "content") == [("a", "one\nline more"), ("b", "two")]
+
+
 def test_a_late_bar_closes_a_gap_in_the_streamed_scores(warehouse, deliveries):
     stream = (partial(monitors.stream_feed_quality, as_of=AS_OF), Landing.stream_price_feed)
     first = [feed_row(ticker, f"2024-08-{day}", 1.0, "2024-08-15") for ticker in "AB" for day in ("01", "14")]

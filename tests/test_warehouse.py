@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapehouse import Warehouse
-from tapehouse.errors import ConfigurationError, DataTestError, MissingInputError
+from tapehouse.errors import ConcurrentWriteError, ConfigurationError, DataTestError, MissingInputError
 from tapehouse.sources import scratch
 from tapehouse.tables import PRICES, Table
 from tests.support import STOPPED, failing_at, frame, plan_of, rows_of, write_tables
@@ -74,6 +74,15 @@ def test_rows_that_fail_their_audit_are_not_published(warehouse):
     assert rows_of(warehouse.read(NOTES)) == [(1, "a")]
 
 
+def test_a_write_that_another_overtakes_is_not_published(warehouse):
+    def overtake(_):
+        Warehouse(warehouse.spark, warehouse.root).append(NOTES, notes(warehouse, (2, "other job")))
+
+    with pytest.raises(ConcurrentWriteError):
+        warehouse.replace(NOTES, notes(warehouse, (1, "this job")), audit=overtake)
+    assert rows_of(warehouse.read(NOTES)) == [(2, "other job")]
+
+
 def test_a_resumable_append_keeps_what_finished_tasks_wrote(warehouse):
     # With more tasks than cores, some have ended before the last one starts and fails.
     size = 3 * warehouse.spark.sparkContext.defaultParallelism
