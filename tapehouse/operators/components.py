@@ -109,11 +109,11 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
         by_lot = np.argsort(lots)
         nodes = encoded.dictionary.take(by_lot)
-        roots = _lowest_connected(np.argsort(by_lot)[codes].reshape(2, -1), len(nodes))
+        roots = lowest_connected(np.argsort(by_lot)[codes].reshape(2, -1), len(nodes))
         yield pa.record_batch({"node": nodes, "root": nodes.take(roots)})
 
 
-def _lowest_connected(pairs: np.ndarray, size: int) -> np.ndarray:
+def lowest_connected(pairs: np.ndarray, size: int) -> np.ndarray:
     """For each number below ``size``, the lowest that the two rows of ``pairs`` connect it to."""
     root = np.arange(size)
     while (root[pairs[0]] != root[pairs[1]]).any():
