@@ -4,6 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.llm.corpus import in_fold
+from tapehouse.llm.hamming_search import nearest_codes, sign_codes
+from tapehouse.llm.jaccard_join import jaccard_components
+from tapehouse.llm.language_model import score_texts
+from tapehouse.llm.licenses import train_license_model
+from tapehouse.llm.line_dedup import delete_repeated_lines
 from tapehouse.llm.mixing import Mix, mix_sources, ramp_schedules
 from tapehouse.llm.packing import pack_batches
 from tapehouse.llm.quality_classifier import QualityModel, train_quality_model
@@ -12,6 +17,7 @@ from tapehouse.llm.sharding import assign_shards, describe_documents, links_with
 
 SOURCE_WEIGHTS = (3, 1, 2)
 QUALITY_TEST_FOLD = 0
+LANGUAGE_TEST_FOLD = 1
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,6 +36,24 @@ def curriculum(docs: DataFrame) -> Mix:
     return mix_sources(docs, ramp_schedules(docs, SOURCE_WEIGHTS), volume=1.5, max_epochs=2)
 
 
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licence family, with the paragraphs that declare it."""
+    docs = read_table(spark, folder, "documents")
+    return train_license_model(docs).scan(docs)
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the runs of lines that the corpus has had before."""
+    return delete_repeated_lines(read_table(spark, folder, "documents")).drop("original")
+
+
+def hamming_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest sign codes, among all embeddings, to each one whose id is divisible by 100."""
+    embeddings = read_table(spark, folder, "embeddings")
+    codes = embeddings.select("vec_id", sign_codes(F.col("embedding")).alias("code"))
+    return nearest_codes(codes.filter("vec_id % 100 = 0"), codes, k=10)
+
+
 def length_bucket_batches(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as sequences in token-budget batches, bucketed for the least padding."""
     return pack_batches(read_table(spark, folder, "documents"))
@@ -42,6 +66,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", in_fold(QUALITY_TEST_FOLD).alias("held_out"), "score", "predicted")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a hidden Markov model learnt from four fifths of them."""
+    return score_texts(read_table(spark, folder, "documents"), trains=~in_fold(LANGUAGE_TEST_FOLD))
+
+
 def quality_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text statistics, and whether they are normal for its language and source."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -54,6 +83,11 @@ def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:
     return curriculum(read_table(spark, folder, "documents")).documents
 
 
+def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates, and how many documents it is linked to."""
+    return jaccard_components(read_table(spark, folder, "documents"))
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place among forty shards of near-equal bytes that keep equal texts together."""
     described = describe_documents(read_table(spark, folder, "documents"))
