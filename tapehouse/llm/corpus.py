@@ -6,9 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.operators.bloom import probably_among
+from tapehouse.operators.skew import shuffle_partitions
+from tapehouse.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# A row of ids and counts is at least this many times smaller than a document.
+_NARROWNESS = 32
+
 
 def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """``rows`` with exactly one row for each id.
@@ -30,6 +35,16 @@ def fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return probably_among(docs, wanted.select("doc_id")).join(wanted, "doc_id")
 
 
+def materialize_narrow(rows: DataFrame) -> DataFrame:
+    """``materialize`` for rows without texts.
+
+    A session's shuffle partitions are sized for texts, and would scatter such rows over very many
+    tiny files. They are written with fewer tasks, though never fewer than there are cores.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return materialize(rows.coalesce(max(cores, shuffle_partitions(rows) // _NARROWNESS)))
+
+
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     """At most ``size`` rows, drawn by a hash of ``doc_id`` so that every run draws the same."""
     ticket = lottery("doc_id", F.lit("sample"))

@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.evaluation import ship_with_tasks
 from tapehouse.llm.arrays import places_within
-from tapehouse.llm.corpus import one_per_id
+from tapehouse.llm.corpus import materialize_narrow, one_per_id
 from tapehouse.operators.joins import join_lookup
 from tapehouse.operators.skew import spread
-from tapehouse.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
@@ -54,9 +53,9 @@ def nearest_codes(queries: DataFrame, rows: DataFrame, k: int = 10, cell_size: i
     """
     if k < 1 or cell_size < 1:
         raise ValueError("k and cell_size must be at least 1")
-    queries = materialize(_coded(queries))
+    queries = materialize_narrow(_coded(queries))
     # Later copies of a code lose every tie to the first k + 1, so they can be in no result.
-    rows = materialize(_first(_coded(rows), ["code"], ["vec_id"], k + 1).drop("rank"))
+    rows = materialize_narrow(_first(_coded(rows), ["code"], ["vec_id"], k + 1).drop("rank"))
     size = max(rows.count(), 2)
     length = queries.union(rows).agg(F.max(F.length("code"))).first()[0] or 1
     queries, rows = (side.withColumn("code", F.rpad("code", length, F.lit(b"\0"))) for side in (queries, rows))
@@ -72,7 +71,7 @@ def nearest_codes(queries: DataFrame, rows: DataFrame, k: int = 10, cell_size: i
         routed = _route(_segmented(active, cuts, cell_bits), parts, cell_bits, radius)
         found = _search_cells(routed, tables, max(math.ceil(active.count() / _QUERIES_PER_BLOCK), 1), k)
         kth = F.max(F.when(F.col("rank") == k, F.col("distance"))).over(Window.partitionBy("query_id"))
-        ranked = materialize(
+        ranked = materialize_narrow(
             _first(best.union(found).distinct(), ["query_id"], ["distance", "vec_id"], k).withColumn(
                 "bound", F.coalesce(kth, F.lit(8 * length))
             )
@@ -81,7 +80,7 @@ def nearest_codes(queries: DataFrame, rows: DataFrame, k: int = 10, cell_size: i
         finished.append(ranked.filter(covered).drop("bound"))
         best = ranked.filter(~covered).select(best.columns)
         bounds = ranked.filter("rank = 1").selectExpr("query_id AS vec_id", "bound")
-        active = materialize(
+        active = materialize_narrow(
             active.drop("bound").join(bounds, "vec_id", "left").fillna({"bound": 8 * length}).filter(~covered)
         )
         if active.isEmpty():
@@ -117,9 +116,9 @@ def _segmented(rows: DataFrame, cuts: list[int], cell_bits: int) -> DataFrame:
 
 def _hash_tables(entries: DataFrame, cell_size: int) -> tuple[DataFrame, DataFrame]:
     """The entries with the ``part`` of their cell that they are in, and each cell's number of ``parts``."""
-    parts = materialize(entries.groupBy("segment", "cell").agg(F.ceil(F.count("*") / cell_size).alias("parts")))
+    parts = materialize_narrow(entries.groupBy("segment", "cell").agg(F.ceil(F.count("*") / cell_size).alias("parts")))
     dealt = join_lookup(entries, parts, ["segment", "cell"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
-    return materialize(dealt.drop("parts")), parts
+    return materialize_narrow(dealt.drop("parts")), parts
 
 
 def _route(queries: DataFrame, parts: DataFrame, cell_bits: int, radius: int) -> DataFrame:

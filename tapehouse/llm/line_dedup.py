@@ -8,7 +8,7 @@ closing brace go with the passage that it is part of, and stay where it stands a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.llm.corpus import let, one_per_id
+from tapehouse.llm.corpus import let, materialize_narrow, one_per_id
 from tapehouse.llm.suffix_array import build_suffix_array, longest_previous_factors
 from tapehouse.operators.joins import join_lookup
 from tapehouse.sources.scratch import materialize
@@ -50,7 +50,7 @@ def _repeated_lines(docs: DataFrame, lines: Column) -> DataFrame:
             "doc_id", "place", F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("check")
         )
     )
-    symbols = materialize(
+    symbols = materialize_narrow(
         hashed.groupBy(fingerprint)
         .count()
         .filter("count > 1")

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.llm.corpus import one_per_id, word_count
+from tapehouse.llm.corpus import materialize_narrow, one_per_id, word_count
 from tapehouse.llm.ordering import with_offset
 from tapehouse.operators.joins import join_lookup
 from tapehouse.operators.ranking import with_rank
@@ -55,8 +55,8 @@ def mix_sources(
     )
     sources = _with_targets(_sources(sized, schedules), volume, max_epochs)
     queued = with_offset(sized, "size", [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"], ["origin"])
-    copies = materialize(_copies(join_lookup(queued, sources, ["origin"]), max_epochs))
-    stream = materialize(
+    copies = materialize_narrow(_copies(join_lookup(queued, sources, ["origin"]), max_epochs))
+    stream = materialize_narrow(
         with_offset(copies, "taken", ["moment", "doc_id", "epoch"]).withColumnRenamed("offset", "position")
     )
     usage = stream.groupBy("doc_id").agg(
@@ -84,7 +84,7 @@ def ramp_schedules(docs: DataFrame, weights: tuple[float, ...]) -> DataFrame:
     The sources, in order of code points with null last, take ``weights`` in turn. Each schedule
     is a straight line from the smallest weight that averages the source's own.
     """
-    sources = materialize(docs.select("source").distinct()).withColumn("all", F.lit(True))
+    sources = materialize_narrow(docs.select("source").distinct()).withColumn("all", F.lit(True))
     turn = ((F.col("rank") - 1) % len(weights)).cast("int")
     start = F.lit(float(min(weights)))
     return with_rank(sources, ["all"], [F.col("source").asc_nulls_last()]).select(
@@ -118,7 +118,7 @@ def _sources(sized: DataFrame, schedules: DataFrame) -> DataFrame:
         F.lit([0.0]),
         lambda areas, n: F.array_append(areas, areas[n - 1] + (rates[n - 1] + rates[n]) / 2 / spans),
     )
-    return materialize(
+    return materialize_narrow(
         sized.groupBy("origin")
         .agg(F.sum("size").alias("source_size"))
         .join(schedules.groupBy(_origin()).agg(F.max("schedule").alias("schedule")), "origin", "left")

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapehouse.llm.corpus import materialize_narrow
 from tapehouse.operators.joins import join_lookup, measured
-from tapehouse.sources.scratch import materialize
 
 
 def with_offset(
@@ -18,7 +18,7 @@ def with_offset(
     summed up by itself, and only one subtotal per range meets the others of its group. Null is
     a group like any other. ``order`` must leave no ties, and ``rows`` is read twice.
     """
-    ranged = materialize(
+    ranged = materialize_narrow(
         rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
     ).withColumn("_group", F.struct(F.col("_range").isNull().alias("_any"), *group))
     share = ["_group", "_range"]

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tapehouse.llm.corpus import one_per_id, whole_text
+from tapehouse.llm.corpus import materialize_narrow, one_per_id, whole_text
 from tapehouse.llm.ordering import with_offset
 from tapehouse.operators.joins import join_lookup
 from tapehouse.operators.ranking import with_rank
@@ -42,7 +42,7 @@ def links_within(rows: DataFrame, key: str) -> DataFrame:
     """Links from each document to the first one with the same ``key``. A null key links nothing."""
     members = rows.select("doc_id", key).dropna()
     groups = members.groupBy(key).agg(F.min("doc_id").alias("neighbour"), F.count("*").alias("members"))
-    anchors = materialize(groups.filter("members > 1").drop("members"))
+    anchors = materialize_narrow(groups.filter("members > 1").drop("members"))
     return join_lookup(members, anchors, [key]).filter("doc_id != neighbour").drop(key)
 
 
@@ -63,10 +63,10 @@ def assign_shards(
     if not 0 < shards <= MAX_SHARDS:
         raise ValueError(f"the number of shards must be from 1 to {MAX_SHARDS}")
     nodes = one_per_id(nodes.select("doc_id", F.greatest(F.col("size").cast("long"), F.lit(1)).alias("size")))
-    edges = materialize(_both_ways(links))
+    edges = materialize_narrow(_both_ways(links))
     typical = nodes.agg(F.avg("size")).first()[0] or 0.0
     linked = edges.select("doc_id").distinct().withColumn("linked", F.lit(True))
-    nodes = materialize(
+    nodes = materialize_narrow(
         nodes.join(linked, "doc_id", "left").select(
             "doc_id", "size", (F.col("linked").isNull() & (F.col("size") <= 2 * typical)).alias("filler")
         )
@@ -75,19 +75,19 @@ def assign_shards(
     bulk, filler = totals.get(False, 0), totals.get(True, 0)
     mean = (bulk + filler) / shards
 
-    placed = materialize(_pour(nodes.filter("NOT filler"), np.zeros(shards), bulk))
+    placed = materialize_narrow(_pour(nodes.filter("NOT filler"), np.zeros(shards), bulk))
     sizes = np.zeros(shards, dtype=np.int64)
     for shard, size in placed.groupBy("shard").agg(F.sum("size")).collect():
         sizes[shard] = size
     for step in range(max_steps):
-        wishes = materialize(_wishes(placed, edges, max(_PARCELS // shards**2, 1), step))
+        wishes = materialize_narrow(_wishes(placed, edges, max(_PARCELS // shards**2, 1), step))
         parcels = wishes.groupBy(_PARCEL).agg(F.sum("size").alias("size"), F.sum("gain").alias("gain"))
         granted, sizes = _grant(parcels.collect(), sizes, (1 - slack) * mean - filler, (1 + slack) * mean)
         if not granted:
             break
-        placed = materialize(_move(placed, wishes, granted))
+        placed = materialize_narrow(_move(placed, wishes, granted))
 
-    assigned = materialize(placed.unionByName(_pour(nodes.filter("filler"), sizes, filler)))
+    assigned = materialize_narrow(placed.unionByName(_pour(nodes.filter("filler"), sizes, filler)))
     return with_rank(assigned, ["shard"], ["doc_id"]).select(
         *assigned.columns, (F.col("rank") - 1).alias("slot")
     )
@@ -119,7 +119,7 @@ def _wishes(placed: DataFrame, edges: DataFrame, parcels: int, step: int) -> Dat
     at_home = F.sum(F.when(F.col("wanted") == F.col("shard"), F.col("count")).otherwise(0))
     preference = F.struct("count", F.xxhash64("doc_id", "wanted", F.lit(step)))
     lot = F.xxhash64("doc_id", F.lit(step))
-    wishes = materialize(
+    wishes = materialize_narrow(
         votes.join(placed, "doc_id")
         .groupBy(placed.columns)
         .agg(F.max_by("wanted", preference).alias("wanted"), (F.max("count") - at_home).alias("gain"))

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.functions.evaluation import ship_with_tasks
+from tapehouse.llm.corpus import materialize_narrow
 from tapehouse.operators.joins import join_lookup
-from tapehouse.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
@@ -45,7 +45,7 @@ def build_suffix_array(symbols: DataFrame, first_width: int = 16) -> SuffixArray
     in_order = Window.partitionBy("doc_id").orderBy("place")
     sequence = Window.partitionBy("doc_id", "sequence")
     leading = F.collect_list("symbol").over(in_order.rowsBetween(0, first_width - 1))
-    active = materialize(
+    active = materialize_narrow(
         symbols.withColumns({"sequence": F.col("place") - F.row_number().over(in_order), "key": leading})
         .withColumn("length", F.max("place").over(sequence) - F.col("place") + 1)
         .select(
@@ -63,7 +63,7 @@ def build_suffix_array(symbols: DataFrame, first_width: int = 16) -> SuffixArray
     while True:
         levels.append(_ranked(active.select("key").distinct(), "key").drop("block"))
         second_half = F.when(F.col("length") > width, F.lead("rank", width).over(in_order))
-        ranked = materialize(
+        ranked = materialize_narrow(
             join_lookup(active, levels[-1], ["key"])
             .withColumn("path", F.array_append("path", F.col("rank")))
             .withColumn("key", F.array_compact(F.array("rank", second_half)))
@@ -77,7 +77,7 @@ def build_suffix_array(symbols: DataFrame, first_width: int = 16) -> SuffixArray
     suffixes = reduce(DataFrame.unionByName, finished)
     distinct = suffixes.groupBy("path").agg(F.min(F.struct("doc_id", "place", "length")).alias("earliest"))
     entries = _ranked(distinct.select("path", "earliest.*"), "path")
-    return SuffixArray(suffixes, materialize(_with_lcp(entries, levels, first_width)))
+    return SuffixArray(suffixes, materialize_narrow(_with_lcp(entries, levels, first_width)))
 
 
 def longest_previous_factors(index: SuffixArray) -> DataFrame:
@@ -90,7 +90,7 @@ def longest_previous_factors(index: SuffixArray) -> DataFrame:
     unsettled, matches = index.entries.select("block", "rank", "doc_id", "place", "lcp"), []
     last_block = index.entries.agg(F.max("block")).first()[0] or 0
     while True:
-        scanned = materialize(
+        scanned = materialize_narrow(
             unsettled.groupBy("block").applyInPandas(
                 _scan_block, "block int, rank long, doc_id long, place int, lcp long, matched long, open boolean"
             )
@@ -104,7 +104,7 @@ def longest_previous_factors(index: SuffixArray) -> DataFrame:
 
     deepest = reduce(DataFrame.unionByName, matches).groupBy("rank").agg(F.max("matched").alias("matched"))
     position = F.struct("doc_id", "place")
-    firsts = materialize(index.entries.join(deepest, "rank").select("path", position.alias("first"), "matched"))
+    firsts = materialize_narrow(index.entries.join(deepest, "rank").select("path", position.alias("first"), "matched"))
     matched = F.when(position == F.col("first"), F.col("matched")).otherwise(F.col("length"))
     return join_lookup(index.suffixes, firsts, ["path"]).select(
         "doc_id", "place", matched.cast("int").alias("matched")
@@ -113,7 +113,7 @@ def longest_previous_factors(index: SuffixArray) -> DataFrame:
 
 def _ranked(rows: DataFrame, key: str) -> DataFrame:
     """``rows`` sorted by their distinct ``key`` into blocks, with a ``rank`` that rises but may leave gaps."""
-    return materialize(
+    return materialize_narrow(
         rows.repartitionByRange(key)
         .sortWithinPartitions(key)
         .withColumns({"block": F.spark_partition_id(), "rank": F.monotonically_increasing_id()})
@@ -131,7 +131,7 @@ def _with_lcp(entries: DataFrame, levels: list[DataFrame], first_width: int) ->
     )
     before = F.coalesce(F.lag(entry).over(Window.partitionBy("block").orderBy("rank")), "seam")
     ended = F.col("level") == F.size("before.path")
-    pairs = materialize(
+    pairs = materialize_narrow(
         entries.join(F.broadcast(seams), "block")
         .withColumn("before", before)
         .withColumn("level", _common_length(F.col("path"), F.col("before.path")))
