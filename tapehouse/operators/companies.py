@@ -1,6 +1,6 @@
 """The company map, which ties tickers to filer identifiers (CIKs)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions.evaluation import computed_once
@@ -12,6 +12,7 @@ INCOMPLETE_ENTRY = "incomplete_entry"
 # The fields of one entry. A CIK given as a JSON number is read as its digits.
 _ENTRY_SCHEMA = "cik_str string, ticker string, title string"
 _STRICT_JSON = {"allowSingleQuotes": "false"}
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def parse_company_files(files: DataFrame) -> DataFrame:
@@ -20,21 +21,21 @@ def parse_company_files(files: DataFrame) -> DataFrame:
     ``problem`` is null for a usable entry. Entries are decoded one by one, so that a malformed
     one does not take the rest of its file with it.
     """
-    # The parser stops after one value and would overlook anything that trails the object. Inside
-    # an array with one more element, it has to read the body to its end.
-    framed = F.from_json(
-        F.concat(F.lit("["), "body", F.lit(",{}]")), "array<map<string,string>>", _STRICT_JSON
-    )
-    members = F.when(F.size("framed") == 2, F.map_values(F.get("framed", 0)))
+    # A member that is a string is handed over without its quotes, and could pass for an object.
+    # With all strings emptied, it no longer can.
+    outline = _members(F.regexp_replace("body", _JSON_STRING, '""'))
+    is_object = F.col("outline").startswith("{")
+    fields = F.when(is_object, F.from_json("entry", _ENTRY_SCHEMA, _STRICT_JSON))
     entries = (
-        files.select("file_path", computed_once(framed).alias("framed"))
+        files.select("file_path", "body", computed_once(_members(F.col("body"))).alias("members"))
         .select(
             "file_path",
-            members.isNotNull().alias("readable"),
-            F.coalesce(members, F.array(F.lit(None))).alias("members"),
+            F.isnotnull("members").alias("readable"),
+            F.coalesce("members", F.array(F.lit(None))).alias("entry"),
+            F.coalesce(F.when(F.isnotnull("members"), outline), F.array()).alias("outline"),
         )
-        .select("file_path", "readable", F.explode("members").alias("entry"))
-        .withColumn("fields", computed_once(F.from_json("entry", _ENTRY_SCHEMA, _STRICT_JSON)))
+        .select("file_path", "readable", F.inline(F.arrays_zip("entry", "outline")))
+        .withColumn("fields", computed_once(fields))
         .select("file_path", "readable", "entry", "fields.*")
     )
     problem = F.when(~F.col("readable"), UNREADABLE_FILE).when(
@@ -50,9 +51,29 @@ def parse_company_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _members(body: Column) -> Column:
+    """The text of each member's value if ``body`` is exactly one JSON object, otherwise null.
+
+    The parser stops after one value and would overlook anything that trails the object. So the
+    body is put into an array, followed by its own digest, which it cannot contain.
+    """
+    framed = F.concat(F.lit("["), body, F.lit(',{"end":"'), F.md5(body), F.lit('"}]'))
+    return F.transform(
+        F.array(F.from_json(framed, "array<map<string,string>>", _STRICT_JSON)),
+        lambda values: F.when(
+            (F.size(values) == 2) & (F.get(values, 1)["end"] == F.md5(body)), F.map_values(F.get(values, 0))
+        ),
+    )[0]
+
+
 def company_map(files: DataFrame) -> DataFrame:
     """Ticker, padded CIK and title of every usable entry. Repeated entries stay repeated."""
-    return parse_company_files(files).filter(F.isnull("problem")).select("ticker", "cik", "title")
+    return usable_entries(parse_company_files(files))
+
+
+def usable_entries(parsed: DataFrame) -> DataFrame:
+    """``company_map`` from the result of ``parse_company_files``."""
+    return parsed.filter(F.isnull("problem")).select("ticker", "cik", "title")
 
 
 def company_map_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -14,9 +14,11 @@ from tapehouse.operators.companies import (
     UNREADABLE_FILE,
     company_map,
     parse_company_files,
+    usable_entries,
 )
 from tapehouse.operators.symbols import listed_symbols
 from tapehouse.sources.landing import Landing
+from tapehouse.sources.scratch import materialize
 from tapehouse.sources.seeds import read_seed, write_seed
 from tapehouse.sources.warehouse import Warehouse
 from tapehouse.tables import COMPANIES, SYMBOLS, Table
@@ -68,17 +70,17 @@ def load_companies(warehouse: Warehouse, landing: Landing) -> CompanyLoad:
 
     An existing table is kept if the files yield no company at all, as a broken download would.
     """
-    files = landing.company_json()
+    parsed = materialize(parse_company_files(landing.company_json()))
 
     def refuse_to_wipe(written: DataFrame) -> None:
         if written.isEmpty() and not warehouse.read(COMPANIES, missing_ok=True).isEmpty():
             raise MissingInputError(f"the company files in {landing.root} hold no usable entry")
 
     def store() -> int:
-        return warehouse.replace(COMPANIES, company_map(files), audit=refuse_to_wipe).count()
+        return warehouse.replace(COMPANIES, usable_entries(parsed), audit=refuse_to_wipe).count()
 
     def quarantine() -> Counter:
-        rejects = warehouse.replace(COMPANY_QUARANTINE, parse_company_files(files).dropna(subset="problem"))
+        rejects = warehouse.replace(COMPANY_QUARANTINE, parsed.dropna(subset="problem"))
         return Counter(dict(rejects.groupBy("problem").count().collect()))
 
     rows_written, problems = side_by_side(warehouse.spark, store, quarantine)
@@ -90,3 +92,8 @@ def load_companies(warehouse: Warehouse, landing: Landing) -> CompanyLoad:
 def export_company_seed(landing: Landing, seed_path: str) -> str:
     """Write the company map as a seed, whose quotes keep the leading zeros of each CIK."""
     return write_seed(company_map(landing.company_json()), seed_path)
+
+
+def load_company_seed(warehouse: Warehouse, seed_path: str) -> DataFrame:
+    """Replace the company table with the seed's records, and return it. An empty field is empty text."""
+    return warehouse.replace(COMPANIES, read_seed(warehouse.spark, seed_path, COMPANIES).fillna(""))

@@ -15,7 +15,20 @@ from tapehouse.plans import dimensions, filings, models, prices
 from tapehouse.plans.data_tests import RuleReport, run_data_tests
 from tapehouse.sources.landing import Landing
 from tapehouse.sources.warehouse import Warehouse
-from tapehouse.tables import CORE_TABLES, FILINGS, SYMBOLS
+from tapehouse.tables import COMPANIES, CORE_TABLES, FILINGS, SYMBOLS
+
+
+def refresh_dimensions(warehouse: Warehouse, landing: Landing, seed_folder: str) -> DataFrame:
+    """Publish both seeds as single files in ``seed_folder``, load them, and rebuild the crosswalk."""
+    symbol_seed, company_seed = (f"{seed_folder}/{table.name}.csv" for table in (SYMBOLS, COMPANIES))
+    side_by_side(
+        warehouse.spark,
+        lambda: dimensions.ensure_symbol_seed(landing, symbol_seed),
+        lambda: dimensions.export_company_seed(landing, company_seed),
+    )
+    dimensions.load_symbols(warehouse, symbol_seed)
+    dimensions.load_company_seed(warehouse, company_seed)
+    return models.build_crosswalk(warehouse)
 
 
 def refresh_prices(warehouse: Warehouse, landing: Landing, as_of: date) -> prices.PriceLoad:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse import Landing, Warehouse
 from tapehouse.operators import companies, identity, readiness, symbols
-from tapehouse.plans import dimensions, models
+from tapehouse.plans import dimensions, models, runs
 from tapehouse.queries import AS_OF
 from tapehouse.sources.scratch import new_scratch_folder
 from tapehouse.sources.seeds import read_seed, seed_record
@@ -53,6 +53,12 @@ def ticker_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.build_crosswalk(Warehouse(spark, data_dir).sandbox(SYMBOLS, COMPANIES))
 
 
+def dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crosswalk after both seeds have been published from the landed files and loaded."""
+    warehouse = Warehouse(spark, data_dir).sandbox()
+    return runs.refresh_dimensions(warehouse, Landing(spark, data_dir), new_scratch_folder(spark))
+
+
 def crosswalk_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers that the crosswalk drops or multiplies."""
     stored = Warehouse(spark, data_dir)

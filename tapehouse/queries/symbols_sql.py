@@ -1,6 +1,6 @@
 """The results of ``queries.symbols`` in DuckDB's SQL."""
 
-from tapehouse.queries.shared_sql import FINITE_BARS, REPORTS, normalized, padded
+from tapehouse.queries.shared_sql import FINITE_BARS, REPORTS, normalized, over, padded
 
 SYMBOL_UNIVERSE = """
 WITH split AS (
@@ -121,3 +121,9 @@ SELECT name AS ticker, cik, issuer_id,
 FROM links JOIN (SELECT cik, min(other) AS issuer_id FROM reach GROUP BY cik) USING (cik)
 WINDOW issuer AS (PARTITION BY issuer_id)
 """
+
+DIMENSION_REFRESH = over(
+    TICKER_CROSSWALK,
+    dim_ticker=SYMBOL_UNIVERSE,
+    dim_cik=f"SELECT ticker, cik, coalesce(title, '') AS title FROM ({COMPANY_MAP_LOAD})",
+)

@@ -1,9 +1,14 @@
 """Path lookups through Hadoop, so that they work on every file system that Spark can read."""
 
+import re
 import uuid
+from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_WRITING = ".writing"
+
 
 def _locate(spark: SparkSession, path: str):
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -28,6 +33,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(located) or [])
 
 
+def without_wildcards(path: str) -> str:
+    """``path`` as a pattern that matches nothing else."""
+    return re.sub(r"([\\*?{}\[\]])", r"\\\1", path)
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute, percent-encoded URI without its scheme and host."""
     filesystem, located = _locate(spark, path)
@@ -40,6 +50,36 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(located, False).close()
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    filesystem, located = _locate(spark, path)
+    filesystem.mkdirs(located)
+
+
+def concatenate(spark: SparkSession, head: bytes, parts: Iterable[str], path: str) -> None:
+    """Make ``head``, followed by the files ``parts``, the contents of the file at ``path``.
+
+    A marker stands beside the file meanwhile, by which ``is_half_written`` tells a stopped write.
+    """
+    shared, located = _locate(spark, path)
+    hadoop, settings = getattr(spark._jvm, "org.apache.hadoop"), spark._jsc.hadoopConfiguration()
+    with closing(hadoop.fs.FileSystem.newInstance(shared.getUri(), settings)) as filesystem:
+        # A checksum file would make the file unreadable once someone edits it by hand.
+        filesystem.setWriteChecksum(False)
+        filesystem.create(located.suffix(_WRITING)).close()
+        with closing(filesystem.create(located)) as target:
+            target.write(head)
+            for source, part in (_locate(spark, part) for part in parts):
+                with closing(source.open(part)) as content:
+                    hadoop.io.IOUtils.copyBytes(content, target, settings, False)
+        filesystem.delete(located.suffix(_WRITING), False)
+
+
+def is_half_written(spark: SparkSession, path: str) -> bool:
+    """Whether ``concatenate`` began to write this file and did not finish."""
+    return exists(spark, path + _WRITING)
+
+
 class TemporaryFolder:
     """A new folder with a fresh name under ``parent``, which lasts until Spark exits at most."""
 

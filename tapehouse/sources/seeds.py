@@ -1,14 +1,16 @@
 """Seeds: small tables kept as CSV, so that people and other tools can read and edit them.
 
-A seed is a single CSV file or a folder. In a folder, the latest export counts; before the first
-export, any ``*.csv`` files that were put there by hand do.
+A seed is a single CSV file, which other tools can point at, or a folder, which tasks write side
+by side however large the seed is. In a folder, the latest export counts; before the first export,
+any ``*.csv`` files that were put there by hand do.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.errors import ConfigurationError, MissingColumnError, MissingInputError
+from tapehouse.errors import MissingColumnError, MissingInputError
 from tapehouse.sources import filesystem
+from tapehouse.sources.scratch import new_scratch_folder
 from tapehouse.sources.versions import VersionedFolder
 from tapehouse.tables import Table
 
@@ -23,17 +25,23 @@ _DIALECT = dict(
 )
 
 
-def write_seed(rows: DataFrame, folder: str) -> str:
+def write_seed(rows: DataFrame, path: str) -> str:
     """Export ``rows`` with every field quoted, in place of the seed's earlier contents.
 
-    Returns the folder that holds the new CSV files. Their names sort in the order of the rows.
+    A path that is a file or ends in ``.csv`` gets one file, and is returned. Any other is a
+    folder; the new export's own is then returned, whose files sort in the order of the rows.
     """
     spark = rows.sparkSession
-    if filesystem.is_file(spark, folder):
-        raise ConfigurationError(f"{folder} is a single file; a seed is written to a folder")
-    versions = VersionedFolder(spark, folder)
+    writer = rows.write.options(**_DIALECT, quoteAll=True, lineSep="\n")
+    if path.endswith(".csv") or filesystem.is_file(spark, path):
+        parts = f"{new_scratch_folder(spark)}/parts"
+        writer.csv(parts, header=False)
+        header = ",".join(f'"{name}"' for name in rows.columns) + "\n"
+        filesystem.concatenate(spark, header.encode(), filesystem.glob(spark, f"{parts}/part-*"), path)
+        return path
+    versions = VersionedFolder(spark, path)
     version = versions.next_version("export")
-    rows.write.options(**_DIALECT).csv(version.path, quoteAll=True, lineSep="\n")
+    writer.csv(version.path)
     versions.publish(version)
     return version.path
 
@@ -63,7 +71,7 @@ def seed_record(*columns: str) -> Column:
 
 def _current_files(spark: SparkSession, path: str) -> list[str]:
     if filesystem.is_file(spark, path):
-        return [path]
+        return [] if filesystem.is_half_written(spark, path) else [path]
     if exports := VersionedFolder(spark, path).published():
         return [exports[-1].path]
     return filesystem.glob(spark, f"{path}/*.csv")

@@ -7,13 +7,13 @@ from pathlib import Path
 import pytest
 
 from tapehouse import Landing
-from tapehouse.errors import ConfigurationError, MissingColumnError, MissingInputError
+from tapehouse.errors import MissingColumnError, MissingInputError
 from tapehouse.operators.symbols import ticker_crosswalk
-from tapehouse.plans import dimensions
+from tapehouse.plans import dimensions, runs
 from tapehouse.plans.dimensions import CompanyLoad
 from tapehouse.sources.scratch import new_scratch_folder
 from tapehouse.sources.seeds import read_seed, write_seed
-from tapehouse.tables import COMPANIES, SYMBOLS
+from tapehouse.tables import COMPANIES, CROSSWALK, SYMBOLS
 from tests.support import frame, rows_of, write_files
 
 LISTINGS = {
@@ -64,10 +64,47 @@ def test_only_a_usable_seed_is_kept(landing, warehouse, tmp_path, existing, expe
     assert rows_of(dimensions.load_symbols(warehouse, seed)) == list(zip(expected))
 
 
-def test_a_single_seed_file_is_never_overwritten(landing, tmp_path):
-    write_files(tmp_path, {"seed.csv": "name\nMINE\n"})
-    with pytest.raises(ConfigurationError, match="folder"):
-        dimensions.ensure_symbol_seed(landing, f"{tmp_path}/seed.csv")
+@pytest.mark.parametrize(
+    "files",
+    [
+        {"seed.csv": "symbol\n"},
+        {"seed.csv": "name\nMINE\n"},
+        {"seed.csv": "symbol\nAAA\n", "seed.csv.writing": ""},
+    ],
+)
+def test_an_empty_misheaded_or_half_written_seed_file_is_rebuilt_in_place(landing, tmp_path, files):
+    folder = write_files(tmp_path / "seeds", files)
+    assert dimensions.ensure_symbol_seed(landing, f"{folder}/seed.csv")
+    assert [path.name for path in Path(folder).iterdir()] == ["seed.csv"]
+    assert csv_lines(folder) == [[f'"{text}"' for text in ["symbol", *LISTED]]]
+
+
+def test_a_refresh_keeps_an_edited_symbol_seed_and_replaces_the_company_seed(landing, warehouse, tmp_path):
+    folder = tmp_path / "seeds"
+    crosswalk = [*[("aaa", "0000001234", "Alpha Inc")] * 2, ("bbb-a", "0000000077", "")]
+    assert rows_of(runs.refresh_dimensions(warehouse, landing, folder)) == crosswalk
+    write_files(folder, {"dim_ticker.csv": "symbol\nBBB-A\n", "dim_cik.csv": "ticker,cik,title\nBBB-A,1,Old\n"})
+    assert rows_of(runs.refresh_dimensions(warehouse, landing, folder)) == crosswalk[-1:]
+    assert sorted(path.name for path in folder.iterdir()) == ["dim_cik.csv", "dim_ticker.csv"]
+
+
+def test_a_refresh_stops_at_a_missing_input(warehouse, tmp_path):
+    landing = Landing(warehouse.spark, write_files(tmp_path / "landing", LISTINGS))
+    with pytest.raises(MissingInputError):
+        runs.refresh_dimensions(warehouse, landing, tmp_path / "seeds")
+    assert not warehouse.exists(SYMBOLS) and not warehouse.exists(CROSSWALK)
+
+
+def test_trailing_text_and_entries_in_strings_give_no_company(warehouse, tmp_path):
+    entry = json.dumps(dict(cik_str=1, ticker="T"))
+    files = {
+        "companies/trailing.json": f'{{"0":{entry}}},{{}}] junk',
+        "companies/twice.json": f'{{"0":{entry}}} {{"0":{entry}}}',
+        "companies/quoted.json": json.dumps({"0": entry, "1": dict(cik_str=2, ticker='"{U'), "2": None}),
+    }
+    load = dimensions.load_companies(warehouse, Landing(warehouse.spark, write_files(tmp_path, files)))
+    assert load == CompanyLoad(rows_written=1, rejected_entries=2, unreadable_files=2)
+    assert rows_of(warehouse.read(COMPANIES), "ticker") == [('"{U',)]
 
 
 def test_loading_a_seed_replaces_the_table_and_keeps_every_spelling(warehouse, tmp_path):
