@@ -18,7 +18,7 @@ class DataTestError(TapehouseError):
 
 
 class ConcurrentWriteError(TapehouseError):
-    """Another job began writing to the same table, so this write was not published."""
+    """Another job wrote or began writing to the same table, so this write was not published."""
 
 
 class ConfigurationError(TapehouseError):

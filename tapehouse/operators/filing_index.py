@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tapehouse.functions.dates import parse_date
 from tapehouse.functions.evaluation import computed_once
 from tapehouse.functions.identifiers import pad_cik
+from tapehouse.operators.bloom import probably_among
+from tapehouse.operators.dedupe import first_per_key
 from tapehouse.operators.joins import join_lookup, measured
 from tapehouse.tables import FILING_INDEX
 
@@ -19,6 +21,8 @@ INDEX_PATH = "%d/QTR%d/master.idx"
 HEADER_START = "CIK|"
 ENTRY_FIELDS = ("cik", "company_name", "form_type", "date_filed", "filename")
 DATE_FORMATS = ("yyyy-MM-dd", "yyyyMMdd")
+# Further ways of writing the date, which are tried on lines that were rejected.
+RECOVERY_DATE_FORMATS = (*DATE_FORMATS, "yyyy/MM/dd", "MM/dd/yyyy", "yyyy-MM-dd HH:mm:ss")
 
 # The forms of annual and quarterly reports, and the ending that marks an amendment.
 ANNUAL_FORM = "10-K"
@@ -31,6 +35,10 @@ WRONG_FIELD_COUNT = "wrong_field_count"
 BAD_DATE = "bad_date"
 ACCEPTED = "accepted"
 
+ADDED = "added"
+KNOWN = "known"
+REJECTED = "rejected"
+
 
 def periodic_reports(index: DataFrame) -> DataFrame:
     """The annual and quarterly reports. Amendments and look-alike forms are left out."""
@@ -145,6 +153,42 @@ def new_entries(classified: DataFrame, index: DataFrame) -> DataFrame:
         .groupBy(*FILING_INDEX.key)
         .agg(F.min("company_name").alias("company_name"))
         .join(index, list(FILING_INDEX.key), "left_anti")
-        .withColumns({"year": F.year("date_filed"), "quarter": F.quarter("date_filed")})
-        .select(FILING_INDEX.columns)
+        .transform(as_index_rows)
+    )
+
+
+def as_index_rows(entries: DataFrame) -> DataFrame:
+    """Entries in the index table's columns, each under the quarter of its own date."""
+    periods = {"year": F.year("date_filed"), "quarter": F.quarter("date_filed")}
+    return entries.withColumns(periods).select(FILING_INDEX.columns)
+
+
+def retry_lines(rejected: DataFrame, date_formats: Sequence[str] = RECOVERY_DATE_FORMATS) -> DataFrame:
+    """Rejected lines with their entry's fields, or else with the ``reason`` why they still fail.
+
+    Only a company's name can hold the separator, so the other fields are counted from both ends.
+    """
+    spare = F.size("fields") - len(ENTRY_FIELDS)
+    form_type, day, filename = (F.try_element_at("fields", F.lit(place)) for place in (-3, -2, -1))
+    name = F.array_join(F.slice("fields", 2, spare + 1), "|")
+    entry = zip(ENTRY_FIELDS, [pad_cik(F.get("fields", 0)), name, form_type, F.col("day"), filename])
+    return (
+        rejected.withColumn("fields", computed_once(F.split("line", r"\|")))
+        .withColumn("day", computed_once(parse_date(F.trim(day), date_formats)))
+        .withColumn("reason", F.when(spare < 0, WRONG_FIELD_COUNT).when(F.isnull("day"), BAD_DATE))
+        .withColumns({field: F.when(F.isnull("reason"), value) for field, value in entry})
+        .select("file_path", "line_no", "line", "reason", *ENTRY_FIELDS)
+    )
+
+
+def recovery_outcomes(retried: DataFrame, known: DataFrame) -> DataFrame:
+    """Add each retried line's ``outcome``. One line is added for every entry that is not ``known``."""
+    key, place = list(FILING_INDEX.key), ["file_path", "line_no"]
+    recovered = retried.filter(F.isnull("reason"))
+    added = first_per_key(recovered, key, ["company_name", *place]).join(
+        probably_among(known.select(key), recovered.select(key)).distinct(), key, "left_anti"
+    )
+    otherwise = F.when(F.isnull("reason"), KNOWN).otherwise(REJECTED)
+    return retried.join(added.select(*place, F.lit(ADDED).alias("outcome")), place, "left").withColumn(
+        "outcome", F.coalesce("outcome", otherwise)
     )

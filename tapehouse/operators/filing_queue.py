@@ -1,7 +1,7 @@
 """From the filing index to stored documents: what to download, and which download to keep.
 
-Documents are by far the largest values in the warehouse. Every decision is made on keys first,
-and the texts are attached last, in the one shuffle that they take.
+Documents are by far the largest values in the warehouse. What is wanted is settled on keys first.
+The texts are then read once, and only the wanted ones take part in a single shuffle.
 """
 
 from datetime import datetime
@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.dates import timestamp_literal
 from tapehouse.functions.identifiers import accession_of, document_url
+from tapehouse.operators.bloom import probably_among
 from tapehouse.operators.dedupe import first_per_key
 from tapehouse.operators.filing_index import periodic_reports
-from tapehouse.operators.joins import join_lookup, measured, prefilter
+from tapehouse.operators.joins import join_lookup, measured
+from tapehouse.operators.skew import treat_hot_keys_apart
+from tapehouse.sources.scratch import materialize
 from tapehouse.tables import FILING_QUEUE, FILINGS
 
 # The columns by which the queue recognizes a report as stored.
@@ -61,22 +64,30 @@ def new_filings(
 
     A report without such a download gives no row and so stays queued.
     """
-    downloads = attempts.filter(download_succeeded()).select("filename", "content", "fetched_at")
-    obtainable = (
-        queued_filings(queue)
-        .join(downloads.select("filename").distinct(), "filename", "left_semi")
-        .join(filings, list(FILINGS.key), "left_anti")
-    )
-    chosen = measured(
-        first_per_key(obtainable, FILINGS.key, ["cik", "form_type", "filing_date", "filename"])
-    )
-    texts = first_per_key(
-        prefilter(downloads, chosen.select("filename")),
+    precedence = ["cik", "form_type", "filing_date", "filename"]
+    candidates = first_per_key(queued_filings(queue), ["ticker", "filename"], precedence)
+    wanted = materialize(candidates.join(filings, list(FILINGS.key), "left_anti"))
+
+    def usable(rows: DataFrame) -> DataFrame:
+        return probably_among(rows, wanted.select("filename")).filter(download_succeeded())
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, ["accession", "filename"], [F.desc("fetched_at"), "content"])
+
+    # A file that was fetched over and over is thinned out in the scan, before the shuffle.
+    downloads = treat_hot_keys_apart(
+        attempts.withColumn("accession", accession_of("filename")),
         ["filename"],
-        [F.desc("fetched_at"), "content"],
+        ordinary=usable,
+        hot=lambda rows: latest(usable(rows)),
     )
+    texts = latest(downloads.repartition("accession")).selectExpr("accession", "filename AS fetched", "content")
+    # All three steps group by accession and more. An equality on the filename would become a
+    # second join key, and Spark would shuffle the texts again for it.
+    same_file = F.col("fetched").between(F.col("filename"), F.col("filename"))
+    matched = wanted.join(texts.hint("merge"), "accession").filter(same_file)
     return (
-        attach_texts(chosen, texts)
+        first_per_key(matched, FILINGS.key, precedence)
         .withColumn("downloaded_at", timestamp_literal(run_time))
         .select(FILINGS.columns)
     )

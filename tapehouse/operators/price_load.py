@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.dates import previous_weekday
 from tapehouse.functions.numeric import is_finite
+from tapehouse.operators.bloom import probably_among
 from tapehouse.operators.feed import VALUE_COLUMNS, latest_bars
 from tapehouse.operators.joins import fits_in_broadcast
 from tapehouse.sources.warehouse import INSERTED, UPDATED
@@ -23,6 +24,9 @@ UP_TO_DATE = "up_to_date"
 
 SKIPPED_EXAMPLES = 10
 
+# A ticker that needs more days than this is far behind, and is looked for apart from the others.
+RECENT_DAYS = 14
+
 
 def last_stored_dates(prices: DataFrame) -> DataFrame:
     """Where each ticker's history ends. A bar without a close counts too."""
@@ -71,6 +75,7 @@ def _inside_windows(
     ranges = windows.filter(F.col("status") != UP_TO_DATE).select(
         F.col("ticker").alias("wanted"), "start_date", "end_date"
     )
+    bars = _near_windows(bars, ranges)
     inside = (
         (F.col("ticker") == F.col("wanted"))
         & (F.isnull("start_date") | (F.col("date") >= F.col("start_date")))
@@ -81,6 +86,23 @@ def _inside_windows(
     return one_per_day(bars).join(ranges, inside, "left_semi")
 
 
+def _near_windows(bars: DataFrame, ranges: DataFrame) -> DataFrame:
+    """A superset of the bars in ``ranges``, cut by literal dates that the feed's scan can skip by.
+
+    Of the feed's history, only the rows of new and far-behind tickers go on to any shuffle.
+    """
+    day, start = F.col("date"), F.col("start_date")
+    end, first, has_new = ranges.agg(F.max("end_date"), F.min(start), F.some(start.isNull())).first()
+    if end is None:
+        return bars.limit(0)
+    recent = end - timedelta(days=RECENT_DAYS)
+    bars = bars.filter(day < end) if has_new else bars.filter((day >= first) & (day < end))
+    if not has_new and first >= recent:
+        return bars
+    far_behind = ranges.filter(start.isNull() | (start < recent)).select(F.col("wanted").alias("ticker"))
+    return bars.filter(day >= recent).union(probably_among(bars.filter(day < recent), far_behind))
+
+
 def load_report(windows: DataFrame, added: DataFrame) -> DataFrame:
     """For each symbol, how many bars a load added, over which dates, or why it added none."""
     gains = added.groupBy("ticker").agg(

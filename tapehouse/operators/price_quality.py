@@ -8,7 +8,7 @@ stream can keep the same summaries as its state.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.functions.dates import count_weekdays, is_weekday, previous_weekday
@@ -104,6 +104,23 @@ def summarize_blocks(prices: DataFrame) -> DataFrame:
     )
 
 
+def combine_blocks(blocks: DataFrame, *carried: str) -> DataFrame:
+    """One summary per block from several, as if ``summarize_blocks`` had seen all their rows."""
+    key = [*carried, "ticker", "block_start"]
+    summaries = (
+        "bit_or(day_mask) AS day_mask",
+        "sum(num_rows) AS num_rows",
+        "sum(num_zero_close) AS num_zero_close",
+        "max(pooled) AS mean_close",
+        "sum(num_rows * (var_close + pow(mean_close - pooled, 2))) / sum(num_rows) AS var_close",
+        "min(min_close) AS min_close",
+        "max(max_close) AS max_close",
+    )
+    block = Window.partitionBy(key)
+    pooled = F.sum(F.col("num_rows") * F.col("mean_close")).over(block) / F.sum("num_rows").over(block)
+    return blocks.withColumn("pooled", pooled).groupBy(key).agg(*map(F.expr, summaries))
+
+
 def score_blocks(blocks: DataFrame, as_of: date) -> DataFrame:
     """Combine the summaries of ``summarize_blocks`` into the scores of ``price_quality``."""
     return blocks.sparkSession.sql(_SCORES, args={"as_of": as_of}, blocks=blocks)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.operators import filers, filing_index
 from tapehouse.operators.filing_audit import hidden_filings
-from tapehouse.operators.filing_index import DATE_FORMATS, FIRST_YEAR
+from tapehouse.operators.filing_index import DATE_FORMATS, FIRST_YEAR, RECOVERY_DATE_FORMATS
 from tapehouse.operators.filing_queue import new_filings
 from tapehouse.sources.landing import Landing
 from tapehouse.sources.scratch import materialize
@@ -63,12 +63,12 @@ def ingest_index(
     With ``repair``, absent earlier quarters and the latest stored one are read as well; a normal
     load never returns to them. Files of other quarters are not read, and no stored row changes.
     """
-    index = warehouse.read(FILING_INDEX, missing_ok=True)
+    unchanged, index = warehouse.unchanged(FILING_INDEX), warehouse.read(FILING_INDEX, missing_ok=True)
     choose = filing_index.quarters_to_repair if repair else filing_index.pending_quarters
     # Four rows a year at most, which name the folders to read.
     quarters = choose(index, as_of, from_year).collect()
     wanted = {quarter.index_path.rpartition("/")[0] for quarter in quarters}
-    lines = filing_index.classify_lines(landing.index_lines(wanted), date_formats)
+    lines = materialize(filing_index.classify_lines(landing.index_lines(wanted), date_formats).drop("line"))
 
     files = (
         filing_index.file_report(lines)
@@ -82,7 +82,7 @@ def ingest_index(
     )
     # Older rows cannot collide with these entries, so most of the table is never read.
     recent = index.filter(F.col("date_filed") >= F.lit(files.oldest_entry))
-    added = warehouse.append(FILING_INDEX, filing_index.new_entries(lines, recent))
+    added = warehouse.append(FILING_INDEX, filing_index.new_entries(lines, recent), unchanged)
 
     counts = sorted(added.groupBy("year", "quarter").count().collect())
     per_quarter = {(year, quarter): rows for year, quarter, rows in counts}
@@ -98,13 +98,34 @@ def ingest_index(
     return load
 
 
-def audit_index_files(warehouse: Warehouse, landing: Landing) -> DataFrame:
+def audit_index_files(
+    warehouse: Warehouse, landing: Landing, date_formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
     """Quarantine the rejected lines of all landed index files, and return the counts per file."""
-    lines = filing_index.classify_lines(landing.index_lines())
+    lines = materialize(filing_index.classify_lines(landing.index_lines(), date_formats))
     warehouse.replace(INDEX_QUARANTINE, filing_index.rejected_lines(lines))
     return filing_index.file_report(lines)
 
 
+def recover_rejected_lines(
+    warehouse: Warehouse, landing: Landing, date_formats: Sequence[str] = RECOVERY_DATE_FORMATS
+) -> DataFrame:
+    """Try the lines that a load rejects again, more leniently, and return the outcome of each.
+
+    Entries that neither the table nor any sound line has are added. Lines that still fail become
+    the quarantine.
+    """
+    unchanged, index = warehouse.unchanged(FILING_INDEX), warehouse.read(FILING_INDEX, missing_ok=True)
+    lines = materialize(filing_index.classify_lines(landing.index_lines()))
+    retried = materialize(filing_index.retry_lines(filing_index.rejected_lines(lines), date_formats))
+    known = index.unionByName(filing_index.accepted_entries(lines).select(index.columns))
+    outcomes = materialize(filing_index.recovery_outcomes(retried, known))
+    added = outcomes.filter(F.col("outcome") == filing_index.ADDED)
+    warehouse.append(FILING_INDEX, filing_index.as_index_rows(added), unchanged)
+    warehouse.replace(INDEX_QUARANTINE, outcomes.dropna(subset="reason"))
+    return outcomes.select("file_path", "line_no", "outcome", *filing_index.ENTRY_FIELDS)
+
+
 def sketch_index(warehouse: Warehouse, from_year: int | None = None) -> DataFrame:
     """Store the sketches of all quarters, or redo those from ``from_year`` on, and return all."""
     index = warehouse.read(FILING_INDEX)

@@ -18,12 +18,13 @@ from tapehouse.functions.dates import timestamp_literal
 from tapehouse.functions.numeric import is_finite
 from tapehouse.operators import price_load
 from tapehouse.operators.dedupe import first_per_key
-from tapehouse.operators.feed import VALUE_COLUMNS, feed_bars, latest_bars, rejected_rows
+from tapehouse.operators.feed import PRICE_COLUMNS, VALUE_COLUMNS, feed_bars, latest_bars, rejected_rows
 from tapehouse.operators.price_audit import broken_rules, is_invalid
 from tapehouse.operators.price_quality import price_quality
 from tapehouse.operators.price_versions import close_versions
 from tapehouse.plans.models import build_quality
 from tapehouse.sources.scratch import materialize
+from tapehouse.sources.vendor import read_vendor_files
 from tapehouse.sources.warehouse import Warehouse
 from tapehouse.tables import PRICE_QUALITY, PRICES, SYMBOLS, Table
 
@@ -45,6 +46,11 @@ LOAD_REPORT = Table(
     ),
     key=("ticker",),
 )
+SKIPPED_FILES = Table(
+    "log_skipped_vendor_file",
+    dict(file_path="string", ticker="string", missing="array<string>"),
+    key=("file_path",),
+)
 CLOSE_VERSIONS = Table(
     "fct_close_version",
     dict(
@@ -75,6 +81,15 @@ class PriceLoad:
     added: DataFrame = field(repr=False)
 
 
+@dataclass(frozen=True)
+class VendorLoad:
+    """The account of one load of vendor files. The details are in ``LOAD_REPORT`` and ``SKIPPED_FILES``."""
+
+    rows_inserted: int
+    skipped_files: int
+    added: DataFrame = field(repr=False)
+
+
 def count_rejected_rows(feed: DataFrame) -> int:
     """Count, and warn of, the feed rows that cannot be stored for lack of a ticker or a time."""
     rejected = rejected_rows(feed).count()
@@ -92,13 +107,13 @@ def plan_price_fetch(warehouse: Warehouse, as_of: date) -> DataFrame:
 
 def ingest_prices(warehouse: Warehouse, feed: DataFrame, as_of: date) -> PriceLoad:
     """Extend every listed symbol's history through the last business day before ``as_of``."""
-    bars = feed_bars(feed)
+    bars, unchanged = feed_bars(feed), warehouse.unchanged(PRICES)
     windows, rejected = side_by_side(
         warehouse.spark,
         lambda: plan_price_fetch(warehouse, as_of),
         lambda: count_rejected_rows(feed),
     )
-    added = warehouse.append(PRICES, price_load.new_bars(bars, windows))
+    added = warehouse.append(PRICES, price_load.new_bars(bars, windows), unchanged)
     report = warehouse.replace(LOAD_REPORT, price_load.load_report(windows, added))
     totals = price_load.load_totals(report).first()
     load = PriceLoad(**totals.asDict(), rejected_rows=rejected, added=added)
@@ -106,6 +121,28 @@ def ingest_prices(warehouse: Warehouse, feed: DataFrame, as_of: date) -> PriceLo
     return load
 
 
+def ingest_vendor_files(warehouse: Warehouse, folder: str, as_of: date) -> VendorLoad:
+    """Extend the history of each symbol that has a file in ``folder``, as ``ingest_prices`` does.
+
+    A file that lacks a column is skipped whole. Should a symbol have two bars for one day, the
+    one with the smallest values is stored.
+    """
+    files, bars = read_vendor_files(warehouse.spark, folder)
+    skipped = warehouse.replace(SKIPPED_FILES, files.filter(F.size("missing") > 0)).count()
+    if skipped:
+        log.warning("%d vendor files lack a column; see the table %s", skipped, SKIPPED_FILES.name)
+
+    unchanged, stored = warehouse.unchanged(PRICES), warehouse.read(PRICES, missing_ok=True)
+    windows = materialize(price_load.fetch_windows(files.selectExpr("ticker AS symbol"), stored, as_of))
+    deliveries = bars.withColumns({name: F.nanvl(name, F.lit(None)) for name in PRICE_COLUMNS})
+    new = price_load.new_bars(deliveries.withColumn("fetched_at", F.lit(as_of)), windows)
+    added = warehouse.append(PRICES, new, unchanged)
+    warehouse.replace(LOAD_REPORT, price_load.load_report(windows, added))
+    load = VendorLoad(added.count(), skipped, added)
+    log.info("%s", load)
+    return load
+
+
 def replay_price_loads(warehouse: Warehouse, feed: DataFrame, days: Iterable[date]) -> DataFrame:
     """Run the loads of one or more past days, each seeing only what had been fetched by then.
 
@@ -123,15 +160,15 @@ def merge_prices(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 
     Returns the changed rows, each with the ``action`` taken.
     """
-    stored = warehouse.read(PRICES, missing_ok=True)
-    return warehouse.merge(PRICES, price_load.corrections(feed_bars(feed), stored))
+    unchanged, stored = warehouse.unchanged(PRICES), warehouse.read(PRICES, missing_ok=True)
+    return warehouse.merge(PRICES, price_load.corrections(feed_bars(feed), stored), unchanged)
 
 
 def backfill_prices(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Fill holes in stored histories from the feed, and return the bars with their ``fetched_at``."""
-    daily = latest_bars(feed_bars(feed)).drop("download_id")
+    daily, unchanged = latest_bars(feed_bars(feed)).drop("download_id"), warehouse.unchanged(PRICES)
     late = materialize(price_load.late_bars(daily, warehouse.read(PRICES)))
-    warehouse.append(PRICES, late)
+    warehouse.append(PRICES, late, unchanged)
     return late
 
 
@@ -143,13 +180,13 @@ def backfill_and_rescore(warehouse: Warehouse, feed: DataFrame, as_of: date) ->
     """
     if not warehouse.exists(PRICE_QUALITY):
         build_quality(warehouse, as_of)
-    stored = warehouse.read(PRICES)
+    unchanged, stored = warehouse.unchanged(PRICES), warehouse.read(PRICES)
     order = [F.desc("fetched_at"), "close", *map(F.asc_nulls_last, VALUE_COLUMNS)]
     daily = first_per_key(feed_bars(feed).filter(is_finite("close")), PRICES.key, order)
     late = materialize(price_load.late_bars(daily.select(PRICES.columns), stored))
     histories = stored.join(late.select("ticker").distinct(), "ticker", "left_semi")
     scores = warehouse.upsert(PRICE_QUALITY, price_quality(histories.unionByName(late), as_of))
-    warehouse.append(PRICES, late)
+    warehouse.append(PRICES, late, unchanged)
     return scores
 
 

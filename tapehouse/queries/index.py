@@ -45,6 +45,12 @@ def filing_index_repair(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     return filings.ingest_index(warehouse, Landing(spark, data_dir), as_of, repair=True).added
 
 
+def filing_index_reject_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a second, more lenient reading makes of each rejected index line."""
+    warehouse = Warehouse(spark, data_dir).sandbox(FILING_INDEX)
+    return filings.recover_rejected_lines(warehouse, Landing(spark, data_dir))
+
+
 def filing_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How regularly each filer reports."""
     return filers.filing_cadence(Warehouse(spark, data_dir).read(FILING_INDEX))

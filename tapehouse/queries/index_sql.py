@@ -164,3 +164,31 @@ SELECT cik, mapped_cik, min(levenshtein(name, known))::INT AS distance
 FROM unmapped JOIN mapped ON levenshtein(name, known) <= 2
 GROUP BY cik, mapped_cik
 """
+
+FILING_INDEX_REJECT_RECOVERY = f"""
+WITH rejected AS (
+    SELECT file_path, line_no, fields, trim(fields[-2], ' ') AS written,
+           try_strptime(written, ['%Y-%m-%d', '%Y%m%d', '%Y/%m/%d', '%m/%d/%Y', '%Y-%m-%d %H:%M:%S']) AS moment
+    FROM ({_LINES})
+    WHERE in_body AND (len(fields) <> 5 OR date_filed IS NULL)
+),
+recovered AS (
+    SELECT file_path, line_no, {padded("fields[1]")} AS cik, array_to_string(fields[2:-4], '|') AS company_name,
+           fields[-3] AS form_type, moment::DATE AS date_filed, fields[-1] AS filename
+    FROM rejected
+    WHERE len(fields) >= 5 AND year(moment) > 0 AND regexp_replace(written, '[0-9]', '9', 'g')
+          IN ('9999-99-99', '99999999', '9999/99/99', '99/99/9999', '9999-99-99 99:99:99')
+),
+added AS (
+    SELECT file_path, line_no, 'added' AS verdict
+    FROM recovered
+    ANTI JOIN raw_filing_index USING (cik, form_type, date_filed, filename)
+    ANTI JOIN ({FILING_INDEX_PARSE}) USING (cik, form_type, date_filed, filename)
+    QUALIFY row_number() OVER (
+        PARTITION BY cik, form_type, date_filed, filename ORDER BY company_name, file_path, line_no
+    ) = 1
+)
+SELECT file_path, line_no, coalesce(verdict, if(cik IS NULL, 'rejected', 'known')) AS outcome,
+       cik, company_name, form_type, date_filed, filename
+FROM rejected LEFT JOIN recovered USING (file_path, line_no) LEFT JOIN added USING (file_path, line_no)
+"""

@@ -3,29 +3,33 @@
 Each input is read either from the files as they were downloaded or, if it is there, from a
 Parquet table into which they were packed. Packing is advisable once there are millions of files.
 
-==================  ====================================  =========================
+==================  ====================================  =============================
 Input               Files                                 Packed
-==================  ====================================  =========================
+==================  ====================================  =============================
 Exchange listings   ``listings/{primary,other}/*``        ``listing_lines.parquet``
 Company map         ``companies/*.json``                  ``company_json.parquet``
 Price bars          ``prices/*.csv``                      ``price_feed.parquet``
 Filing index        ``index/<year>/QTR<n>/*``             ``index_lines.parquet``
 Filing documents    ``documents/<index filename>``        ``filing_bodies.parquet``
-==================  ====================================  =========================
+Corporate actions   (packed only)                         ``corporate_actions.parquet``
+==================  ====================================  =============================
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tapehouse.errors import MissingInputError
 from tapehouse.sources import filesystem
+from tapehouse.sources.columns import csv_headers, csv_records, parquet_gaps, refuse_gaps
 from tapehouse.sources.text import located_lines, numbered_lines, relative_path
 from tapehouse.tables import (
     COMPANY_JSON,
+    CORPORATE_ACTIONS,
     FILING_BODIES,
     INDEX_LINES,
     LISTING_LINES,
@@ -36,8 +40,20 @@ from tapehouse.tables import (
 FILES_PER_BATCH = 1000
 
 _HTTP_OK = 200
-_FEED_CSV = dict(format="csv", header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-_Reader = DataFrameReader | DataStreamReader
+
+
+@dataclass(frozen=True)
+class FileStream:
+    """The files that land in ``folder``, and how to ``read`` any of them with the declared schema."""
+
+    spark: SparkSession
+    folder: str
+    read: Callable[[Sequence[str]], DataFrame]
+    files_per_batch: int = FILES_PER_BATCH
+
+    def so_far(self) -> DataFrame:
+        """The rows of all files that have landed."""
+        return self.read([self.folder])
 
 
 class Landing:
@@ -50,26 +66,32 @@ class Landing:
     def listing_lines(self) -> DataFrame:
         """The numbered lines of the exchange listings."""
         if packed := self._packed(LISTING_LINES):
-            return self._batch().schema(LISTING_LINES.schema).parquet(packed)
+            return self._table(LISTING_LINES, [packed])
         folder = self._files("listings", LISTING_LINES)
-        return numbered_lines(located_lines(self._batch().text(folder), folder))
+        return self._lines(folder, [folder])
 
     def company_json(self) -> DataFrame:
         """One row per file of the company map, with its whole text."""
         if packed := self._packed(COMPANY_JSON):
-            return self._batch().schema(COMPANY_JSON.schema).parquet(packed)
+            return self._table(COMPANY_JSON, [packed])
         folder = self._files("companies", COMPANY_JSON)
         texts = self._batch().text(folder, wholetext=True)
         return texts.select(relative_path(self.spark, self.root), "value").toDF("file_path", "body")
 
     def price_feed(self) -> DataFrame:
-        """The vendor's bars. Column names may be in any case, and extra columns are ignored."""
-        return self._price_feed(self._batch())
+        """The vendor's bars. Every file must have all columns, in any order and letter case."""
+        return self.stream_price_feed().so_far()
+
+    def corporate_actions(self) -> DataFrame:
+        """The vendor's notices of splits, payouts and other actions."""
+        if packed := self._packed(CORPORATE_ACTIONS):
+            return self._table(CORPORATE_ACTIONS, [packed])
+        raise MissingInputError(f"{self.root} has no {CORPORATE_ACTIONS.name}.parquet")
 
     def index_lines(self, quarters: Collection[str] | None = None) -> DataFrame:
         """The numbered lines of the index files, or of those in folders such as ``2024/QTR2``."""
         if packed := self._packed(INDEX_LINES):
-            lines = self._batch().schema(INDEX_LINES.schema).parquet(packed)
+            lines = self._table(INDEX_LINES, [packed])
             return lines if quarters is None else _inside_folders(lines, quarters)
         folder = self._files("index", INDEX_LINES)
         paths = [folder]
@@ -79,59 +101,60 @@ class Landing:
             paths = [path for path in landed if path.endswith(wanted)]
         if not paths:
             return INDEX_LINES.empty(self.spark)
-        return numbered_lines(located_lines(self._batch().text(paths), folder))
+        return self._lines(folder, paths)
 
     def filing_bodies(self) -> DataFrame:
         """One row per attempt to download a filing. A plain file is one successful attempt."""
-        return self._filing_bodies(self._batch())
+        return self.stream_filing_bodies().so_far()
 
-    def stream_price_feed(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    def stream_price_feed(self, files_per_batch: int = FILES_PER_BATCH) -> FileStream:
         """``price_feed`` as a stream of its files."""
-        return self._price_feed(self._stream(files_per_batch))
-
-    def stream_index_lines(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The lines of the index files as a stream.
+        if packed := self._packed(PRICE_FEED):
+            return FileStream(self.spark, packed, self._parquet_feed, files_per_batch)
+        folder = self._files("prices", PRICE_FEED)
+        return FileStream(self.spark, folder, partial(self._csv_feed, folder), files_per_batch)
 
-        Lines of plain files can only be numbered batch by batch, with ``numbered_lines``. A
-        packed table must keep all lines of an index file in one Parquet file.
-        """
-        reader = self._stream(files_per_batch)
+    def stream_index_lines(self, files_per_batch: int = FILES_PER_BATCH) -> FileStream:
+        """``index_lines`` as a stream of its files."""
         if packed := self._packed(INDEX_LINES):
-            return reader.schema(INDEX_LINES.schema).parquet(packed)
+            return FileStream(self.spark, packed, partial(self._table, INDEX_LINES), files_per_batch)
         folder = self._files("index", INDEX_LINES)
-        return located_lines(reader.text(folder), folder)
+        return FileStream(self.spark, folder, partial(self._lines, folder), files_per_batch)
 
-    def stream_filing_bodies(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    def stream_filing_bodies(self, files_per_batch: int = FILES_PER_BATCH) -> FileStream:
         """``filing_bodies`` as a stream of its files."""
-        return self._filing_bodies(self._stream(files_per_batch))
+        if packed := self._packed(FILING_BODIES):
+            return FileStream(self.spark, packed, partial(self._table, FILING_BODIES), files_per_batch)
+        folder = self._files("documents", FILING_BODIES)
+        return FileStream(self.spark, folder, partial(self._documents, folder), files_per_batch)
 
-    def _price_feed(self, reader: _Reader) -> DataFrame:
-        # A declared schema alone would turn a missing column into nulls, so the names come first.
-        if packed := self._packed(PRICE_FEED):
-            spellings = PRICE_FEED.spellings(self._feed_columns(packed, format="parquet"))
-            fields = (f"`{spellings[name]}` {kind}" for name, kind in PRICE_FEED.types.items())
-            return reader.schema(", ".join(fields)).parquet(packed).toDF(*spellings)
-        folder = self._files("prices", PRICE_FEED)
-        # Fields are read as text, since a cast knows more spellings of NaN than the CSV parser.
-        fields = (f"`{name}` string" for name in self._feed_columns(folder, **_FEED_CSV))
-        return PRICE_FEED.conform(reader.schema(", ".join(fields)).load(folder, **_FEED_CSV))
+    def _table(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        return self._batch().schema(table.schema).parquet(*paths)
 
-    def _feed_columns(self, path: str, **options: object) -> list[str]:
-        """The column names in the feed's first file, or the declared ones while it has no file."""
+    def _lines(self, folder: str, paths: Sequence[str]) -> DataFrame:
+        return numbered_lines(located_lines(self._batch().text(list(paths)), folder))
+
+    def _parquet_feed(self, paths: Sequence[str]) -> DataFrame:
         try:
-            return self._batch().load(path, **options).columns or PRICE_FEED.columns
+            found = {name.lower(): name for name in self._batch().parquet(*paths).columns}
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-            return PRICE_FEED.columns
-
-    def _filing_bodies(self, reader: _Reader) -> DataFrame:
-        if packed := self._packed(FILING_BODIES):
-            return reader.schema(FILING_BODIES.schema).parquet(packed)
-        folder = self._files("documents", FILING_BODIES)
+            return PRICE_FEED.empty(self.spark)
+        as_spelled = Table(PRICE_FEED.name, {found.get(name, name): kind for name, kind in PRICE_FEED.types.items()})
+        refuse_gaps(parquet_gaps(self.spark, paths, as_spelled))
+        return self._table(as_spelled, paths).toDF(*PRICE_FEED.spellings(found))
+
+    def _csv_feed(self, folder: str, paths: Sequence[str]) -> DataFrame:
+        lines = located_lines(self._batch().text(list(paths)), folder)
+        headers = csv_headers(lines, PRICE_FEED.columns)
+        refuse_gaps(headers)
+        return csv_records(lines, headers, PRICE_FEED.types).drop("file_path")
+
+    def _documents(self, folder: str, paths: Sequence[str]) -> DataFrame:
         modified = F.unix_micros("_metadata.file_modification_time")
         epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-        return reader.text(folder, wholetext=True).select(
+        return self._batch().text(list(paths), wholetext=True).select(
             relative_path(self.spark, folder).alias("filename"),
             F.col("value").alias("content"),
             F.lit(_HTTP_OK).alias("http_status"),
@@ -141,11 +164,6 @@ class Landing:
     def _batch(self) -> DataFrameReader:
         return self.spark.read.option("recursiveFileLookup", True)
 
-    def _stream(self, files_per_batch: int) -> DataStreamReader:
-        return self.spark.readStream.options(
-            recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
-        )
-
     def _packed(self, table: Table) -> str | None:
         path = f"{self.root}/{table.name}.parquet"
         return path if filesystem.exists(self.spark, path) else None

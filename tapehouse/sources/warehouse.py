@@ -6,10 +6,10 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapehouse.errors import MissingInputError
+from tapehouse.errors import ConcurrentWriteError, MissingInputError
 from tapehouse.sources import filesystem
 from tapehouse.sources.scratch import new_scratch_folder
 from tapehouse.sources.versions import VersionedFolder
@@ -86,9 +86,23 @@ class Warehouse:
         """
         return self._write(table, rows, _REPLACE, audit)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+    def unchanged(self, table: Table) -> Audit:
+        """An audit that refuses a write if the table is no longer as it is now.
+
+        A job takes it before it reads the table, so that it cannot add a key which another job
+        has stored in the meantime.
+        """
+        seen = self._contents(table)
+
+        def refuse_if_changed(_written: DataFrame) -> None:
+            if self._contents(table) != seen:
+                raise ConcurrentWriteError(f"{table.name} has changed since this job read it")
+
+        return refuse_if_changed
+
+    def append(self, table: Table, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
         """Add ``rows``, whose keys must be new, and return them as stored."""
-        return self._write(table, rows, _APPEND)
+        return self._write(table, rows, _APPEND, audit)
 
     def append_resumably(
         self, table: Table, remaining_rows: Callable[[DataFrame], DataFrame]
@@ -104,28 +118,24 @@ class Warehouse:
             finished = self._scan(table, [version.path])
         else:
             version, finished = folder.next_version(_RESUMABLE), table.empty(self.spark)
-        writer = _arranged(table, remaining_rows(finished)).write.mode("append")
+        writer = _writer(table, remaining_rows(finished)).mode("append")
         # This committer moves each task's files into place when the task ends, not the job.
         writer.option("mapreduce.fileoutputcommitter.algorithm.version", 2).parquet(version.path)
         folder.publish(version)
         return self._scan(table, [version.path])
 
-    def merge(self, table: Table, changes: DataFrame) -> DataFrame:
+    def merge(self, table: Table, changes: DataFrame, audit: Audit | None = None) -> DataFrame:
         """Apply one change per key, and return the changes as stored.
 
         Their ``action`` column is ``'inserted'`` for a key that is known to be new, otherwise
         ``'updated'``. Only the changes are written, however large the table is. Readers pay for
         updated rows with an anti join until the table is compacted.
         """
-        folder, with_action = self._folder(table), table.with_columns(action="string")
-        version = folder.next_version(_MERGE)
-        _arranged(with_action, changes, "action").write.partitionBy("action").parquet(version.path)
-        folder.publish(version)
-
+        written = self._write(table.with_columns(action="string"), changes, _MERGE, audit)
         updates = self._contents(table).updates
         if len(updates) >= FOLD_AFTER_MERGES:
             self._write(table, self._latest_updates(table, updates), _FOLD)
-        return self._scan(with_action, [version.path])
+        return written
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Store one row per key in place of whatever that key held, and return them as stored."""
@@ -165,7 +175,7 @@ class Warehouse:
     def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return table.empty(self.spark)
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        return self.spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True)
 
     def _latest_updates(self, table: Table, paths: Sequence[str]) -> DataFrame:
         if len(paths) == 1:
@@ -185,18 +195,20 @@ class Warehouse:
     def _write(self, table: Table, rows: DataFrame, kind: str, audit: Audit | None = None) -> DataFrame:
         folder = self._folder(table)
         version = folder.next_version(kind)
-        _arranged(table, rows).write.parquet(version.path)
-        written = self._scan(table, [version.path])
+        _writer(table, rows, ["action"] if kind == _MERGE else []).parquet(version.path)
+        written = self.spark.read.schema(table.schema).parquet(version.path).select(table.columns)
         if audit:
             audit(written)
         folder.publish(version)
         return written
 
 
-def _arranged(table: Table, rows: DataFrame, *partition_by: str) -> DataFrame:
-    """``rows`` in the table's shape and file order. Rebalancing splits an oversized cluster."""
+def _writer(table: Table, rows: DataFrame, folders: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer of ``rows`` in the table's shape and file order. Rebalancing splits an oversized cluster."""
     rows = table.conform(rows)
-    if not table.cluster_by:
-        return rows
-    order = dict.fromkeys((*partition_by, *table.cluster_by, *table.key))
-    return rows.hint("rebalance", *table.cluster_by).sortWithinPartitions(*order)
+    if table.period:
+        rows, folders = rows.withColumn("period", F.expr(table.period)), [*folders, "period"]
+    if table.cluster_by:
+        order = dict.fromkeys((*folders, *table.cluster_by, *table.key))
+        rows = rows.hint("rebalance", *table.cluster_by).sortWithinPartitions(*order)
+    return rows.write.partitionBy(*folders)

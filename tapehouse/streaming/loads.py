@@ -9,6 +9,9 @@ columns do not see, and give way to an earlier delivery. Rows without it never c
 """
 
 import logging
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +23,8 @@ from tapehouse.operators.dedupe import first_per_key
 from tapehouse.operators.feed import VALUE_COLUMNS, feed_bars, lacks_key
 from tapehouse.operators.filing_queue import attach_texts, download_succeeded, queued_filings
 from tapehouse.operators.joins import prefilter
+from tapehouse.sources.landing import FileStream
 from tapehouse.sources.scratch import materialize
-from tapehouse.sources.text import numbered_lines
 from tapehouse.sources.warehouse import INSERTED, UPDATED, Warehouse
 from tapehouse.streaming.runner import start_stream
 from tapehouse.tables import FILING_INDEX, FILING_QUEUE, FILINGS, INDEX_LINES, PRICES, Table
@@ -41,24 +44,29 @@ UNLOADED_LINES = Table(
 )
 
 
-def stream_prices(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+def stream_prices(warehouse: Warehouse, feed: FileStream, every: str | None = None) -> StreamingQuery:
     """Store the first delivery of every bar that the price table lacks, however old it is.
 
     Each batch's rows, and those rejected for lack of a key, are counted in ``PRICE_BATCHES``.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.agg(
-            F.lit(batch_id).alias("batch_id"),
-            F.count("*").alias("rows_read"),
-            F.count_if(lacks_key()).alias("rows_rejected"),
-            F.min("bar_time").alias("oldest_bar"),
+        day = F.col("bar_time").cast("date")
+        years = materialize(
+            batch.groupBy(F.year(day).alias("year")).agg(
+                F.count("*").alias("rows_read"),
+                F.count_if(lacks_key()).alias("rows_rejected"),
+                F.min(day).alias("first"),
+                F.max(day).alias("last"),
+            )
         )
-        summary = warehouse.upsert(PRICE_BATCHES, counts).first()
-        log.info("%s", summary)
-        stored = warehouse.read(STREAMED_PRICES, missing_ok=True)
-        recent = stored.filter(F.col("date") >= F.lit(summary.oldest_bar))
-        warehouse.merge(STREAMED_PRICES, first_bar_changes(feed_bars(batch), recent))
+        counts = years.agg(F.lit(batch_id), F.sum("rows_read"), F.sum("rows_rejected"), F.min("first"))
+        warehouse.upsert(PRICE_BATCHES, counts.toDF(*PRICE_BATCHES.columns).fillna(0))
+        # With a range for each year, one old bar does not bring in all the years since.
+        spans = (F.col("date").between(year.first, year.last) for year in years.dropna().collect())
+        unchanged, stored = warehouse.unchanged(PRICES), warehouse.read(STREAMED_PRICES, missing_ok=True)
+        nearby = stored.filter(reduce(or_, spans, F.lit(False)))
+        warehouse.merge(STREAMED_PRICES, first_bar_changes(feed_bars(batch), nearby), unchanged)
 
     return start_stream(warehouse, PRICES.name, feed, load, every)
 
@@ -79,7 +87,12 @@ def first_bar_changes(bars: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def stream_index(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+def stream_index(
+    warehouse: Warehouse,
+    lines: FileStream,
+    every: str | None = None,
+    date_formats: Sequence[str] = filing_index.DATE_FORMATS,
+) -> StreamingQuery:
     """Add the entries of every index file that lands, also of a newer copy of an old quarter.
 
     Lines that give no entry are kept in ``UNLOADED_LINES`` with their verdict. A packed file may
@@ -88,22 +101,22 @@ def stream_index(warehouse: Warehouse, lines: DataFrame, every: str | None = Non
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        numbered = batch if "line_no" in batch.columns else numbered_lines(batch)
         preambles = (
             warehouse.read(UNLOADED_LINES, missing_ok=True)
             .filter(F.col("verdict") == filing_index.PREAMBLE)
             .join(batch.select("file_path").distinct(), "file_path", "left_semi")
+            .join(batch, list(INDEX_LINES.key), "left_anti")
         )
         # Usually every file arrives whole, and the plans below are spared this second input.
         if not preambles.isEmpty():
-            numbered = numbered.unionByName(materialize(preambles.drop("verdict")))
-        classified = filing_index.classify_lines(numbered)
+            batch = batch.unionByName(materialize(preambles.drop("verdict")))
+        classified = materialize(filing_index.classify_lines(batch, date_formats))
         rejected, oldest = classified.agg(F.count_if(filing_index.is_rejected()), F.min("date_filed")).first()
         log.info("batch %d has %d rejected index lines", batch_id, rejected)
 
-        stored = warehouse.read(FILING_INDEX, missing_ok=True)
+        unchanged, stored = warehouse.unchanged(FILING_INDEX), warehouse.read(FILING_INDEX, missing_ok=True)
         recent = stored.filter(F.col("date_filed") >= F.lit(oldest))
-        warehouse.append(FILING_INDEX, filing_index.new_entries(classified, recent))
+        warehouse.append(FILING_INDEX, filing_index.new_entries(classified, recent), unchanged)
         unloaded = classified.filter(F.col("verdict") != filing_index.ACCEPTED)
         warehouse.upsert(UNLOADED_LINES, unloaded.select(UNLOADED_LINES.columns).distinct())
 
@@ -111,24 +124,24 @@ def stream_index(warehouse: Warehouse, lines: DataFrame, every: str | None = Non
 
 
 def stream_filings(
-    warehouse: Warehouse, attempts: DataFrame, every: str | None = None
+    warehouse: Warehouse, attempts: FileStream, every: str | None = None
 ) -> StreamingQuery:
     """Store the first successful download of each report in the queue as it stands at the start."""
     queued = queued_filings(warehouse.read(FILING_QUEUE))
 
-    def load(downloads: DataFrame, _batch_id: int) -> None:
-        stored = warehouse.read(STREAMED_FILINGS, missing_ok=True)
-        warehouse.merge(STREAMED_FILINGS, first_document_changes(queued, downloads, stored))
+    def load(batch: DataFrame, _batch_id: int) -> None:
+        unchanged, stored = warehouse.unchanged(FILINGS), warehouse.read(STREAMED_FILINGS, missing_ok=True)
+        warehouse.merge(STREAMED_FILINGS, first_document_changes(queued, batch, stored), unchanged)
 
-    return start_stream(warehouse, FILINGS.name, attempts.filter(download_succeeded()), load, every)
+    return start_stream(warehouse, FILINGS.name, attempts, load, every)
 
 
-def first_document_changes(queued: DataFrame, downloads: DataFrame, stored: DataFrame) -> DataFrame:
+def first_document_changes(queued: DataFrame, attempts: DataFrame, stored: DataFrame) -> DataFrame:
     """The earliest download per queued filing, where it is new or its streamed row came later."""
     key = list(FILINGS.key)
     order = ["fetched_at", "cik", "form_type", "filing_date", "content"]
-    texts = first_per_key(downloads, ["filename"], ["fetched_at", "content"])
-    arrivals = materialize(downloads.select("filename", "fetched_at"))
+    texts = first_per_key(attempts.filter(download_succeeded()), ["filename"], ["fetched_at", "content"])
+    arrivals = materialize(attempts.select("filename", "fetched_at"))
     reports = prefilter(queued, arrivals.select("filename"))
     holders = prefilter(stored, arrivals.select(accession_of("filename").alias("accession")))
 

@@ -1,14 +1,13 @@
 """Streams that keep figures about the feed and the downloads current.
 
-Rows count however late they come, so there are no watermarks. Most monitors have two levels: a
-streaming aggregation keeps compact totals, which Spark's checkpoint makes exact across restarts,
-and each batch recomputes the published figures for just the groups whose totals changed.
+Rows count however late they come, so there are no watermarks, and state in the executors would
+grow for ever. Most monitors keep compact totals on disk instead, partitioned by day or by a hash
+of the ticker. A batch reads, rewrites and publishes only the partitions that it touches.
 """
 
-from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,32 +16,19 @@ from tapehouse.functions.numeric import finite_or_null, is_real_price
 from tapehouse.operators.dedupe import top_per_key
 from tapehouse.operators.feed import feed_bars, lacks_key, latest_closes
 from tapehouse.operators.filing_queue import attempt_outcomes
-from tapehouse.operators.joins import join_lookup, measured
-from tapehouse.operators.price_quality import score_blocks, summarize_blocks
+from tapehouse.operators.price_quality import combine_blocks, score_blocks, summarize_blocks
+from tapehouse.sources.landing import FileStream
 from tapehouse.sources.warehouse import Warehouse
 from tapehouse.streaming.runner import start_stream
+from tapehouse.streaming.totals import add_to_totals
 from tapehouse.tables import PRICE_QUALITY, Table
 
 OLD_BAR_DAYS = 7
 OUTAGE_WINDOW = "1 hour"
 OUTAGE_SLIDE = "15 minutes"
+TICKER_BUCKETS = 32
 
 FEED_QUALITY = Table("fct_feed_quality", PRICE_QUALITY.types, key=PRICE_QUALITY.key)
-FEED_BLOCKS = Table(
-    "stg_feed_block",
-    dict(
-        ticker="string",
-        block_start="date",
-        day_mask="bigint",
-        num_rows="bigint",
-        num_zero_close="bigint",
-        mean_close="double",
-        var_close="double",
-        min_close="double",
-        max_close="double",
-    ),
-    key=("ticker", "block_start"),
-)
 
 LATEST_BARS = Table(
     "fct_latest_bar",
@@ -71,133 +57,114 @@ FEED_HOURS = Table(
     ),
     key=("hour_start",),
 )
-FEED_DELIVERIES = Table(
-    "stg_feed_delivery",
-    dict(
-        hour_start="timestamp_ntz",
-        download_id="bigint",
-        has_ticker="boolean",
-        ticker="string",
-        num_rows="bigint",
-        **_FLAW_COUNTS,
-    ),
-    key=("hour_start", "download_id", "has_ticker", "ticker"),
-)
 
 FETCH_OUTAGES = Table(
     "fct_fetch_outage",
     dict(window_start="timestamp_ntz", attempts="bigint", failures="bigint", is_outage="boolean"),
     key=("window_start",),
 )
-FETCH_ATTEMPTS = Table(
-    "stg_fetch_attempt",
-    dict(filename="string", fetched_at="timestamp_ntz", succeeded="boolean"),
-    key=("filename", "fetched_at"),
-)
+
+
+def totals_folder(warehouse: Warehouse, table: Table) -> str:
+    """Where the monitor that publishes ``table`` keeps its totals."""
+    return f"{warehouse.root}/totals/{table.name}"
 
 
 def stream_feed_quality(
-    warehouse: Warehouse, feed: DataFrame, every: str | None = None, as_of: date | None = None
+    warehouse: Warehouse, feed: FileStream, every: str | None = None, as_of: date | None = None
 ) -> StreamingQuery:
     """Keep each ticker's quality scores over the whole feed. A late bar closes an earlier gap.
 
-    Freshness is judged by ``as_of``, or else by the day on which the ticker last had new rows.
+    Freshness is judged by ``as_of``, or else by today, at the start and after every batch, so a
+    ticker that has gone silent turns stale too. Rows are counted, so no file is read twice.
     """
-    return _stream_rollup(
-        warehouse,
-        totals=summarize_blocks(feed_bars(feed)),
-        totals_table=FEED_BLOCKS,
-        group=F.col("ticker"),
-        roll_up=lambda blocks: score_blocks(blocks, as_of or utc_now().date()),
-        table=FEED_QUALITY,
-        every=every,
-    )
 
+    def review_freshness() -> None:
+        is_recent = F.col("last_date") >= (as_of or utc_now().date()) - timedelta(days=1)
+        outdated = warehouse.read(FEED_QUALITY, missing_ok=True).filter(F.col("has_recent_data") != is_recent)
+        if not outdated.isEmpty():
+            warehouse.upsert(FEED_QUALITY, outdated.withColumn("has_recent_data", is_recent))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        bucket = F.pmod(F.hash("ticker"), F.lit(TICKER_BUCKETS))
+        blocks = add_to_totals(
+            totals_folder(warehouse, FEED_QUALITY),
+            summarize_blocks(feed_bars(batch)).withColumn("part", bucket),
+            batch_id,
+            lambda summaries: combine_blocks(summaries, "part"),
+        )
+        warehouse.upsert(FEED_QUALITY, score_blocks(blocks, as_of or utc_now().date()))
+        if as_of is None:
+            review_freshness()
+
+    review_freshness()
+    return start_stream(warehouse, FEED_QUALITY.name, feed, update, every, reread_changed=False)
 
-def stream_feed_hours(
-    warehouse: Warehouse, feed: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Keep hourly counts of the feed's rows, downloads and tickers, and of its flawed rows."""
-    age = F.datediff(F.col("fetched_at").cast("date"), F.col("bar_time").cast("date"))
-    # A key cannot hold a null, so a flag tells a missing ticker from an empty one.
-    deliveries = feed.groupBy(
-        hour_start("fetched_at").alias("hour_start"),
-        "download_id",
-        F.isnotnull("ticker").alias("has_ticker"),
-        F.coalesce("ticker", F.lit("")).alias("ticker"),
-    ).agg(
-        F.count("*").alias("num_rows"),
-        F.count_if(lacks_key()).alias("null_key_rows"),
-        F.count_if(finite_or_null("close").isNull()).alias("no_close_rows"),
-        F.count_if(age > OLD_BAR_DAYS).alias("old_rows"),
-    )
 
-    def per_hour(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("hour_start").agg(
+def stream_feed_hours(warehouse: Warehouse, feed: FileStream, every: str | None = None) -> StreamingQuery:
+    """Keep hourly counts of the feed's rows, downloads and tickers, and of its flawed rows.
+
+    Rows are counted, so no file is read twice.
+    """
+    age = F.datediff(F.col("fetched_at").cast("date"), F.col("bar_time").cast("date"))
+    delivery = ["part", "hour_start", "download_id", "ticker"]
+    sums = [F.sum(name).alias(name) for name in ("num_rows", *_FLAW_COUNTS)]
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        timed = batch.withColumns({"part": F.col("fetched_at").cast("date"), "hour_start": hour_start("fetched_at")})
+        counts = timed.groupBy(delivery).agg(
+            F.count("*").alias("num_rows"),
+            F.count_if(lacks_key()).alias("null_key_rows"),
+            F.count_if(finite_or_null("close").isNull()).alias("no_close_rows"),
+            F.count_if(age > OLD_BAR_DAYS).alias("old_rows"),
+        )
+        deliveries = add_to_totals(
+            totals_folder(warehouse, FEED_HOURS), counts, batch_id, lambda rows: rows.groupBy(delivery).agg(*sums)
+        )
+        hours = deliveries.groupBy("hour_start").agg(
             F.count_distinct("download_id").alias("num_downloads"),
-            F.count_distinct(F.when(F.col("has_ticker"), F.col("ticker"))).alias("num_tickers"),
-            *(F.sum(name).alias(name) for name in ("num_rows", *_FLAW_COUNTS)),
+            F.count_distinct("ticker").alias("num_tickers"),
+            *sums,
         )
+        warehouse.upsert(FEED_HOURS, hours)
 
-    return _stream_rollup(
-        warehouse,
-        totals=deliveries,
-        totals_table=FEED_DELIVERIES,
-        group=F.col("hour_start"),
-        roll_up=per_hour,
-        table=FEED_HOURS,
-        every=every,
-    )
+    return start_stream(warehouse, FEED_HOURS.name, feed, update, every, reread_changed=False)
 
 
 def stream_fetch_outages(
-    warehouse: Warehouse, attempts: DataFrame, every: str | None = None
+    warehouse: Warehouse, attempts: FileStream, every: str | None = None
 ) -> StreamingQuery:
     """Keep download attempts and failures per sliding hour, flagging hours in which most fail."""
+    window_start = F.window("fetched_at", OUTAGE_WINDOW, OUTAGE_SLIDE)["start"]
     failures = F.count_if(~F.col("succeeded"))
-
-    def per_window(outcomes: DataFrame) -> DataFrame:
-        return outcomes.groupBy("window_start").agg(
-            F.count("*").alias("attempts"),
-            failures.alias("failures"),
-            (failures * 2 > F.count("*")).alias("is_outage"),
+    # An attempt soon after midnight also belongs to windows that start the day before.
+    moments = F.array("fetched_at", F.col("fetched_at") - F.expr(f"INTERVAL {OUTAGE_WINDOW}"))
+    days = F.array_distinct(moments.cast("array<date>"))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        outcomes = add_to_totals(
+            totals_folder(warehouse, FETCH_OUTAGES),
+            attempt_outcomes(batch).drop("status").withColumn("part", F.explode(days)),
+            batch_id,
+            lambda rows: rows.groupBy("part", "filename", "fetched_at").agg(F.some("succeeded").alias("succeeded")),
         )
+        windows = (
+            outcomes.withColumn("window_start", window_start)
+            .filter(F.col("window_start").cast("date") == F.col("part"))
+            .groupBy("window_start")
+            .agg(
+                F.count("*").alias("attempts"),
+                failures.alias("failures"),
+                (failures * 2 > F.count("*")).alias("is_outage"),
+            )
+        )
+        warehouse.upsert(FETCH_OUTAGES, windows)
 
-    return _stream_rollup(
-        warehouse,
-        totals=attempt_outcomes(attempts),
-        totals_table=FETCH_ATTEMPTS,
-        group=F.window("fetched_at", OUTAGE_WINDOW, OUTAGE_SLIDE)["start"],
-        roll_up=per_window,
-        table=FETCH_OUTAGES,
-        every=every,
-    )
-
-
-def _stream_rollup(
-    warehouse: Warehouse,
-    *,
-    totals: DataFrame,
-    totals_table: Table,
-    group: Column,
-    roll_up: Callable[[DataFrame], DataFrame],
-    table: Table,
-    every: str | None,
-) -> StreamingQuery:
-    """Store the streaming ``totals``, and ``roll_up`` those of each changed ``group`` into ``table``."""
-    (key,) = table.key
-
-    def update(changed: DataFrame, _batch_id: int) -> None:
-        touched = warehouse.upsert(totals_table, changed).select(group.alias(key)).distinct()
-        stored = warehouse.read(totals_table, missing_ok=True).withColumn(key, group)
-        affected = join_lookup(stored, measured(touched), [key], "left_semi")
-        warehouse.upsert(table, roll_up(affected))
-
-    return start_stream(warehouse, table.name, totals, update, every)
+    return start_stream(warehouse, FETCH_OUTAGES.name, attempts, update, every)
 
 
 def stream_latest_bars(
-    warehouse: Warehouse, feed: DataFrame, every: str | None = None
+    warehouse: Warehouse, feed: FileStream, every: str | None = None
 ) -> StreamingQuery:
     """Keep each ticker's two latest closes and the return between them.
 
@@ -205,15 +172,15 @@ def stream_latest_bars(
     """
     columns = ["date", "close", "fetched_at"]
 
-    def update(closes: DataFrame, _batch_id: int) -> None:
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        closes = feed_bars(batch).filter(is_real_price("close")).select("ticker", *columns)
         stored = warehouse.read(LATEST_BARS, missing_ok=True)
         held = stored.join(closes.select("ticker").distinct(), "ticker", "left_semi").select(
             "ticker", F.stack(F.lit(2), *columns, *(f"prev_{name}" for name in columns)).alias(*columns)
         )
         warehouse.upsert(LATEST_BARS, _two_latest(closes.unionByName(held.dropna()), columns))
 
-    closes = feed_bars(feed).filter(is_real_price("close")).select("ticker", *columns)
-    return start_stream(warehouse, LATEST_BARS.name, closes, update, every)
+    return start_stream(warehouse, LATEST_BARS.name, feed, update, every)
 
 
 def _two_latest(closes: DataFrame, columns: list[str]) -> DataFrame:

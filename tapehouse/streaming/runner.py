@@ -1,36 +1,89 @@
-"""What all streams share: their checkpoint, their trigger and their scratch space."""
+"""What all streams share: how they learn of files, their checkpoint and their scratch space.
 
+Spark's file source knows a file by its path alone and passes over those with old time stamps.
+Here the landing folder is compared with a ledger of arrivals instead, and the stream reads that
+ledger. A file that was restored from a backup, or replaced in place, is then just a new entry.
+"""
+
+import logging
 from collections.abc import Callable
+from contextlib import suppress
 
+from pyspark import InheritableThread
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tapehouse.sources import filesystem
+from tapehouse.sources.landing import FileStream
 from tapehouse.sources.scratch import scratch_scope
 from tapehouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+_LEDGER = "path string, length bigint, modificationTime timestamp"
+_FOR_EVER = "365000d"
+
 
 def start_stream(
     warehouse: Warehouse,
     name: str,
-    rows: DataFrame,
+    files: FileStream,
     handle_batch: Callable[[DataFrame, int], None],
     every: str | None = None,
+    reread_changed: bool = True,
 ) -> StreamingQuery:
-    """Pass each batch of ``rows`` to ``handle_batch``, continuing from the last finished one.
+    """Pass the rows of each batch of ``files`` to ``handle_batch``, continuing from the last finished one.
 
     The stream ends when it has caught up, unless ``every`` (such as ``"5 minutes"``) keeps it
-    polling. A batch that was stopped midway comes again, so handling it must be repeatable.
+    polling. A batch that was stopped midway comes again, so handling it must be repeatable. With
+    ``reread_changed``, so does a file whose size or modification time has changed.
     """
+    spark, ledger = warehouse.spark, f"{warehouse.root}/arrivals/{name}"
+
+    def handle_and_tidy(arrivals: DataFrame, batch_id: int) -> None:
+        # A batch is one file of the ledger, and so names files_per_batch files at most.
+        if paths := [filesystem.without_wildcards(arrival.path) for arrival in arrivals.collect()]:
+            with scratch_scope():
+                handle_batch(files.read(paths), batch_id)
 
-    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
-            handle_batch(batch, batch_id)
+    def announce() -> None:
+        _record_arrivals(files, ledger, reread_changed)
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
-        .trigger(**trigger)
+    filesystem.create_folder(spark, ledger)
+    announce()
+    query = (
+        spark.readStream.schema(_LEDGER)
+        .options(maxFilesPerTrigger=1, maxFileAge=_FOR_EVER)
+        .parquet(ledger)
+        .writeStream.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(handle_and_tidy)
         .start()
     )
+    if every:
+        seconds = spark.sql(f"SELECT INTERVAL '{every}'").first()[0].total_seconds()
+        InheritableThread(_poll, args=(query, announce, seconds), session=spark, daemon=True).start()
+    return query
+
+
+def _record_arrivals(files: FileStream, ledger: str, reread_changed: bool) -> None:
+    """Add the files that the ledger lacks, oldest first. An empty file is not listed until it is filled."""
+    known = files.spark.read.schema(_LEDGER).parquet(ledger)
+    landed = files.spark.read.load(files.folder, format="binaryFile", recursiveFileLookup=True)
+    identity = known.columns if reread_changed else ["path"]
+    news = landed.filter(F.col("length") > 0).select(known.columns).join(known, identity, "left_anti")
+    if not news.isEmpty():
+        writer = news.orderBy("modificationTime", "path").write
+        writer.option("maxRecordsPerFile", files.files_per_batch).parquet(ledger, mode="append")
+
+
+def _poll(query: StreamingQuery, announce: Callable[[], None], seconds: float) -> None:
+    """Look for files for as long as ``query`` runs. Its failure is reported to whoever awaits it."""
+    with suppress(StreamingQueryException):
+        while not query.awaitTermination(seconds):
+            try:
+                announce()
+            except Exception:
+                log.exception("could not list the landed files; trying again in %s seconds", seconds)

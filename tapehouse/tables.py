@@ -19,13 +19,15 @@ class Table:
     """A table's name, its column types in order, and the columns that identify a row.
 
     Rows that agree in ``cluster_by`` are written next to each other, so that Parquet statistics
-    can skip files and aggregations by those columns shrink before their shuffle.
+    can skip files and aggregations by those columns shrink before their shuffle. Rows that differ
+    in ``period``, an SQL expression, never share a file.
     """
 
     name: str
     types: Mapping[str, str] = field(hash=False)
     key: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    period: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -87,6 +89,21 @@ FILING_BODIES = Table(
     dict(filename="string", content="string", http_status="int", fetched_at="timestamp_ntz"),
 )
 
+CORPORATE_ACTIONS = Table(
+    "corporate_actions",
+    dict(
+        notice_id="bigint",
+        ticker="string",
+        ex_date="date",
+        kind="string",
+        value="double",
+        prior_close="double",
+        cancelled="boolean",
+        announced_at="timestamp_ntz",
+    ),
+    key=("notice_id",),
+)
+
 # Loaded tables.
 
 SYMBOLS = Table("dim_ticker", dict(symbol="string"))
@@ -98,6 +115,7 @@ PRICES = Table(
     dict(ticker="string", date="date", **_BAR_VALUES),
     key=("ticker", "date"),
     cluster_by=("ticker",),
+    period="year(date)",
 )
 
 FILING_INDEX = Table(

@@ -50,7 +50,7 @@ INDEX_DATES = [
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
-    """Rows for each of the ten input tables."""
+    """Rows for each of the input tables."""
     random = Random(seed)
     return dict(
         listing_lines=_listing_lines(random),
@@ -66,6 +66,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         raw_price=_raw_price(random),
         raw_filing_index=_raw_filing_index(random),
         raw_filing=_raw_filing(random),
+        corporate_actions=_corporate_actions(random),
     )
 
 
@@ -205,3 +206,20 @@ def _raw_filing(random: Random) -> list[tuple]:
         )
         for ticker, accession in sorted(keys)
     ]
+
+
+def _corporate_actions(random: Random) -> list[tuple]:
+    days = [date(2024, 3, 2), date(2024, 7, 1), date(2024, 8, 5), date(2018, 1, 1), date(2025, 1, 1), None]
+    return [
+        (
+            number,
+            random.choice([*TICKERS, None]),
+            random.choice(days),
+            random.choice(["split", "split", "payout", None]),
+            random.choice([2.0, 1.5, 0.125, 7.0, 0.0, -2.0, None, math.nan, math.inf]),
+            None,
+            random.choice([False, False, True, None]),
+            datetime(2024, 1, random.randint(1, 2)),
+        )
+        for number in range(200)
+    ]

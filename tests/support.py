@@ -23,6 +23,7 @@ INPUT_TABLES = (
     tables.PRICE_FEED,
     tables.INDEX_LINES,
     tables.FILING_BODIES,
+    tables.CORPORATE_ACTIONS,
     tables.SYMBOLS,
     tables.COMPANIES,
     tables.PRICES,
@@ -76,7 +77,7 @@ def frame(spark: SparkSession, table: Table, rows: Rows) -> DataFrame:
 
 
 def write_tables(folder: Path, **rows: Rows) -> str:
-    """Write all ten input tables into ``folder``. Those without given rows are empty."""
+    """Write all input tables into ``folder``. Those without given rows are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in INPUT_TABLES:
         pq.write_table(arrow_table(table, rows.pop(table.name, [])), folder / f"{table.name}.parquet")

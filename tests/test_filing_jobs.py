@@ -79,6 +79,40 @@ def test_rejected_index_lines_are_quarantined_with_their_place(warehouse, landin
     ]
 
 
+def test_rejected_lines_are_recovered_once_and_the_rest_quarantined(indexed, landing, tmp_path):
+    lines = [
+        "5|Zed|10-K|03/01/2024|a.txt",
+        "5|A|B|10-K| 2024-03-01 23:59:59 |a.txt",
+        "1234|Alpha Inc|10-K|2024/02/01|data/1234/a-1.txt",
+        "5|Name|10-K|3/1/2024|b.txt",
+    ]
+    write_files(tmp_path / "landing/index", {"2024/QTR2/master.idx": "\n".join([INDEX_HEADER, *lines])})
+    outcomes = filings.recover_rejected_lines(indexed, landing)
+    assert rows_of(outcomes.filter("outcome != 'rejected'"), "line_no", "outcome", "company_name", "date_filed") == [
+        (2, "known", "Zed", "2024-03-01"),
+        (3, "added", "A|B", "2024-03-01"),
+        (4, "known", "Alpha Inc", "2024-02-01"),
+        (11, "added", "Beta|Corp", "2024-01-05"),
+    ]
+    assert rows_of(indexed.read(filings.INDEX_QUARANTINE), "line_no", "reason") == [
+        (4, "wrong_field_count"),
+        (5, "bad_date"),
+        (12, "bad_date"),
+        (13, "wrong_field_count"),
+    ]
+    filings.recover_rejected_lines(indexed, landing)
+    assert indexed.read(FILING_INDEX).count() == 9
+
+
+def test_a_hidden_report_is_stored_once_it_has_been_downloaded(indexed, landing, tmp_path):
+    models.build_queue(indexed)
+    filings.ingest_filings(indexed, landing.filing_bodies(), RUN_TIME)
+    write_files(tmp_path / "landing", {"documents/data/1234/a-2.txt": "hidden", "documents/data/77/b-1.txt": "queued"})
+    recovery = filings.recover_hidden_filings(indexed, landing.filing_bodies(), RUN_TIME)
+    assert rows_of(recovery.added, "ticker", "accession", "content") == [("AAA", "a-2", "hidden")]
+    assert filings.recover_hidden_filings(indexed, landing.filing_bodies(), RUN_TIME).rows_written == 0
+
+
 def test_from_the_first_queue_to_stored_documents(indexed, landing):
     assert models.build_queue(indexed).count() == 6
     assert not indexed.exists(FILINGS)

@@ -83,7 +83,7 @@ def test_a_feed_folder_that_nothing_has_landed_in_yet_is_an_empty_feed(spark, tm
     (tmp_path / folder).mkdir()
     landing = Landing(spark, tmp_path)
     assert landing.price_feed().isEmpty()
-    assert landing.stream_price_feed().dtypes == list(PRICE_FEED.types.items())
+    assert landing.stream_price_feed().so_far().dtypes == list(PRICE_FEED.types.items())
 
 
 def test_a_feed_without_a_required_column_is_refused(spark, tmp_path):
@@ -92,8 +92,30 @@ def test_a_feed_without_a_required_column_is_refused(spark, tmp_path):
         Landing(spark, tmp_path).price_feed()
 
 
-def test_csv_files_with_differing_headers_are_not_read_by_position(spark, tmp_path):
-    swapped = FEED_HEADER.replace("High,Low", "Low,High")
-    write_files(tmp_path / "prices", {"a.csv": FEED_HEADER + FEED_LINE, "b.csv": swapped + FEED_LINE})
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        Landing(spark, tmp_path).price_feed().collect()
+@pytest.mark.parametrize("column", ["ticker", "bar_time", "close", "volume"])
+def test_every_parquet_file_is_checked_and_nulls_are_not_taken_for_a_gap(spark, tmp_path, column):
+    folder = tmp_path / "price_feed.parquet"
+    folder.mkdir()
+    pq.write_table(arrow_table(PRICE_FEED, [{}]), folder / "a.parquet")
+    assert Landing(spark, tmp_path).price_feed().count() == 1
+    sound = arrow_table(PRICE_FEED, [feed_row("AAA", "2024-01-19", 5.0, "2024-01-20")])
+    pq.write_table(sound.drop_columns(column), folder / "b.parquet")
+    with pytest.raises(MissingColumnError, match=f"b.parquet lacks required column: {column}$"):
+        Landing(spark, tmp_path).price_feed()
+
+
+def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
+    swapped = FEED_HEADER.replace("High,Low", '"Low",High') + FEED_LINE.replace("x,007", '"x,y","B""B"')
+    write_files(tmp_path / "prices", {"a.csv": FEED_HEADER + FEED_LINE, "b.csv": swapped})
+    feed = Landing(spark, tmp_path).price_feed()
+    assert rows_of(feed, "ticker", "high", "low") == [("007", 2.0, 0.5), ('B"B', 0.5, 2.0)]
+
+    write_files(tmp_path / "prices", {"c.csv": FEED_HEADER.replace("Close", "Last") + FEED_LINE})
+    with pytest.raises(MissingColumnError, match="c.csv lacks required column: close"):
+        Landing(spark, tmp_path).price_feed()
+
+
+def test_a_csv_file_that_was_cut_short_fails_the_read(spark, tmp_path):
+    landing = Landing(spark, write_files(tmp_path, {"prices/a.csv": FEED_HEADER + FEED_LINE[:30]}))
+    with pytest.raises(Exception, match="a.csv has a line that does not fit"):
+        landing.price_feed().collect()

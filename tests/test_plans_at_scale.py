@@ -11,8 +11,9 @@ from tapehouse.operators.feed import feed_bars, latest_bars
 from tapehouse.operators.price_quality import price_quality, summarize_blocks
 from tapehouse.queries import AS_OF, RUN_TIME
 from tapehouse.queries.catalog import QUERIES
+from tapehouse.sources.scratch import materialize
 from tapehouse.tables import COMPANIES, FILING_INDEX, FILINGS, PRICES, SYMBOLS
-from tests.support import plan_of
+from tests.support import frame, plan_of
 
 
 @pytest.fixture
@@ -62,7 +63,8 @@ def test_with_many_symbols_the_feed_is_reduced_before_it_is_joined(stored, lande
     windows = price_load.fetch_windows(stored.read(SYMBOLS), stored.read(PRICES), AS_OF)
     plan = plan_of(price_load.new_bars(feed_bars(landed.price_feed()), windows))
     above_the_feed = plan[: plan.index("price_feed")]
-    assert shuffles(above_the_feed)[-1] == "ticker, date" and "Broadcast" not in plan
+    assert shuffles(above_the_feed)[-1] == "ticker, date"
+    assert all("_bloom_word" in line for line in plan.splitlines() if "BroadcastHashJoin" in line)
 
 
 def test_the_queue_never_reads_the_documents(stored):
@@ -70,11 +72,33 @@ def test_the_queue_never_reads_the_documents(stored):
     assert "content" not in plan and "In(form_type, [10-K,10-Q])" in plan
 
 
-def test_documents_are_shuffled_once_and_never_broadcast(stored, landed):
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_documents_are_read_once_shuffled_once_and_never_broadcast(stored, landed, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     queue = filing_queue.download_queue(*map(stored.read, (FILING_INDEX, COMPANIES, FILINGS)))
     added = filing_queue.new_filings(queue, landed.filing_bodies(), stored.read(FILINGS), RUN_TIME)
-    moves = re.findall(r"\) (\w*Exchange)\nInput .*content", plan_of(added, "formatted"))
-    assert moves == ["Exchange"]
+    plan = plan_of(added, "formatted")
+    assert re.findall(r"\) (\w*Exchange)\nInput .*content", plan) == ["Exchange"]
+    assert len(re.findall("ReadSchema: .*content", plan)) == 1
+    assert "_bloom_bits" in plan_of(added).partition("REPARTITION_BY_COL")[2]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+@pytest.mark.parametrize("last_dates, scans", [(["2024-08-12", "2024-08-13"], 1), (["2023-05-01", "2024-08-13"], 2)])
+def test_every_scan_of_the_feed_is_bounded_in_time(spark, landed, configure, broadcast_limit, last_dates, scans):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    prices = frame(spark, PRICES, zip("AB", last_dates))
+    windows = materialize(price_load.fetch_windows(frame(spark, SYMBOLS, zip("AB")), prices, AS_OF))
+    plan = plan_of(price_load.new_bars(feed_bars(landed.price_feed()), windows), "formatted")
+    pushed = re.findall(r"price_feed.parquet\]\nPushedFilters: (.*)", plan)
+    assert len(pushed) == scans
+    assert all("GreaterThanOrEqual(bar_time" in scan and "LessThan(bar_time" in scan for scan in pushed)
+
+
+def test_no_file_of_the_price_table_spans_two_years(stored):
+    written = stored.sandbox().replace(PRICES, stored.read(PRICES))
+    years = written.groupBy(F.input_file_name()).agg(F.count_distinct(F.year("date"))).collect()
+    assert len(years) >= 4 and all(count == 1 for _, count in years)
 
 
 @pytest.mark.parametrize(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapehouse import Landing, Warehouse
-from tapehouse.errors import MissingColumnError
+from tapehouse.errors import ConcurrentWriteError, MissingColumnError
 from tapehouse.operators.feed import feed_bars
 from tapehouse.operators.price_quality import price_quality
 from tapehouse.operators.price_versions import close_versions
@@ -26,6 +26,7 @@ from tests.support import (
     feed_row,
     frame,
     rows_of,
+    write_files,
     write_tables,
 )
 
@@ -106,7 +107,7 @@ def test_two_incremental_loads_equal_one_full_load(spark, awkward):
 def test_a_first_load_that_stops_is_made_whole_by_the_next(listed, feed, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Exception, match=STOPPED):
         append, middle = listed.append, F.col("date") == "2024-01-18"
-        patch.setattr(listed, "append", lambda table, rows: append(table, failing_at(rows, middle)))
+        patch.setattr(listed, "append", lambda table, rows, _audit: append(table, failing_at(rows, middle)))
         prices.ingest_prices(listed, feed, MONDAY)
     assert prices.ingest_prices(listed, feed, MONDAY).rows_inserted == 12
     assert listed.read(PRICES).count() == 12
@@ -118,6 +119,40 @@ def test_a_feed_without_a_column_is_refused_before_anything_is_written(listed, f
     assert not listed.exists(PRICES)
 
 
+def test_a_bar_stored_between_planning_and_appending_is_not_stored_twice(loaded, feed, monkeypatch):
+    plan = prices.plan_price_fetch
+
+    def plan_and_be_overtaken(warehouse, as_of):
+        windows = plan(warehouse, as_of)
+        streamed = frame(warehouse.spark, PRICES, [("BEHIND", "2024-01-18")])
+        warehouse.merge(PRICES, streamed.withColumn("action", F.lit("inserted")))
+        return windows
+
+    with monkeypatch.context() as patch, pytest.raises(ConcurrentWriteError):
+        patch.setattr(prices, "plan_price_fetch", plan_and_be_overtaken)
+        prices.ingest_prices(loaded, feed, MONDAY)
+    assert prices.ingest_prices(loaded, feed, MONDAY).rows_inserted == 4
+    assert len(set(rows_of(loaded.read(PRICES), *PRICES.key))) == loaded.read(PRICES).count() == 8
+
+
+def test_vendor_files_load_by_name_and_an_incomplete_one_is_skipped_whole(loaded, tmp_path):
+    # Made-up downloads.
+    files = {
+        "BEHIND.csv": "Date,Open,High,Low,Close,Volume\n2024-01-17,1,1,1,1,1\n2024-01-18 00:00:00-05:00,1,4,2,NaN,\n",
+        "BRK%2FB.csv": "volume,CLOSE,Dividends,low,high,open,DATE\n7,3,0,2,4,1,2024-01-19\n7,3,0,2,4,1,2024-01-22\n",
+        "ticker=NEW/part.csv": "Date,Open,High,Low\n2024-01-19,1,1,1\n",
+    }
+    folder = write_files(tmp_path / "vendor", files)
+    load = prices.ingest_vendor_files(loaded, folder, MONDAY)
+    assert rows_of(load.added) == [
+        ("BEHIND", "2024-01-18", 1.0, 4.0, 2.0, None, None),
+        ("BRK/B", "2024-01-19", 1.0, 4.0, 2.0, 3.0, 7),
+    ]
+    assert rows_of(loaded.read(prices.SKIPPED_FILES)) == [("ticker=NEW/part.csv", "NEW", ["close", "volume"])]
+    assert ("BRK/B", "loaded", 1, "2024-01-19", "2024-01-19") in rows_of(loaded.read(prices.LOAD_REPORT))
+    assert prices.ingest_vendor_files(loaded, folder, MONDAY).rows_inserted == 0
+
+
 def test_replayed_loads_see_only_what_was_fetched_and_correct_nothing(listed, feed):
     added = prices.replay_price_loads(listed, feed, [date(2024, 1, 18), MONDAY])
     assert rows_of(added.filter("ticker = 'NEW'"), "date", "close", "run_date") == [

@@ -1,5 +1,7 @@
 """Streams give the same tables whatever the order of the files, and across stops and replays."""
 
+import os
+import time
 from functools import partial
 from itertools import count
 from pathlib import Path
@@ -25,7 +27,7 @@ from tapehouse.tables import (
     PRICES,
     Table,
 )
-from tests.landed_files import INDEX_FILE
+from tests.landed_files import FEED_FILE, INDEX_FILE
 from tests.support import (
     STOPPED,
     arrow_table,
@@ -112,6 +114,48 @@ def test_a_newer_copy_of_an_index_file_adds_only_its_new_entries(warehouse, deli
     assert warehouse.read(loads.UNLOADED_LINES).filter(is_rejected()).count() == 8
 
 
+def restore(folder: Path, files: dict[str, str]) -> None:
+    """Write files with the time stamps of a year ago, as a copy from a backup has."""
+    write_files(folder, files)
+    for name in files:
+        os.utime(folder / name, (time.time() - 365 * 86_400,) * 2)
+
+
+def test_index_files_that_are_old_or_rewritten_in_place_are_loaded(warehouse, deliveries):
+    stream = (partial(loads.stream_index, date_formats=["yyyy-MM-dd", "MM/dd/yyyy"]), Landing.stream_index_lines)
+    write_files(deliveries.folder, {"index/2024/QTR1/master.idx": "CIK|\n1|A|10-K|2024-01-02|a\n"})
+    deliveries.run(*stream)
+    later = {
+        "index/2024/QTR1/master.idx": "Note\nCIK|\n1|A|10-K|2024-01-02|a\n1|A|10-K|01/03/2024|b\n",
+        "index/2019/QTR1/master.idx": "CIK|\n1|A|10-K|2019-01-02|c\n",
+    }
+    restore(deliveries.folder, later)
+    deliveries.run(*stream)
+    assert rows_of(warehouse.read(FILING_INDEX), "filename") == list(zip("abc"))
+
+
+def test_a_document_that_is_old_or_replaces_an_empty_one_is_loaded(warehouse, deliveries):
+    stream = (loads.stream_filings, Landing.stream_filing_bodies)
+    queue = [dict(ticker="A", cik="1", filename=f"{name}.txt") for name in ("a", "b", "[c]")]
+    warehouse.replace(FILING_QUEUE, frame(warehouse.spark, FILING_QUEUE, queue))
+    write_files(deliveries.folder / "documents", {"a.txt": "one", "b.txt": ""})
+    deliveries.run(*stream)
+    restore(deliveries.folder / "documents", {"b.txt": "two", "[c].txt": "three"})
+    deliveries.run(*stream)
+    assert rows_of(warehouse.read(FILINGS), "content") == [("one",), ("three",), ("two",)]
+
+
+def test_an_old_feed_file_is_loaded_and_an_incomplete_one_is_refused(warehouse, deliveries):
+    stream = (loads.stream_prices, Landing.stream_price_feed)
+    write_files(deliveries.folder, {"prices/a.csv": FEED_FILE})
+    deliveries.run(*stream)
+    restore(deliveries.folder, {"prices/b.csv": FEED_FILE.replace("AAA", "OLD")})
+    write_files(deliveries.folder, {"prices/c.csv": FEED_FILE.replace("AAA", "BAD").replace("close", "last")})
+    with pytest.raises(StreamingQueryException, match="c.csv lacks required column: close"):
+        deliveries.run(*stream)
+    assert rows_of(warehouse.read(PRICES).groupBy("ticker").count()) == [("AAA", 3), ("OLD", 3), ("UNLISTED", 1)]
+
+
 def test_a_packed_index_file_may_arrive_in_parts_and_its_header_late(warehouse, deliveries):
     lines = file_lines("2024/QTR1/master.idx", INDEX_FILE.rstrip())
     for part in (lines[:2] + lines[3:6], lines[2:3], lines[6:]):
@@ -160,9 +204,9 @@ def test_a_polling_stream_picks_up_plain_document_files_as_they_land(warehouse,
     try:
         query.processAllAvailable()
         (deliveries.folder / "incoming/b.txt").rename(deliveries.folder / "documents/x/b.txt")
-        # The first wait may be ended by a poll that listed the folder before the file was there.
-        query.processAllAvailable()
-        query.processAllAvailable()
+        deadline = time.monotonic() + 120
+        while warehouse.read(FILINGS).count() < 2 and time.monotonic() < deadline:
+            query.processAllAvailable()
     finally:
         query.stop()
     assert rows_of(warehouse.read(FILINGS), "accession", "content") == [("a", "one\nline more"), ("b", "two")]
@@ -182,6 +226,10 @@ def test_a_late_bar_closes_a_gap_in_the_streamed_scores(warehouse, deliveries):
     at_once = price_quality(feed_bars(deliveries.landing.price_feed()), AS_OF)
     assert_same_rows(scores.collect(), at_once.collect())
 
+    assert rows_of(scores, "has_recent_data") == [(True,), (True,)]
+    deliveries.run(partial(monitors.stream_feed_quality, as_of=AS_OF.replace(day=16)), Landing.stream_price_feed)
+    assert rows_of(warehouse.read(monitors.FEED_QUALITY), "has_recent_data") == [(False,), (False,)]
+
 
 def test_the_latest_bar_takes_corrections_but_no_stale_news(warehouse, deliveries):
     stream = (monitors.stream_latest_bars, Landing.stream_price_feed)
@@ -221,6 +269,24 @@ def test_an_hour_counts_late_rows_once_and_each_download_once(warehouse, deliver
     ]
 
 
+def test_a_batch_neither_reads_nor_writes_the_totals_of_other_days(warehouse, deliveries):
+    stream = (monitors.stream_fetch_outages, Landing.stream_filing_bodies)
+    deliveries.land(FILING_BODIES, *(("a", None, 500, f"2024-07-{day:02} 23:50") for day in range(1, 21)))
+    deliveries.run(*stream)
+    totals = Path(monitors.totals_folder(warehouse, monitors.FETCH_OUTAGES))
+    untouched = set(totals.glob("*/*/*.parquet")) - set(totals.glob("part=2024-07-1[01]/*/*"))
+    for path in untouched:
+        path.write_bytes(b"made unreadable for the test")
+
+    deliveries.land(FILING_BODIES, ("b", "text", 200, "2024-07-11 00:10"))
+    deliveries.run(*stream)
+    assert len(untouched) == 18 and len(list(totals.glob("*/batch=*"))) == 22
+    assert rows_of(warehouse.read(monitors.FETCH_OUTAGES).filter("NOT is_outage")) == [
+        *((f"2024-07-10 23:{minute}:00", 2, 1, False) for minute in (15, 30, 45)),
+        ("2024-07-11 00:00:00", 1, 0, False),
+    ]
+
+
 def test_a_late_success_clears_an_outage(warehouse, deliveries):
     stream = (monitors.stream_fetch_outages, Landing.stream_filing_bodies)
     deliveries.land(FILING_BODIES, ("a", None, None, "2024-08-14 10:00"), ("b", "", 200, "2024-08-14 10:44"))
