@@ -1,102 +1,127 @@
 """K-means over a few standardized columns.
 
 With heavy outliers, the start decides how good the grouping gets, and a single start can end at
-twice the best cost. Many starts are therefore tried on a histogram of bounded size. The best is
-then refined over all rows, each of Lloyd's iterations being one Spark aggregation.
+twice the best cost. Many starts therefore run side by side. Each k-means++ draw (Arthur and
+Vassilvitskii, 2007) and each of Lloyd's iterations is one Spark aggregation over all rows for
+all starts, and the driver holds nothing but the centres.
 """
 
+import json
+import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-_STARTS = 40
-_MAX_ITERATIONS = 100
+from tapehouse.functions.evaluation import computed_once
+
+log = logging.getLogger(__name__)
+
+STARTS = 24
+MAX_ITERATIONS = 200
 # The grouping is settled once no more than this share of the rows changes its cluster.
 _SETTLED_SHARE = 0.002
 
-_CELLS_PER_DEVIATION = 8
-_HISTOGRAM_CELLS = 5000
-
-_Centres = Sequence[Sequence[float]]
-
-
-def with_clusters(rows: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
-    """Add a ``cluster_id`` below ``count``. All are used if there are as many distinct points."""
-    centres = _starting_centres(rows, columns, count)
-    previous = None
-    for _ in range(_MAX_ITERATIONS):
-        nearest, point = F.col("nearest"), F.array(*columns)
-        moved = _nearest(columns, previous)["id"] != nearest["id"] if previous else F.lit(True)
-        groups = sorted(
-            rows.withColumn("nearest", _nearest(columns, centres))
-            .groupBy(nearest["id"])
-            .agg(
-                F.count("*").alias("size"),
-                F.count_if(moved).alias("moved"),
-                F.array(*map(F.avg, columns)).alias("mean"),
-                F.when(F.min(point) != F.max(point), F.max_by(point, nearest)).alias("outlier"),
-            )
-            .collect()
-        )
-        # A cluster that has run empty starts again from another one's farthest point.
-        fresh = [group.outlier for group in groups if group.outlier][: count - len(groups)]
-        unsettled = sum(group.moved - _SETTLED_SHARE * group.size for group in groups) > 0
-        if not fresh and not unsettled:
-            break
-        previous, centres = None if fresh else centres, [group.mean for group in groups] + fresh
-    # It is the previous grouping that was just checked against its own means.
-    return rows.withColumn("cluster_id", _nearest(columns, previous or centres)["id"])
+_Centres = list[list[float]]
 
 
-def _nearest(columns: Sequence[str], centres: _Centres) -> Column:
-    """The squared ``distance`` to the nearest centre, and that centre's ``id``."""
-    distances = (
-        " + ".join(f"pow(`{name}` - {value!r}D, 2)" for name, value in zip(columns, centre))
-        for centre in centres
-    )
-    options = (f"struct({sums} AS distance, {number} AS id)" for number, sums in enumerate(distances))
-    return F.expr(f"array_min(array({', '.join(options)}))")
-
-
-def _starting_centres(rows: DataFrame, columns: Sequence[str], count: int) -> _Centres:
-    # Cells widen towards the tails. Should there be too many, those of least weight are left
-    # out, which affects only the start.
-    cell = (F.floor(F.asinh(name) * _CELLS_PER_DEVIATION) for name in columns)
-    weight = F.col("size") * (1 + sum(F.col(name) ** 2 for name in columns))
-    histogram = (
-        rows.groupBy(*cell)
-        .agg(F.count("*").alias("size"), *(F.avg(name).alias(name) for name in columns))
-        .select("size", *columns)
-        .orderBy(weight.desc(), *columns)
-        .limit(_HISTOGRAM_CELLS)
+@dataclass(frozen=True)
+class _Run:
+    """Where one start has got to. ``previous`` holds the centres whose clusters have ``centres`` as means."""
+
+    centres: _Centres
+    previous: _Centres | None = None
+    cost: float = 0.0
+    settled: bool = False
+
+
+def with_clusters(
+    rows: DataFrame, columns: Sequence[str], count: int, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
+    """Add a ``cluster_id`` below ``count``. All are used if there are as many distinct points.
+
+    After each iteration the costliest quarter of the starts is given up. A warning is logged if
+    the best has not settled within ``max_iterations``. ``rows`` is read in every step.
+    """
+    point = F.array(*columns)
+    points = rows.select(point.alias("point"), F.xxhash64(*rows.columns).alias("lot"))
+    runs = [_Run(centres) for centres in _draw_centres(points, count)]
+    if not runs[0].centres:
+        return rows.withColumn("cluster_id", F.lit(0))
+    for _ in range(max_iterations):
+        runs = sorted(_iterate(points, runs, count), key=lambda run: run.cost)
+        runs = runs[: max(len(runs) * 3 // 4, 1)]
+        if all(run.settled for run in runs):
+            break
+    if not runs[0].settled:
+        log.warning("k-means had not settled after %d iterations", max_iterations)
+    return rows.withColumn("cluster_id", _nearest(point, _by_start([runs[0].centres])[0])["id"])
+
+
+def _draw_centres(points: DataFrame, count: int) -> list[_Centres]:
+    """For each start, points drawn with odds that grow with their squared distance from those before."""
+    drawn: list[_Centres] = [[] for _ in range(STARTS)]
+    for turn in range(count):
+        odds = F.coalesce(_nearest(F.col("point"), F.col("centres"))["distance"], F.lit(1.0))
+        uniform = (F.pmod(F.xxhash64("lot", "start", F.lit(turn)), F.lit(1 << 40)) + 0.5) / (1 << 40)
+        winners = (
+            points.select("*", F.posexplode(_by_start(drawn)).alias("start", "centres"))
+            .withColumn("ticket", computed_once(odds / -F.log(uniform)))
+            .filter("ticket > 0")
+            .groupBy("start")
+            .agg(F.max_by("point", "ticket"))
+        )
+        for start, winner in winners.collect():
+            drawn[start].append(winner)
+    return drawn
+
+
+def _iterate(points: DataFrame, runs: Sequence[_Run], count: int) -> list[_Run]:
+    """One of Lloyd's iterations for every run that has not settled."""
+    active = [run for run in runs if not run.settled]
+    point, nearest = F.col("point"), F.col("nearest")
+    before = _nearest(point, _by_start([run.previous for run in active])[F.col("start")])
+    groups = (
+        points.select(point, F.posexplode(_by_start([run.centres for run in active])).alias("start", "centres"))
+        .withColumn("nearest", computed_once(_nearest(point, F.col("centres"))))
+        .groupBy("start", nearest["id"])
+        .agg(
+            F.count("*").alias("size"),
+            F.sum(nearest["distance"]).alias("cost"),
+            F.count_if(~before["id"].eqNullSafe(nearest["id"])).alias("moved"),
+            F.array(*(F.avg(point[axis]) for axis in range(len(runs[0].centres[0])))).alias("mean"),
+            F.when(F.min(point) != F.max(point), F.max_by(point, nearest)).alias("outlier"),
+        )
         .collect()
     )
-    if not histogram:
-        return [[0.0] * len(columns)]
-    cells, random = np.array(histogram), np.random.default_rng(0)
-    attempts = (_cluster_cells(cells[:, 1:], cells[:, 0], count, random) for _ in range(_STARTS))
-    return min(attempts)[1]
-
-
-def _cluster_cells(
-    points: np.ndarray, sizes: np.ndarray, count: int, random: np.random.Generator
-) -> tuple[float, _Centres]:
-    """The cost and the centres of one run of weighted k-means++ (Arthur and Vassilvitskii, 2007)."""
-
-    def distances(centres: list[np.ndarray]) -> np.ndarray:
-        return ((points[:, None] - np.array(centres)) ** 2).sum(axis=2)
-
-    centres, odds = [], sizes
-    while len(centres) < count and odds.any():
-        centres.append(random.choice(points, p=odds / odds.sum()))
-        odds = sizes * distances(centres).min(axis=1)
-
-    labels = None
-    for _ in range(_MAX_ITERATIONS):
-        before, labels = labels, distances(centres).argmin(axis=1)
-        if np.array_equal(before, labels):
-            break
-        centres = [np.average(points, 0, sizes * (labels == label)) for label in np.unique(labels)]
-    return sizes @ distances(centres).min(axis=1), sorted(np.array(centres).tolist())
+    advanced = (
+        _advance(run, sorted(group for group in groups if group.start == start), count)
+        for start, run in enumerate(active)
+    )
+    return [*(run for run in runs if run.settled), *advanced]
+
+
+def _advance(run: _Run, groups: Sequence[Row], count: int) -> _Run:
+    cost = sum(group.cost for group in groups)
+    # A cluster that has run empty starts again from another one's farthest point.
+    fresh = [group.outlier for group in groups if group.outlier][: count - len(groups)]
+    if not fresh and sum(group.moved - _SETTLED_SHARE * group.size for group in groups) <= 0:
+        # It is the previous grouping that was just checked against its own means.
+        return _Run(run.previous, cost=cost, settled=True)
+    return _Run([group.mean for group in groups] + fresh, None if fresh else run.centres, cost)
+
+
+def _by_start(centres: Sequence[_Centres | None]) -> Column:
+    return F.from_json(F.lit(json.dumps(centres)), "array<array<array<double>>>")
+
+
+def _nearest(point: Column, centres: Column) -> Column:
+    """The squared ``distance`` to the nearest centre, and that centre's ``id``."""
+
+    def option(centre: Column, number: Column) -> Column:
+        squares = F.zip_with(point, centre, lambda a, b: (a - b) * (a - b))
+        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        return F.struct(distance.alias("distance"), number.alias("id"))
+
+    return F.array_min(F.transform(centres, option))

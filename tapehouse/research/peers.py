@@ -5,13 +5,14 @@ hyperplane code (Charikar, 2002), which tends to put correlated ones next to eac
 into cells of a fixed size. Correlations are exact, but computed only within a cell, and a task
 emits just the best few per ticker. Each such ordering is one *sweep*.
 
-Two exact searches keep the result honest. One, for a sample of tickers, measures how far the
-peers found fall short of the true best, and sweeps are added until that is small. The other
-completes any ticker that is still short of peers.
+A peer's peer is likely to be a good peer too (Dong, Charikar and Li, 2011), so each ticker's
+neighbourhood is then brought together in a cell, again and again until that stops paying. Both
+steps take work in proportion to the market, and are the same at every size.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +30,10 @@ ship_with_tasks(__name__)
 
 NUM_PEERS = 5
 MIN_COMMON_DAYS = 60
-CELL_SIZE = 1024
-MAX_SHORTFALL = 0.03
+CELL_SIZE = 128
+MIN_GAIN = 0.002
 
-_FIRST_SWEEPS = 4
+_SWEEPS = 4
 _CODE_BITS = 32
 
 
@@ -41,87 +42,93 @@ def correlated_peers(
     year: int,
     count: int = NUM_PEERS,
     cell_size: int = CELL_SIZE,
-    max_shortfall: float = MAX_SHORTFALL,
+    min_gain: float = MIN_GAIN,
 ) -> DataFrame:
     """Each ticker's ``count`` peers in ``year``, ranked by their correlation over shared dates.
 
-    Peers share at least 60 dates on which neither is constant. On average their correlation is
-    within about ``max_shortfall`` of that of the true best peers.
+    Peers share at least 60 dates on which neither is constant, and a ticker gets fewer only if
+    there are no more. The choice is approximate: it is refined until a pass raises the mean
+    correlation by less than ``min_gain``.
     """
     varies = F.array_min("returns") < F.array_max("returns")
     vectors = return_vectors(returns_of_year(prices, year))
     vectors = materialize(vectors.filter((F.size("days") >= MIN_COMMON_DAYS) & varies))
-    search = _Search(vectors, count, cell_size)
-    if search.num_cells <= 1:
-        return search.exact(vectors)
-
-    sample = vectors.orderBy(F.xxhash64("ticker")).limit(cell_size)
-    ideal = materialize(search.exact(sample))
-    sweeps = _FIRST_SWEEPS
-    found = materialize(search.best(search.swept(range(sweeps))))
-    while _shortfall(found, ideal) > max_shortfall:
-        if sweeps >= search.num_cells:
-            # By now, sweeping costs as much as looking everywhere.
-            return search.exact(vectors)
-        more = search.swept(range(sweeps, 2 * sweeps))
-        found = materialize(search.best(more.unionByName(found.drop("peer_rank"))))
-        sweeps *= 2
-
-    served = found.filter(F.col("peer_rank") == count).select("ticker")
-    completed = search.exact(vectors.join(served, "ticker", "left_anti"))
-    return found.join(served, "ticker", "left_semi").unionByName(completed)
-
-
-def _shortfall(found: DataFrame, ideal: DataFrame) -> float:
-    """By how much the found peers' correlation is below the ideal ones', on average."""
-    best = ideal.select("ticker", "peer_rank", F.col("correlation").alias("ideal"))
-    gap = F.avg(F.col("ideal") - F.col("correlation"))
-    return found.join(best, ["ticker", "peer_rank"]).agg(gap).first()[0] or 0.0
+    search = _Search(vectors, count, cell_size, max(math.ceil(vectors.count() / cell_size), 1))
 
+    found, level = search.completed(search.best(search.swept())), -math.inf
+    while (reached := found.agg(F.avg("correlation")).first()[0] or 0.0) > level + min_gain:
+        found, level = search.best(search.among_neighbours(found), found), reached
+    return found
 
+
+@dataclass(frozen=True)
 class _Search:
     """Ways of bringing tickers together in cells of bounded size to look for peers."""
 
-    def __init__(self, vectors: DataFrame, count: int, cell_size: int):
-        self.vectors, self.count, self.cell_size = vectors, count, cell_size
-        self.num_cells = self._cells_for(vectors)
-
-    def swept(self, sweeps: range) -> DataFrame:
-        """Candidates from the cells of the given sweeps."""
-        codes = self.vectors.mapInArrow(
-            lambda batches: _hyperplane_codes(batches, sweeps), "ticker string, sweep long, code long"
-        )
-        # Cells of even size, so that the last one is not left nearly empty.
-        cell = F.floor((F.col("rank") - 1) * self.num_cells / F.col("group_size"))
-        cells = with_rank(codes, ["sweep"], ["code", "ticker"]).select(
-            "ticker", "sweep", cell.alias("cell")
-        )
-        both_roles = {"seeks": F.lit(True), "offers": F.lit(True)}
-        return self._compare(cells.join(self.vectors, "ticker").withColumns(both_roles))
-
-    def exact(self, seekers: DataFrame) -> DataFrame:
-        """The true best peers of ``seekers``, which visit every cell in parties of bounded size."""
-        parties = self._cells_for(seekers)
-
-        def dealt(rows: DataFrame, into: str, among: int, across: str, copies: int) -> DataFrame:
-            return rows.withColumn(into, F.pmod(F.xxhash64("ticker"), F.lit(among))).withColumn(
-                across, F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+    vectors: DataFrame
+    count: int
+    cell_size: int
+    num_cells: int
+
+    def swept(self) -> DataFrame:
+        """Candidates from the cells of all sweeps."""
+        codes = self.vectors.mapInArrow(_hyperplane_codes, "ticker string, sweep long, code long")
+        return self._all_meet(self._cut(codes, ["code", "ticker"]).select("ticker", "sweep", "cell"))
+
+    def among_neighbours(self, found: DataFrame) -> DataFrame:
+        """Candidates from each ticker's circle: itself, its peers, and its closest admirers."""
+        admirers = top_per_key(found, ["peer"], [F.desc("correlation"), "ticker"], self.count, "closeness")
+        circles = found.select("ticker", "peer").union(admirers.select("peer", "ticker")).toDF("hub", "other")
+        cell = F.pmod(F.xxhash64("hub"), F.lit(self.num_cells * (2 * self.count + 1)))
+        members = circles.select(F.explode(F.array("hub", "other")).alias("ticker"), cell.alias("cell"))
+        return self._all_meet(members.distinct().withColumn("sweep", F.lit(0)))
+
+    def completed(self, found: DataFrame) -> DataFrame:
+        """``found``, with further peers for every ticker that is short of them and can have more.
+
+        Such a ticker goes through the market from the fullest calendars down, in ever larger
+        steps, until it is served. It skips the cells that have too few of its dates.
+        """
+        first, market, calendars = 0, None, None
+        while first < self.num_cells:
+            served = found.filter(F.col("peer_rank") == self.count)
+            short = self.vectors.join(served, "ticker", "left_anti")
+            if not (parties := math.ceil(short.count() / self.cell_size)):
+                break
+            if market is None:
+                market = self._cut(self.vectors.withColumn("sweep", F.lit(0)), [-F.size("days"), "days", "ticker"])
+                calendars = materialize(
+                    market.select("cell", F.explode("days")).groupBy("cell").agg(F.collect_set("col").alias("open"))
+                )
+            step = calendars.filter(F.col("cell").between(first, 2 * first))
+            asking = materialize(
+                short.withColumn("cell", F.explode(F.sequence(F.lit(first), F.lit(2 * first))))
+                .join(step, "cell")
+                .filter(F.size(F.array_intersect("days", "open")) >= MIN_COMMON_DAYS)
+                .select(*self.vectors.columns, "cell", F.pmod(F.hash("ticker"), F.lit(parties)).alias("sweep"))
             )
+            offering = market.drop("sweep").join(asking.select("cell", "sweep").distinct(), "cell")
+            members = asking.withColumn("seeks", F.lit(True)).union(offering.select(*asking.columns, F.lit(False)))
+            found = self.best(self._compare(members.withColumn("offers", ~F.col("seeks"))), found)
+            first = 2 * first + 1
+        return found
+
+    def best(self, candidates: DataFrame, found: DataFrame | None = None) -> DataFrame:
+        """The best distinct ones of each ticker among ``candidates`` and those already ``found``, ranked."""
+        if found is not None:
+            candidates = candidates.unionByName(found.drop("peer_rank"))
+        distinct = candidates.repartition("ticker").dropDuplicates(["ticker", "peer"])
+        ranked = top_per_key(distinct, ["ticker"], [F.desc("correlation"), "peer"], self.count, "peer_rank")
+        return materialize(ranked.select("ticker", "peer_rank", "peer", "common_days", "correlation"))
 
-        asking = dealt(seekers, "sweep", parties, "cell", self.num_cells)
-        offering = dealt(self.vectors, "cell", self.num_cells, "sweep", parties)
-        members = asking.withColumn("seeks", F.lit(True)).unionByName(
-            offering.withColumn("seeks", F.lit(False))
-        )
-        return self.best(self._compare(members.withColumn("offers", ~F.col("seeks"))))
+    def _cut(self, rows: DataFrame, order: list) -> DataFrame:
+        """Each sweep's rows in cells of even size, so that the last one is not left nearly empty."""
+        cell = F.floor((F.col("rank") - 1) * self.num_cells / F.col("group_size"))
+        return with_rank(rows, ["sweep"], order).select(*rows.columns, cell.alias("cell"))
 
-    def best(self, candidates: DataFrame) -> DataFrame:
-        """The best distinct candidates of each ticker, ranked."""
-        distinct = candidates.repartition("ticker").dropDuplicates(["ticker", "peer"])
-        order = [F.desc("correlation"), "peer"]
-        return top_per_key(distinct, ["ticker"], order, self.count, "peer_rank").select(
-            "ticker", "peer_rank", "peer", "common_days", "correlation"
-        )
+    def _all_meet(self, members: DataFrame) -> DataFrame:
+        both_roles = {"seeks": F.lit(True), "offers": F.lit(True)}
+        return self._compare(members.join(self.vectors, "ticker").withColumns(both_roles))
 
     def _compare(self, members: DataFrame) -> DataFrame:
         count = self.count
@@ -134,15 +141,12 @@ class _Search:
             )
         )
 
-    def _cells_for(self, rows: DataFrame) -> int:
-        return max(math.ceil(rows.count() / self.cell_size), 1)
-
 
-def _hyperplane_codes(batches: Iterator[pa.RecordBatch], sweeps: range) -> Iterator[pa.RecordBatch]:
+def _hyperplane_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each sweep, on which side of each of its random hyperplanes every vector lies."""
     for batch in batches:
         days, returns, _ = to_matrix(batch)
-        for sweep in sweeps:
+        for sweep in range(_SWEEPS):
             normals = np.random.default_rng(sweep).standard_normal((367, _CODE_BITS))[days]
             code = (returns @ normals > 0) @ (1 << np.arange(_CODE_BITS))
             yield pa.record_batch(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tapehouse import Warehouse
 from tapehouse.operators import filers
+from tapehouse.operators.kmeans import with_clusters
 from tapehouse.plans import filings, research
 from tapehouse.queries.catalog import QUERIES
 from tapehouse.queries.shared_sql import ACCESSION, FINITE_BARS, REPORTS, RETURNS
@@ -182,6 +183,12 @@ def test_each_of_a_few_distinct_histories_gets_a_cluster(spark, kinds):
     assert clusters.quality_clusters(bars(spark, closes)).select("cluster_id").distinct().count() == kinds
 
 
+def test_k_means_says_when_it_has_not_settled(spark, caplog):
+    points = spark.range(50).selectExpr("sqrt(id) AS x")
+    assert with_clusters(points, ["x"], 3, max_iterations=1).count() == 50
+    assert "had not settled" in caplog.text
+
+
 def test_volatility_forecasts_cover_the_right_bars(spark, folder):
     result = QUERIES["volatility_forecast"](spark, folder)
     examples = f"""
