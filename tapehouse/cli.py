@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from tapehouse import Landing, Warehouse
 from tapehouse.errors import TapehouseError
 from tapehouse.functions.dates import utc_now
-from tapehouse.operators.filing_index import FIRST_YEAR
-from tapehouse.plans import data_tests, dimensions, filings, models, prices, runs
+from tapehouse.operators.filing_index import DATE_FORMATS, FIRST_YEAR, RECOVERY_DATE_FORMATS
+from tapehouse.plans import data_tests, dimensions, filings, models, prices, research, runs
 from tapehouse.queries.catalog import QUERIES
+from tapehouse.research import breakout
 from tapehouse.session import build_session
 from tapehouse.sources.landing import FILES_PER_BATCH
 from tapehouse.streaming import loads, monitors
@@ -44,6 +45,12 @@ _OPTIONS = {
     "--from-year": dict(type=int, default=FIRST_YEAR, help="the first year of the index to load"),
     "--repair": dict(action="store_true", help="also reload absent quarters and the latest one"),
     "--seed": dict(help="the seed's file or folder (default: under the warehouse's seeds/)"),
+    "--seed-folder": dict(required=True, help="the folder for dim_ticker.csv and dim_cik.csv"),
+    "--folder": dict(required=True, help="the folder with one CSV file for each symbol"),
+    "--date-format": dict(action="append", help="a way of writing index dates, such as MM/dd/yyyy"),
+    "--entry-bars": dict(type=int, default=breakout.ENTRY_BARS, help="the look-back for buying"),
+    "--exit-bars": dict(type=int, default=breakout.EXIT_BARS, help="the look-back for selling"),
+    "--trade-cost": dict(type=float, default=breakout.TRADE_COST, help="the share lost on each trade"),
     "--select": dict(action="append", choices=models.MODEL_INPUTS, help="build only this model"),
     "--strict": dict(action="store_true", help="skip a model whose inputs fail their tests"),
     "--every": dict(help='keep polling at this interval, such as "5 minutes"'),
@@ -74,8 +81,16 @@ def _export_companies(args: argparse.Namespace) -> str:
     return dimensions.export_company_seed(args.landing, seed)
 
 
+def _recover_index(args: argparse.Namespace) -> dict[str, int]:
+    formats = args.date_format or RECOVERY_DATE_FORMATS
+    outcomes = filings.recover_rejected_lines(args.warehouse, args.landing, formats)
+    return dict(sorted(outcomes.groupBy("outcome").count().collect()))
+
+
 def _run_stream(args: argparse.Namespace) -> None:
     start, read = _STREAMS[args.stream]
+    if args.stream == "index":
+        start = partial(start, date_formats=args.date_format or DATE_FORMATS)
     start(args.warehouse, read(args.landing, args.files_per_batch), every=args.every).awaitTermination()
 
 
@@ -102,6 +117,11 @@ _COMMANDS = {
         ["--as-of", "--run-time"],
         lambda args: str(runs.bootstrap(args.warehouse, args.landing, args.as_of, args.run_time)),
     ),
+    "refresh-dimensions": _Command(
+        "publish both seeds as single files, load them and rebuild the crosswalk",
+        ["--seed-folder"],
+        lambda args: runs.refresh_dimensions(args.warehouse, args.landing, args.seed_folder),
+    ),
     "refresh-prices": _Command(
         "load new bars, then rebuild the quality table",
         ["--as-of"],
@@ -130,6 +150,11 @@ _COMMANDS = {
         ["--as-of"],
         lambda args: prices.ingest_prices(args.warehouse, args.landing.price_feed(), args.as_of),
     ),
+    "vendor-files": _Command(
+        "extend the histories from plain vendor downloads, one file for each symbol",
+        ["--folder", "--as-of"],
+        lambda args: prices.ingest_vendor_files(args.warehouse, args.folder, args.as_of),
+    ),
     "backfill-prices": _Command(
         "fill holes in the stored histories from the feed",
         [],
@@ -162,15 +187,27 @@ _COMMANDS = {
     ),
     "index": _Command(
         "load the pending quarters of the filing index",
-        ["--as-of", "--from-year", "--repair"],
+        ["--as-of", "--from-year", "--repair", "--date-format"],
         lambda args: filings.ingest_index(
-            args.warehouse, args.landing, args.as_of, args.from_year, args.repair
+            args.warehouse,
+            args.landing,
+            args.as_of,
+            args.from_year,
+            args.repair,
+            args.date_format or DATE_FORMATS,
         ),
     ),
     "audit-index": _Command(
         "quarantine the lines of the landed index files that cannot be loaded",
-        [],
-        lambda args: filings.audit_index_files(args.warehouse, args.landing).show(truncate=False),
+        ["--date-format"],
+        lambda args: filings.audit_index_files(
+            args.warehouse, args.landing, args.date_format or DATE_FORMATS
+        ).show(truncate=False),
+    ),
+    "recover-index": _Command(
+        "add the entries of rejected index lines that a more lenient reading can save",
+        ["--date-format"],
+        _recover_index,
     ),
     "filings": _Command(
         "store the queued documents that have been downloaded",
@@ -191,6 +228,13 @@ _COMMANDS = {
         ["--as-of", "--select", "--strict"],
         lambda args: models.build_models(args.warehouse, args.as_of, args.select, args.strict),
     ),
+    "backtest": _Command(
+        "store the trades of the breakout strategy, and show the end of its equity curve",
+        ["--entry-bars", "--exit-bars", "--trade-cost"],
+        lambda args: research.backtest_breakout(
+            args.warehouse, args.landing.corporate_actions(), args.entry_bars, args.exit_bars, args.trade_cost
+        ).tail(1),
+    ),
     "test": _Command(
         "run the data tests; the exit status is 1 if any fails",
         [],
@@ -205,7 +249,7 @@ _COMMANDS = {
         "run a ready-made query over the warehouse folder, changing nothing in it",
         ["query", "--as-of", "--run-time", "--output"],
         _run_query,
-        "\n".join(f"  {name:27}{inspect.getdoc(query)}" for name, query in QUERIES.items()),
+        "\n".join(f"  {name:30}{inspect.getdoc(query)}" for name, query in QUERIES.items()),
     ),
     "compact": _Command(
         "rewrite a table as one folder, and list the folders that are no longer needed",

@@ -6,10 +6,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The markup of a filing: how it begins and ends, the line that ends its body, and how a heading
+# The markup of a filing: how it begins and ends, the tags around its body, and how a heading
 # such as "Item 1A." starts.
 FILING_START = "<FILING>"
 FILING_END = "</FILING>"
+BODY_START = "<TEXT>"
 BODY_END = "</TEXT>"
 ITEM_HEADING = r"Item ([0-9]+[A-Z]?)\."
 

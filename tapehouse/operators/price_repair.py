@@ -1,4 +1,4 @@
-"""What to do about the flaws that the price audits find: fetch again, or adjust."""
+"""Which dates to fetch again in order to mend the flaws that the price audits find."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,11 +9,6 @@ from tapehouse.operators import price_audit
 # Fetching a few sound days again is cheaper than making a second request.
 BRIDGED_DAYS = 7
 
-# The usual numbers of new shares for one old share, or of old for one new in a reverse split.
-SPLIT_RATIOS = (2, 3, 4, 5, 10, 20)
-# The price also makes its ordinary move on the day of a split.
-SPLIT_TOLERANCE = 0.1
-
 
 def refetch_ranges(prices: DataFrame, bars: DataFrame, bridged_days: int = BRIDGED_DAYS) -> DataFrame:
     """The ranges of dates to request from the vendor again, each with its ``reasons``.
@@ -47,23 +42,3 @@ def refetch_ranges(prices: DataFrame, bars: DataFrame, bridged_days: int = BRIDG
         )
         .drop("request")
     )
-
-
-def split_adjusted_closes(prices: DataFrame) -> DataFrame:
-    """Every real close in terms of today's shares, as ``adj_close``, with the factor applied.
-
-    Stored bars are adjusted only as of their download, so each later split leaves a step in the
-    history. A lasting step that is near one of the usual split ratios is taken for a split.
-    """
-    factors = [*SPLIT_RATIOS, *(1 / ratio for ratio in SPLIT_RATIOS)]
-    nearest = F.coalesce(
-        *(F.when(F.abs(F.col("ratio") / factor - 1) < SPLIT_TOLERANCE, factor) for factor in factors)
-    )
-    split = F.when(F.col("kind") == "step", nearest)
-    newest_first = Window.partitionBy("ticker").orderBy(F.desc("date"))
-    later_splits = F.product(split).over(before(newest_first))
-    return (
-        price_audit.with_jumps(prices)
-        .select("ticker", "date", "close", F.coalesce(later_splits, F.lit(1.0)).alias("split_factor"))
-        .withColumn("adj_close", F.col("close") * F.col("split_factor"))
-    )

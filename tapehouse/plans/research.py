@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tapehouse.research import factors, forecasts
+from tapehouse.research import breakout, factors, forecasts
 from tapehouse.research.forecasts import ForecastScore
 from tapehouse.sources.scratch import materialize
 from tapehouse.sources.warehouse import Warehouse
@@ -34,6 +34,22 @@ REPORT_FORECASTS = Table(
     dict(cik="string", date_filed="date", actual_days="int", predicted_days="double"),
     key=("cik", "date_filed"),
 )
+STRATEGY_TRADES = Table(
+    "fct_strategy_trade", dict(ticker="string", date="date", trade="string", price="double"), key=PRICES.key
+)
+
+
+def backtest_breakout(
+    warehouse: Warehouse,
+    actions: DataFrame,
+    entry_bars: int = breakout.ENTRY_BARS,
+    exit_bars: int = breakout.EXIT_BARS,
+    trade_cost: float = breakout.TRADE_COST,
+) -> DataFrame:
+    """Store every buy and sell of the breakout strategy, and return its daily equity curve."""
+    positions = materialize(breakout.breakout_positions(warehouse.read(PRICES), actions, entry_bars, exit_bars))
+    warehouse.replace(STRATEGY_TRADES, positions.dropna(subset="trade"))
+    return breakout.equity_curve(positions, trade_cost)
 
 
 def fit_return_factors(warehouse: Warehouse, year: int) -> DataFrame:

@@ -11,6 +11,7 @@ from tapehouse.operators import filing_audit, filing_text
 from tapehouse.operators.filing_queue import retry_list
 from tapehouse.plans import filings, models, runs
 from tapehouse.queries import AS_OF, RUN_TIME
+from tapehouse.research.wording import wording_changes
 from tapehouse.tables import COMPANIES, FILING_INDEX, FILINGS
 
 _QUEUE_INPUTS = (FILING_INDEX, COMPANIES, FILINGS)
@@ -84,6 +85,11 @@ def filing_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     return filing_text.filing_sections(Warehouse(spark, data_dir).read(FILINGS))
 
 
+def filing_text_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each stored report's wording moved from the filer's previous one of that form."""
+    return wording_changes(Warehouse(spark, data_dir).read(FILINGS))
+
+
 def filing_term_mentions(
     spark: SparkSession, data_dir: str, terms: Iterable[str] = filing_text.RISK_TERMS
 ) -> DataFrame:

@@ -153,3 +153,33 @@ SELECT ticker, accession, term, filing_date,
 FROM words
 WHERE mentions > 0
 """
+
+FILING_TEXT_CHANGES = r"""
+WITH reports AS (
+    SELECT cik, accession, form_type, filing_date,
+           regexp_extract_all(regexp_extract(content, '(?s)<TEXT>(.*?)</TEXT>', 1), '\pL+') AS words
+    FROM raw_filing
+    WHERE form_type IN ('10-K', '10-Q') AND filing_date IS NOT NULL AND len(words) > 0
+    QUALIFY ticker = min(ticker) OVER (PARTITION BY cik, accession)
+),
+pairs AS (
+    SELECT *, lag(accession) OVER w AS prev_accession, lag(words) OVER w AS prev_words
+    FROM reports
+    WINDOW w AS (PARTITION BY cik, form_type ORDER BY filing_date, accession)
+    QUALIFY prev_accession IS NOT NULL
+),
+counts AS (
+    SELECT cik, accession, form_type, filing_date, prev_accession, lower(word),
+           count(*) FILTER (is_new) AS now, count(*) FILTER (NOT is_new) AS before
+    FROM (
+        SELECT * EXCLUDE (words, prev_words), unnest(words) AS word, true AS is_new FROM pairs
+        UNION ALL SELECT * EXCLUDE (words, prev_words), unnest(prev_words), false FROM pairs
+    )
+    GROUP BY ALL
+)
+SELECT cik, accession, form_type, filing_date, prev_accession, sum(now)::BIGINT AS word_count,
+       count(*) FILTER (before = 0) AS words_added, count(*) FILTER (now = 0) AS words_removed,
+       sum(now * before) / sqrt(sum(now * now) * sum(before * before)) AS similarity
+FROM counts
+GROUP BY ALL
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse import Landing, Warehouse
-from tapehouse.operators import price_audit, price_repair
+from tapehouse.operators import price_audit, price_repair, splits
 from tapehouse.operators import price_quality as scoring
 from tapehouse.operators.feed import feed_bars
 from tapehouse.plans import models, prices
@@ -95,6 +95,15 @@ def price_refetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_repair.refetch_ranges(Warehouse(spark, data_dir).read(PRICES), bars)
 
 
-def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def unannounced_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The splits that the vendor's restated closes show, but for which no notice stands."""
+    landing, stored = Landing(spark, data_dir), Warehouse(spark, data_dir).read(PRICES)
+    announced = splits.announced_splits(landing.corporate_actions())
+    return splits.unannounced_splits(stored, feed_bars(landing.price_feed()), announced)
+
+
+def split_adjusted_prices(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The stored closes with the steps taken out that later splits have left."""
-    return price_repair.split_adjusted_closes(Warehouse(spark, data_dir).read(PRICES))
+    announced = splits.announced_splits(Landing(spark, data_dir).corporate_actions())
+    known = announced.filter(F.col("ex_date") <= as_of).union(unannounced_splits(spark, data_dir))
+    return splits.split_adjusted_closes(Warehouse(spark, data_dir).read(PRICES), known)

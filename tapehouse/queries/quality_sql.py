@@ -187,15 +187,59 @@ FROM (
 GROUP BY ticker, request
 """
 
-SPLIT_ADJUSTED_PRICES = f"""
-WITH splits AS (
-    SELECT ticker AS name, date AS day, factor
-    FROM ({PRICE_JUMPS}),
-         unnest([2, 3, 4, 5, 10, 20, 1 / 2, 1 / 3, 1 / 4, 1 / 5, 1 / 10, 1 / 20]) factors(factor)
-    WHERE kind = 'step' AND abs(ratio / factor - 1) < 0.1
+ANNOUNCED_SPLITS = """
+SELECT ticker, ex_date, value AS new_shares, 'notice' AS method
+FROM corporate_actions
+WHERE kind = 'split' AND ticker IS NOT NULL AND ex_date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY ticker, ex_date ORDER BY announced_at DESC, notice_id DESC) = 1
+    AND cancelled IS NOT TRUE AND isfinite(value) AND value > 0
+"""
+
+UNANNOUNCED_SPLITS = f"""
+WITH vendor AS (
+    SELECT ticker, date, first(close ORDER BY fetched_at DESC, close) AS latest
+    FROM ({FEED_BARS})
+    WHERE isfinite(close) AND close > 0.00001
+    GROUP BY ALL
+),
+compared AS (
+    SELECT ticker, date, close, close / latest AS multiple,
+           row_number() OVER (PARTITION BY ticker ORDER BY date) AS n, count(*) OVER (PARTITION BY ticker) AS size
+    FROM ({REAL_BARS}) JOIN vendor USING (ticker, date)
+),
+steady AS (
+    SELECT bar.ticker, bar.date, median(near.close) AS level, median(near.multiple) AS multiple
+    FROM (SELECT *, least(greatest(n, 2), size - 1) + unnest([-1, 0, 1]) AS wanted FROM compared) bar
+    JOIN compared near ON near.ticker = bar.ticker AND near.n = wanted
+    WHERE bar.size > 2
+    GROUP BY ALL
+),
+steps AS (
+    SELECT ticker, date, lag(date) OVER w AS since, lag(multiple) OVER w / multiple AS new_shares,
+           level / lag(level) OVER w AS move
+    FROM steady
+    WINDOW w AS (PARTITION BY ticker ORDER BY date)
 )
-SELECT ticker, date, close, coalesce(product(factor), 1) AS split_factor,
-       close * split_factor AS adj_close
-FROM ({REAL_BARS}) LEFT JOIN splits ON name = ticker AND day > date
-GROUP BY ticker, date, close
+SELECT ticker, date AS ex_date, new_shares, 'restatement' AS method
+FROM steps
+WHERE abs(ln(new_shares)) >= ln(1.2) AND abs(ln(move) + ln(new_shares)) < abs(ln(move))
+  AND NOT EXISTS (
+      FROM ({ANNOUNCED_SPLITS}) notice
+      WHERE notice.ticker = steps.ticker AND notice.ex_date BETWEEN since - 4 AND date + 4
+  )
 """
+
+
+def adjusted_closes(splits: str) -> str:
+    """The real closes in terms of the shares after the splits that a query returns."""
+    return f"""
+    SELECT bar.ticker, date, close, 1 / coalesce(product(new_shares), 1) AS split_factor,
+           close * split_factor AS adj_close, arg_min(method, ex_date) AS method
+    FROM ({REAL_BARS}) bar LEFT JOIN ({splits}) split ON split.ticker = bar.ticker AND ex_date > date
+    GROUP BY bar.ticker, date, close
+    """
+
+
+SPLIT_ADJUSTED_PRICES = adjusted_closes(
+    f"FROM ({ANNOUNCED_SPLITS}) WHERE ex_date <= '2024-08-15' UNION ALL FROM ({UNANNOUNCED_SPLITS})"
+)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapehouse import Warehouse
+from tapehouse import Landing, Warehouse
 from tapehouse.plans import research
 from tapehouse.queries import AS_OF
 from tapehouse.research import anomalies, clusters, events, market, peers, series
@@ -108,5 +108,11 @@ def next_report_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_OF
     return warehouse.read(research.REPORT_FORECASTS)
 
 
+def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily equity curve of buying at 55-bar highs and selling at 20-bar lows."""
+    warehouse = Warehouse(spark, data_dir).sandbox(PRICES)
+    return research.backtest_breakout(warehouse, Landing(spark, data_dir).corporate_actions())
+
+
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).read(PRICES)

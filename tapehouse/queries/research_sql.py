@@ -1,5 +1,6 @@
 """The results of those ``queries.research`` that have one exact answer, in DuckDB's SQL."""
 
+from tapehouse.queries.quality_sql import ANNOUNCED_SPLITS, BAR_VALIDATION, adjusted_closes
 from tapehouse.queries.shared_sql import REAL_BARS, REPORTS, RETURNS, normalized
 
 FILLED_PRICE_PANEL = f"""
@@ -142,3 +143,32 @@ SELECT ticker, form_type, date_filed, base_date, later[1] / base - 1 AS return_1
 FROM around
 WHERE return_1 IS NOT NULL
 """
+
+STRATEGY_BACKTEST = f"""
+WITH RECURSIVE bars AS MATERIALIZED (
+    SELECT ticker, date, adj_close AS price, row_number() OVER w AS n, adj_close / lag(adj_close) OVER w AS growth,
+           max(adj_close) OVER (w ROWS BETWEEN 55 PRECEDING AND 1 PRECEDING) AS high,
+           min(adj_close) OVER (w ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS low
+    FROM ({adjusted_closes(ANNOUNCED_SPLITS)}) ANTI JOIN ({BAR_VALIDATION}) USING (ticker, date)
+    WINDOW w AS (PARTITION BY ticker ORDER BY date)
+),
+walk(ticker, n, was_owned, owned) AS (
+    SELECT ticker, n, false, false FROM bars WHERE n = 1
+    UNION ALL
+    SELECT bars.ticker, bars.n, owned,
+           if(owned, low <= price * 1.000000001, bars.n > 55 AND price > high * 1.000000001)
+    FROM walk JOIN bars ON bars.ticker = walk.ticker AND bars.n = walk.n + 1
+),
+days AS (
+    SELECT date, count(*) AS bars, count(*) FILTER (was_owned) AS held,
+           count(*) FILTER (was_owned <> owned) AS trades,
+           sum(if(was_owned AND growth BETWEEN 0.6250000006 AND 1.5999999984, growth - 1, 0)) AS earnings
+    FROM walk JOIN bars USING (ticker, n)
+    GROUP BY date
+),
+curve AS (
+    SELECT *, product(1 + net_return) OVER (ORDER BY date) AS equity
+    FROM (SELECT * EXCLUDE (earnings), (earnings - 0.001 * trades) / days.bars AS net_return FROM days)
+)
+SELECT *, greatest(max(equity) OVER (ORDER BY date), 1) AS peak_equity FROM curve
+"""
