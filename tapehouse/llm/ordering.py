@@ -20,7 +20,7 @@ def with_offset(
     """
     ranged = materialize_narrow(
         rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
-    ).withColumn("_group", F.struct(F.col("_range").isNull().alias("_any"), *group))
+    ).withColumn("_group", F.struct(F.lit(True).alias("_all"), *group))
     share = ["_group", "_range"]
     earlier_ranges = F.sum("subtotal").over(Window.partitionBy("_group").orderBy("_range"))
     starts = (

@@ -26,12 +26,12 @@ _PARCEL = ["shard", "wanted", "parcel"]
 
 
 def describe_documents(docs: DataFrame) -> DataFrame:
-    """Each document's stored ``size``, ``text_crc32`` and ``digest``, the last two null for no text."""
-    content = F.col("text").cast("binary")
+    """Each document's stored ``size``, ``text_crc32`` and ``digest``. A null text counts as empty."""
+    content = whole_text().cast("binary")
     return materialize(
         one_per_id(docs.select("doc_id", "text")).select(
             "doc_id",
-            (F.octet_length(whole_text()).cast("long") + ROW_OVERHEAD).alias("size"),
+            (F.length(content).cast("long") + ROW_OVERHEAD).alias("size"),
             F.crc32(content).alias("text_crc32"),
             F.unhex(F.md5(content)).alias("digest"),
         )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tapehouse.llm import queries, queries_sql
+from tapehouse.llm.__main__ import main
 from tapehouse.sources.scratch import materialize
 from tests.llm.corpora import ODD_TEXTS, documents, prose, untidy, words
 from tests.support import assert_same_rows
@@ -30,8 +31,10 @@ def test_exact_columns_match_their_sql(spark, sample, query, sql):
         assert_same_rows(query(spark, sample).select(expected.columns).collect(), expected.fetchall())
 
 
-def test_held_out_labels_are_predicted(spark, sample):
-    rows = queries.quality_scores(spark, sample).join(queries.read_table(spark, sample, "labels"), "doc_id").collect()
+def test_held_out_labels_are_predicted_from_the_command_line(spark, sample, tmp_path):
+    main(["quality_scores", "--tables", sample, "--output", f"{tmp_path}/scores"])
+    labels = queries.read_table(spark, sample, "labels")
+    rows = spark.read.parquet(f"{tmp_path}/scores").join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     hits = [row.predicted == row.quality for row in rows if row.held_out]
     assert sum(hits) > 0.97 * len(hits) > 50

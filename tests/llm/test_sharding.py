@@ -52,9 +52,9 @@ def test_odd_rows_and_more_shards_than_documents(spark):
     described = describe_documents(untidy(documents(spark, [*ODD_TEXTS, None, ""])))
     rows, links = by_id(described), links_within(described, "digest")
     for number, text in enumerate(ODD_TEXTS):
-        expected = (16, None) if text is None else (16 + len(text.encode()), zlib.crc32(text.encode()))
-        assert rows[number][1:3] == expected
-    assert links.collect() == [(len(ODD_TEXTS) + 1, 1)]
+        content = (text or "").encode()
+        assert rows[number][1:3] == (16 + len(content), zlib.crc32(content))
+    assert sorted(links.collect()) == [(number, 0) for number in (1, len(ODD_TEXTS), len(ODD_TEXTS) + 1)]
     placed = by_id(assign_shards(described, links, shards=40))
     assert placed.keys() == rows.keys() and all(0 <= row.shard < 40 for row in placed.values())
     assert sum(shard_sizes(placed)) == sum(row.size for row in rows.values())
