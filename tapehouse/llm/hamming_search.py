@@ -58,7 +58,9 @@ def nearest_codes(queries: DataFrame, rows: DataFrame, k: int = 10, cell_size: i
     rows = materialize_narrow(_first(_coded(rows), ["code"], ["vec_id"], k + 1).drop("rank"))
     size = max(rows.count(), 2)
     length = queries.union(rows).agg(F.max(F.length("code"))).first()[0] or 1
-    queries, rows = (side.withColumn("code", F.rpad("code", length, F.lit(b"\0"))) for side in (queries, rows))
+    queries, rows = (
+        side.withColumn("code", F.rpad("code", length, F.lit(b"\0"))) for side in (queries, rows)
+    )
 
     segments = math.ceil(8 * length / math.ceil(math.log2(size)))
     cuts = [8 * length * n // segments for n in range(segments + 1)]
@@ -88,7 +90,8 @@ def nearest_codes(queries: DataFrame, rows: DataFrame, k: int = 10, cell_size: i
 
 
 def _coded(rows: DataFrame) -> DataFrame:
-    return one_per_id(rows.select(F.col("vec_id").cast("long"), "code"), "vec_id").filter(F.length("code") > 0)
+    codes = rows.select(F.col("vec_id").cast("long"), "code")
+    return one_per_id(codes, "vec_id").filter(F.length("code") > 0)
 
 
 def _first(rows: DataFrame, group: list[str], order: list[str], limit: int) -> DataFrame:
@@ -116,8 +119,12 @@ def _segmented(rows: DataFrame, cuts: list[int], cell_bits: int) -> DataFrame:
 
 def _hash_tables(entries: DataFrame, cell_size: int) -> tuple[DataFrame, DataFrame]:
     """The entries with the ``part`` of their cell that they are in, and each cell's number of ``parts``."""
-    parts = materialize_narrow(entries.groupBy("segment", "cell").agg(F.ceil(F.count("*") / cell_size).alias("parts")))
-    dealt = join_lookup(entries, parts, ["segment", "cell"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
+    parts = materialize_narrow(
+        entries.groupBy("segment", "cell").agg(F.ceil(F.count("*") / cell_size).alias("parts"))
+    )
+    dealt = join_lookup(entries, parts, ["segment", "cell"]).withColumn(
+        "part", F.pmod(F.xxhash64("vec_id"), "parts")
+    )
     return materialize_narrow(dealt.drop("parts")), parts
 
 
@@ -127,7 +134,8 @@ def _route(queries: DataFrame, parts: DataFrame, cell_bits: int, radius: int) ->
         F.lit([1 << bit for bit in range(cell_bits)]).cast("array<long>"),
         F.lit([0]).cast("array<long>"),
         lambda known, bit: F.concat(
-            known, F.transform(F.filter(known, lambda mask: F.bit_count(mask) < radius), lambda mask: mask + bit)
+            known,
+            F.transform(F.filter(known, lambda mask: F.bit_count(mask) < radius), lambda mask: mask + bit),
         ),
     )
     moved = queries.withColumn("mask", F.explode(masks)).withColumns(

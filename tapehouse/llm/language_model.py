@@ -64,8 +64,12 @@ def score_texts(
     if endings < 1 or frequent_words + endings > np.iinfo(SYMBOL).max:
         raise ValueError("the model needs an ending, and at most 65,535 symbols in all")
     learns = F.lit(True) if trains is None else F.coalesce(trains, F.lit(False))
-    texts = one_per_id(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), learns.alias("trains")))
-    coded = materialize(texts.mapInArrow(_encode, f"block long, page struct<{_PAGES}>, entry struct<{_DICTIONARIES}>"))
+    texts = one_per_id(
+        docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), learns.alias("trains"))
+    )
+    coded = materialize(
+        texts.mapInArrow(_encode, f"block long, page struct<{_PAGES}>, entry struct<{_DICTIONARIES}>")
+    )
     pages = coded.select("block", "page.*").filter("codes IS NOT NULL")
     entries = coded.select("block", "entry.*").filter("token IS NOT NULL")
 
@@ -109,7 +113,8 @@ def _vocabulary(entries: DataFrame, frequent_words: int, endings: int) -> DataFr
         .select("token", (F.row_number().over(Window.orderBy(*order)) + endings - 1).alias("symbol"))
     )
     ending = F.pmod(F.hash(F.right("token", F.lit(_ENDING_CHARS))), F.lit(endings))
-    return counted.join(F.broadcast(frequent), "token", "left").withColumn("symbol", F.coalesce("symbol", ending))
+    symbol = F.coalesce("symbol", ending)
+    return counted.join(F.broadcast(frequent), "token", "left").withColumn("symbol", symbol)
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,11 +133,14 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 list(map(pa.array, zip(*pages))), ["doc_ids", "trains", "lengths", "codes"]
             ),
             "entry": pa.StructArray.from_arrays(
-                [np.arange(len(counts), dtype=np.int32), tokens.dictionary, counts], ["code", "token", "count"]
+                [np.arange(len(counts), dtype=np.int32), tokens.dictionary, counts],
+                ["code", "token", "count"],
             ),
         }
         for rows in parts.values():
-            columns = {name: part if part is rows else pa.nulls(len(rows), part.type) for name, part in parts.items()}
+            columns = {
+                name: part if part is rows else pa.nulls(len(rows), part.type) for name, part in parts.items()
+            }
             yield pa.record_batch({"block": np.full(len(rows), ids[0]), **columns})
 
 
@@ -140,7 +148,9 @@ def _tokenize(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All tokens end to end, and how many each text has."""
     texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
     # Splitting leaves the end mark after trailing white space, and of an empty text.
-    tokens = pc.ascii_split_whitespace(pc.binary_join_element_wise(texts, _END, pc.if_else(pc.equal(texts, ""), "", " ")))
+    tokens = pc.ascii_split_whitespace(
+        pc.binary_join_element_wise(texts, _END, pc.if_else(pc.equal(texts, ""), "", " "))
+    )
     return tokens.flatten().dictionary_encode(), tokens.value_lengths().to_numpy().astype(np.int64)
 
 

@@ -2,7 +2,9 @@
 
 # How the licences of each family are usually named.
 _NAMES = {
-    "apache": ["Apache License", "Apache License, Version 2.0", "Apache 2.0 license", "Apache Software License"],
+    "apache": [
+        "Apache License", "Apache License, Version 2.0", "Apache 2.0 license", "Apache Software License"
+    ],
     "mit": ["MIT License", "MIT licence", "Expat license"],
     "bsd": ["BSD License", "BSD 2-Clause License", "BSD 3-Clause License", "new BSD license"],
     "gpl": ["GNU General Public License", "GNU GPL", "GPLv2", "GPLv3"],
@@ -12,7 +14,9 @@ _NAMES = {
     "cc-by": ["CC BY 4.0", "CC BY 3.0", "CC BY license", "Creative Commons Attribution 4.0 International"],
     "cc-by-sa": ["CC BY-SA 4.0", "CC BY-SA 3.0", "Creative Commons Attribution-ShareAlike"],
     "cc-by-nd": ["CC BY-ND 4.0", "CC BY-ND 3.0", "Creative Commons Attribution-NoDerivatives"],
-    "cc-by-nc": ["CC BY-NC 4.0", "CC BY-NC-SA 4.0", "CC BY-NC-ND 3.0", "Creative Commons Attribution-NonCommercial"],
+    "cc-by-nc": [
+        "CC BY-NC 4.0", "CC BY-NC-SA 4.0", "CC BY-NC-ND 3.0", "Creative Commons Attribution-NonCommercial"
+    ],
     "public-domain": ["CC0 1.0", "Creative Commons Zero", "Unlicense"],
 }
 
@@ -75,7 +79,11 @@ def known_notices() -> list[tuple[str, str]]:
     """Pairs of a family and the shortest wording that declares it."""
     return [
         *((family, grant + name) for family, names in _NAMES.items() for name in names for grant in _GRANTS),
-        *((family, f"SPDX-License-Identifier: {tag}") for family, tags in _IDENTIFIERS.items() for tag in tags),
+        *(
+            (family, f"SPDX-License-Identifier: {tag}")
+            for family, tags in _IDENTIFIERS.items()
+            for tag in tags
+        ),
         *((family, sentence) for family, sentences in _SENTENCES.items() for sentence in sentences),
     ]
 

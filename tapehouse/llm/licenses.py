@@ -24,8 +24,10 @@ from tapehouse.llm.license_notices import LEAD_INS, known_notices, near_misses
 from tapehouse.sources.scratch import materialize
 
 UNKNOWN = "unknown"
+MIN_SIMILARITY = 0.75
 
 _VARIANTS = 6
+_CONTEXTS = 256
 _CALIBRATION_SHARE = 0.25
 _TEMPERATURES = [2 ** (step / 2) for step in range(-2, 4)]
 _UNKNOWN_SHIFTS = [step / 2 for step in range(-4, 5)]
@@ -45,7 +47,9 @@ class LicenseModel:
     weights: dict[str, list[float]]
     templates: dict[str, list[list[str]]]
 
-    def scan(self, docs: DataFrame, min_probability: float = 0.5, min_similarity: float = 0.75) -> DataFrame:
+    def scan(
+        self, docs: DataFrame, min_probability: float = 0.5, min_similarity: float = MIN_SIMILARITY
+    ) -> DataFrame:
         """One row per row of ``docs``: ``doc_id``, ``license``, ``licenses`` and ``findings``.
 
         Every line of every text is classified as a paragraph. A finding is a ``paragraph``
@@ -85,7 +89,8 @@ class LicenseModel:
         )
         confirmed = F.filter("findings", lambda finding: finding["confirmed"])
         by_chance = F.transform(
-            confirmed, lambda found: F.struct(-found["probability"], found["paragraph"], found["family"].alias("family"))
+            confirmed,
+            lambda found: F.struct(-found.probability, found.paragraph, found.family.alias("family")),
         )
         return docs.select("doc_id", computed_once(F.transform(guesses, compared)).alias("findings")).select(
             "doc_id",
@@ -116,16 +121,17 @@ def train_license_model(
     notices = known_notices() if notices is None else notices
     classes = [UNKNOWN, *sorted({family for family, _ in notices})]
     templates, vocabulary = {}, set()
-    for family, words, bigrams in (
-        _table(spark, notices).select("family", _words(F.col("text")), _bigrams(_words(F.col("text")))).collect()
-    ):
+    worded = _table(spark, notices).select("family", _words(F.col("text")).alias("words"))
+    for family, words, bigrams in worded.select("*", _bigrams(F.col("words"))).collect():
         templates.setdefault(family, []).append(sorted(set(bigrams)))
         vocabulary.update(words, bigrams)
     # A map is searched from its start, and short words are the common ones.
     vocabulary = sorted(vocabulary, key=lambda gram: (len(gram), gram))
 
     every_notice = _constant(sum(templates.values(), []), "array<array<string>>")
-    prose = _background(docs, background_docs).filter(_similarity(F.col("text"), every_notice) < 0.75)
+    prose = _background(docs, background_docs).filter(
+        _similarity(F.col("text"), every_notice) < MIN_SIMILARITY
+    )
     seeds = _table(spark, [*notices, *((UNKNOWN, text) for text in near_misses())])
     examples = materialize(
         _examples(seeds, materialize(prose)).select(
@@ -154,11 +160,12 @@ def _examples(seeds: DataFrame, prose: DataFrame) -> DataFrame:
     """Each seed by itself, after a lead-in and amid prose, and the prose alone as unknown."""
     variant = F.col("variant")
     lot = F.hash("text", variant)
-    contexts = prose.groupBy(F.pmod(F.hash("text"), F.lit(256)).alias("lot")).agg(F.min("text").alias("context"))
+    drawn = F.pmod(F.hash("text"), F.lit(_CONTEXTS)).alias("lot")
+    contexts = prose.groupBy(drawn).agg(F.min("text").alias("context"))
     lead_in = F.when(variant > 0, F.lit(LEAD_INS)[F.pmod(lot, F.lit(len(LEAD_INS)))])
     varied = (
         seeds.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(_VARIANTS - 1))))
-        .withColumn("lot", F.when(variant >= _VARIANTS // 2, F.pmod(lot, F.lit(256))))
+        .withColumn("lot", F.when(variant >= _VARIANTS // 2, F.pmod(lot, F.lit(_CONTEXTS))))
         .join(F.broadcast(contexts), "lot", "left")
         .select("family", F.concat_ws(" ", lead_in, "text", "context").alias("text"), "variant")
     )
@@ -168,9 +175,7 @@ def _examples(seeds: DataFrame, prose: DataFrame) -> DataFrame:
 
 def _calibrated(model: LicenseModel, held_out: DataFrame) -> LicenseModel:
     """``model`` with the temperature, and the shift of the unknown class, of least held-out loss."""
-    adjusted = F.transform(
-        "margins", lambda margin, k: margin / F.col("temperature") + F.when(k == 0, F.col("shift")).otherwise(0)
-    )
+    adjusted = F.expr("transform(margins, (margin, k) -> margin / temperature + if(k = 0, shift, 0))")
     temperature, shift, _ = (
         held_out.select("label", model.margins(F.col("grams")).alias("margins"))
         .withColumn("temperature", F.explode(F.lit(_TEMPERATURES)))
@@ -211,20 +216,22 @@ def _similarity(text: Column, notices: Column) -> Column:
     return let(
         let(_words(text), _bigrams),
         lambda held: F.array_max(
-            F.transform(notices, lambda notice: F.try_divide(F.size(F.array_intersect(held, notice)), F.size(notice)))
+            F.transform(
+                notices, lambda notice: F.try_divide(F.size(F.array_intersect(held, notice)), F.size(notice))
+            )
         ),
     )
 
 
 def _softmax(margins: Column) -> Column:
-    odds = let(margins, lambda all_: let(F.array_max(all_), lambda top: F.transform(all_, lambda m: F.exp(m - top))))
-    return let(
-        odds,
-        lambda all_: let(
-            F.aggregate(all_, F.lit(0.0), lambda total, one: total + one),
-            lambda total: F.transform(all_, lambda one: one / total),
-        ),
-    )
+    def odds(values: Column) -> Column:
+        return let(F.array_max(values), lambda top: F.transform(values, lambda value: F.exp(value - top)))
+
+    def shares(values: Column) -> Column:
+        whole = F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+        return let(whole, lambda total: F.transform(values, lambda value: value / total))
+
+    return let(let(margins, odds), shares)
 
 
 def _constant(value: list | dict, schema: str) -> Column:

@@ -79,4 +79,6 @@ def _without(lines: Column, runs: Column, min_chars: int) -> Column:
         )
 
     n_lines = F.zeroifnull(F.array_size(lines))
-    return let(F.filter(runs, lambda run: F.length(F.concat_ws("", between(run.start, run.end))) >= min_chars), edit)
+    return let(
+        F.filter(runs, lambda run: F.length(F.concat_ws("", between(run.start, run.end))) >= min_chars), edit
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.evaluation import ship_with_tasks
 from tapehouse.llm.arrays import Words, chain, hash_words, mix, owners_of, slices, split_words
-from tapehouse.llm.corpus import bounded_sample, one_per_id
+from tapehouse.llm.corpus import bounded_sample
 
 ship_with_tasks(__name__)
 

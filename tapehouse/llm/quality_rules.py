@@ -6,6 +6,7 @@ functions, and the texts are read once and never shuffled.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,10 +103,11 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 def _pools() -> Column:
     """A document's groups of peers from narrowest to broadest, as keys under which nulls are equal."""
     lang, source, anything = (value.cast("string") for value in (F.col("lang"), F.col("source"), F.lit(None)))
+    pools = [(lang, source), (lang, anything), (anything, anything)]
     return F.array(
         *(
             F.struct(F.lit(breadth).alias("breadth"), first.alias("lang"), second.alias("source"))
-            for breadth, (first, second) in enumerate([(lang, source), (lang, anything), (anything, anything)])
+            for breadth, (first, second) in enumerate(pools)
         )
     )
 
@@ -126,11 +128,14 @@ def _repeated_words(words: Column) -> Column:
         return code.bitwiseAND(position_mask).cast("int")
 
     packed = F.transform(
-        F.sequence(F.lit(1), windows), lambda start: F.shiftleft(F.xxhash64(window(start)), 31).bitwiseOR(start)
+        F.sequence(F.lit(1), windows),
+        lambda start: F.shiftleft(F.xxhash64(window(start)), 31).bitwiseOR(start),
     )
     suspects = F.transform(
         _with_equals(packed, lambda code: F.shiftright(code, 31)),
-        lambda code: F.struct(F.concat_ws(" ", window(position(code))).alias("text"), position(code).alias("at")),
+        lambda code: F.struct(
+            F.concat_ws(" ", window(position(code))).alias("text"), position(code).alias("at")
+        ),
     )
     covered = F.transform(
         _with_equals(suspects, lambda suspect: suspect["text"]),
@@ -141,10 +146,8 @@ def _repeated_words(words: Column) -> Column:
 
 def _with_equals(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items that share their ``key`` with another. Sorting must bring equal keys together."""
-    return let(
-        F.sort_array(items),
-        lambda ordered: F.filter(
-            ordered,
-            lambda item, i: (key(item) == key(F.get(ordered, i - 1))) | (key(item) == key(F.get(ordered, i + 1))),
-        ),
-    )
+
+    def beside_an_equal(ordered: Column, item: Column, i: Column) -> Column:
+        return (key(item) == key(F.get(ordered, i - 1))) | (key(item) == key(F.get(ordered, i + 1)))
+
+    return let(F.sort_array(items), lambda ordered: F.filter(ordered, partial(beside_an_equal, ordered)))

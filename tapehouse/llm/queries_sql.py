@@ -13,7 +13,7 @@ FROM (
 TEXT_STATISTICS = rf"""
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS whole, {_WORDS} AS words,
-           [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+           [l FOR l IN string_split(whole, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ),
 windows AS (

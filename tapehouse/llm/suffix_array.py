@@ -92,7 +92,8 @@ def longest_previous_factors(index: SuffixArray) -> DataFrame:
     while True:
         scanned = materialize_narrow(
             unsettled.groupBy("block").applyInPandas(
-                _scan_block, "block int, rank long, doc_id long, place int, lcp long, matched long, open boolean"
+                _scan_block,
+                "block int, rank long, doc_id long, place int, lcp long, matched long, open boolean",
             )
         )
         matches.append(scanned.select("rank", "matched"))
@@ -104,7 +105,9 @@ def longest_previous_factors(index: SuffixArray) -> DataFrame:
 
     deepest = reduce(DataFrame.unionByName, matches).groupBy("rank").agg(F.max("matched").alias("matched"))
     position = F.struct("doc_id", "place")
-    firsts = materialize_narrow(index.entries.join(deepest, "rank").select("path", position.alias("first"), "matched"))
+    firsts = materialize_narrow(
+        index.entries.join(deepest, "rank").select("path", position.alias("first"), "matched")
+    )
     matched = F.when(position == F.col("first"), F.col("matched")).otherwise(F.col("length"))
     return join_lookup(index.suffixes, firsts, ["path"]).select(
         "doc_id", "place", matched.cast("int").alias("matched")
@@ -112,7 +115,7 @@ def longest_previous_factors(index: SuffixArray) -> DataFrame:
 
 
 def _ranked(rows: DataFrame, key: str) -> DataFrame:
-    """``rows`` sorted by their distinct ``key`` into blocks, with a ``rank`` that rises but may leave gaps."""
+    """``rows`` sorted by their distinct ``key`` into blocks, with a rising, gappy ``rank``."""
     return materialize_narrow(
         rows.repartitionByRange(key)
         .sortWithinPartitions(key)
@@ -146,6 +149,7 @@ def _with_lcp(entries: DataFrame, levels: list[DataFrame], first_width: int) ->
     in_doubt = F.col("this").isNotNull() & F.col("that").isNotNull()
     descending = pairs.limit(0)
     for level, ranks in reversed(list(enumerate(levels))):
+        symbols_per_item = first_width * 2 ** (level - 1) if level else 1
         descending = descending.unionByName(pairs.filter(in_doubt & (F.col("level") == level)))
         for side in ("this", "that"):
             # A pair that is already settled looks for a rank of its own that does not exist.
@@ -153,7 +157,7 @@ def _with_lcp(entries: DataFrame, levels: list[DataFrame], first_width: int) ->
             descending = wanted.join(ranks.toDF(f"{side}_key", side), side, "left")
         descending = (
             descending.withColumn("equal", _common_length(F.col("this_key"), F.col("that_key")))
-            .withColumn("lcp", F.col("lcp") + F.zeroifnull("equal") * (first_width << level - 1 if level else 1))
+            .withColumn("lcp", F.col("lcp") + F.zeroifnull("equal") * symbols_per_item)
             .withColumns({side: F.get(f"{side}_key", "equal") for side in ("this", "that")})
             .select(pairs.columns)
         )

@@ -19,7 +19,9 @@ def by_measuring_all(queries: list[tuple], rows: list[tuple], k: int) -> list[tu
 
     result = []
     for query_id, asked in queries:
-        found = sorted(((bits(asked) ^ bits(code)).bit_count(), n) for n, code in rows if code and n != query_id)
+        found = sorted(
+            ((bits(asked) ^ bits(code)).bit_count(), n) for n, code in rows if code and n != query_id
+        )
         result += [(query_id, n, distance, rank) for rank, (distance, n) in enumerate(found[:k], 1) if asked]
     return sorted(result)
 

@@ -31,7 +31,9 @@ def paths(sequence: list[int]) -> dict[tuple, float]:
 
 def test_the_forward_recursion_sums_all_paths(spark):
     rows = [(np.array(sequence, SYMBOL).tobytes(),) for sequence in SEQUENCES]
-    scores = spark.createDataFrame(rows, "s binary").coalesce(1).select(MODEL.log10_likelihood(spark, F.col("s")))
+    scores = spark.createDataFrame(rows, "s binary").coalesce(1).select(
+        MODEL.log10_likelihood(spark, F.col("s"))
+    )
     expected = [math.log10(sum(paths(sequence).values())) for sequence in SEQUENCES]
     assert [score for (score,) in scores.collect()] == pytest.approx(expected, rel=1e-12)
 
@@ -64,14 +66,19 @@ def test_counts_and_base_scores_of_odd_rows(spark):
     for number, text in enumerate(tokens):
         row = result[number]
         assert row[1:5] == (number >= 15, len(text), sum(token in counts for token in text), counts.total())
-        assert row.base_score == pytest.approx(sum(math.log10((counts[token] + 0.5) / mass) for token in text))
+        assert row.base_score == pytest.approx(
+            sum(math.log10((counts[token] + 0.5) / mass) for token in text)
+        )
         assert -math.inf < row.score < 0
     assert [result[n].score for n in range(10)] == pytest.approx([result[n + 10].score for n in range(10)])
 
 
 def test_held_out_text_is_likelier_than_its_shuffle_and_than_under_unigrams(spark):
     draw = random.Random(0)
-    texts = [[f"{topic}{draw.randrange(30)}" for topic in draw.sample("abc", 2) for _ in range(40)] for _ in range(120)]
+    texts = [
+        [f"{topic}{draw.randrange(30)}" for topic in draw.sample("abc", 2) for _ in range(40)]
+        for _ in range(120)
+    ]
     texts += [draw.sample(text, len(text)) for text in texts[100:]]
     result = by_id(score_texts(documents(spark, map(" ".join, texts)), F.col("doc_id") < 100))
     for number in range(100, 120):

@@ -28,7 +28,9 @@ NOTICES = {
 @pytest.fixture(scope="module")
 def model(spark):
     background = [f"{prose(n, 9)} of the {prose(-n, 9)} is a" for n in range(300)]
-    return train_license_model(untidy(documents(spark, [*background, *ODD_TEXTS, *["All rights reserved."] * 50])))
+    return train_license_model(
+        untidy(documents(spark, [*background, *ODD_TEXTS, *["All rights reserved."] * 50]))
+    )
 
 
 def test_notices_are_found_alone_and_inside_long_paragraphs(spark, model):

@@ -31,10 +31,14 @@ def test_order_lcp_and_previous_factors_across_many_blocks(spark, configure, mon
     draw = random.Random(1)
     sequences = [[draw.randrange(2) for _ in range(draw.randrange(1, 17))] for _ in range(20)]
     sequences += [sequences[3], sequences[5][2:], [1] * 16, [0, 1] * 7]
-    rows = [(n, place, symbol) for n, sequence in enumerate(sequences) for place, symbol in enumerate(sequence)]
+    rows = [
+        (n, place, symbol) for n, sequence in enumerate(sequences) for place, symbol in enumerate(sequence)
+    ]
     suffixes = {(n, place): sequences[n][place:] for n, place, _ in rows}
 
-    index = suffix_array.build_suffix_array(spark.createDataFrame(rows, "doc_id long, place int, symbol long"), 2)
+    index = suffix_array.build_suffix_array(
+        spark.createDataFrame(rows, "doc_id long, place int, symbol long"), 2
+    )
 
     entries = index.entries.orderBy("rank").collect()
     listed = [suffixes[entry.doc_id, entry.place] for entry in entries]

@@ -26,11 +26,15 @@ def test_what_a_small_source_lacks_is_shared_by_weight(spark):
         assert row.taken <= 2 * row.size and row.source_size == sum(sizes[row.source])
         taken[row.source] += row.taken
     # Of 3150 words, the null source and B can give 200 and 600, and b then runs out at 1400.
-    assert taken == {row.source: row.target for row in result.values()} == {"B": 600, "a": 950, "b": 1400, None: 200}
+    assert taken == {
+        row.source: row.target for row in result.values()
+    } == {"B": 600, "a": 950, "b": 1400, None: 200}
     assert by_id(mix_sources(docs.repartition(5), schedules).documents) == result
     ordered = in_training_order(docs, mix)
     assert ordered.columns == docs.columns
-    assert [row.doc_id for row in ordered.collect()] == [n for _, n in rows_of(mix.stream, "position", "doc_id")]
+    assert [row.doc_id for row in ordered.collect()] == [
+        n for _, n in rows_of(mix.stream, "position", "doc_id")
+    ]
 
 
 def test_at_every_moment_each_source_has_given_the_integral_of_its_schedule(spark):
@@ -41,7 +45,9 @@ def test_at_every_moment_each_source_has_given_the_integral_of_its_schedule(spar
         "late": lambda t: 4 * max(t - 0.5, 0) ** 2,
         "falling": lambda t: 1 - (1 - t) ** 2,
     }
-    docs = documents(spark, [dict(source=source, text=prose(n, 10)) for source in schedules for n in range(50)])
+    docs = documents(
+        spark, [dict(source=source, text=prose(n, 10)) for source in schedules for n in range(50)]
+    )
 
     mix = mix_sources(docs, spark.createDataFrame(list(schedules.items()), SCHEDULES), volume=1.0)
 
@@ -58,7 +64,9 @@ def test_odd_texts_and_sources_without_a_usable_schedule(spark):
     rows = [*ODD_TEXTS, *(dict(source=source, text="a b") for source in ("absent", "empty", "negative"))]
     schedules = spark.createDataFrame([("web", [1.0, None]), ("empty", []), ("negative", [-1.0])], SCHEDULES)
     result = by_id(mix_sources(documents(spark, rows), schedules, volume=3.0).documents)
-    assert [result[n].taken for n in range(len(rows))] == [2 * len(words(text)) for text in ODD_TEXTS] + [0] * 3
+    assert [result[n].taken for n in range(len(rows))] == [
+        2 * len(words(text)) for text in ODD_TEXTS
+    ] + [0] * 3
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):

@@ -28,15 +28,21 @@ def test_no_other_boundaries_pad_less(histogram, buckets):
 
 def test_every_token_of_every_copy_lands_in_one_full_batch(spark):
     draw = random.Random(0)
-    texts = [*ODD_TEXTS, prose(0, 100), *(prose(n, draw.choice([7, draw.randrange(250)])) for n in range(200))]
+    texts = [
+        *ODD_TEXTS, prose(0, 100), *(prose(n, draw.choice([7, draw.randrange(250)])) for n in range(200))
+    ]
 
-    rows = pack_batches(untidy(documents(spark, texts)), max_length=100, buckets=4, token_budget=450).collect()
+    rows = pack_batches(
+        untidy(documents(spark, texts)), max_length=100, buckets=4, token_budget=450
+    ).collect()
 
     spans, batches = defaultdict(list), defaultdict(list)
     for row in sorted(rows, key=lambda row: row.first_token):
         spans[row.doc_id, row["copy"]] += range(row.first_token, row.first_token + row.n_tokens)
         batches[row.batch_id].append(row)
-    assert spans == {(n, copy): list(range(len(words(text)))) for n, text in enumerate(texts) for copy in (0, 1)}
+    assert spans == {
+        (n, copy): list(range(len(words(text)))) for n, text in enumerate(texts) for copy in (0, 1)
+    }
     assert all(row.n_tokens == 0 for row in batches.pop(None))
     assert sorted(batches) == list(range(len(batches)))
 

@@ -57,7 +57,9 @@ def test_junk_is_recognised_in_words_that_training_never_saw(spark):
     assert [scored[n].predicted for n in range(300, 400)] == [1, 0] * 50
     assert scored[400].score == scored[401].score == scored[None].score
     accepted = model.accepted(docs).collect()
-    assert len(accepted) == sum(row.predicted for row in rows) and {row.score for row in accepted} == {"clash"}
+    assert len(accepted) == sum(
+        row.predicted for row in rows
+    ) and {row.score for row in accepted} == {"clash"}
 
 
 def test_without_examples_every_text_scores_a_half_and_a_tie_passes(spark):

@@ -32,7 +32,9 @@ def test_counts_and_the_edges_of_the_base_rules(spark):
         return "".join(f"{letter}{n} " for n in range(count))
 
     draw = random.Random(0)
-    edges = [distinct(49, "a"), distinct(50, "a"), *(distinct(15, "a") * 2 + distinct(n, "b") for n in (29, 30))]
+    edges = [
+        distinct(49, "a"), distinct(50, "a"), *(distinct(15, "a") * 2 + distinct(n, "b") for n in (29, 30))
+    ]
     texts = [*edges, *ODD_TEXTS, *("".join(draw.choices("ab \n", k=draw.randrange(80))) for _ in range(100))]
     result = by_id(text_statistics(documents(spark, texts)))
     for number, text in enumerate(texts):

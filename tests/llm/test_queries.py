@@ -42,8 +42,12 @@ def test_held_out_labels_are_predicted_from_the_command_line(spark, sample, tmp_
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     passage, original = prose(1, 60), prose(2, 200)
-    planted = [f"{prose(3, 60)}\n{passage}", f"{passage}\n{prose(4, 60)}", original, original, f"{original} more"]
-    labelled = [prose(n, 80).upper().replace(" ", "!! ") if n % 4 == 0 else prose(n, 80) for n in range(5, 105)]
+    planted = [
+        f"{prose(3, 60)}\n{passage}", f"{passage}\n{prose(4, 60)}", original, original, f"{original} more"
+    ]
+    labelled = [
+        prose(n, 80).upper().replace(" ", "!! ") if n % 4 == 0 else prose(n, 80) for n in range(5, 105)
+    ]
     texts = [*planted, *labelled, *ODD_TEXTS]
     labels = spark.range(5, 105).selectExpr("id AS doc_id", "int(id % 4 > 0) AS quality")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
@@ -58,7 +62,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert [n for n in range(105) if n not in good] == list(range(8, 105, 4))
     assert good.keys() - stripped.keys() == {3, None}
     assert (stripped[1].text, stripped[1].n_chars) == (prose(4, 60), len(prose(4, 60)))
-    assert stripped.keys() - distinct.keys() == {4}
+    assert stripped.keys() - distinct.keys() == {4, texts.index("ONE")}
     mixed = outputs[4].collect()
     assert all(row == distinct[row.doc_id] for row in mixed) and len(mixed) > len(distinct)
     assert outputs[5].agg(F.sum("n_tokens")).first()[0] == sum(len(words(row.text)) for row in mixed)

@@ -37,9 +37,13 @@ def test_copies_share_a_shard_unless_they_would_overfill_it(spark):
 
 def test_quotas_hold_where_every_document_is_linked(spark):
     draw = random.Random(0)
-    nodes = spark.createDataFrame([(n, draw.randrange(50, 150)) for n in range(600)], "doc_id long, size long")
+    nodes = spark.createDataFrame(
+        [(n, draw.randrange(50, 150)) for n in range(600)], "doc_id long, size long"
+    )
     edges = [pair for first in range(0, 600, 3) for pair in combinations(range(first, first + 3), 2)]
-    links = spark.createDataFrame([*edges, *edges[:9], (1, 1), (2, None), (3, 999)], "doc_id long, neighbour long")
+    links = spark.createDataFrame(
+        [*edges, *edges[:9], (1, 1), (2, None), (3, 999)], "doc_id long, neighbour long"
+    )
 
     placed = by_id(assign_shards(nodes, links, shards=4, slack=0.05))
 
