@@ -83,7 +83,9 @@ def _iterate(points: DataFrame, runs: Sequence[_Run], count: int) -> list[_Run]:
     point, nearest = F.col("point"), F.col("nearest")
     before = _nearest(point, _by_start([run.previous for run in active])[F.col("start")])
     groups = (
-        points.select(point, F.posexplode(_by_start([run.centres for run in active])).alias("start", "centres"))
+        points.select(
+            point, F.posexplode(_by_start([run.centres for run in active])).alias("start", "centres")
+        )
         .withColumn("nearest", computed_once(_nearest(point, F.col("centres"))))
         .groupBy("start", nearest["id"])
         .agg(

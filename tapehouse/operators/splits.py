@@ -47,7 +47,9 @@ def unannounced_splits(prices: DataFrame, bars: DataFrame, announced: DataFrame)
     steps = (
         prices.filter(is_real_price("close"))
         .join(vendor, ["ticker", "date"])
-        .withColumns({"multiple": _steady(F.col("close") / F.col("latest")), "level": _steady(F.col("close"))})
+        .withColumns(
+            {"multiple": _steady(F.col("close") / F.col("latest")), "level": _steady(F.col("close"))}
+        )
         .withColumns(
             {
                 "new_shares": F.lag("multiple").over(history) / F.col("multiple"),

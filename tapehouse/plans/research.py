@@ -47,7 +47,9 @@ def backtest_breakout(
     trade_cost: float = breakout.TRADE_COST,
 ) -> DataFrame:
     """Store every buy and sell of the breakout strategy, and return its daily equity curve."""
-    positions = materialize(breakout.breakout_positions(warehouse.read(PRICES), actions, entry_bars, exit_bars))
+    positions = materialize(
+        breakout.breakout_positions(warehouse.read(PRICES), actions, entry_bars, exit_bars)
+    )
     warehouse.replace(STRATEGY_TRADES, positions.dropna(subset="trade"))
     return breakout.equity_curve(positions, trade_cost)
 

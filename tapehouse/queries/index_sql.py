@@ -168,12 +168,14 @@ GROUP BY cik, mapped_cik
 FILING_INDEX_REJECT_RECOVERY = f"""
 WITH rejected AS (
     SELECT file_path, line_no, fields, trim(fields[-2], ' ') AS written,
-           try_strptime(written, ['%Y-%m-%d', '%Y%m%d', '%Y/%m/%d', '%m/%d/%Y', '%Y-%m-%d %H:%M:%S']) AS moment
+           try_strptime(written, ['%Y-%m-%d', '%Y%m%d', '%Y/%m/%d', '%m/%d/%Y', '%Y-%m-%d %H:%M:%S'])
+               AS moment
     FROM ({_LINES})
     WHERE in_body AND (len(fields) <> 5 OR date_filed IS NULL)
 ),
 recovered AS (
-    SELECT file_path, line_no, {padded("fields[1]")} AS cik, array_to_string(fields[2:-4], '|') AS company_name,
+    SELECT file_path, line_no, {padded("fields[1]")} AS cik,
+           array_to_string(fields[2:-4], '|') AS company_name,
            fields[-3] AS form_type, moment::DATE AS date_filed, fields[-1] AS filename
     FROM rejected
     WHERE len(fields) >= 5 AND year(moment) > 0 AND regexp_replace(written, '[0-9]', '9', 'g')

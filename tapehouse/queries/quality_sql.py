@@ -204,7 +204,8 @@ WITH vendor AS (
 ),
 compared AS (
     SELECT ticker, date, close, close / latest AS multiple,
-           row_number() OVER (PARTITION BY ticker ORDER BY date) AS n, count(*) OVER (PARTITION BY ticker) AS size
+           row_number() OVER (PARTITION BY ticker ORDER BY date) AS n,
+           count(*) OVER (PARTITION BY ticker) AS size
     FROM ({REAL_BARS}) JOIN vendor USING (ticker, date)
 ),
 steady AS (

@@ -146,7 +146,8 @@ WHERE return_1 IS NOT NULL
 
 STRATEGY_BACKTEST = f"""
 WITH RECURSIVE bars AS MATERIALIZED (
-    SELECT ticker, date, adj_close AS price, row_number() OVER w AS n, adj_close / lag(adj_close) OVER w AS growth,
+    SELECT ticker, date, adj_close AS price, row_number() OVER w AS n,
+           adj_close / lag(adj_close) OVER w AS growth,
            max(adj_close) OVER (w ROWS BETWEEN 55 PRECEDING AND 1 PRECEDING) AS high,
            min(adj_close) OVER (w ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS low
     FROM ({adjusted_closes(ANNOUNCED_SPLITS)}) ANTI JOIN ({BAR_VALIDATION}) USING (ticker, date)

@@ -96,19 +96,24 @@ class _Search:
             if not (parties := math.ceil(short.count() / self.cell_size)):
                 break
             if market is None:
-                market = self._cut(self.vectors.withColumn("sweep", F.lit(0)), [-F.size("days"), "days", "ticker"])
-                calendars = materialize(
-                    market.select("cell", F.explode("days")).groupBy("cell").agg(F.collect_set("col").alias("open"))
+                market = self._cut(
+                    self.vectors.withColumn("sweep", F.lit(0)), [-F.size("days"), "days", "ticker"]
                 )
+                dates = market.select("cell", F.explode("days").alias("day"))
+                calendars = materialize(dates.groupBy("cell").agg(F.collect_set("day").alias("open")))
             step = calendars.filter(F.col("cell").between(first, 2 * first))
             asking = materialize(
                 short.withColumn("cell", F.explode(F.sequence(F.lit(first), F.lit(2 * first))))
                 .join(step, "cell")
                 .filter(F.size(F.array_intersect("days", "open")) >= MIN_COMMON_DAYS)
-                .select(*self.vectors.columns, "cell", F.pmod(F.hash("ticker"), F.lit(parties)).alias("sweep"))
+                .select(
+                    *self.vectors.columns, "cell", F.pmod(F.hash("ticker"), F.lit(parties)).alias("sweep")
+                )
             )
             offering = market.drop("sweep").join(asking.select("cell", "sweep").distinct(), "cell")
-            members = asking.withColumn("seeks", F.lit(True)).union(offering.select(*asking.columns, F.lit(False)))
+            members = asking.withColumn("seeks", F.lit(True)).union(
+                offering.select(*asking.columns, F.lit(False))
+            )
             found = self.best(self._compare(members.withColumn("offers", ~F.col("seeks"))), found)
             first = 2 * first + 1
         return found

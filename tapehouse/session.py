@@ -13,10 +13,6 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Split a skewed join even where that costs a later step its ready-made partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streaming state has no watermark to bound it, so it belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # A single filing can take megabytes, and a whole batch of rows has to fit in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }

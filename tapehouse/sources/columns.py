@@ -65,15 +65,16 @@ def csv_records(lines: DataFrame, headers: DataFrame, types: Mapping[str, str])
     fields, names = _fields(F.col("line")), F.col("names")
     complaint = F.concat("file_path", F.lit(" has a line that does not fit its header: "), "line")
     checked = F.when(F.size("fields") == F.size(names), F.col("fields")).otherwise(F.raise_error(complaint))
-    values = (
-        F.nullif(F.get(checked, (F.array_position(names, name) - 1).cast("int")), F.lit("")).cast(kind).alias(name)
-        for name, kind in types.items()
-    )
+
+    def value(name: str) -> Column:
+        text = F.get(checked, (F.array_position(names, name) - 1).cast("int"))
+        return F.nullif(text, F.lit("")).cast(types[name]).alias(name)
+
     return (
         lines.join(headers.filter(F.size("missing") == 0), "file_path")
         .filter("line != '' AND line != header")
         .withColumn("fields", computed_once(fields))
-        .select("file_path", *values)
+        .select("file_path", *map(value, types))
     )
 
 

@@ -141,7 +141,9 @@ class Landing:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
             return PRICE_FEED.empty(self.spark)
-        as_spelled = Table(PRICE_FEED.name, {found.get(name, name): kind for name, kind in PRICE_FEED.types.items()})
+        as_spelled = Table(
+            PRICE_FEED.name, {found.get(name, name): kind for name, kind in PRICE_FEED.types.items()}
+        )
         refuse_gaps(parquet_gaps(self.spark, paths, as_spelled))
         return self._table(as_spelled, paths).toDF(*PRICE_FEED.spellings(found))
 

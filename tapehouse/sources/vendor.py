@@ -21,7 +21,7 @@ _EMPTY = "__HIVE_DEFAULT_PARTITION__"
 
 
 class VendorFiles(NamedTuple):
-    """All ``files`` (``file_path``, ``ticker``, ``missing`` columns), and the ``bars`` of the complete ones."""
+    """All ``files`` with their ``ticker`` and ``missing`` columns, and the ``bars`` of the complete ones."""
 
     files: DataFrame
     bars: DataFrame

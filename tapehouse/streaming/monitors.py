@@ -111,7 +111,9 @@ def stream_feed_hours(warehouse: Warehouse, feed: FileStream, every: str | None
     sums = [F.sum(name).alias(name) for name in ("num_rows", *_FLAW_COUNTS)]
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        timed = batch.withColumns({"part": F.col("fetched_at").cast("date"), "hour_start": hour_start("fetched_at")})
+        timed = batch.withColumns(
+            {"part": F.col("fetched_at").cast("date"), "hour_start": hour_start("fetched_at")}
+        )
         counts = timed.groupBy(delivery).agg(
             F.count("*").alias("num_rows"),
             F.count_if(lacks_key()).alias("null_key_rows"),
@@ -119,7 +121,10 @@ def stream_feed_hours(warehouse: Warehouse, feed: FileStream, every: str | None
             F.count_if(age > OLD_BAR_DAYS).alias("old_rows"),
         )
         deliveries = add_to_totals(
-            totals_folder(warehouse, FEED_HOURS), counts, batch_id, lambda rows: rows.groupBy(delivery).agg(*sums)
+            totals_folder(warehouse, FEED_HOURS),
+            counts,
+            batch_id,
+            lambda rows: rows.groupBy(delivery).agg(*sums),
         )
         hours = deliveries.groupBy("hour_start").agg(
             F.count_distinct("download_id").alias("num_downloads"),
@@ -146,7 +151,9 @@ def stream_fetch_outages(
             totals_folder(warehouse, FETCH_OUTAGES),
             attempt_outcomes(batch).drop("status").withColumn("part", F.explode(days)),
             batch_id,
-            lambda rows: rows.groupBy("part", "filename", "fetched_at").agg(F.some("succeeded").alias("succeeded")),
+            lambda rows: rows.groupBy("part", "filename", "fetched_at").agg(
+                F.some("succeeded").alias("succeeded")
+            ),
         )
         windows = (
             outcomes.withColumn("window_start", window_start)

@@ -83,7 +83,9 @@ def test_a_refresh_keeps_an_edited_symbol_seed_and_replaces_the_company_seed(lan
     folder = tmp_path / "seeds"
     crosswalk = [*[("aaa", "0000001234", "Alpha Inc")] * 2, ("bbb-a", "0000000077", "")]
     assert rows_of(runs.refresh_dimensions(warehouse, landing, folder)) == crosswalk
-    write_files(folder, {"dim_ticker.csv": "symbol\nBBB-A\n", "dim_cik.csv": "ticker,cik,title\nBBB-A,1,Old\n"})
+    write_files(
+        folder, {"dim_ticker.csv": "symbol\nBBB-A\n", "dim_cik.csv": "ticker,cik,title\nBBB-A,1,Old\n"}
+    )
     assert rows_of(runs.refresh_dimensions(warehouse, landing, folder)) == crosswalk[-1:]
     assert sorted(path.name for path in folder.iterdir()) == ["dim_cik.csv", "dim_ticker.csv"]
 

@@ -88,7 +88,9 @@ def test_rejected_lines_are_recovered_once_and_the_rest_quarantined(indexed, lan
     ]
     write_files(tmp_path / "landing/index", {"2024/QTR2/master.idx": "\n".join([INDEX_HEADER, *lines])})
     outcomes = filings.recover_rejected_lines(indexed, landing)
-    assert rows_of(outcomes.filter("outcome != 'rejected'"), "line_no", "outcome", "company_name", "date_filed") == [
+    assert rows_of(
+        outcomes.filter("outcome != 'rejected'"), "line_no", "outcome", "company_name", "date_filed"
+    ) == [
         (2, "known", "Zed", "2024-03-01"),
         (3, "added", "A|B", "2024-03-01"),
         (4, "known", "Alpha Inc", "2024-02-01"),
@@ -107,7 +109,9 @@ def test_rejected_lines_are_recovered_once_and_the_rest_quarantined(indexed, lan
 def test_a_hidden_report_is_stored_once_it_has_been_downloaded(indexed, landing, tmp_path):
     models.build_queue(indexed)
     filings.ingest_filings(indexed, landing.filing_bodies(), RUN_TIME)
-    write_files(tmp_path / "landing", {"documents/data/1234/a-2.txt": "hidden", "documents/data/77/b-1.txt": "queued"})
+    write_files(
+        tmp_path / "landing", {"documents/data/1234/a-2.txt": "hidden", "documents/data/77/b-1.txt": "queued"}
+    )
     recovery = filings.recover_hidden_filings(indexed, landing.filing_bodies(), RUN_TIME)
     assert rows_of(recovery.added, "ticker", "accession", "content") == [("AAA", "a-2", "hidden")]
     assert filings.recover_hidden_filings(indexed, landing.filing_bodies(), RUN_TIME).rows_written == 0

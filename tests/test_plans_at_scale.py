@@ -73,7 +73,9 @@ def test_the_queue_never_reads_the_documents(stored):
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", -1])
-def test_documents_are_read_once_shuffled_once_and_never_broadcast(stored, landed, configure, broadcast_limit):
+def test_documents_are_read_once_shuffled_once_and_never_broadcast(
+    stored, landed, configure, broadcast_limit
+):
     configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     queue = filing_queue.download_queue(*map(stored.read, (FILING_INDEX, COMPANIES, FILINGS)))
     added = filing_queue.new_filings(queue, landed.filing_bodies(), stored.read(FILINGS), RUN_TIME)
@@ -84,8 +86,12 @@ def test_documents_are_read_once_shuffled_once_and_never_broadcast(stored, lande
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", -1])
-@pytest.mark.parametrize("last_dates, scans", [(["2024-08-12", "2024-08-13"], 1), (["2023-05-01", "2024-08-13"], 2)])
-def test_every_scan_of_the_feed_is_bounded_in_time(spark, landed, configure, broadcast_limit, last_dates, scans):
+@pytest.mark.parametrize(
+    "last_dates, scans", [(["2024-08-12", "2024-08-13"], 1), (["2023-05-01", "2024-08-13"], 2)]
+)
+def test_every_scan_of_the_feed_is_bounded_in_time(
+    spark, landed, configure, broadcast_limit, last_dates, scans
+):
     configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     prices = frame(spark, PRICES, zip("AB", last_dates))
     windows = materialize(price_load.fetch_windows(frame(spark, SYMBOLS, zip("AB")), prices, AS_OF))

@@ -138,8 +138,10 @@ def test_a_bar_stored_between_planning_and_appending_is_not_stored_twice(loaded,
 def test_vendor_files_load_by_name_and_an_incomplete_one_is_skipped_whole(loaded, tmp_path):
     # Made-up downloads.
     files = {
-        "BEHIND.csv": "Date,Open,High,Low,Close,Volume\n2024-01-17,1,1,1,1,1\n2024-01-18 00:00:00-05:00,1,4,2,NaN,\n",
-        "BRK%2FB.csv": "volume,CLOSE,Dividends,low,high,open,DATE\n7,3,0,2,4,1,2024-01-19\n7,3,0,2,4,1,2024-01-22\n",
+        "BEHIND.csv": "Date,Open,High,Low,Close,Volume\n"
+        "2024-01-17,1,1,1,1,1\n2024-01-18 00:00:00-05:00,1,4,2,NaN,\n",
+        "BRK%2FB.csv": "volume,CLOSE,Dividends,low,high,open,DATE\n"
+        "7,3,0,2,4,1,2024-01-19\n7,3,0,2,4,1,2024-01-22\n",
         "ticker=NEW/part.csv": "Date,Open,High,Low\n2024-01-19,1,1,1\n",
     }
     folder = write_files(tmp_path / "vendor", files)

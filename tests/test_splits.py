@@ -71,14 +71,20 @@ def test_splits_are_taken_out_on_evidence_and_a_crash_stays(spark):
         "UNSEEN": [2] * 6,
     }
     methods = dict(rows_of(adjusted.filter(F.col("date") == day(1)), "ticker", "method"))
-    assert methods == dict.fromkeys(stored, "restatement") | {"7:1": "notice", "UNSEEN": "notice", "CRASH": None}
+    assert methods == dict.fromkeys(stored, "restatement") | {
+        "7:1": "notice", "UNSEEN": "notice", "CRASH": None
+    }
 
 
 def test_a_wild_history_with_a_halt_agrees_with_the_vendor_up_to_payouts(spark):
     folder = sample_folder("sf0.1")
-    vendor = latest_closes(feed_bars(Landing(spark, folder).price_feed())).withColumnRenamed("close", "latest")
+    vendor = latest_closes(
+        feed_bars(Landing(spark, folder).price_feed())
+    ).withColumnRenamed("close", "latest")
     adjusted = split_adjusted_prices(spark, folder).filter("ticker = 'GUVQD'")
-    errors = rows_of(adjusted.join(vendor, list(PRICES.key)).selectExpr("abs(adj_close / latest - 1)").dropna())
+    errors = rows_of(
+        adjusted.join(vendor, list(PRICES.key)).selectExpr("abs(adj_close / latest - 1)").dropna()
+    )
     assert len(errors) > 40 and max(errors)[0] < 0.05
 
 
@@ -87,7 +93,9 @@ def test_a_backtest_buys_above_the_high_and_sells_below_the_low(spark, warehouse
     valid = {name: F.col("close") for name in ("open", "high", "low")} | {"volume": F.lit(1)}
     warehouse.replace(PRICES, bars(spark, closes).withColumns(valid))
 
-    curve = backtest_breakout(warehouse, notices(spark, ("A", 5, 2.0)), entry_bars=2, exit_bars=2, trade_cost=0.5)
+    curve = backtest_breakout(
+        warehouse, notices(spark, ("A", 5, 2.0)), entry_bars=2, exit_bars=2, trade_cost=0.5
+    )
 
     assert rows_of(warehouse.read(STRATEGY_TRADES)) == [("A", day(4), "buy", 12), ("A", day(8), "sell", 14)]
     expected = [

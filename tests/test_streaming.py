@@ -122,7 +122,9 @@ def restore(folder: Path, files: dict[str, str]) -> None:
 
 
 def test_index_files_that_are_old_or_rewritten_in_place_are_loaded(warehouse, deliveries):
-    stream = (partial(loads.stream_index, date_formats=["yyyy-MM-dd", "MM/dd/yyyy"]), Landing.stream_index_lines)
+    stream = (
+        partial(loads.stream_index, date_formats=["yyyy-MM-dd", "MM/dd/yyyy"]), Landing.stream_index_lines
+    )
     write_files(deliveries.folder, {"index/2024/QTR1/master.idx": "CIK|\n1|A|10-K|2024-01-02|a\n"})
     deliveries.run(*stream)
     later = {
@@ -153,7 +155,9 @@ def test_an_old_feed_file_is_loaded_and_an_incomplete_one_is_refused(warehouse,
     write_files(deliveries.folder, {"prices/c.csv": FEED_FILE.replace("AAA", "BAD").replace("close", "last")})
     with pytest.raises(StreamingQueryException, match="c.csv lacks required column: close"):
         deliveries.run(*stream)
-    assert rows_of(warehouse.read(PRICES).groupBy("ticker").count()) == [("AAA", 3), ("OLD", 3), ("UNLISTED", 1)]
+    assert rows_of(
+        warehouse.read(PRICES).groupBy("ticker").count()
+    ) == [("AAA", 3), ("OLD", 3), ("UNLISTED", 1)]
 
 
 def test_a_packed_index_file_may_arrive_in_parts_and_its_header_late(warehouse, deliveries):
@@ -227,7 +231,9 @@ def test_a_late_bar_closes_a_gap_in_the_streamed_scores(warehouse, deliveries):
     assert_same_rows(scores.collect(), at_once.collect())
 
     assert rows_of(scores, "has_recent_data") == [(True,), (True,)]
-    deliveries.run(partial(monitors.stream_feed_quality, as_of=AS_OF.replace(day=16)), Landing.stream_price_feed)
+    deliveries.run(
+        partial(monitors.stream_feed_quality, as_of=AS_OF.replace(day=16)), Landing.stream_price_feed
+    )
     assert rows_of(warehouse.read(monitors.FEED_QUALITY), "has_recent_data") == [(False,), (False,)]
 
 

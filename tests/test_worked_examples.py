@@ -70,7 +70,9 @@ def test_a_stale_run_needs_five_bars_and_outlasts_gaps(run):
 def test_flaws_up_to_a_week_apart_are_fetched_in_one_request(run):
     closes = [1, ..., *[1] * 7, -1, *[1] * 8, 2, 1]
     feed = [feed_row("A", day(19), 1.0, day(30))]
-    assert run("price_refetch_ranges", raw_price=history("A", closes) + history("B", [1] * 20), price_feed=feed) == [
+    assert run(
+        "price_refetch_ranges", raw_price=history("A", closes) + history("B", [1] * 20), price_feed=feed
+    ) == [
         ("A", day(2), day(11), ["invalid", "missing"]),
         ("A", day(19), day(20), ["restated"]),
     ]
@@ -96,7 +98,9 @@ def test_indicators_start_once_their_spans_are_full(run):
         252: (1.0, 1.0, 0.0, 101.0),
         253: (1.0, 1.0, 0.0, 1.0),
     }
-    assert_same_rows([rows[bar - 1][1:] for bar in expected], [(day(bar + 1), *expected[bar]) for bar in expected])
+    assert_same_rows(
+        [rows[bar - 1][1:] for bar in expected], [(day(bar + 1), *expected[bar]) for bar in expected]
+    )
 
 
 def test_beta_is_measured_against_the_median_and_needs_sixty_returns(run):
@@ -124,7 +128,11 @@ def test_the_panel_carries_a_weekend_close_into_the_week(run):
 
 
 def test_a_month_opens_with_its_first_finite_open(run):
-    bars = [("A", day(1), math.inf, 9, 1, 2, None), ("A", day(31), 3, 4, None, 5, 7), ("A", day(30), 1, 99, 0, 0, 1)]
+    bars = [
+        ("A", day(1), math.inf, 9, 1, 2, None),
+        ("A", day(31), 3, 4, None, 5, 7),
+        ("A", day(30), 1, 99, 0, 0, 1),
+    ]
     assert run("monthly_bars", raw_price=[*bars, ("A", day(32), None, None, None, 6, None)]) == [
         ("A", day(1), 3, 9, 1, 5, 7, 2),
         ("A", day(32), None, None, None, 6, None, 1),
@@ -134,7 +142,9 @@ def test_a_month_opens_with_its_first_finite_open(run):
 def test_momentum_skips_the_latest_month_and_breaks_ties_by_ticker(run):
     closes = {"a": [1, 2, 50, None], "B": [2, 4, 1, 2], "C": [4, 2, 9, None], "LATE": [None, 1, 1, 1]}
     days = ["2023-01-31", "2023-07-03", "2023-08-01", "2023-09-29"]
-    prices = [dict(ticker=name, date=at, close=close) for name in closes for at, close in zip(days, closes[name])]
+    prices = [
+        dict(ticker=name, date=at, close=close) for name in closes for at, close in zip(days, closes[name])
+    ]
     assert run("momentum_ranks", raw_price=prices) == [
         ("2023-08-01", "B", 1, 1, 1, 1),
         ("2023-08-01", "C", -0.5, 3, 7, None),
@@ -154,9 +164,16 @@ def test_coverage_lists_weekdays_on_which_nothing_was_active(run):
 
 
 def test_a_report_is_known_only_from_the_day_after(run):
-    index = [entry("1", "10-K", 1, "a"), entry("2", "10-Q", 1, "B"), entry("1", "10-K/A", 2), entry("2", "10-Q", 3)]
+    index = [
+        entry("1", "10-K", 1, "a"), entry("2", "10-Q", 1, "B"), entry("1", "10-K/A", 2), entry("2", "10-Q", 3)
+    ]
     companies = [(" a ", "1"), ("A", "2"), ("A", "2")]
-    result = run("latest_report_asof", raw_price=history("A", [1, None, 1, 1]), dim_cik=companies, raw_filing_index=index)
+    result = run(
+        "latest_report_asof",
+        raw_price=history("A", [1, None, 1, 1]),
+        dim_cik=companies,
+        raw_filing_index=index,
+    )
     assert result == [
         ("A", day(1), None, None, None, None, None),
         ("A", day(2), "1", "10-K", day(1), "a", 1),
@@ -231,7 +248,9 @@ def test_wording_is_compared_with_the_last_report_that_has_a_body(run):
         ("A", "1", "d", "10-Q", day(4), "<TEXT>red</TEXT>"),
         ("A", "1", "e", "10-K", None, "<TEXT>red</TEXT>"),
     ]
-    assert_same_rows(run("filing_text_changes", raw_filing=filings), [("1", "c", "10-K", day(3), "a", 4, 1, 1, 4 / 6)])
+    assert_same_rows(
+        run("filing_text_changes", raw_filing=filings), [("1", "c", "10-K", day(3), "a", 4, 1, 1, 4 / 6)]
+    )
 
 
 def test_the_retry_reason_is_the_gravest_of_the_last_attempt(run):
@@ -242,7 +261,9 @@ def test_the_retry_reason_is_the_gravest_of_the_last_attempt(run):
         ("c", None, 399, day(1)),
         ("d", " ", 399, day(1)),
     ]
-    reasons = [(name, tries, reason) for name, tries, *_, reason in run("fetch_retry_list", filing_bodies=attempts)]
+    reasons = [
+        (name, tries, reason) for name, tries, *_, reason in run("fetch_retry_list", filing_bodies=attempts)
+    ]
     assert reasons == [("a", 1, "http_error"), ("b", 2, "no_response"), ("c", 1, "empty")]
 
 
@@ -261,7 +282,9 @@ def test_the_audit_counts_code_points_and_matches_exactly(run):
     texts = {"a": "<FILING>😀</FILING>", "b": "<FILING>", "c": " <FILING></FILING>", "d": " \t\r\n", "e": None}
     filings = [("A", "1" if name < "e" else "2", name, None, None, text) for name, text in texts.items()]
     index = [entry("1", "8-K", 1, "x/a.txt.txt"), entry("2", "10-K", 1, "b")]
-    assert run("stored_filing_audit", raw_filing=filings, raw_filing_index=index, dim_cik=[("A", "1"), ("a", "2")]) == [
+    assert run(
+        "stored_filing_audit", raw_filing=filings, raw_filing_index=index, dim_cik=[("A", "1"), ("a", "2")]
+    ) == [
         ("A", "a", 18, "ok", True, True),
         ("A", "b", 8, "truncated", False, True),
         ("A", "c", 18, "not_a_filing", False, True),
