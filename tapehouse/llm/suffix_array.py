@@ -117,7 +117,8 @@ def longest_previous_factors(index: SuffixArray) -> DataFrame:
 def _ranked(rows: DataFrame, key: str) -> DataFrame:
     """``rows`` sorted by their distinct ``key`` into blocks, with a rising, gappy ``rank``."""
     return materialize_narrow(
-        rows.repartitionByRange(key)
+        materialize_narrow(rows)
+        .repartitionByRange(key)
         .sortWithinPartitions(key)
         .withColumns({"block": F.spark_partition_id(), "rank": F.monotonically_increasing_id()})
     )
