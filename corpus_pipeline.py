@@ -14,7 +14,7 @@ from tapehouse.llm.line_dedup import delete_repeated_lines
 from tapehouse.llm.mixing import in_training_order
 from tapehouse.llm.packing import pack_batches
 from tapehouse.llm.queries import curriculum, quality_model, read_table
-from tapehouse.sources.scratch import materialize
+from tapehouse.sources.scratch import new_scratch_folder, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,5 +64,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table, writing each result as Parquet for the next to read."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        output = f"{new_scratch_folder(spark)}/rows"
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(output)
+        docs = spark.read.parquet(output)
     return docs
