@@ -144,7 +144,10 @@ class Landing:
         as_spelled = Table(
             PRICE_FEED.name, {found.get(name, name): kind for name, kind in PRICE_FEED.types.items()}
         )
-        refuse_gaps(parquet_gaps(self.spark, paths, as_spelled))
+        # The names came from one footer, which for a feed of one sound file is all there is to check.
+        is_one_file = len(paths) == 1 and filesystem.is_file(self.spark, paths[0])
+        if not (is_one_file and found.keys() >= PRICE_FEED.types.keys()):
+            refuse_gaps(parquet_gaps(self.spark, paths, as_spelled))
         return self._table(as_spelled, paths).toDF(*PRICE_FEED.spellings(found))
 
     def _csv_feed(self, folder: str, paths: Sequence[str]) -> DataFrame:
