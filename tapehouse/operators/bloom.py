@@ -19,6 +19,7 @@ def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """
     word, bits = _signature(keys.columns)
     words = keys.groupBy(word.alias("_bloom_word")).agg(F.bit_or(bits).alias("_bloom_bits"))
+    words = words.coalesce(keys.sparkSession.sparkContext.defaultParallelism)
     present = (word == words["_bloom_word"]) & (bits.bitwiseAND(words["_bloom_bits"]) == bits)
     return rows.join(F.broadcast(words), present, "left_semi")
 
