@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.evaluation import computed_once, ship_with_tasks
 from tapehouse.llm.arrays import owners_of
-from tapehouse.llm.corpus import fetch, one_per_id
+from tapehouse.llm.corpus import fetch, materialize_narrow, one_per_id
 from tapehouse.llm.shingles import covers, jaccard_distance, private_shingles, shingle_sets, signatures
 from tapehouse.operators.bloom import probably_among
 from tapehouse.operators.components import connected_components, lowest_connected
@@ -66,22 +66,22 @@ def jaccard_components(
             "doc_id", F.size("shingles").cast("long").alias("size"), fingerprint.alias("fingerprint")
         )
     )
-    distinct = materialize(
+    distinct = materialize_narrow(
         sized.filter("size > 0")
         .groupBy("fingerprint", "size")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
     shareable = F.col("size") - F.coalesce("private", F.lit(0))
-    candidates = materialize(
+    candidates = materialize_narrow(
         distinct.join(private_shingles(shingle_sets(docs, width), threshold), "doc_id", "left")
         .filter(covers(shareable, F.col("size"), threshold))
         .select("doc_id", "size", "copies")
     )
     sets = materialize(shingle_sets(fetch(docs, candidates), width))
-    links = materialize(_metric_join(candidates, sets, threshold, region_load))
+    links = materialize_narrow(_metric_join(candidates, sets, threshold, region_load))
 
     components = connected_components(links.select("doc_id", "root")).selectExpr("node AS doc_id", "component")
-    verdicts = materialize(
+    verdicts = materialize_narrow(
         distinct.join(links.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id", "left")
         .filter("copies > 1 OR links > 0")
         .join(components, "doc_id", "left")
@@ -105,20 +105,20 @@ def _metric_join(candidates: DataFrame, sets: DataFrame, threshold: Fraction, re
     region's residents, and those of its rim together with the visitors in its window.
     """
     radius = float(1 - threshold)
-    indexed = _with_leaders(materialize(signatures(sets, threshold)))
-    residents = materialize(
+    indexed = _with_leaders(materialize_narrow(signatures(sets, threshold)))
+    residents = materialize_narrow(
         _nearest_pivots(indexed, sets)
         .join(candidates, "doc_id")
         .withColumn("rim", (F.col("distance") > radius / 2 - _ROUNDING) & (F.col("doc_id") != F.col("pivot")))
     )
-    regions = materialize(
+    regions = materialize_narrow(
         residents.groupBy("pivot").agg(
             F.struct(F.count("*").alias("population"), "pivot").alias("standing"),
             (F.max("distance") + radius + _ROUNDING).alias("window"),
             F.sum(F.when(~F.col("rim"), F.col("copies"))).alias("core"),
         )
     )
-    residents = materialize(join_lookup(residents, regions, ["pivot"]))
+    residents = materialize_narrow(join_lookup(residents, regions, ["pivot"]))
     visitors = join_lookup(_visitors(indexed, residents, sets), candidates, ["doc_id"])
 
     def side(rows: DataFrame, outer: bool) -> DataFrame:
@@ -142,7 +142,7 @@ def _with_leaders(indexed: DataFrame) -> DataFrame:
     leaders = indexed.groupBy("signature").agg(
         F.min_by("doc_id", F.struct("size", "doc_id")).alias("pivot"), F.count("*").alias("following")
     )
-    return materialize(join_lookup(indexed, materialize(leaders.filter("following > 1")), ["signature"]))
+    return materialize_narrow(join_lookup(indexed, materialize_narrow(leaders.filter("following > 1")), ["signature"]))
 
 
 def _nearest_pivots(indexed: DataFrame, sets: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ def _nearest_pivots(indexed: DataFrame, sets: DataFrame) -> DataFrame:
     a large family a few pivots, and not one for each variant.
     """
     elected = indexed.groupBy("doc_id").agg(F.max_by("pivot", F.struct("following", "pivot")).alias("pivot"))
-    offers = join_lookup(indexed, materialize(elected.select("pivot").distinct()), ["pivot"])
+    offers = join_lookup(indexed, materialize_narrow(elected.select("pivot").distinct()), ["pivot"])
     return (
         _with_distance(offers.select("doc_id", "pivot").distinct(), sets)
         .groupBy("doc_id")
@@ -167,18 +167,18 @@ def _visitors(indexed: DataFrame, residents: DataFrame, sets: DataFrame) -> Data
     Sets visit only regions of higher standing than their own, so that no pair meets twice.
     """
     located = indexed.select("doc_id", "signature").join(residents, "doc_id")
-    hosts = materialize(located.selectExpr("signature", "pivot", "window", "standing AS host").distinct())
+    hosts = materialize_narrow(located.selectExpr("signature", "pivot", "window", "standing AS host").distinct())
     visits = (
         join_lookup(located.select("signature", "doc_id", "standing"), hosts, ["signature"])
         .filter("host > standing")
         .select("doc_id", "pivot", "window")
         .distinct()
     )
-    return materialize(_with_distance(visits, sets).filter("distance <= window"))
+    return materialize_narrow(_with_distance(visits, sets).filter("distance <= window"))
 
 
 def _with_distance(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    pairs = materialize(pairs)
+    pairs = materialize_narrow(pairs)
     pivots = _with_sets(pairs, sets, "pivot").withColumnRenamed("shingles", "centre")
     distance = jaccard_distance(F.col("shingles"), F.col("centre"))
     return pivots.join(probably_among(sets, pairs.select("doc_id")), "doc_id").select(
@@ -196,8 +196,8 @@ def _divide(members: DataFrame, sets: DataFrame, radius: float, region_load: int
     inner, outer = (F.sum(F.when(F.col("outer") == side, load)) for side in (False, True))
     small = []
     for depth in count():
-        members = materialize(members)
-        regions = materialize(
+        members = materialize_narrow(members)
+        regions = materialize_narrow(
             members.groupBy("region")
             .agg((outer > inner).alias("heavy_side"), (F.greatest(inner, outer) / region_load).alias("excess"))
             .dropna()
@@ -205,8 +205,8 @@ def _divide(members: DataFrame, sets: DataFrame, radius: float, region_load: int
         small.append(join_lookup(members, regions.filter("excess <= 1").select("region"), ["region"]))
         crowded = regions.filter("excess > 1")
         if crowded.isEmpty():
-            return materialize(reduce(DataFrame.unionByName, small))
-        members = _subregions(materialize(join_lookup(members, crowded, ["region"])), sets, radius, depth)
+            return materialize_narrow(reduce(DataFrame.unionByName, small))
+        members = _subregions(materialize_narrow(join_lookup(members, crowded, ["region"])), sets, radius, depth)
 
 
 def _subregions(members: DataFrame, sets: DataFrame, radius: float, depth: int) -> DataFrame:
@@ -220,7 +220,7 @@ def _subregions(members: DataFrame, sets: DataFrame, radius: float, depth: int)
     lot = F.xxhash64("doc_id", F.lit(depth))
     seat = F.pmod(lot, F.least(F.ceil(F.col("excess") * 1.5), F.lit(_MAX_PIVOTS)))
     drawn = members.filter(heavy).groupBy("region", seat).agg(F.min_by("doc_id", lot).alias("doc_id"))
-    pivots = materialize(
+    pivots = materialize_narrow(
         _with_sets(drawn.select("region", "doc_id"), sets)
         .groupBy("region")
         .agg(F.collect_list("shingles").alias("pivots"))
