@@ -80,13 +80,15 @@ def jaccard_components(
     sets = materialize(shingle_sets(fetch(docs, candidates), width))
     links = materialize_narrow(_metric_join(candidates, sets, threshold, region_load))
 
-    components = connected_components(links.select("doc_id", "root")).selectExpr("node AS doc_id", "component")
+    components = connected_components(links.drop("links")).selectExpr("node AS doc_id", "component")
     verdicts = materialize_narrow(
         distinct.join(links.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id", "left")
         .filter("copies > 1 OR links > 0")
         .join(components, "doc_id", "left")
         .selectExpr(
-            "fingerprint", "coalesce(component, doc_id) AS component", "coalesce(links, 0) + copies - 1 AS links"
+            "fingerprint",
+            "coalesce(component, doc_id) AS component",
+            "coalesce(links, 0) + copies - 1 AS links",
         )
     )
     return join_lookup(sized, verdicts, ["fingerprint"], "left").selectExpr(
@@ -122,7 +124,9 @@ def _metric_join(candidates: DataFrame, sets: DataFrame, threshold: Fraction, re
     visitors = join_lookup(_visitors(indexed, residents, sets), candidates, ["doc_id"])
 
     def side(rows: DataFrame, outer: bool) -> DataFrame:
-        return rows.selectExpr("string(pivot) AS region", f"{outer} AS outer", "doc_id", "size", "copies", "rim")
+        return rows.selectExpr(
+            "string(pivot) AS region", f"{outer} AS outer", "doc_id", "size", "copies", "rim"
+        )
 
     members = (
         side(residents, False)
@@ -142,7 +146,9 @@ def _with_leaders(indexed: DataFrame) -> DataFrame:
     leaders = indexed.groupBy("signature").agg(
         F.min_by("doc_id", F.struct("size", "doc_id")).alias("pivot"), F.count("*").alias("following")
     )
-    return materialize_narrow(join_lookup(indexed, materialize_narrow(leaders.filter("following > 1")), ["signature"]))
+    return materialize_narrow(
+        join_lookup(indexed, materialize_narrow(leaders.filter("following > 1")), ["signature"])
+    )
 
 
 def _nearest_pivots(indexed: DataFrame, sets: DataFrame) -> DataFrame:
@@ -167,7 +173,9 @@ def _visitors(indexed: DataFrame, residents: DataFrame, sets: DataFrame) -> Data
     Sets visit only regions of higher standing than their own, so that no pair meets twice.
     """
     located = indexed.select("doc_id", "signature").join(residents, "doc_id")
-    hosts = materialize_narrow(located.selectExpr("signature", "pivot", "window", "standing AS host").distinct())
+    hosts = materialize_narrow(
+        located.selectExpr("signature", "pivot", "window", "standing AS host").distinct()
+    )
     visits = (
         join_lookup(located.select("signature", "doc_id", "standing"), hosts, ["signature"])
         .filter("host > standing")
@@ -199,14 +207,18 @@ def _divide(members: DataFrame, sets: DataFrame, radius: float, region_load: int
         members = materialize_narrow(members)
         regions = materialize_narrow(
             members.groupBy("region")
-            .agg((outer > inner).alias("heavy_side"), (F.greatest(inner, outer) / region_load).alias("excess"))
+            .agg(
+                (outer > inner).alias("heavy_side"), (F.greatest(inner, outer) / region_load).alias("excess")
+            )
             .dropna()
         )
         small.append(join_lookup(members, regions.filter("excess <= 1").select("region"), ["region"]))
         crowded = regions.filter("excess > 1")
         if crowded.isEmpty():
             return materialize_narrow(reduce(DataFrame.unionByName, small))
-        members = _subregions(materialize_narrow(join_lookup(members, crowded, ["region"])), sets, radius, depth)
+        members = _subregions(
+            materialize_narrow(join_lookup(members, crowded, ["region"])), sets, radius, depth
+        )
 
 
 def _subregions(members: DataFrame, sets: DataFrame, radius: float, depth: int) -> DataFrame:
@@ -237,8 +249,12 @@ def _subregions(members: DataFrame, sets: DataFrame, radius: float, depth: int)
     return (
         join_lookup(_with_sets(members, sets), pivots, ["region"])
         .withColumn("distances", computed_once(distances))
-        .withColumn("cell", F.explode(F.when(heavy, home).otherwise(within(allowance + 2 * radius + _ROUNDING))))
-        .select(F.concat_ws("/", "region", "cell").alias("region"), "outer", "doc_id", "size", "copies", "rim")
+        .withColumn(
+            "cell", F.explode(F.when(heavy, home).otherwise(within(allowance + 2 * radius + _ROUNDING)))
+        )
+        .select(
+            F.concat_ws("/", "region", "cell").alias("region"), "outer", "doc_id", "size", "copies", "rim"
+        )
     )
 
 
