@@ -59,11 +59,12 @@ class HiddenMarkovModel:
 
     def log10_likelihood(self, spark: SparkSession, sequence: Column) -> Column:
         """The exact probability of each whole sequence, summed over all paths of states."""
-        shared = spark.sparkContext.broadcast(self)
+        shared = _share(self, spark)
 
         @F.arrow_udf("double")
         def forward(sequences: pa.Array) -> pa.Array:
-            parts = (_forward(shared.value, *part) for part in _unpack(sequences, 8 * _SYMBOLS_PER_PASS))
+            model = HiddenMarkovModel(**shared.value)
+            parts = (_forward(model, *part) for part in _unpack(sequences, 8 * _SYMBOLS_PER_PASS))
             return pa.array(np.concatenate([np.empty(0), *parts]))
 
         return forward(sequence)
@@ -91,7 +92,7 @@ def baum_welch(
     names = [f"state_{state}" for state in range(states)]
     schema = ", ".join(["row long", *(f"{name} double" for name in names)])
     for _ in range(iterations):
-        shared = sequences.sparkSession.sparkContext.broadcast(model)
+        shared = _share(model, sequences.sparkSession)
         totals = (
             sequences.select("sequence")
             .mapInArrow(partial(_count_partition, shared, stretch, names), schema)
@@ -137,11 +138,17 @@ def expected_counts(
     return np.vstack([starts, moves * transitions, np.column_stack(emitted)])
 
 
+def _share(model: HiddenMarkovModel, spark: SparkSession) -> Broadcast:
+    """Broadcast the bare arrays, which executors can load without having this package."""
+    return spark.sparkContext.broadcast(vars(model))
+
+
 def _count_partition(
     shared: Broadcast, stretch: int, names: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    model = HiddenMarkovModel(**shared.value)
     parts = (part for batch in batches for part in _unpack(batch["sequence"], _SYMBOLS_PER_PASS))
-    counts = sum((expected_counts(shared.value, *part, stretch) for part in parts), np.zeros((1, len(names))))
+    counts = sum((expected_counts(model, *part, stretch) for part in parts), np.zeros((1, len(names))))
     rows = np.flatnonzero(counts.any(axis=1))
     yield pa.record_batch([rows, *counts[rows].T], names=["row", *names])
 
