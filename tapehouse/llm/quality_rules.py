@@ -33,7 +33,7 @@ _STATISTICS = {
 
 
 def judge_documents(
-    docs: DataFrame, coverage: float = 0.9999, support: float = 0.6, min_peers: int = 30
+    docs: DataFrame, coverage: float = 0.999999, support: float = 0.6, min_peers: int = 30
 ) -> DataFrame:
     """``text_statistics`` with each document's robust ``distance`` and whether it is ``kept``.
 
