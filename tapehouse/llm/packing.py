@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapehouse.llm.corpus import word_count
+from tapehouse.llm.corpus import one_per_id, whole_text, word_count, words_of
 from tapehouse.operators.ranking import with_rank
 from tapehouse.sources.scratch import materialize
 
@@ -69,6 +69,35 @@ def pack_batches(
     ).unionByName(sequences.filter("n_tokens = 0"), allowMissingColumns=True)
 
 
+def collate(
+    docs: DataFrame, sequences: DataFrame, tokens: Column | None = None, padding: object = ""
+) -> DataFrame:
+    """Each ``batch_id`` of ``pack_batches`` with its ``rows`` of tokens, padded and in slot order.
+
+    ``tokens`` is the array of a document's tokens, by default its words. The token budget bounds
+    what is gathered for a batch.
+    """
+    spans = sequences.dropna(subset="batch_id").groupBy("doc_id").agg(
+        F.collect_list(F.struct("*")).alias("spans")
+    )
+
+    def filled(span: Column) -> Column:
+        own = F.slice("tokens", span.first_token + 1, span.n_tokens)
+        rest = F.array_repeat(F.lit(padding), (span.padded_length - span.n_tokens).cast("int"))
+        return F.struct(
+            span.batch_id.alias("batch_id"), span.slot.alias("slot"), F.concat(own, rest).alias("row")
+        )
+
+    content = words_of(whole_text()) if tokens is None else tokens
+    return (
+        one_per_id(docs.select("doc_id", content.alias("tokens")))
+        .join(spans, "doc_id")
+        .select(F.inline(F.transform("spans", filled)))
+        .groupBy("batch_id")
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "row")))["row"].alias("rows"))
+    )
+
+
 def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
     """The ascending upper boundaries of at most ``buckets`` buckets that need the least padding."""
     lengths = np.array(sorted(histogram), dtype=np.int64)

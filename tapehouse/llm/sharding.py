@@ -93,6 +93,18 @@ def assign_shards(
     )
 
 
+def write_shards(docs: DataFrame, placement: DataFrame, path: str) -> None:
+    """Write ``docs`` as Parquet under the new folder ``path``, in ``shard=<n>/`` and in order of ``slot``.
+
+    Tasks take even ranges of slots, so a large shard is several files, whose names sort in that
+    order. Columns of ``docs`` named ``shard`` or ``slot`` are replaced.
+    """
+    placed = one_per_id(docs.drop("shard", "slot")).join(
+        placement.select("doc_id", "shard", "slot"), "doc_id"
+    )
+    placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     links = links.select("doc_id", "neighbour").filter("doc_id != neighbour")
     return links.union(links.select("neighbour", "doc_id")).distinct()

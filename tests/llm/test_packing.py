@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tapehouse.llm.packing import optimal_boundaries, pack_batches
+from tapehouse.llm.packing import collate, optimal_boundaries, pack_batches
 from tests.llm.corpora import ODD_TEXTS, documents, prose, untidy, words
 
 
@@ -56,6 +56,15 @@ def test_every_token_of_every_copy_lands_in_one_full_batch(spark):
     assert len(unfilled) == len(set(unfilled))
 
 
+def test_batches_are_collated_into_padded_rows(spark):
+    docs = documents(spark, ["a b c d e f g", " h\ni ", None, "j"])
+    sequences = pack_batches(docs, max_length=4, buckets=2, token_budget=8)
+    assert {number: sorted(rows) for number, rows in collate(docs, sequences, padding="_").collect()} == {
+        0: [["h", "i"], ["j", "_"]],
+        1: [["a", "b", "c", "d"], ["e", "f", "g", "_"]],
+    }
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert pack_batches(documents(spark, [])).collect() == []
 

@@ -7,7 +7,7 @@ from itertools import combinations
 
 from pyspark.sql import Row
 
-from tapehouse.llm.sharding import assign_shards, describe_documents, links_within
+from tapehouse.llm.sharding import assign_shards, describe_documents, links_within, write_shards
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, untidy
 
 
@@ -52,17 +52,26 @@ def test_quotas_hold_where_every_document_is_linked(spark):
     assert sum(placed[a].shard != placed[b].shard for a, b in edges) < 0.1 * len(edges)
 
 
-def test_odd_rows_and_more_shards_than_documents(spark):
-    described = describe_documents(untidy(documents(spark, [*ODD_TEXTS, None, ""])))
+def test_odd_rows_and_more_shards_than_documents(spark, tmp_path):
+    texts = [*ODD_TEXTS, None, ""]
+    docs = untidy(documents(spark, texts))
+    described = describe_documents(docs)
     rows, links = by_id(described), links_within(described, "digest")
     for number, text in enumerate(ODD_TEXTS):
         content = (text or "").encode()
         assert rows[number][1:3] == (16 + len(content), zlib.crc32(content))
     assert sorted(links.collect()) == [(number, 0) for number in (1, len(ODD_TEXTS), len(ODD_TEXTS) + 1)]
-    placed = by_id(assign_shards(described, links, shards=40))
+    placement = assign_shards(described, links, shards=40)
+    placed = by_id(placement)
     assert placed.keys() == rows.keys() and all(0 <= row.shard < 40 for row in placed.values())
     assert sum(shard_sizes(placed)) == sum(row.size for row in rows.values())
 
+    write_shards(docs, placement, f"{tmp_path}/shards")
+    stored = by_id(spark.read.parquet(f"{tmp_path}/shards"))
+    assert {n: (row.shard, row.slot, row.text) for n, row in stored.items()} == {
+        n: (row.shard, row.slot, texts[n]) for n, row in placed.items()
+    }
+
 
 def test_an_empty_table_gives_no_rows(spark):
     described = describe_documents(documents(spark, []))
