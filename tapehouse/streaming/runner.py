@@ -38,13 +38,17 @@ def start_stream(
 
     The stream ends when it has caught up, unless ``every`` (such as ``"5 minutes"``) keeps it
     polling. A batch that was stopped midway comes again, so handling it must be repeatable. With
-    ``reread_changed``, so does a file whose size or modification time has changed.
+    ``reread_changed``, so does a file whose size or modification time has changed. A file that is
+    refused stops the stream until it has been mended or taken away.
     """
     spark, ledger = warehouse.spark, f"{warehouse.root}/arrivals/{name}"
 
     def handle_and_tidy(arrivals: DataFrame, batch_id: int) -> None:
         # A batch is one file of the ledger, and so names files_per_batch files at most.
-        if paths := [filesystem.without_wildcards(arrival.path) for arrival in arrivals.collect()]:
+        announced = {arrival.path for arrival in arrivals.collect()}
+        if withdrawn := {path for path in announced if not filesystem.exists(spark, path)}:
+            log.warning("removed before they were loaded: %s", ", ".join(sorted(withdrawn)))
+        if paths := sorted(map(filesystem.without_wildcards, announced - withdrawn)):
             with scratch_scope():
                 handle_batch(files.read(paths), batch_id)
 

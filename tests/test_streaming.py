@@ -155,6 +155,8 @@ def test_an_old_feed_file_is_loaded_and_an_incomplete_one_is_refused(warehouse,
     write_files(deliveries.folder, {"prices/c.csv": FEED_FILE.replace("AAA", "BAD").replace("close", "last")})
     with pytest.raises(StreamingQueryException, match="c.csv lacks required column: close"):
         deliveries.run(*stream)
+    (deliveries.folder / "prices/c.csv").unlink()
+    deliveries.run(*stream)
     assert rows_of(
         warehouse.read(PRICES).groupBy("ticker").count()
     ) == [("AAA", 3), ("OLD", 3), ("UNLISTED", 1)]

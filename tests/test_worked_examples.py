@@ -297,3 +297,66 @@ def test_the_backlog_expects_a_document_for_each_distinct_ticker(run):
     companies, index = [("A", "1"), ("A", "1"), ("B", "1"), (None, "1")], [entry("1", "10-K", 1, "x/a.txt")]
     result = run("filing_backlog", dim_cik=companies, raw_filing_index=index, raw_filing=[("A", "9", "a")])
     assert result == [(period, "10-K", 2, 1, 1, 0.5) for period in ("2024", "2024-Q1", "all")]
+
+
+def test_a_bar_can_break_several_rules_but_an_inverted_range_holds_nothing(run):
+    bars = [(1, 1, 1, 1, 0), (None, 1, 2, 3, -1), (0.00001, 2, 1, 2, 5), (9, math.inf, 1, 9, None)]
+    assert run("bar_validation", raw_price=[("A", day(n), *bar) for n, bar in enumerate(bars, 1)]) == [
+        *(("A", day(2), rule) for rule in ("bad_volume", "high_below_low", "missing_price")),
+        *(("A", day(3), rule) for rule in ("outside_range", "zero_price")),
+        *(("A", day(4), rule) for rule in ("bad_volume", "missing_price")),
+    ]
+
+
+def test_nan_and_null_are_one_version_of_a_bar(run):
+    closes = {"A": [math.nan, None], "B": [1, 1, 3], "a": [1], None: [1, 1]}
+    feed = [feed_row(ticker, day(1), close, day(2)) for ticker in closes for close in closes[ticker]]
+    assert run("feed_key_conflicts", price_feed=feed) == [
+        ("A", day(1), 2, 1, 1, None, None), ("B", day(1), 3, 1, 2, 1, 3)
+    ]
+
+
+def test_returns_reach_across_unusable_closes(run):
+    expected = [("A", day(4), day(1), 1.0, math.log(2)), ("A", day(5), day(4), 0.0, 0.0)]
+    assert_same_rows(run("daily_returns", raw_price=history("A", [2, 0.00001, math.inf, 4, 4])), expected)
+
+
+def test_a_symbol_in_another_case_is_both_added_and_removed(run):
+    lines = [("other/a", n, line) for n, line in enumerate(["Name|ACT Symbol", "|KEPT", "|abc", "|aTest"], 1)]
+    stored = dict(dim_ticker=zip(["KEPT", "ABC", "ABC", None]), raw_price=history("ABC", [1, None]))
+    assert run("symbol_changes", listing_lines=lines, **stored) == [
+        ("ABC", "removed", day(2)), ("abc", "added", None)
+    ]
+
+
+def test_a_ticker_that_moves_to_another_cik_is_two_changes(run):
+    body = '{"0": {"cik_str": 2, "ticker": "A", "title": "New"}, "1": {"cik_str": 3, "ticker": "B"}}'
+    stored = [("A", "0000000001", "Old"), ("B", "0000000003", "b"), ("B", "0000000003", "Z")]
+    assert run("company_map_changes", company_json=[("f", body)], dim_cik=stored) == [
+        ("A", "0000000001", "removed", "Old", None),
+        ("A", "0000000002", "added", None, "New"),
+        ("B", "0000000003", "retitled", "Z", None),
+    ]
+
+
+def test_a_ticker_is_ready_with_one_cik_a_report_and_yesterdays_close(run):
+    assert run(
+        "ticker_readiness",
+        dim_ticker=zip([" A ", "a", "B", "C"]),
+        dim_cik=[("A", "1"), ("a", "1"), ("B", "2")],
+        raw_price=[
+            dict(ticker=name, date=f"2024-08-{at}", close=1) for name, at in [("A", 14), ("a", 14), ("B", 13)]
+        ],
+        raw_filing_index=[entry("1", "10-K", 1), entry("1", "8-K", 2)],
+        raw_filing=[("A", "1", "x"), ("a", "1", "x"), ("B", "2", "y")],
+    ) == [
+        ("a", 1, 1, "2024-08-14", 1, day(1), 1, True),
+        ("b", 1, 1, "2024-08-13", 0, None, 1, False),
+        ("c", 0, 0, None, 0, None, 0, False),
+    ]
+
+
+def test_copies_of_a_filing_disagree_even_by_a_line_end(run):
+    copies = [("a", "1", "x", "t\n"), ("B", "1", "x", "t\r\n"), ("C", "2", "x", None), ("a", "1", "y", "t")]
+    filings = [(*key, None, None, text) for *key, text in copies]
+    assert run("repeated_accessions", raw_filing=filings) == [("x", 3, ["B", "C", "a"], 2, 2)]
