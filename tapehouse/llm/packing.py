@@ -77,9 +77,8 @@ def collate(
     ``tokens`` is the array of a document's tokens, by default its words. The token budget bounds
     what is gathered for a batch.
     """
-    spans = sequences.dropna(subset="batch_id").groupBy("doc_id").agg(
-        F.collect_list(F.struct("*")).alias("spans")
-    )
+    batched = sequences.dropna(subset="batch_id")
+    spans = batched.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("spans"))
 
     def filled(span: Column) -> Column:
         own = F.slice("tokens", span.first_token + 1, span.n_tokens)

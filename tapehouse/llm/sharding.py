@@ -99,10 +99,9 @@ def write_shards(docs: DataFrame, placement: DataFrame, path: str) -> None:
     Tasks take even ranges of slots, so a large shard is several files, whose names sort in that
     order. Columns of ``docs`` named ``shard`` or ``slot`` are replaced.
     """
-    placed = one_per_id(docs.drop("shard", "slot")).join(
-        placement.select("doc_id", "shard", "slot"), "doc_id"
-    )
-    placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
+    place = ["shard", "slot"]
+    placed = one_per_id(docs.drop(*place)).join(placement.select("doc_id", *place), "doc_id")
+    placed.orderBy(place).write.partitionBy("shard").parquet(path)
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
