@@ -81,9 +81,7 @@ def new_filings(
         ordinary=usable,
         hot=lambda rows: latest(usable(rows)),
     )
-    texts = latest(downloads.repartition("accession")).selectExpr(
-        "accession", "filename AS fetched", "content"
-    )
+    texts = latest(downloads.repartition("accession")).withColumnRenamed("filename", "fetched")
     # All three steps group by accession and more. An equality on the filename would become a
     # second join key, and Spark would shuffle the texts again for it.
     same_file = F.col("fetched").between(F.col("filename"), F.col("filename"))

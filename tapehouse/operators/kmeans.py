@@ -3,7 +3,7 @@
 With heavy outliers, the start decides how good the grouping gets, and a single start can end at
 twice the best cost. Many starts therefore run side by side. Each k-means++ draw (Arthur and
 Vassilvitskii, 2007) and each of Lloyd's iterations is one Spark aggregation over all rows for
-all starts, and the driver holds nothing but the centres.
+all starts, and nothing but the centres is collected.
 """
 
 import json
