@@ -64,7 +64,7 @@ class HiddenMarkovModel:
         @F.arrow_udf("double")
         def forward(sequences: pa.Array) -> pa.Array:
             model = HiddenMarkovModel(**shared.value)
-            parts = (_forward(model, *part) for part in _unpack(sequences, 8 * _SYMBOLS_PER_PASS))
+            parts = (_forward(model, *part) for part in _unpack(sequences, 2 * _SYMBOLS_PER_PASS))
             return pa.array(np.concatenate([np.empty(0), *parts]))
 
         return forward(sequence)
