@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.operators.bloom import probably_among
+from tapehouse.operators.joins import fits_in_broadcast
 from tapehouse.operators.skew import shuffle_partitions
 from tapehouse.sources.scratch import materialize
 
@@ -19,12 +20,24 @@ def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """``rows`` with exactly one row for each id.
 
     Rows without an id are left out, since no result could refer to them. Of rows that share an
-    id, one stands for all, and it is the same one in every run. Only the ids are shuffled
-    unless some do repeat.
+    id, one stands for all, and it is the same one in every run. The other rows are not
+    shuffled, unless the repeated ids are too many to broadcast.
     """
     rows = rows.filter(F.col(key).isNotNull())
-    if rows.groupBy(key).count().filter(F.col("count") > 1).count() == 0:
+    repeated = rows.groupBy(key).count().filter(F.col("count") > 1).select(key)
+    if repeated.count() == 0:
         return rows
+    repeated = materialize_narrow(repeated)
+    if not fits_in_broadcast(repeated):
+        return _first_per_id(rows, key)
+    alone, rivals = (
+        rows.join(F.broadcast(repeated), rows[key] == repeated[key], how) for how in ("anti", "semi")
+    )
+    return alone.union(_first_per_id(rivals, key))
+
+
+def _first_per_id(rows: DataFrame, key: str) -> DataFrame:
+    """Spark drops the losers before the shuffle too, so a task sends one row for each id."""
     packed = rows.select(F.struct("*").alias("row"))
     order = Window.partitionBy(F.col("row")[key]).orderBy(F.to_json("row"))
     return packed.withColumn("place", F.row_number().over(order)).filter("place = 1").select("row.*")

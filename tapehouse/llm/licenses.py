@@ -26,6 +26,9 @@ from tapehouse.sources.scratch import materialize
 UNKNOWN = "unknown"
 MIN_SIMILARITY = 0.75
 
+# A line feed, unless it is a wrap: one in mid-sentence, after 45 to 100 characters and before at most 100.
+_PARAGRAPH_BREAK = r"(?md)\n(?:(?<!^.{44,99}[^\s.!?] ?\r?\n)|(?=.{101}))"
+
 _VARIANTS = 6
 _CONTEXTS = 256
 _CALIBRATION_SHARE = 0.25
@@ -52,11 +55,12 @@ class LicenseModel:
     ) -> DataFrame:
         """One row per row of ``docs``: ``doc_id``, ``license``, ``licenses`` and ``findings``.
 
-        Every line of every text is classified as a paragraph. A finding is a ``paragraph``
-        (counted from 0) whose ``family`` has at least ``min_probability``. It is ``confirmed``
-        if its ``similarity``, the largest share of one notice's bigrams that it holds, is at
-        least ``min_similarity``. ``licenses`` lists the confirmed families and ``license`` is the
-        likeliest, the first in the text on a tie.
+        Every paragraph of every text is classified. That is a line, or several where a sentence
+        is wrapped as in a file's header. A finding is a ``paragraph`` (counted from 0) whose
+        ``family`` has at least ``min_probability``. It is ``confirmed`` if its ``similarity``,
+        the largest share of one notice's bigrams that it holds, is at least ``min_similarity``.
+        ``licenses`` lists the confirmed families and ``license`` is the likeliest, the first in
+        the text on a tie.
 
         Without a confirmed finding, as for null and empty texts, ``license`` is unknown. Repeated
         rows and null ids are scanned like any other, further columns are ignored, and an empty
@@ -193,7 +197,7 @@ def _calibrated(model: LicenseModel, held_out: DataFrame) -> LicenseModel:
 
 
 def _paragraphs() -> Column:
-    return F.split(whole_text(), "\n")
+    return F.split(whole_text(), _PARAGRAPH_BREAK)
 
 
 def _words(text: Column) -> Column:

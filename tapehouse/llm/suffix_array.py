@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.evaluation import ship_with_tasks
 from tapehouse.llm.corpus import materialize_narrow
-from tapehouse.operators.joins import join_lookup
+from tapehouse.operators.joins import fits_in_broadcast, join_lookup
 
 ship_with_tasks(__name__)
 
@@ -152,12 +152,9 @@ def _with_lcp(entries: DataFrame, levels: list[DataFrame], first_width: int) ->
     for level, ranks in reversed(list(enumerate(levels))):
         symbols_per_item = first_width * 2 ** (level - 1) if level else 1
         descending = descending.unionByName(pairs.filter(in_doubt & (F.col("level") == level)))
-        for side in ("this", "that"):
-            # A pair that is already settled looks for a rank of its own that does not exist.
-            wanted = descending.withColumn(side, F.coalesce(side, -1 - F.col("rank")))
-            descending = wanted.join(ranks.toDF(f"{side}_key", side), side, "left")
         descending = (
-            descending.withColumn("equal", _common_length(F.col("this_key"), F.col("that_key")))
+            _with_keys(descending, ranks)
+            .withColumn("equal", _common_length(F.col("this_key"), F.col("that_key")))
             .withColumn("lcp", F.col("lcp") + F.zeroifnull("equal") * symbols_per_item)
             .withColumns({side: F.get(f"{side}_key", "equal") for side in ("this", "that")})
             .select(pairs.columns)
@@ -165,6 +162,18 @@ def _with_lcp(entries: DataFrame, levels: list[DataFrame], first_width: int) ->
     return descending.unionByName(pairs.filter(~in_doubt)).drop("level", "this", "that")
 
 
+def _with_keys(pairs: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Add the keys behind the ranks ``this`` and ``that``. A widely shared passage is a hot rank."""
+    if not fits_in_broadcast(ranks):
+        # Finding the hot ranks reads the pairs again.
+        pairs = materialize_narrow(pairs)
+    for side in ("this", "that"):
+        # A pair that is already settled looks for a rank of its own that does not exist.
+        wanted = pairs.withColumn(side, F.coalesce(side, -1 - F.col("rank")))
+        pairs = join_lookup(wanted, ranks.toDF(f"{side}_key", side), [side], "left")
+    return pairs
+
+
 def _common_length(first: Column, second: Column) -> Column:
     """How many leading items two different arrays share."""
     equal = F.zip_with(first, second, lambda a, b: a.eqNullSafe(b))
