@@ -1,5 +1,7 @@
 """The licence classifier on wordings that it was not trained on."""
 
+import textwrap
+
 import pytest
 
 from tapehouse.llm.licenses import UNKNOWN, train_license_model
@@ -42,6 +44,28 @@ def test_notices_are_found_alone_and_inside_long_paragraphs(spark, model):
     assert finding.paragraph == 1 and finding.probability > 0.9 and finding.similarity == 1
 
 
+@pytest.mark.parametrize("marker, line_end", [("", "\n"), ("# ", "\n"), (" * ", "\r\n")])
+def test_notices_are_found_wherever_a_header_wraps_them(spark, model, marker, line_end):
+    wrap = textwrap.TextWrapper(72, marker, marker).wrap
+    cases = [
+        (line_end.join(wrap(f"{prose(5, shift)} {notice}")), family)
+        for notice, family in NOTICES.items()
+        for shift in range(4, 18)
+    ]
+    result = by_id(model.scan(documents(spark, [header for header, _ in cases])))
+    assert [result[n].license for n in range(len(cases))] == [family for _, family in cases]
+
+
+def test_notices_on_neighbouring_lines_stay_apart(spark, model):
+    lines = [
+        "The code of Widgetry is released under the MIT license.",
+        "Its maps and all of its drawings are available under CC BY-SA 4.0",
+        f"{prose(1, 40)} All rights reserved.",
+    ]
+    (row,) = model.scan(documents(spark, ["\n".join(lines)])).collect()
+    assert [finding[:2] for finding in row.findings] == [(0, "mit"), (1, "cc-by-sa"), (2, "proprietary")]
+
+
 def test_a_prediction_without_a_matching_notice_is_not_confirmed(spark, model):
     (row,) = model.scan(documents(spark, ["Is the Mozilla Public License any good?"])).collect()
     assert [(finding.family, finding.confirmed) for finding in row.findings] == [("mpl", False)]

@@ -79,5 +79,12 @@ def test_overlapping_runs_over_few_distinct_lines(spark):
     assert [result[n].text for n in range(len(texts))] == by_trying_all(texts, 9)
 
 
+def test_a_passage_behind_many_different_openings_without_broadcasts(spark, no_broadcasts):
+    texts = [f"title {n}\nlead {n}\nshared passage\n{ending}" for n in range(60) for ending in ("yes", "no")]
+    result = by_id(delete_repeated_lines(documents(spark, texts), min_chars=20, first_width=2))
+    assert [result[n].text for n in range(len(texts))] == by_trying_all(texts, 20)
+    assert [result[n].text for n in (2, 3)] == [texts[2], "no"]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert delete_repeated_lines(documents(spark, [])).collect() == []
