@@ -63,16 +63,22 @@ class Warehouse:
         """Whether the table has been created."""
         return any(self._contents(table))
 
-    def read(self, table: Table, *, missing_ok: bool = False) -> DataFrame:
-        """The table's current rows. With ``missing_ok``, an absent table counts as empty."""
+    def read(self, table: Table, *, missing_ok: bool = False, periods: list | None = None) -> DataFrame:
+        """The table's current rows. With ``missing_ok``, an absent table counts as empty.
+
+        ``periods`` selects values of ``table.period``; the files of other periods are not opened.
+        """
         contents = self._contents(table)
         if not (any(contents) or missing_ok):
             raise MissingInputError(f"table {table.name} does not exist in {self.root}")
         rows = self._scan(table, contents.rows)
-        if not contents.updates:
-            return rows
-        updates = self._latest_updates(table, contents.updates)
-        return updates.unionByName(rows.join(updates, list(table.key), "left_anti"))
+        if periods is not None and contents.rows:
+            filed_under = F.regexp_extract("_metadata.file_path", "/period=([^/]*)/[^/]*$", 1)
+            rows = rows.filter(filed_under.isin("", *map(str, periods)))
+        if contents.updates:
+            updates = self._latest_updates(table, contents.updates)
+            rows = updates.unionByName(rows.join(updates, list(table.key), "left_anti"))
+        return rows if periods is None else rows.filter(F.expr(table.period).isin(periods))
 
     def register_views(self, tables: Iterable[Table] = CORE_TABLES) -> None:
         """Make the tables, as they are now, available to Spark SQL under their names."""

@@ -63,9 +63,10 @@ def stream_prices(warehouse: Warehouse, feed: FileStream, every: str | None = No
         counts = years.agg(F.lit(batch_id), F.sum("rows_read"), F.sum("rows_rejected"), F.min("first"))
         warehouse.upsert(PRICE_BATCHES, counts.toDF(*PRICE_BATCHES.columns).fillna(0))
         # With a range for each year, one old bar does not bring in all the years since.
-        spans = (F.col("date").between(year.first, year.last) for year in years.dropna().collect())
-        unchanged, stored = warehouse.unchanged(PRICES), warehouse.read(STREAMED_PRICES, missing_ok=True)
-        nearby = stored.filter(reduce(or_, spans, F.lit(False)))
+        spans = {row.year: F.col("date").between(row.first, row.last) for row in years.dropna().collect()}
+        unchanged = warehouse.unchanged(PRICES)
+        stored = warehouse.read(STREAMED_PRICES, missing_ok=True, periods=list(spans))
+        nearby = stored.filter(reduce(or_, spans.values(), F.lit(False)))
         warehouse.merge(STREAMED_PRICES, first_bar_changes(feed_bars(batch), nearby), unchanged)
 
     return start_stream(warehouse, PRICES.name, feed, load, every)

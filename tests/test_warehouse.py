@@ -1,5 +1,6 @@
 """Stored tables show whole writes only, whatever fails in between."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -27,6 +28,22 @@ def test_an_absent_table_is_an_error_unless_it_may_count_as_empty(warehouse):
     assert not warehouse.exists(NOTES)
 
 
+def test_reading_some_years_opens_no_file_of_another(spark, tmp_path):
+    def bar(ticker: str, year: int, close: float = 1.0) -> dict:
+        return dict(ticker=ticker, date=date(year, 6, 1), close=close)
+
+    warehouse = Warehouse(spark, write_tables(tmp_path, raw_price=[bar("A", 2023), bar("A", 2024)]))
+    warehouse.append(PRICES, frame(spark, PRICES, [bar("B", year) for year in (2022, 2023, 2024)]))
+    warehouse.upsert(PRICES, frame(spark, PRICES, [bar("A", 2023, 2.0), bar("B", 2024, 2.0)]))
+    (other_year,) = tmp_path.glob("raw_price/*-append/period=2023/*.parquet")
+    # Damage made up for the test: opening this file would fail.
+    other_year.write_text("not a Parquet file")
+
+    chosen = warehouse.read(PRICES, periods=[2022, 2024]).select("ticker", F.year("date"), "close")
+    assert sorted(chosen.collect()) == [("A", 2024, 1.0), ("B", 2022, 1.0), ("B", 2024, 2.0)]
+    assert warehouse.read(PRICES, periods=[]).isEmpty()
+
+
 def test_writing_no_rows_creates_the_table(warehouse):
     warehouse.append(NOTES, notes(warehouse))
     assert warehouse.exists(NOTES) and warehouse.read(NOTES).isEmpty()
