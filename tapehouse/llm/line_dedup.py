@@ -1,32 +1,33 @@
 """Deleting runs of lines that the corpus has had before.
 
 Each document becomes a sequence of line ids. A suffix array over these sequences shows the
-maximal runs that also occur earlier. Working with runs lets a short, common line such as a
-closing brace go with the passage that it is part of, and stay where it stands alone.
+maximal runs that also occur earlier. Working with runs lets a blank line go with the passage
+that it is part of, and stay where it only separates new paragraphs.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.llm.corpus import let, materialize_narrow, one_per_id
+from tapehouse.llm.corpus import WORD, let, materialize_narrow, one_per_id
 from tapehouse.llm.suffix_array import build_suffix_array, longest_previous_factors
 from tapehouse.operators.joins import join_lookup
 from tapehouse.sources.scratch import materialize
 
 
-def delete_repeated_lines(docs: DataFrame, min_chars: int = 50, first_width: int = 16) -> DataFrame:
-    """Delete every run of lines with at least ``min_chars`` characters that also starts earlier.
+def delete_repeated_lines(docs: DataFrame, min_chars: int = 0, first_width: int = 16) -> DataFrame:
+    """Delete every run of lines that holds a word and also starts earlier.
 
     Earlier means in a document with a smaller id, or further up in the same one, so the first
     copy of every line stays. Lines end at line feeds and compare exactly. The result has
     ``doc_id``, the remaining ``text``, ``n_lines``, ``n_deleted``, the maximal ``deleted_runs``
     (``start`` and ``end``, lines counted from 0, the end excluded), and the whole input row as
     ``original``, so no input column can clash. ``first_width`` is how many lines the first sort
-    of suffixes compares; no result depends on it.
+    of suffixes compares; no result depends on it. A caller that wants short repeats kept, such as
+    the closing braces of source code, can spare the runs of fewer than ``min_chars`` characters.
 
     A null text stays null and has no lines. A later copy of a whole text becomes empty unless it
-    is shorter than ``min_chars``. Texts of any length are used whole. Ids are treated as in
-    ``one_per_id``, and an empty table gives no rows.
+    is blank or spared. Texts of any length are used whole. Ids are treated as in ``one_per_id``,
+    and an empty table gives no rows.
     """
     docs = one_per_id(docs).select(F.col("doc_id").cast("long"), F.struct("*").alias("original"))
     lines = F.split("original.text", "\n")
@@ -66,6 +67,10 @@ def _without(lines: Column, runs: Column, min_chars: int) -> Column:
     def between(start: Column, end: Column) -> Column:
         return F.slice(lines, start + 1, F.greatest(end - start, F.lit(0)))
 
+    def goes(run: Column) -> Column:
+        passage = F.concat_ws("", between(run.start, run.end))
+        return let(passage, lambda text: text.rlike(WORD) & (F.length(text) >= min_chars))
+
     def edit(deleted: Column) -> Column:
         resumes, stops = F.array_prepend(deleted["end"], 0), F.array_append(deleted["start"], n_lines)
         return let(
@@ -79,6 +84,4 @@ def _without(lines: Column, runs: Column, min_chars: int) -> Column:
         )
 
     n_lines = F.zeroifnull(F.array_size(lines))
-    return let(
-        F.filter(runs, lambda run: F.length(F.concat_ws("", between(run.start, run.end))) >= min_chars), edit
-    )
+    return let(F.filter(runs, goes), edit)

@@ -5,20 +5,21 @@ import random
 
 from tapehouse.llm import suffix_array
 from tapehouse.llm.line_dedup import delete_repeated_lines
-from tests.llm.corpora import CLASHING, LONG_TEXT, ODD_TEXTS, by_id, documents, prose, untidy
+from tests.llm.corpora import CLASHING, LONG_TEXT, ODD_TEXTS, by_id, documents, prose, untidy, words
 
 
 def common_length(first: list, second: list) -> int:
     return len(os.path.commonprefix([first, second]))
 
 
-def by_trying_all(texts: list[str | None], min_chars: int) -> list[str | None]:
+def by_trying_all(texts: list[str | None], min_chars: int = 0) -> list[str | None]:
     earlier, edited = [], []
     for text in texts:
         lines, deleted = [] if text is None else text.split("\n"), set()
         for start in range(len(lines)):
             run = max((common_length(lines[start:], suffix) for suffix in earlier), default=0)
-            if sum(map(len, lines[start : start + run])) >= min_chars:
+            passage = "".join(lines[start : start + run])
+            if words(passage) and len(passage) >= min_chars:
                 deleted.update(range(start, start + run))
             earlier.append(lines[start:])
         edited.append(text and "\n".join(line for n, line in enumerate(lines) if n not in deleted))
@@ -50,7 +51,7 @@ def test_order_lcp_and_previous_factors_across_many_blocks(spark, configure, mon
     }
 
 
-def test_later_runs_go_and_short_chance_repeats_stay(spark):
+def test_later_runs_go_and_short_repeats_stay_only_on_request(spark):
     passage, own = prose(1, 60, per_line=20), [prose(n, 20) for n in range(2, 6)]
     texts = [
         f"{own[0]}\n{passage}\n}}",
@@ -64,13 +65,24 @@ def test_later_runs_go_and_short_chance_repeats_stay(spark):
 
     result = by_id(delete_repeated_lines(untidy(documents(spark, texts))))
 
-    assert [result[n].text for n in range(len(result))] == by_trying_all(texts, 50)
-    assert [result[n].text for n in range(4)] == [texts[0], f"{own[1]}\n{own[2]}", texts[2], "short"]
+    assert [result[n].text for n in range(len(result))] == by_trying_all(texts)
+    assert [result[n].text for n in range(4)] == [texts[0], f"{own[1]}\n{own[2]}", own[3], "short"]
     assert result[1][2:5] == (6, 4, [(1, 5)])
     assert result[4][1:5] == (None, 0, 0, [])
     assert result[len(texts) - 1].text == "new start\nnew end"
     assert {result[1].original[name] for name in CLASHING} == {"clash"}
 
+    spared = by_id(delete_repeated_lines(untidy(documents(spark, texts)), min_chars=50))
+    assert [spared[n].text for n in range(len(spared))] == by_trying_all(texts, 50)
+    assert [spared[n].text for n in range(4)] == [texts[0], f"{own[1]}\n{own[2]}", texts[2], "short"]
+
+
+def test_a_short_line_stays_once_however_many_share_it_and_paragraph_breaks_stay(spark):
+    texts = [f"title {n}\n\nlead {n}\nShare this\nend {n}" for n in range(300)] + ["a\nrare", "rare\nb"]
+    result = by_id(delete_repeated_lines(documents(spark, texts)))
+    stripped = [f"title {n}\n\nlead {n}\nend {n}" for n in range(1, 300)]
+    assert [result[n].text for n in range(len(texts))] == [texts[0], *stripped, "a\nrare", "b"]
+
 
 def test_overlapping_runs_over_few_distinct_lines(spark):
     draw = random.Random(2)
