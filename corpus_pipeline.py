@@ -12,6 +12,7 @@ from tapehouse.llm.corpus import WORD, one_per_id
 from tapehouse.llm.jaccard_join import jaccard_components
 from tapehouse.llm.line_dedup import delete_repeated_lines
 from tapehouse.llm.mixing import in_training_order
+from tapehouse.llm.ordering import written_order
 from tapehouse.llm.packing import pack_batches
 from tapehouse.llm.queries import curriculum, quality_model, read_table
 from tapehouse.sources.scratch import new_scratch_folder, scratch_scope
@@ -47,8 +48,8 @@ def mix_by_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every copy of every document as sequences in token-budget batches."""
-    return pack_batches(docs)
+    """Every copy of every document as sequences in token-budget batches, which follow the rows' order."""
+    return pack_batches(docs, order=written_order(docs))
 
 
 STAGES = [

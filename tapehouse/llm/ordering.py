@@ -1,7 +1,8 @@
-"""Running totals over groups of any size."""
+"""Running totals over groups of any size, and the order of stored rows."""
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,3 +33,16 @@ def with_offset(
     return join_lookup(ranged, measured(starts), share).select(
         *rows.columns, (F.col("_start") + F.sum(amount).over(so_far) - F.col(amount)).alias("offset")
     )
+
+
+def written_order(rows: DataFrame) -> Column:
+    """A column that sorts the rows of a Parquet table as they were written, and others as they stand.
+
+    Spark reads a table's largest files first, so a sorted table does not come back sorted.
+    """
+    try:
+        stored = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    part = F.regexp_extract(stored["file_name"], r"^part-(\d+)", 1).try_cast("long")
+    return F.struct(part.alias("part"), stored["file_name"].alias("file"), stored["row_index"].alias("row"))

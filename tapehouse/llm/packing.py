@@ -12,7 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapehouse.llm.corpus import one_per_id, whole_text, word_count, words_of
+from tapehouse.llm.corpus import materialize_narrow, one_per_id, whole_text, word_count, words_of
+from tapehouse.operators.joins import join_lookup
 from tapehouse.operators.ranking import with_rank
 from tapehouse.sources.scratch import materialize
 
@@ -24,6 +25,7 @@ def pack_batches(
     token_budget: int = 32_768,
     tokens: Column | None = None,
     seed: int = 0,
+    order: Column | None = None,
 ) -> DataFrame:
     """One row per sequence, with the span of its document that it holds and its place in a batch.
 
@@ -34,13 +36,17 @@ def pack_batches(
     tokens, padding included, and only the last one of a bucket may have room left. ``seed``
     shuffles the sequences of each bucket, so equal lengths are no tie.
 
+    ``order`` tells when each row is due in training, and takes the place of the shuffle. Each
+    bucket is then filled in that order, and batches are numbered by their first sequence across
+    all buckets. Rows that are due together go by id, and a null comes first.
+
     A null or empty text gives one row with no tokens and no batch. Rows that share an id are all
     packed and are told apart by ``copy``, because a mix repeats documents on purpose. Rows
     without an id are left out, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < max_length <= token_budget or buckets < 1:
         raise ValueError("packing needs a bucket, and a max_length from 1 to token_budget")
-    sequences = materialize(_sequences(docs, word_count() if tokens is None else tokens, max_length))
+    sequences = materialize(_sequences(docs, word_count() if tokens is None else tokens, max_length, order))
     filled = sequences.filter("n_tokens > 0")
     # There are at most max_length different lengths.
     histogram = dict(filled.groupBy("n_tokens").count().collect())
@@ -56,17 +62,19 @@ def pack_batches(
 
     bucket = F.size(F.filter(F.lit(boundaries), lambda boundary: boundary < F.col("n_tokens")))
     identity = ["doc_id", "copy", "first_token"]
-    ranked = with_rank(
-        filled.withColumn("bucket", bucket), ["bucket"], [F.xxhash64(F.lit(seed), *identity), *identity]
-    )
+    turn = [F.xxhash64(F.lit(seed), *identity) if order is None else "due", *identity]
+    ranked = with_rank(filled.withColumn("bucket", bucket), ["bucket"], turn)
     place, capacity = F.col("rank") - 1, of_bucket(capacities)
-    return ranked.select(
+    placed = ranked.select(
         *sequences.columns,
         "bucket",
         of_bucket(boundaries).alias("padded_length"),
         (of_bucket(first_batches) + F.call_function("div", place, capacity)).alias("batch_id"),
         (place % capacity).alias("slot"),
-    ).unionByName(sequences.filter("n_tokens = 0"), allowMissingColumns=True)
+    )
+    if order is not None:
+        placed = _renumbered(placed, turn)
+    return placed.unionByName(sequences.filter("n_tokens = 0"), allowMissingColumns=True).drop("due")
 
 
 def collate(
@@ -115,15 +123,24 @@ def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
     return sorted(int(lengths[end - 1]) for end in ends if end)
 
 
-def _sequences(docs: DataFrame, tokens: Column, max_length: int) -> DataFrame:
-    """Each copy of each document, cut into spans of at most ``max_length`` tokens."""
+def _renumbered(placed: DataFrame, turn: list[Column | str]) -> DataFrame:
+    """``placed`` with its batches numbered by the ``turn`` of their first sequences."""
+    openers = materialize_narrow(placed.filter("slot = 0")).withColumn("all", F.lit(True))
+    numbers = with_rank(openers, ["all"], turn).select("batch_id", (F.col("rank") - 1).alias("number"))
+    numbered = join_lookup(placed, materialize_narrow(numbers), ["batch_id"])
+    return numbered.withColumn("batch_id", F.col("number")).select(placed.columns)
+
+
+def _sequences(docs: DataFrame, tokens: Column, max_length: int, order: Column | None) -> DataFrame:
+    """Each copy of each document in spans of at most ``max_length`` tokens, with any ``order`` as ``due``."""
     size, copies = F.col("size"), F.col("count")
+    due, timing = ([], []) if order is None else (["due"], [order.alias("due")])
     return (
         docs.filter(F.col("doc_id").isNotNull())
-        .select("doc_id", F.greatest(tokens.cast("long"), F.lit(0)).alias("size"))
-        .groupBy("doc_id", "size")
+        .select("doc_id", F.greatest(tokens.cast("long"), F.lit(0)).alias("size"), *timing)
+        .groupBy("doc_id", *due, "size")
         .count()
-        .withColumn("so_far", F.sum(copies).over(Window.partitionBy("doc_id").orderBy("size")))
+        .withColumn("so_far", F.sum(copies).over(Window.partitionBy("doc_id").orderBy(*due, "size")))
         .withColumn("copy", F.explode(F.sequence(F.col("so_far") - copies, F.col("so_far") - 1)))
         .withColumn(
             "first_token", F.explode(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(max_length)))
@@ -133,5 +150,6 @@ def _sequences(docs: DataFrame, tokens: Column, max_length: int) -> DataFrame:
             "copy",
             "first_token",
             F.least(size - F.col("first_token"), F.lit(max_length)).alias("n_tokens"),
+            *due,
         )
     )

@@ -8,7 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from tapehouse.llm.packing import collate, optimal_boundaries, pack_batches
+from tapehouse.sources.scratch import materialize
 from tests.llm.corpora import ODD_TEXTS, documents, prose, untidy, words
 
 
@@ -56,6 +58,22 @@ def test_every_token_of_every_copy_lands_in_one_full_batch(spark):
     assert len(unfilled) == len(set(unfilled))
 
 
+def test_the_pipeline_fills_and_numbers_batches_in_training_order(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    draw = random.Random(1)
+    records = [{"text": prose(n, draw.randrange(1, 3000)), "source": "abc"[n % 3]} for n in range(150)]
+    mixed = corpus_pipeline.mix_by_curriculum(spark, documents(spark, records), "")
+    turns = defaultdict(list)
+    for turn, row in enumerate(mixed.collect()):
+        turns[row.doc_id].append(turn)
+
+    for given in (materialize(mixed), mixed):
+        rows = corpus_pipeline.pack_into_batches(spark, given, "").orderBy("batch_id", "slot").collect()
+        in_training = sorted(rows, key=lambda row: (turns[row.doc_id][row["copy"]], row.first_token))
+        assert sorted(rows, key=lambda row: row.bucket) == sorted(in_training, key=lambda row: row.bucket)
+        assert [row.batch_id for row in in_training if row.slot == 0] == list(range(rows[-1].batch_id + 1))
+
+
 def test_batches_are_collated_into_padded_rows(spark):
     docs = documents(spark, ["a b c d e f g", " h\ni ", None, "j"])
     sequences = pack_batches(docs, max_length=4, buckets=2, token_budget=8)
