@@ -24,7 +24,7 @@ from tapehouse.llm.arrays import places_within, portions, starts_of
 ship_with_tasks(__name__)
 
 # A sequence is a binary value that holds one of these per symbol, and is never empty.
-SYMBOL = np.dtype("<u2")
+SYMBOL = np.dtype("<u4")
 
 _SYMBOLS_PER_PASS = 1 << 18
 _PSEUDO_COUNT = 0.1
@@ -75,15 +75,15 @@ def baum_welch(
     background: np.ndarray,
     states: int = 16,
     iterations: int = 8,
-    stretch: int = 512,
+    stretch: int | None = None,
     smoothing: float = 0.05,
     seed: int = 0,
 ) -> HiddenMarkovModel:
     """Fit a model to the ``sequence`` column, whose symbols have the frequencies ``background``.
 
     Every iteration reads every symbol. A task sums its expected counts into one table, and Spark
-    adds these up row by row. The backward pass needs memory in proportion to a sequence's
-    length, so long ones are learnt from in consecutive pieces of ``stretch`` symbols.
+    adds these up row by row. Each sequence is learnt from as one chain, which needs memory in
+    proportion to its length, unless ``stretch`` asks for consecutive pieces of that many symbols.
     """
     noise = np.random.default_rng(seed).lognormal(size=(len(background), states))
     # States that tend to persist at first soon come to stand for different kinds of text.
@@ -108,16 +108,36 @@ def baum_welch(
 
 
 def expected_counts(
-    model: HiddenMarkovModel, symbols: np.ndarray, lengths: np.ndarray, stretch: int
+    model: HiddenMarkovModel, symbols: np.ndarray, lengths: np.ndarray, stretch: int | None = None
 ) -> np.ndarray:
     """The forward-backward pass over sequences laid end to end, in the layout of ``from_counts``."""
+    counts = _no_counts(model)
+    _add_counts(counts, model, symbols, lengths, stretch)
+    return counts
+
+
+def _no_counts(model: HiddenMarkovModel) -> np.ndarray:
+    symbols, states = model.emissions.shape
+    return np.zeros((1 + states + symbols, states))
+
+
+def _add_counts(
+    counts: np.ndarray,
+    model: HiddenMarkovModel,
+    symbols: np.ndarray,
+    lengths: np.ndarray,
+    stretch: int | None,
+) -> None:
+    """Add ``expected_counts`` to ``counts``, touching only the rows of the symbols that occur."""
+    stretch = stretch or lengths.max()
     pieces = -(-lengths // stretch)
     skipped = places_within(pieces) * stretch
     symbols, steps, order = _by_time(symbols, np.minimum(np.repeat(lengths, pieces) - skipped, stretch))
     opens_sequence = skipped[order] == 0
 
     transitions = model.transitions.astype(np.float32)
-    evidence = model.emissions.astype(np.float32).take(symbols, axis=0)
+    present, symbols = np.unique(symbols, return_inverse=True)
+    evidence = model.emissions[present].astype(np.float32).take(symbols, axis=0)
     posterior, ones = np.empty_like(evidence), np.ones((len(transitions), 1), dtype=np.float32)
     belief = np.where(opens_sequence[:, None], model.start, model.occupancy).astype(np.float32)
     for step in steps:
@@ -133,9 +153,10 @@ def expected_counts(
         posterior[going_on] *= backward
         evidence[going_on] *= backward
 
-    emitted = [np.bincount(symbols, state, len(model.emissions)) for state in posterior.T]
+    emitted = [np.bincount(symbols, state) for state in posterior.T]
     starts = posterior[steps[0]][opens_sequence].sum(axis=0)
-    return np.vstack([starts, moves * transitions, np.column_stack(emitted)])
+    counts[: 1 + len(moves)] += np.vstack([starts, moves * transitions])
+    counts[1 + len(moves) + present] += np.column_stack(emitted)
 
 
 def _share(model: HiddenMarkovModel, spark: SparkSession) -> Broadcast:
@@ -144,11 +165,15 @@ def _share(model: HiddenMarkovModel, spark: SparkSession) -> Broadcast:
 
 
 def _count_partition(
-    shared: Broadcast, stretch: int, names: list[str], batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, stretch: int | None, names: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     model = HiddenMarkovModel(**shared.value)
-    parts = (part for batch in batches for part in _unpack(batch["sequence"], _SYMBOLS_PER_PASS))
-    counts = sum((expected_counts(model, *part, stretch) for part in parts), np.zeros((1, len(names))))
+    counts = _no_counts(model)
+    for batch in batches:
+        # A pass takes as many steps as its longest sequence, so those of like length go together.
+        by_length = batch["sequence"].take(pc.sort_indices(pc.binary_length(batch["sequence"])))
+        for part in _unpack(by_length, _SYMBOLS_PER_PASS):
+            _add_counts(counts, model, *part, stretch)
     rows = np.flatnonzero(counts.any(axis=1))
     yield pa.record_batch([rows, *counts[rows].T], names=["row", *names])
 

@@ -1,8 +1,8 @@
 """Scoring texts with a hidden Markov language model that is trained on the corpus itself.
 
 States emit symbols: each frequent word is one, and all other words are pooled by their endings.
-A word's share of its symbol comes from its exact count, so the model covers the whole vocabulary
-while its matrices keep a fixed size.
+A word's share of its symbol comes from its exact count, so the model covers the whole vocabulary.
+The number of frequent words has no bound, so the emissions grow with the corpus.
 
 The vocabulary grows with the corpus and is never broadcast. Texts are coded against a dictionary
 of their own block instead, and only these dictionaries are joined with the corpus counts. Even
@@ -14,13 +14,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions.evaluation import ship_with_tasks
 from tapehouse.llm.arrays import portions, slices, starts_of
 from tapehouse.llm.corpus import one_per_id, whole_text
 from tapehouse.llm.hmm import SYMBOL, baum_welch
+from tapehouse.operators.ranking import with_rank
 from tapehouse.operators.skew import spread
 from tapehouse.sources.scratch import materialize
 
@@ -49,6 +50,7 @@ def score_texts(
     iterations: int = 8,
     frequent_words: int = 8192,
     endings: int = 4096,
+    min_count: int = 16,
 ) -> DataFrame:
     """Score all documents under a model learnt from those for which ``trains`` holds (default: all).
 
@@ -57,12 +59,15 @@ def score_texts(
     log10 probabilities of the whole text: ``base_score`` under add-half unigram counts, and
     ``score`` under the hidden Markov model, with its ``perplexity`` per token.
 
+    Every word that training sees ``min_count`` times has emissions of its own, and so have the
+    ``frequent_words`` commonest that it sees twice. The rest are too rare to estimate per state.
+
     A null or empty text is the end mark alone, and a null ``trains`` is false. Equal texts each
     count and get equal scores. Equally frequent words become symbols in alphabetical order. Ids
     are treated as in ``one_per_id``, other columns are ignored, and an empty table gives no rows.
     """
-    if endings < 1 or frequent_words + endings > np.iinfo(SYMBOL).max:
-        raise ValueError("the model needs an ending, and at most 65,535 symbols in all")
+    if endings < 1 or min_count < 1:
+        raise ValueError("the model needs an ending, and a min_count of at least 1")
     learns = F.lit(True) if trains is None else F.coalesce(trains, F.lit(False))
     texts = one_per_id(
         docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), learns.alias("trains"))
@@ -73,10 +78,11 @@ def score_texts(
     pages = coded.select("block", "page.*").filter("codes IS NOT NULL")
     entries = coded.select("block", "entry.*").filter("token IS NOT NULL")
 
-    vocabulary = _vocabulary(entries, frequent_words, endings)
-    tokens, words = np.zeros((2, endings + frequent_words), dtype=np.int64)
-    for row in vocabulary.filter("count > 0").groupBy("symbol").agg(F.sum("count"), F.count("*")).collect():
-        tokens[row.symbol], words[row.symbol] = row[1:]
+    vocabulary = _vocabulary(entries, frequent_words, endings, min_count)
+    seen = vocabulary.filter("count > 0").groupBy("symbol").agg(F.sum("count"), F.count("*"))
+    symbols, *totals = (column.to_numpy() for column in seen.toArrow().columns)
+    tokens, words = np.zeros((2, symbols.max(initial=endings - 1) + 1), dtype=np.int64)
+    tokens[symbols], words[symbols] = totals
     # Each ending also stands for the words that training never saw.
     masses = tokens + _ADDED_COUNT * (words + (np.arange(len(words)) < endings))
 
@@ -102,19 +108,17 @@ def score_texts(
     ).withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
-def _vocabulary(entries: DataFrame, frequent_words: int, endings: int) -> DataFrame:
+def _vocabulary(entries: DataFrame, frequent_words: int, endings: int, min_count: int) -> DataFrame:
     """Every ``token`` with its ``count`` in training and its ``symbol``."""
     counted = materialize(entries.groupBy("token").agg(F.sum("count").alias("count")))
+    candidate = F.col("count") >= min(2, min_count)
     order = [F.desc("count"), "token"]
-    frequent = materialize(
-        counted.filter("count > 1")
-        .orderBy(*order)
-        .limit(frequent_words)
-        .select("token", (F.row_number().over(Window.orderBy(*order)) + endings - 1).alias("symbol"))
-    )
+    ranked = with_rank(counted.filter(candidate).withColumn("all", F.lit(True)), ["all"], order)
+    has_own = (F.col("count") >= min_count) | (F.col("rank") <= frequent_words)
     ending = F.pmod(F.hash(F.right("token", F.lit(_ENDING_CHARS))), F.lit(endings))
-    symbol = F.coalesce("symbol", ending)
-    return counted.join(F.broadcast(frequent), "token", "left").withColumn("symbol", symbol)
+    symbol = F.when(has_own, F.col("rank") + endings - 1).otherwise(ending).cast("int")
+    rare = counted.filter(~candidate).withColumn("symbol", ending)
+    return ranked.select("token", "count", symbol.alias("symbol")).union(rare)
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

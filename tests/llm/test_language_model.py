@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tapehouse.llm.hmm import SYMBOL, HiddenMarkovModel, expected_counts
+from tapehouse.llm.hmm import SYMBOL, HiddenMarkovModel, baum_welch, expected_counts
 from tapehouse.llm.language_model import score_texts
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, lowered_words, prose, untidy
 
@@ -85,6 +85,25 @@ def test_held_out_text_is_likelier_than_its_shuffle_and_than_under_unigrams(spar
         assert result[number].score > max(result[number].base_score, result[number + 20].score) + 10
 
 
+def test_words_behind_thousands_of_commoner_ones_have_their_own_emissions(spark):
+    common = " ".join(f"w{n}" for n in range(9000))
+    topics = ["cat " * 50 + "purring", "dog " * 50 + "barking"]
+    texts = [*[common] * 21, *topics * 20, topics[0], "cat " * 50 + "barking"]
+    result = by_id(score_texts(documents(spark, texts), F.col("doc_id") < 61, iterations=3))
+    # The two last words are equally frequent and end alike, so pooling them would give equal scores.
+    assert result[61].score > result[62].score + 0.1
+
+
+def test_training_follows_one_chain_through_a_long_sequence(spark):
+    rows = [(np.repeat([0, 1], 512).astype(SYMBOL).tobytes(),)]
+    sequences, background = spark.createDataFrame(rows, "sequence binary").coalesce(1), np.full(2, 0.5)
+    default, whole, halved = (
+        baum_welch(sequences, background, states=2, iterations=2, **options).transitions
+        for options in ({}, {"stretch": 1024}, {"stretch": 512})
+    )
+    assert default == pytest.approx(whole) and default != pytest.approx(halved)
+
+
 def test_empty_tables_and_empty_training_sets(spark):
     assert score_texts(documents(spark, []), iterations=1).collect() == []
     (row,) = score_texts(documents(spark, ["a b"]), F.lit(False), iterations=1).collect()
