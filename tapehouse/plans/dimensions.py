@@ -44,7 +44,7 @@ def default_seed_path(warehouse: Warehouse, table: Table) -> str:
     return f"{warehouse.root}/seeds/{table.name}"
 
 
-def ensure_symbol_seed(landing: Landing, seed_path: str) -> bool:
+def ensure_symbol_seed(landing: Landing, seed_path: str, parts: str | None = None) -> bool:
     """Write the listed symbols as a seed, in ascending order, and tell whether that was needed.
 
     A seed that has a symbol column and rows may have been edited by hand and is left alone.
@@ -55,13 +55,13 @@ def ensure_symbol_seed(landing: Landing, seed_path: str) -> bool:
             return False
     except (MissingInputError, MissingColumnError) as problem:
         log.info("building the symbol seed, because %s", problem)
-    write_seed(listed_symbols(landing.listing_lines()).orderBy("symbol"), seed_path)
+    write_seed(listed_symbols(landing.listing_lines()).orderBy("symbol"), seed_path, parts)
     return True
 
 
-def load_symbols(warehouse: Warehouse, seed_path: str) -> DataFrame:
+def load_symbols(warehouse: Warehouse, seed_path: str, parts: str | None = None) -> DataFrame:
     """Replace the symbol table with the seed's non-empty symbols, and return it."""
-    symbols = read_seed(warehouse.spark, seed_path, SYMBOLS).filter(F.col("symbol") != "")
+    symbols = read_seed(warehouse.spark, seed_path, SYMBOLS, parts).filter(F.col("symbol") != "")
     return warehouse.replace(SYMBOLS, symbols)
 
 
@@ -89,11 +89,11 @@ def load_companies(warehouse: Warehouse, landing: Landing) -> CompanyLoad:
     return load
 
 
-def export_company_seed(landing: Landing, seed_path: str) -> str:
+def export_company_seed(landing: Landing, seed_path: str, parts: str | None = None) -> str:
     """Write the company map as a seed, whose quotes keep the leading zeros of each CIK."""
-    return write_seed(company_map(landing.company_json()), seed_path)
+    return write_seed(company_map(landing.company_json()), seed_path, parts)
 
 
-def load_company_seed(warehouse: Warehouse, seed_path: str) -> DataFrame:
+def load_company_seed(warehouse: Warehouse, seed_path: str, parts: str | None = None) -> DataFrame:
     """Replace the company table with the seed's records, and return it. An empty field is empty text."""
-    return warehouse.replace(COMPANIES, read_seed(warehouse.spark, seed_path, COMPANIES).fillna(""))
+    return warehouse.replace(COMPANIES, read_seed(warehouse.spark, seed_path, COMPANIES, parts).fillna(""))

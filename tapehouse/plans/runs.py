@@ -14,6 +14,7 @@ from tapehouse.concurrency import side_by_side
 from tapehouse.plans import dimensions, filings, models, prices
 from tapehouse.plans.data_tests import RuleReport, run_data_tests
 from tapehouse.sources.landing import Landing
+from tapehouse.sources.scratch import new_scratch_folder
 from tapehouse.sources.warehouse import Warehouse
 from tapehouse.tables import COMPANIES, CORE_TABLES, FILINGS, SYMBOLS
 
@@ -21,13 +22,15 @@ from tapehouse.tables import COMPANIES, CORE_TABLES, FILINGS, SYMBOLS
 def refresh_dimensions(warehouse: Warehouse, landing: Landing, seed_folder: str) -> DataFrame:
     """Publish both seeds as single files in ``seed_folder``, load them, and rebuild the crosswalk."""
     symbol_seed, company_seed = (f"{seed_folder}/{table.name}.csv" for table in (SYMBOLS, COMPANIES))
-    side_by_side(
+    scratch = new_scratch_folder(warehouse.spark)
+    symbol_parts, company_parts = (f"{scratch}/{table.name}" for table in (SYMBOLS, COMPANIES))
+    rebuilt, _ = side_by_side(
         warehouse.spark,
-        lambda: dimensions.ensure_symbol_seed(landing, symbol_seed),
-        lambda: dimensions.export_company_seed(landing, company_seed),
+        lambda: dimensions.ensure_symbol_seed(landing, symbol_seed, symbol_parts),
+        lambda: dimensions.export_company_seed(landing, company_seed, company_parts),
     )
-    dimensions.load_symbols(warehouse, symbol_seed)
-    dimensions.load_company_seed(warehouse, company_seed)
+    dimensions.load_symbols(warehouse, symbol_seed, symbol_parts if rebuilt else None)
+    dimensions.load_company_seed(warehouse, company_seed, company_parts)
     return models.build_crosswalk(warehouse)
 
 

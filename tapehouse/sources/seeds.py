@@ -25,16 +25,17 @@ _DIALECT = dict(
 )
 
 
-def write_seed(rows: DataFrame, path: str) -> str:
+def write_seed(rows: DataFrame, path: str, parts: str | None = None) -> str:
     """Export ``rows`` with every field quoted, in place of the seed's earlier contents.
 
     A path that is a file or ends in ``.csv`` gets one file, and is returned. Any other is a
     folder; the new export's own is then returned, whose files sort in the order of the rows.
+    One file is joined from pieces that tasks write, into the new folder ``parts`` if that is given.
     """
     spark = rows.sparkSession
     writer = rows.write.options(**_DIALECT, quoteAll=True, lineSep="\n")
     if path.endswith(".csv") or filesystem.is_file(spark, path):
-        parts = f"{new_scratch_folder(spark)}/parts"
+        parts = parts or f"{new_scratch_folder(spark)}/parts"
         writer.csv(parts, header=False)
         header = ",".join(f'"{name}"' for name in rows.columns) + "\n"
         filesystem.concatenate(spark, header.encode(), filesystem.glob(spark, f"{parts}/part-*"), path)
@@ -46,8 +47,15 @@ def write_seed(rows: DataFrame, path: str) -> str:
     return version.path
 
 
-def read_seed(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """The seed's records as ``table``. Only an empty field is null; ``NA`` and ``NULL`` are text."""
+def read_seed(spark: SparkSession, path: str, table: Table, parts: str | None = None) -> DataFrame:
+    """The seed's records as ``table``. Only an empty field is null; ``NA`` and ``NULL`` are text.
+
+    Fields may hold line breaks, so each file takes one task. A single file that was just written
+    with the table's columns can be parsed by many tasks from the ``parts`` of ``write_seed``.
+    """
+    if parts:
+        texts = ", ".join(f"`{name}` string" for name in table.columns)
+        return table.conform(spark.read.options(**_DIALECT).csv(parts, texts, header=False, multiLine=True))
     files = _current_files(spark, path)
     if not files:
         raise MissingInputError(f"there is no seed at {path}")

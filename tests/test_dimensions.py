@@ -90,6 +90,27 @@ def test_a_refresh_keeps_an_edited_symbol_seed_and_replaces_the_company_seed(lan
     assert sorted(path.name for path in folder.iterdir()) == ["dim_cik.csv", "dim_ticker.csv"]
 
 
+def test_a_refresh_parses_fresh_seeds_from_their_parts(landing, warehouse, tmp_path, monkeypatch):
+    inputs, replace = {}, warehouse.replace
+
+    def record(table, rows, *args, **options):
+        inputs[table.name] = {Path(file).name[:5] for file in rows.inputFiles()}
+        return replace(table, rows, *args, **options)
+
+    monkeypatch.setattr(warehouse, "replace", record)
+    runs.refresh_dimensions(warehouse, landing, tmp_path / "seeds")
+    assert inputs[SYMBOLS.name] == inputs[COMPANIES.name] == {"part-"}
+
+
+def test_many_tasks_read_from_the_parts_what_the_single_file_holds(spark, tmp_path):
+    texts = ["".join(mix) for mix in product(' \t\r\n",\\#0é\ufeff', repeat=3)] + ["NA", "NULL"]
+    seed, parts = f"{tmp_path}/seed.csv", f"{tmp_path}/parts"
+    write_seed(frame(spark, SYMBOLS, zip(texts)).repartition(4), seed, parts)
+    loaded = read_seed(spark, seed, SYMBOLS, parts)
+    assert loaded.rdd.getNumPartitions() > 1
+    assert rows_of(loaded) == rows_of(read_seed(spark, seed, SYMBOLS)) == sorted(zip(texts))
+
+
 def test_a_refresh_stops_at_a_missing_input(warehouse, tmp_path):
     landing = Landing(warehouse.spark, write_files(tmp_path / "landing", LISTINGS))
     with pytest.raises(MissingInputError):
