@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.operators.dedupe import first_per_key
-from tapehouse.operators.skew import treat_hot_keys_apart
+from tapehouse.operators.skew import by_key, partitions_needed, treat_hot_keys_apart
 from tapehouse.tables import PRICE_FEED, PRICES
 
 PRICE_COLUMNS = ("open", "high", "low", "close")
@@ -54,7 +54,14 @@ def latest_closes(bars: DataFrame) -> DataFrame:
 
 def key_conflicts(bars: DataFrame) -> DataFrame:
     """Each ticker and day that was delivered more than once. One version is a harmless repeat."""
-    return treat_hot_keys_apart(bars, PRICES.key, _conflicts_by_ranking, _conflicts_by_counting)
+    partitions = partitions_needed(bars)
+    return treat_hot_keys_apart(
+        bars,
+        PRICES.key,
+        ordinary=lambda rows: _conflicts_by_ranking(by_key(rows, PRICES.key, partitions)),
+        hot=_conflicts_by_counting,
+        partitions=partitions,
+    )
 
 
 def _conflicts_by_ranking(bars: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions.dates import minute_start
 from tapehouse.functions.numeric import is_finite
 from tapehouse.functions.windows import before, so_far
-from tapehouse.operators.skew import treat_hot_keys_apart
+from tapehouse.operators.skew import by_key, partitions_needed, treat_hot_keys_apart
 from tapehouse.sources.scratch import materialize
 from tapehouse.tables import PRICES
 
@@ -20,22 +20,32 @@ def close_versions(bars: DataFrame) -> DataFrame:
     has no ``valid_to``. Of closes fetched at the same moment, the smallest counts.
 
     A ticker that is polled all day has no limit to its quotes of one date. Where they are too
-    many for a task, they are worked through a minute at a time, with the same result.
+    many for a task, they are worked through a minute at a time, with the same result. The number
+    of tasks grows with the quotes, so that the memory of each does not.
     """
     quotes = bars.filter(is_finite("close")).select(*PRICES.key, "fetched_at", "close")
-    return treat_hot_keys_apart(quotes, PRICES.key, _versions_by_day, _versions_by_minute)
+    partitions = partitions_needed(quotes)
+    return treat_hot_keys_apart(
+        quotes,
+        PRICES.key,
+        ordinary=lambda rows: _versions_by_day(rows, partitions),
+        hot=lambda rows: _versions_by_minute(rows, partitions),
+        partitions=partitions,
+    )
+
+
+def _versions_by_day(quotes: DataFrame, partitions: int) -> DataFrame:
+    return _versions(_smallest_closes(by_key(quotes, PRICES.key, partitions)), PRICES.key)
 
 
-def _versions_by_day(quotes: DataFrame) -> DataFrame:
-    return _versions(quotes.repartition(*PRICES.key), PRICES.key)
+def _smallest_closes(quotes: DataFrame) -> DataFrame:
+    return quotes.groupBy(*PRICES.key, "fetched_at").agg(F.min("close").alias("close"))
 
 
-def _versions(quotes: DataFrame, series: Sequence[str]) -> DataFrame:
+def _versions(closes: DataFrame, series: Sequence[str]) -> DataFrame:
     in_order = Window.partitionBy(*series).orderBy("fetched_at")
     return (
-        quotes.groupBy(*series, "fetched_at")
-        .agg(F.min("close").alias("close"))
-        .withColumn("previous", F.lag("close").over(in_order))
+        closes.withColumn("previous", F.lag("close").over(in_order))
         .filter(~F.col("close").eqNullSafe(F.col("previous")))
         .select(
             *series,
@@ -47,10 +57,11 @@ def _versions(quotes: DataFrame, series: Sequence[str]) -> DataFrame:
     )
 
 
-def _versions_by_minute(quotes: DataFrame) -> DataFrame:
+def _versions_by_minute(quotes: DataFrame, partitions: int) -> DataFrame:
     """Find the versions within each minute, then mend the seams from one summary per minute."""
     minute = [*PRICES.key, "minute"]
-    local = materialize(_versions(quotes.withColumn("minute", minute_start("fetched_at")), minute))
+    closes = _smallest_closes(quotes).withColumn("minute", minute_start("fetched_at"))
+    local = materialize(_versions(by_key(closes, minute, partitions), minute))
 
     day = Window.partitionBy(*PRICES.key)
     forward = day.orderBy("minute")

@@ -11,16 +11,19 @@ _BUCKETS_PER_PARTITION = 64
 # Shares land in partitions by hash. With several to a partition, their collisions even out.
 _SHARES_PER_PARTITION = 16
 
+# So many rows of a few numbers each are grouped and sorted in some hundred megabytes.
+_ROWS_PER_TASK = 500_000
 
-def key_shares(rows: DataFrame, key: Sequence[str]) -> Column | None:
+
+def key_shares(rows: DataFrame, key: Sequence[str], partitions: int | None = None) -> Column | None:
     """Into how many shares the rows of each key should be cut, or None if no key needs cutting.
 
     A key is hot if it has more rows than an even shuffle partition; any other gets one share.
     Keys are counted in a fixed number of hash buckets, so this pass shuffles next to nothing and
     its result is small, however many keys there are. The few ordinary keys in a hot key's bucket
-    are cut along with it, which does no harm.
+    are cut along with it, which does no harm. The number of ``partitions`` defaults to the session's.
     """
-    partitions = shuffle_partitions(rows)
+    partitions = partitions or shuffle_partitions(rows)
     bucket = F.pmod(F.xxhash64(*key), F.lit(partitions * _BUCKETS_PER_PARTITION))
     sizes = dict(rows.groupBy(bucket).count().collect())
     even_size = sum(sizes.values()) / partitions
@@ -40,18 +43,35 @@ def treat_hot_keys_apart(
     key: Sequence[str],
     ordinary: Callable[[DataFrame], DataFrame],
     hot: Callable[[DataFrame], DataFrame],
+    partitions: int | None = None,
 ) -> DataFrame:
     """Compute one per-key result in two ways.
 
     ``ordinary`` is the fast way, which brings each key's rows into one task. Only the rows of
     hot keys, if there are any, take the ``hot`` way, which spreads them.
     """
-    shares = key_shares(rows, key)
+    shares = key_shares(rows, key, partitions)
     if shares is None:
         return ordinary(rows)
     return ordinary(rows.filter(shares == 1)).unionByName(hot(rows.filter(shares > 1)))
 
 
+def partitions_needed(rows: DataFrame) -> int:
+    """The session's shuffle partitions, or more if those would each get too many of these narrow rows.
+
+    Spark merges small partitions of a grouping or window but never splits large ones, so with a
+    fixed number a task's memory grows with the table.
+    """
+    return max(shuffle_partitions(rows), math.ceil(rows.count() / _ROWS_PER_TASK))
+
+
+def by_key(rows: DataFrame, key: Sequence[str], partitions: int) -> DataFrame:
+    """Partition by ``key``. Up to the session's number of ``partitions``, Spark may merge small ones."""
+    if partitions > shuffle_partitions(rows):
+        return rows.repartition(partitions, *key)
+    return rows.repartition(*key)
+
+
 def spread(rows: DataFrame, *key: Column | str) -> DataFrame:
     """Partition rows that are few bytes but much work, which Spark would merge by their size."""
     return rows.repartition(shuffle_partitions(rows), *key)

@@ -6,14 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapehouse import Landing, Warehouse
-from tapehouse.operators import filers, filing_queue, price_load
-from tapehouse.operators.feed import feed_bars, latest_bars
+from tapehouse.operators import filers, filing_queue, price_load, skew
+from tapehouse.operators.feed import feed_bars, key_conflicts, latest_bars
 from tapehouse.operators.price_quality import price_quality, summarize_blocks
+from tapehouse.operators.price_versions import close_versions
 from tapehouse.queries import AS_OF, RUN_TIME
 from tapehouse.queries.catalog import QUERIES
 from tapehouse.sources.scratch import materialize
-from tapehouse.tables import COMPANIES, FILING_INDEX, FILINGS, PRICES, SYMBOLS
-from tests.support import frame, plan_of
+from tapehouse.tables import COMPANIES, FILING_INDEX, FILINGS, PRICE_FEED, PRICES, SYMBOLS
+from tests.support import feed_row, frame, plan_of, rows_of
 
 
 @pytest.fixture
@@ -153,3 +154,20 @@ def test_a_flood_of_amendments_on_one_day_is_spread_over_tasks(spark, no_broadca
     tasks = filers.amendment_links(index).groupBy(F.spark_partition_id()).count()
     sizes = [size for _, size in tasks.collect()]
     assert sum(sizes) == 59_400 and max(sizes) < 59_400 / 4
+
+
+@pytest.mark.parametrize("operator", [close_versions, key_conflicts])
+def test_a_larger_feed_gets_more_tasks_rather_than_larger_ones(spark, monkeypatch, operator):
+    rows = [
+        feed_row(f"T{number}", "2024-01-19", close, f"2024-01-19 1{close}:00:00")
+        for number in range(2000)
+        for close in (1, 2)
+    ]
+    bars = feed_bars(frame(spark, PRICE_FEED, rows))
+    expected = rows_of(operator(bars))
+    monkeypatch.setattr(skew, "_ROWS_PER_TASK", 100)
+    result = operator(bars)
+    sizes = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 40 and max(sizes) < len(expected) / 20
+    assert shuffles(plan_of(result)) == ["ticker, date"]
+    assert rows_of(result) == expected
