@@ -6,10 +6,11 @@ symbol at a time together, so each step is one matrix product.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.evaluation import ship_with_tasks
 from tapehouse.llm.arrays import places_within, portions, starts_of
+from tapehouse.session import setting
+from tapehouse.sources.scratch import short_lived_shuffles
 
 ship_with_tasks(__name__)
 
@@ -27,6 +30,8 @@ ship_with_tasks(__name__)
 SYMBOL = np.dtype("<u4")
 
 _SYMBOLS_PER_PASS = 1 << 18
+_BATCH_BYTES = 1 << 20
+_ROWS_AT_ONCE = 1 << 11
 _PSEUDO_COUNT = 0.1
 
 
@@ -84,7 +89,12 @@ def baum_welch(
     Every iteration reads every symbol. A task sums its expected counts into one table, and Spark
     adds these up row by row. Each sequence is learnt from as one chain, which needs memory in
     proportion to its length, unless ``stretch`` asks for consecutive pieces of that many symbols.
+
+    A task's table is nearly as large as the model however little it reads, so there is one task
+    per core. What an iteration shuffles thus follows the model's size, and is dropped before the next.
     """
+    spark = sequences.sparkSession
+    sequences = sequences.select("sequence").coalesce(spark.sparkContext.defaultParallelism)
     noise = np.random.default_rng(seed).lognormal(size=(len(background), states))
     # States that tend to persist at first soon come to stand for different kinds of text.
     counts = np.vstack([np.ones(states), 1 + 4 * states * np.eye(states), background[:, None] * noise])
@@ -92,14 +102,15 @@ def baum_welch(
     names = [f"state_{state}" for state in range(states)]
     schema = ", ".join(["row long", *(f"{name} double" for name in names)])
     for _ in range(iterations):
-        shared = _share(model, sequences.sparkSession)
-        totals = (
-            sequences.select("sequence")
-            .mapInArrow(partial(_count_partition, shared, stretch, names), schema)
-            .groupBy("row")
-            .agg(*(F.sum(name).alias(name) for name in names))
-            .toArrow()
-        )
+        shared = _share(replace(model, emissions=model.emissions.astype(np.float32)), spark)
+        small_batches = setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
+        with short_lived_shuffles(spark), small_batches:
+            totals = (
+                sequences.mapInArrow(partial(_count_partition, shared, stretch, names), schema)
+                .groupBy("row")
+                .agg(*(F.sum(name).alias(name) for name in names))
+                .toArrow()
+            )
         shared.destroy()
         counts = np.zeros_like(counts)
         counts[totals["row"].to_numpy()] = np.column_stack([totals[name].to_numpy() for name in names])
@@ -136,27 +147,36 @@ def _add_counts(
     opens_sequence = skipped[order] == 0
 
     transitions = model.transitions.astype(np.float32)
-    present, symbols = np.unique(symbols, return_inverse=True)
-    evidence = model.emissions[present].astype(np.float32).take(symbols, axis=0)
-    posterior, ones = np.empty_like(evidence), np.ones((len(transitions), 1), dtype=np.float32)
+    evidence = model.emissions.take(symbols, axis=0).astype(np.float32, copy=False)
+    # A square of ones repeats each row's sum across the row, which divides faster than a column does.
+    posterior, ones = np.empty_like(evidence), np.ones_like(transitions)
     belief = np.where(opens_sequence[:, None], model.start, model.occupancy).astype(np.float32)
     for step in steps:
-        belief = belief[: step.stop - step.start]
-        evidence[step] /= (belief * evidence[step]) @ ones
-        belief = np.multiply(belief, evidence[step], out=posterior[step]) @ transitions
+        seen, belief = evidence[step], belief[: step.stop - step.start]
+        seen /= (belief * seen).dot(ones)
+        belief = np.multiply(belief, seen, out=posterior[step]).dot(transitions)
 
-    moves = np.zeros(transitions.shape)
+    moves, reverse = np.zeros(transitions.shape), transitions.T.copy()
     for later, earlier in pairwise(reversed(steps)):
         going_on = slice(earlier.start, earlier.start + later.stop - later.start)
-        moves += posterior[going_on].T @ evidence[later]
-        backward = evidence[later] @ transitions.T
-        posterior[going_on] *= backward
-        evidence[going_on] *= backward
+        belief, seen, ahead = posterior[going_on], evidence[going_on], evidence[later]
+        moves += belief.T.dot(ahead)
+        backward = ahead.dot(reverse)
+        belief *= backward
+        seen *= backward
 
-    emitted = [np.bincount(symbols, state) for state in posterior.T]
     starts = posterior[steps[0]][opens_sequence].sum(axis=0)
     counts[: 1 + len(moves)] += np.vstack([starts, moves * transitions])
-    counts[1 + len(moves) + present] += np.column_stack(emitted)
+    _add_rows(counts, 1 + len(moves) + symbols, posterior)
+
+
+def _add_rows(counts: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
+    """Add ``amounts`` to ``rows``, which may repeat. NumPy is quick at that only on flat arrays."""
+    cells, states = counts.reshape(-1), np.arange(counts.shape[1])
+    for first in range(0, len(rows), _ROWS_AT_ONCE):
+        part = slice(first, first + _ROWS_AT_ONCE)
+        places = rows[part, None] * len(states) + states
+        np.add.at(cells, places.ravel(), amounts[part].astype(cells.dtype).ravel())
 
 
 def _share(model: HiddenMarkovModel, spark: SparkSession) -> Broadcast:
@@ -167,15 +187,32 @@ def _share(model: HiddenMarkovModel, spark: SparkSession) -> Broadcast:
 def _count_partition(
     shared: Broadcast, stretch: int | None, names: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    # Workers are reused, and Arrow keeps the memory that their earlier tasks have freed.
+    pa.default_memory_pool().release_unused()
     model = HiddenMarkovModel(**shared.value)
     counts = _no_counts(model)
-    for batch in batches:
-        # A pass takes as many steps as its longest sequence, so those of like length go together.
-        by_length = batch["sequence"].take(pc.sort_indices(pc.binary_length(batch["sequence"])))
+    for by_length in _by_length(batches):
         for part in _unpack(by_length, _SYMBOLS_PER_PASS):
             _add_counts(counts, model, *part, stretch)
-    rows = np.flatnonzero(counts.any(axis=1))
-    yield pa.record_batch([rows, *counts[rows].T], names=["row", *names])
+    touched = np.flatnonzero(counts.any(axis=1))
+    for rows in np.split(touched, range(_ROWS_AT_ONCE, len(touched), _ROWS_AT_ONCE)):
+        yield pa.record_batch([rows, *counts[rows].T], names=["row", *names])
+
+
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """All sequences, each held back until those of like length fill a pass, and at last the rest.
+
+    A pass takes as many steps as its longest sequence, so those of like length go together.
+    """
+    waiting, symbols = defaultdict(list), Counter()
+    for sequence in (value.as_py() for batch in batches for value in batch["sequence"]):
+        size_class = len(sequence).bit_length()
+        waiting[size_class].append(sequence)
+        symbols[size_class] += len(sequence) // SYMBOL.itemsize
+        if symbols[size_class] >= _SYMBOLS_PER_PASS:
+            del symbols[size_class]
+            yield pa.array(waiting.pop(size_class))
+    yield pa.array(sorted(chain(*waiting.values()), key=len), pa.binary())
 
 
 def _forward(model: HiddenMarkovModel, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ from tapehouse.llm.corpus import one_per_id, whole_text
 from tapehouse.llm.hmm import SYMBOL, baum_welch
 from tapehouse.operators.ranking import with_rank
 from tapehouse.operators.skew import spread
-from tapehouse.sources.scratch import materialize
+from tapehouse.sources.scratch import materialize, short_lived_shuffles
 
 ship_with_tasks(__name__)
 
@@ -78,7 +78,8 @@ def score_texts(
     pages = coded.select("block", "page.*").filter("codes IS NOT NULL")
     entries = coded.select("block", "entry.*").filter("token IS NOT NULL")
 
-    vocabulary = _vocabulary(entries, frequent_words, endings, min_count)
+    with short_lived_shuffles(docs.sparkSession):
+        vocabulary = _vocabulary(entries, frequent_words, endings, min_count)
     seen = vocabulary.filter("count > 0").groupBy("symbol").agg(F.sum("count"), F.count("*"))
     symbols, *totals = (column.to_numpy() for column in seen.toArrow().columns)
     tokens, words = np.zeros((2, symbols.max(initial=endings - 1) + 1), dtype=np.int64)
@@ -86,13 +87,14 @@ def score_texts(
     # Each ending also stands for the words that training never saw.
     masses = tokens + _ADDED_COUNT * (words + (np.arange(len(words)) < endings))
 
-    dictionaries = entries.drop("count").join(vocabulary, "token").drop("token")
-    sequences = materialize(
-        spread(pages, "block")
-        .groupBy("block")
-        .cogroup(spread(dictionaries.withColumnRenamed("block", "owner"), "owner").groupBy("owner"))
-        .applyInArrow(lambda block, dictionary: _translate(block, dictionary, masses), _SEQUENCES)
-    )
+    with short_lived_shuffles(docs.sparkSession):
+        dictionaries = materialize(entries.drop("count").join(vocabulary, "token").drop("token"))
+        sequences = materialize(
+            spread(pages, "block")
+            .groupBy("block")
+            .cogroup(spread(dictionaries.withColumnRenamed("block", "owner"), "owner").groupBy("owner"))
+            .applyInArrow(lambda block, dictionary: _translate(block, dictionary, masses), _SEQUENCES)
+        )
     model = baum_welch(sequences.filter("trains"), masses / masses.sum(), states, iterations)
 
     unigram_mass = float(tokens.sum() + _ADDED_COUNT * (words.sum() + 1))

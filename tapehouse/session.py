@@ -1,4 +1,7 @@
-"""The Spark session that the command line runs its jobs in."""
+"""The Spark session that the command line runs its jobs in, and passing changes to a session."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,3 +27,14 @@ def build_session(name: str = "tapehouse") -> SparkSession:
         SparkSession.getActiveSession()
         or SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
     )
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

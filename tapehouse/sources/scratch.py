@@ -2,12 +2,13 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.errors import ConfigurationError
+from tapehouse.session import setting
 from tapehouse.sources import filesystem
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
@@ -47,6 +48,14 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop the shuffle files of each action in a block as soon as that action ends.
+
+    Otherwise they stay until the driver happens to collect garbage, and pile up in a loop.
+    """
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back from scratch space.
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 from collections import Counter
 from itertools import product
 
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tapehouse.llm import hmm
 from tapehouse.llm.hmm import SYMBOL, HiddenMarkovModel, baum_welch, expected_counts
 from tapehouse.llm.language_model import score_texts
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, lowered_words, prose, untidy
@@ -108,3 +110,30 @@ def test_empty_tables_and_empty_training_sets(spark):
     assert score_texts(documents(spark, []), iterations=1).collect() == []
     (row,) = score_texts(documents(spark, ["a b"]), F.lit(False), iterations=1).collect()
     assert row[1:6] == (True, 3, 0, 0, pytest.approx(0)) and row.score < 0
+
+
+def test_training_leaves_no_shuffle_files_and_no_changed_settings(spark):
+    def shuffle_files() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {path for path in files.mkString("\n").splitlines() if "shuffle_" in path}
+
+    rows = [(np.array(sequence, SYMBOL).tobytes(),) for sequence in SEQUENCES]
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    earlier, configured = shuffle_files(), spark.conf.get(cleanup)
+    baum_welch(spark.createDataFrame(rows, "sequence binary"), np.full(SYMBOLS, 1 / SYMBOLS), iterations=2)
+    deadline = time.monotonic() + 5
+    while (left := shuffle_files() - earlier) and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not left and spark.conf.get(cleanup) == configured
+
+
+def test_the_model_does_not_depend_on_how_sequences_fall_into_tasks_and_passes(spark, monkeypatch):
+    draw = np.random.default_rng(0)
+    rows = [(draw.integers(SYMBOLS, size=size).astype(SYMBOL).tobytes(),) for size in range(1, 200)]
+    sequences, background = spark.createDataFrame(rows, "sequence binary"), np.full(SYMBOLS, 1 / SYMBOLS)
+    together = baum_welch(sequences.repartition(1), background, iterations=1)
+    monkeypatch.setattr(hmm, "_SYMBOLS_PER_PASS", 300)
+    monkeypatch.setattr(hmm, "_ROWS_AT_ONCE", 7)
+    apart = baum_welch(sequences.repartition(40), background, iterations=1)
+    for name, values in vars(together).items():
+        assert getattr(apart, name) == pytest.approx(values, rel=1e-5)
