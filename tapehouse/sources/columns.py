@@ -9,6 +9,7 @@ from pyspark.sql.types import StructField, StructType
 from tapehouse.errors import MissingColumnError
 from tapehouse.functions.evaluation import computed_once
 from tapehouse.sources.scratch import materialize
+from tapehouse.sources.text import with_position
 from tapehouse.tables import Table
 
 # For each type, a value that no real file holds.
@@ -44,11 +45,10 @@ def parquet_gaps(spark: SparkSession, paths: Sequence[str], table: Table) -> Dat
 def csv_headers(lines: DataFrame, required: Sequence[str]) -> DataFrame:
     """Each file's ``header`` line, its lower-cased ``names``, and the ``missing`` ones of ``required``.
 
-    ``lines`` is the result of ``located_lines``.
+    ``lines`` is the result of ``located_lines`` or ``packed_lines``.
     """
     return materialize(
-        lines.filter("split_start = 0 AND line != ''")
-        .withColumn("position", F.monotonically_increasing_id())
+        with_position(lines.filter("split_start = 0 AND line != ''"))
         .groupBy("file_path")
         .agg(F.min_by("line", "position").alias("header"))
         .withColumn("names", F.transform(_fields(F.col("header")), lambda name: F.lower(F.trim(name))))
@@ -56,8 +56,12 @@ def csv_headers(lines: DataFrame, required: Sequence[str]) -> DataFrame:
     )
 
 
-def csv_records(lines: DataFrame, headers: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """``file_path`` and the typed columns of the files that lack none, each in its own column order.
+def csv_records(
+    lines: DataFrame, headers: DataFrame, types: Mapping[str, str], label: str = "file_path"
+) -> DataFrame:
+    """The typed columns of the files that lack none, each in its own column order.
+
+    They follow ``label``, a column of ``headers`` that tells where the record is from.
 
     An empty field is null. A line with more or fewer fields than its header fails the read,
     since a file that was cut short would otherwise give a wrong last value.
@@ -74,7 +78,7 @@ def csv_records(lines: DataFrame, headers: DataFrame, types: Mapping[str, str])
         lines.join(headers.filter(F.size("missing") == 0), "file_path")
         .filter("line != '' AND line != header")
         .withColumn("fields", computed_once(fields))
-        .select("file_path", *map(value, types))
+        .select(label, *map(value, types))
     )
 
 

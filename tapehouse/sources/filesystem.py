@@ -44,6 +44,13 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(located).toUri().getRawPath()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """``path`` as the operating system knows it, or None if only Hadoop can reach it."""
+    filesystem, located = _locate(spark, path)
+    uri = filesystem.makeQualified(located).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. It is an error if the file exists."""
     filesystem, located = _locate(spark, path)

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tapehouse.operators.skew import shuffle_partitions
 from tapehouse.sources import filesystem
 from tapehouse.sources.scratch import materialize
 
@@ -26,6 +27,23 @@ def located_lines(text: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def packed_lines(lines: DataFrame) -> DataFrame:
+    """The result of ``located_lines`` as a stored table, with a ``position`` that rises in each split.
+
+    Opening a small file costs more than reading it, and Spark gives a task only a few. Here a few
+    tasks open each file once, however often its lines are needed afterwards.
+    """
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(lines))
+    return materialize(with_position(lines).coalesce(tasks))
+
+
+def with_position(lines: DataFrame) -> DataFrame:
+    """``lines`` with a ``position`` that rises in the order of the scan, unless they have one."""
+    if "position" in lines.columns:
+        return lines
+    return lines.withColumn("position", F.monotonically_increasing_id())
+
+
 def numbered_lines(lines: DataFrame) -> DataFrame:
     """Number the result of ``located_lines`` from 1 in each file.
 

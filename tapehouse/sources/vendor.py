@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tapehouse.errors import MissingInputError
 from tapehouse.sources import filesystem
 from tapehouse.sources.columns import csv_headers, csv_records
-from tapehouse.sources.text import located_lines
+from tapehouse.sources.text import located_lines, packed_lines
 from tapehouse.tables import PRICES
 
 _BAR = {name: kind for name, kind in PRICES.types.items() if name != "ticker"}
@@ -28,14 +28,17 @@ class VendorFiles(NamedTuple):
 
 
 def read_vendor_files(spark: SparkSession, folder: str) -> VendorFiles:
-    """Check the header of every file, and read each by its own column names, in any letter case."""
+    """Check the header of every file, and read each by its own column names, in any letter case.
+
+    There are as many files as symbols, so each is opened, and its path decoded into a ticker, only once.
+    """
     if not filesystem.exists(spark, folder):
         raise MissingInputError(f"there is no folder {folder}")
-    lines = located_lines(spark.read.text(folder, recursiveFileLookup=True), folder)
-    headers = csv_headers(lines, list(_BAR))
+    lines = packed_lines(located_lines(spark.read.text(folder, recursiveFileLookup=True), folder))
+    headers = csv_headers(lines, list(_BAR)).select("*", _ticker())
     return VendorFiles(
-        headers.select("file_path", _ticker(), "missing"),
-        csv_records(lines, headers, _BAR).select(_ticker(), *_BAR),
+        headers.select("file_path", "ticker", "missing"),
+        csv_records(lines, headers, _BAR, label="ticker"),
     )
 
 

@@ -16,6 +16,7 @@ from tapehouse.operators.skew import key_shares
 from tapehouse.plans import prices
 from tapehouse.queries import AS_OF, prices_sql
 from tapehouse.queries.catalog import QUERIES
+from tapehouse.sources.vendor import read_vendor_files
 from tapehouse.tables import PRICE_FEED, PRICE_QUALITY, PRICES, SYMBOLS
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -155,6 +156,17 @@ def test_vendor_files_load_by_name_and_an_incomplete_one_is_skipped_whole(loaded
     assert prices.ingest_vendor_files(loaded, folder, MONDAY).rows_inserted == 0
 
 
+def test_vendor_files_are_opened_once_so_their_bars_are_those_that_were_checked(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 256)
+    # Made-up downloads, each of several splits.
+    days = [f"2024-01-{day:02}" for day in range(1, 31)]
+    text = "\nDate,Open,High,Low,Close,Volume\n" + "".join(f"{day},1,4,2,3,7\n" for day in days)
+    files, bars = read_vendor_files(spark, write_files(tmp_path, {"A.csv": text, "B.csv": text}))
+    write_files(tmp_path, {"A.csv": text.replace(",3,", ",9,")})
+    assert rows_of(files) == [("A.csv", "A", []), ("B.csv", "B", [])]
+    assert rows_of(bars) == [(ticker, day, 1.0, 4.0, 2.0, 3.0, 7) for ticker in "AB" for day in days]
+
+
 def test_replayed_loads_see_only_what_was_fetched_and_correct_nothing(listed, feed):
     added = prices.replay_price_loads(listed, feed, [date(2024, 1, 18), MONDAY])
     assert rows_of(added.filter("ticker = 'NEW'"), "date", "close", "run_date") == [
